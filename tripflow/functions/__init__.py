@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal. It crosses to the JVM in one call, and a new value needs no new generated code."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -14,6 +14,8 @@ SECONDS_PER_HOUR = 3600
 
 # Every real time lies after this origin, so dropping a fraction of a second always moves backwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SECONDS_TO_UNIX_EPOCH = 62_135_596_800
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 
@@ -49,7 +51,10 @@ def month_text(time: ColumnOrName) -> Column:
 
 def second_number(time: ColumnOrName) -> Column:
     """A count of whole seconds: consecutive seconds have consecutive numbers."""
-    return (as_column(time) - F.expr(_ORIGIN)).cast("long")
+    time = as_column(time)
+    # The first form costs next to nothing, but before 1970 it would move a fraction of a second forwards.
+    since_1970 = F.to_unix_timestamp(time) + _SECONDS_TO_UNIX_EPOCH
+    return F.when(time >= F.expr(UNIX_EPOCH), since_1970).otherwise((time - F.expr(_ORIGIN)).cast("long"))
 
 
 def time_of_second(number: ColumnOrName) -> Column:

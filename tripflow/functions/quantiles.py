@@ -1,4 +1,8 @@
-"""Exact quantiles from a histogram, with constant memory per group."""
+"""Exact quantiles from a histogram, with constant memory per group.
+
+Each row of a histogram is one distinct ``value``, with the number of observations at or below it in
+``so_far`` and the number of all observations in ``total``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,15 +10,15 @@ from pyspark.sql import functions as F
 from tripflow.functions import ColumnOrName, as_column
 
 
-def histogram_quantile(share: float, value: ColumnOrName, so_far: ColumnOrName, total: ColumnOrName) -> Column:
-    """Aggregate: the linearly interpolated quantile, so 1, 2, 3, 4 have a first quartile of 1.75.
+def histogram_value_at(position: Column, value: ColumnOrName, so_far: ColumnOrName) -> Column:
+    """Aggregate: the observation at a whole ``position`` in sorted order, counted from 0."""
+    return F.min(F.when(as_column(so_far) > position, as_column(value)))
 
-    Each row is one distinct ``value``, with the number of observations at or below it in ``so_far`` and
-    the number of all observations in ``total``.
-    """
-    value, so_far = as_column(value), as_column(so_far)
+
+def histogram_quantile(share: float, value: ColumnOrName, so_far: ColumnOrName, total: ColumnOrName) -> Column:
+    """Aggregate: the linearly interpolated quantile, so 1, 2, 3, 4 have a first quartile of 1.75."""
     position = share * (as_column(total) - 1)
-    lower = F.min(F.when(so_far > F.floor(position), value))
-    upper = F.min(F.when(so_far > F.ceil(position), value))
+    lower = histogram_value_at(F.floor(position), value, so_far)
+    upper = histogram_value_at(F.ceil(position), value, so_far)
     fraction = F.max(position - F.floor(position))
     return F.when(lower == upper, lower).otherwise(lower + fraction * (upper - lower))

@@ -1,24 +1,24 @@
 """A star schema that grows as trip files arrive, and whose time ids never change once given."""
 
 import logging
-from collections.abc import Collection
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripflow import schemas
 from tripflow.concurrency import map_together
 from tripflow.operators import star
 from tripflow.operators.cleaning import valid_trips
+from tripflow.operators.joins import as_lookup
 from tripflow.schemas import HOUR
+from tripflow.sources.local import local_table
 from tripflow.storage.files import Journal
-from tripflow.storage.parquet import no_rows
 from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_TABLES: dict[str, StructType] = {
+_TABLES = {
     "dim_time": schemas.with_text(schemas.STAR["dim_time"], "first_file"),
     "fact_weather": schemas.STAR["fact_weather"],
     "fact_taxi_trip": schemas.STAR["fact_taxi_trip"],
@@ -26,10 +26,11 @@ _TABLES: dict[str, StructType] = {
 
 
 class GrowingStar:
-    """``dim_time``, ``fact_weather`` and ``fact_taxi_trip``, each with one ``load`` partition per file.
+    """``dim_time``, ``fact_weather`` and ``fact_taxi_trip``, to which trip files are added one at a time.
 
-    A load counts once it is entered in the journal, which happens after all three tables have their part.
-    Until then ``read`` does not show it and the next load writes over it, so the tables always agree.
+    Each file is a numbered load with its own partition in each table: its trips, and the hours that no
+    earlier load has. Nothing stored is ever rewritten. A load counts once it is entered in the journal, after
+    all three partitions are written, and ``read`` shows nothing else, so the tables agree after any stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,26 +39,40 @@ class GrowingStar:
         self._loads = Journal(spark, f"{folder}/loads")
 
     @property
-    def loaded_files(self) -> Collection[str]:
-        """The names of the files that are in the tables."""
-        return {load["source_file"] for load in self._loads.entries}
+    def loaded_files(self) -> list[str]:
+        """The names of the files that are in the tables, in the order of loading."""
+        return [load["source_file"] for load in self._loads.entries]
 
     def read(self, table: str) -> DataFrame:
         """The finished loads of a table. ``dim_time`` also says which file first brought each hour."""
         if not self._loads.entries:
-            return no_rows(self._spark, _TABLES[table])
-        stored = self._spark.read.schema(_TABLES[table]).parquet(f"{self._folder}/{table}")
-        return stored.where(F.col("load") < self._loads.next_number).drop("load")
+            return local_table(self._spark, [], _TABLES[table])
+        stored = self._spark.read.schema(schemas.with_text(_TABLES[table], "load")).parquet(self._path(table))
+        return stored.where(F.col("load").isin([load["load"] for load in self._loads.entries])).drop("load")
 
     def add_files(self, raw_trips: DataFrame, weather: DataFrame) -> None:
-        """Load the files of ``raw_trips`` that are not loaded yet, one at a time in order of name.
+        """Add the files of ``raw_trips`` that are not loaded yet, in order of name.
 
-        ``weather`` is shaped like the weather fact and has one row per hour.
+        The partitions of a whole backlog are written in one pass, which keeps the cluster busy and saves a
+        scan per file; the loads are then entered one by one. ``weather`` is shaped like the weather fact.
         """
-        names = {file.source_file for file in raw_trips.select("source_file").distinct().collect()}
-        weather = checkpoint(weather)
-        for name in sorted(names.difference(self.loaded_files)):
-            self._add_file(name, valid_trips(raw_trips.where(F.col("source_file") == name)), weather)
+        landed = {file.source_file for file in raw_trips.select("source_file").distinct().collect()}
+        pending = sorted(landed.difference(self.loaded_files))
+        if not pending:
+            return
+        # The suffix keeps these partitions apart from any that a stopped run left under the same numbers.
+        attempt = uuid.uuid4().hex[:8]
+        loads = {name: f"{number:06d}-{attempt}" for number, name in enumerate(pending, self._loads.next_number)}
+
+        additions = self._additions(raw_trips, weather, loads)
+        map_together(
+            self._spark,
+            lambda table: additions[table].write.parquet(self._path(table), mode="append", partitionBy="load"),
+            additions,
+        )
+        for name, load in loads.items():
+            self._loads.append({"source_file": name, "load": load})
+            log.info("Added %r to %s as load %s", name, self._folder, load)
 
     def hour_summary(self) -> DataFrame:
         """Each stored hour with its id, first file, number of trips and weather."""
@@ -68,21 +83,24 @@ class GrowingStar:
             .select("time_id", *HOUR, "first_file", "trips", "temperature", "precipitation", "weathercode")
         )
 
-    def _add_file(self, name: str, trips: DataFrame, weather: DataFrame) -> None:
-        def write_trips() -> None:
-            self._write("fact_taxi_trip", star.fact_taxi_trip(trips))
-
-        def write_new_hours() -> int:
-            hours = star.trips_per_hour(trips).select(*HOUR)
-            unseen = checkpoint(hours.join(self.read("dim_time"), list(HOUR), "left_anti"))
-            last_id = sum(load["new_hours"] for load in self._loads.entries)
-            self._write("dim_time", star.dim_time(unseen, last_id).withColumn("first_file", F.lit(name)))
-            self._write("fact_weather", unseen.join(weather, list(HOUR), "left"))
-            return unseen.count()
-
-        _, new_hours = map_together(self._spark, lambda write: write(), [write_trips, write_new_hours])
-        self._loads.append({"source_file": name, "new_hours": new_hours})
-        log.info("Loaded %r, which brought %d new hours", name, new_hours)
-
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/{table}/load={self._loads.next_number}", mode="overwrite")
+    def _additions(self, raw_trips: DataFrame, weather: DataFrame, loads: dict[str, str]) -> dict[str, DataFrame]:
+        """The rows that each table gains, with their ``load``."""
+        files = as_lookup(local_table(self._spark, list(loads.items()), "source_file STRING, load STRING"))
+        trips = valid_trips(raw_trips.join(files, "source_file"), "load")
+
+        stored_hours = self.read("dim_time")
+        unseen = checkpoint(
+            star.trips_per_hour(trips, "load")
+            .groupBy(*HOUR)
+            .agg(F.min("load").alias("load"))
+            .join(stored_hours, list(HOUR), "left_anti")
+            .join(files.withColumnRenamed("source_file", "first_file"), "load")
+        )
+        return {
+            "fact_taxi_trip": star.fact_taxi_trip(trips, "load"),
+            "dim_time": star.dim_time(unseen, "load", "first_file", after_id=stored_hours.count()),
+            "fact_weather": unseen.drop("first_file").join(weather, list(HOUR), "left"),
+        }
+
+    def _path(self, table: str) -> str:
+        return f"{self._folder}/{table}"

@@ -55,7 +55,7 @@ def feature_drift(
             F.count(F.when(~in_training, F.col("value"))).alias("other"),
         )
     )
-    ranked = with_running_totals(histogram, "column_name", "value", "training", "other")
+    ranked = with_running_totals(histogram, ["column_name"], "value", "training", "other")
 
     gap = F.abs(F.try_divide("training_so_far", "training_total") - F.try_divide("other_so_far", "other_total"))
     below_training = F.col("training_so_far") == 0

@@ -4,7 +4,6 @@ A *slot* is a weekday, an hour and a weather code. There are no more slots than
 factors are held in memory like any model's coefficients. Zones have no such bound and stay on the cluster.
 """
 
-import json
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import constant
 from tripflow.model.features import LABEL
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
@@ -81,8 +81,7 @@ def _join_on_code(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFra
 
 
 def _zone_factor(slot_factors: np.ndarray) -> Column:
-    # One JSON literal crosses to the JVM in a single call; an array literal takes a call per element.
-    by_slot = F.from_json(F.lit(json.dumps(slot_factors.tolist())), "array<double>")
+    by_slot = constant(slot_factors.tolist(), "ARRAY<DOUBLE>")
     weight = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["rows"] * by_slot[cell["slot"]])
     return (F.col("trips") / weight).alias("zone_factor")
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tripflow.concurrency import map_together
 from tripflow.functions import clock
-from tripflow.model.evaluation import evaluate
-from tripflow.model.features import FEATURES, LABEL
+from tripflow.functions.numbers import mean_squared_error
+from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
 from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model, load_model, save_model
 from tripflow.operators.demand import with_conditions, zone_hour_counts_by
+from tripflow.sources.local import local_table
 from tripflow.storage.files import Journal
 from tripflow.storage.scratch import checkpoint
 
@@ -24,7 +25,7 @@ UNSEEN_DAYS = 7
 
 _DECISION_SCHEMA = """
     landed_month STRING, training_rows BIGINT, unseen_from STRING, unseen_to STRING, unseen_rows BIGINT,
-    candidate_mae DOUBLE, champion_month STRING, champion_mae DOUBLE, promoted BOOLEAN, serving_month STRING
+    candidate_rmse DOUBLE, champion_month STRING, champion_rmse DOUBLE, promoted BOOLEAN, serving_month STRING
 """
 
 
@@ -61,7 +62,8 @@ class ModelRegistry:
 
     def decisions(self) -> DataFrame:
         """One row per landed month: both models' errors, and whose model is in service afterwards."""
-        return self._spark.createDataFrame(self._decisions.entries, _DECISION_SCHEMA)
+        rows = [tuple(decision.values()) for decision in self._decisions.entries]
+        return local_table(self._spark, rows, _DECISION_SCHEMA)
 
     def catch_up(self, cleaned: DataFrame, weather: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
         """Decide, in order, on every monthly file in ``cleaned`` that is newer than the last decision.
@@ -84,9 +86,9 @@ class ModelRegistry:
                 champion = candidate.model
 
     def _decide(self, candidate: _Candidate, champion: PipelineModel | None, settings: ModelSettings) -> bool:
-        result = evaluate(DemandPredictor(candidate.model).predict(candidate.unseen)).first()
-        champion_mae = champion and evaluate(DemandPredictor(champion).predict(candidate.unseen)).first().mae
-        promoted = candidate.training_rows > 0 and (champion is None or result.mae < champion_mae)
+        candidate_rmse = _rmse(candidate.model, candidate.unseen)
+        champion_rmse = None if champion is None else _rmse(champion, candidate.unseen)
+        promoted = candidate.training_rows > 0 and (champion is None or candidate_rmse < champion_rmse)
         if promoted:
             save_model(self._spark, candidate.model, settings, self._model_path(candidate.month))
         decision = {
@@ -94,10 +96,10 @@ class ModelRegistry:
             "training_rows": candidate.training_rows,
             "unseen_from": candidate.unseen_from.isoformat(),
             "unseen_to": candidate.unseen_to.isoformat(),
-            "unseen_rows": result.demand_rows,
-            "candidate_mae": result.mae,
+            "unseen_rows": candidate.unseen.count(),
+            "candidate_rmse": candidate_rmse,
             "champion_month": self.serving_month,
-            "champion_mae": champion_mae,
+            "champion_rmse": champion_rmse,
             "promoted": promoted,
             "serving_month": candidate.month if promoted else self.serving_month,
         }
@@ -109,6 +111,11 @@ class ModelRegistry:
         return f"{self._folder}/models/{month}"
 
 
+def _rmse(model: PipelineModel, rows: DataFrame) -> float:
+    # Most zone-hours have one trip, so absolute error would favour a model that always says one.
+    return DemandPredictor(model).predict(rows).agg(F.sqrt(mean_squared_error(LABEL, PREDICTION))).first()[0]
+
+
 def _fit_candidate(demand: DataFrame, month: str, last_day: datetime.date, settings: ModelSettings) -> _Candidate:
     known = checkpoint(
         demand.where(F.col("landed") <= month).groupBy("pickup_date", *FEATURES).agg(F.sum(LABEL).alias(LABEL))

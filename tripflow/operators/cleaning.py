@@ -15,9 +15,9 @@ from tripflow.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 MAX_TRIP_MINUTES = 300
 
 
-def with_file_month(raw_trips: DataFrame) -> DataFrame:
-    """The six trip columns and ``month``, which comes from the file's name and never from the pickup."""
-    return raw_trips.select(*TRIP_COLUMNS, file_month("source_file").alias("month"))
+def with_file_month(raw_trips: DataFrame, *kept: str) -> DataFrame:
+    """The six trip columns, any ``kept`` ones, and ``month``: the file's, never the pickup's."""
+    return raw_trips.select(*TRIP_COLUMNS, file_month("source_file").alias("month"), *kept)
 
 
 def trip_seconds() -> Column:
@@ -41,7 +41,7 @@ def _rules(max_minutes: int) -> dict[str, Column]:
         "missing": is_complete(),
         "distance": _is_positive("trip_distance"),
         "fare": _is_positive("fare_amount"),
-        "duration": F.call_function("between", trip_seconds(), F.lit(1), F.lit(max_minutes * 60)),
+        "duration": trip_seconds().between(1, max_minutes * 60),
         "zone": (F.col("pulocationid") > 0) & (F.col("dolocationid") > 0),
     }
 
@@ -51,7 +51,7 @@ def is_valid(max_minutes: int = MAX_TRIP_MINUTES) -> Column:
     return reduce(and_, _rules(max_minutes).values())
 
 
-def clean_trips(ingested: DataFrame, max_minutes: int = MAX_TRIP_MINUTES) -> DataFrame:
+def clean_trips(ingested: DataFrame, *kept: str, max_minutes: int = MAX_TRIP_MINUTES) -> DataFrame:
     """Valid trips with their minutes, pickup hour and two categories. Repeats and odd dates stay."""
     pickup_hour = clock.hour_of(PICKUP)
     return ingested.where(is_valid(max_minutes)).select(
@@ -61,12 +61,13 @@ def clean_trips(ingested: DataFrame, max_minutes: int = MAX_TRIP_MINUTES) -> Dat
         pickup_hour.alias("pickup_hour"),
         time_category(pickup_hour).alias("time_category"),
         trip_category("trip_distance").alias("trip_category"),
+        *kept,
     )
 
 
-def valid_trips(raw_trips: DataFrame) -> DataFrame:
+def valid_trips(raw_trips: DataFrame, *kept: str) -> DataFrame:
     """``clean_trips`` straight from landed rows, without an ingested stage in between."""
-    return clean_trips(with_file_month(raw_trips))
+    return clean_trips(with_file_month(raw_trips, *kept), *kept)
 
 
 def rejected_trips(raw_trips: DataFrame, max_minutes: int = MAX_TRIP_MINUTES) -> DataFrame:

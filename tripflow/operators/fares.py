@@ -1,35 +1,45 @@
 """Typical and implausible fares."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import is_finite, varies
+from tripflow.functions import constant
+from tripflow.functions.numbers import is_finite
+from tripflow.functions.quantiles import histogram_value_at
+from tripflow.operators.ordering import with_running_totals
 from tripflow.schemas import TRIP_COLUMNS
 from tripflow.storage.scratch import checkpoint
 
+_FARE_SHARES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
+# Keeps a value that lies exactly on the limit from being removed by a rounding error.
+_ROUNDING_ALLOWANCE = 1 + 1e-12
 
-def approx_zone_fare_percentiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Sketched median, 90th and 99th percentile of finite fares per pickup zone and distance category.
 
-    Sketches are built before the shuffle and stay small, and ``rank_error`` holds in every group.
+def zone_fare_percentiles(trips: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of finite fares per pickup zone and distance category.
+
+    Each is a fare that was really charged, less than one rank away from the percentile. Fares are amounts of
+    cents, so counting equal ones is cheaper than keeping a sketch for each of several hundred groups.
     """
-    shares = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
-    estimates = F.percentile_approx("fare_amount", list(shares.values()), math.ceil(1 / rank_error))
-    return (
-        trips.where(is_finite("fare_amount"))
-        .groupBy(F.col("pulocationid").alias("location_id"), "trip_category")
-        .agg(F.count("*").alias("trips"), *(estimates[i].alias(name) for i, name in enumerate(shares)))
+    group = ["location_id", "trip_category"]
+    finite = trips.where(is_finite("fare_amount")).withColumnRenamed("pulocationid", "location_id")
+    ranked = with_running_totals(finite.groupBy(*group, "fare_amount").count(), group, "fare_amount", "count")
+
+    def fare_at(share: float) -> Column:
+        return histogram_value_at(F.floor(share * F.col("count_total")), "fare_amount", "count_so_far")
+
+    return ranked.groupBy(*group).agg(
+        F.sum("count").alias("trips"), *(fare_at(share).alias(name) for name, share in _FARE_SHARES.items())
     )
 
 
 class _Band(NamedTuple):
-    """The fares per mile that one pass of trimming keeps in one category."""
+    """The fares per mile that are left in a category after one pass of trimming."""
 
-    mean: float
-    reach: float
+    low: float
+    high: float
 
 
 def flag_fare_outliers(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
@@ -45,41 +55,45 @@ def flag_fare_outliers(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
     histogram = checkpoint(priced.groupBy("trip_category", "fare_per_mile").count())
 
     bands: dict[str, list[_Band]] = {}
-    while narrower := _next_bands(histogram.where(_removing_pass(bands).isNull()), deviations):
+    while narrower := _next_bands(histogram.where(~_is_removed(bands)), deviations):
         for category, band in narrower.items():
             bands.setdefault(category, []).append(band)
 
-    flagged = priced.withColumn("removed_in_round", _removing_pass(bands))
-    return flagged.where(F.col("removed_in_round").isNotNull())
+    # Each band lies inside the one before it, so the bands that still hold a value are the first few.
+    passes_survived = F.size(F.filter(_bands_of_row(bands), _holds))
+    return priced.where(_is_removed(bands)).withColumn("removed_in_round", (passes_survived + 1).cast("long"))
 
 
 def _next_bands(histogram: DataFrame, deviations: float) -> dict[str, _Band]:
-    """The band of each category that still has something outside it."""
+    """The band of each category that still has something to remove."""
     value, count = F.col("fare_per_mile"), F.col("count")
     centres = histogram.groupBy("trip_category").agg(
-        (F.sum(value * count) / F.sum(count)).alias("mean"), F.max(value).alias("largest")
+        (F.sum(value * count) / F.sum(count)).alias("mean"), F.min(value).alias("least"), F.max(value).alias("most")
     )
     # Distances are measured against the largest value, so that squaring an absurd fare cannot overflow.
-    distance = F.abs(value - F.col("mean"))
-    spread = F.sqrt(F.sum(count * F.try_divide(distance, "largest") ** 2) / F.sum(count)) * F.first("largest")
-    trimmed = (
-        histogram.join(centres, "trip_category")
-        .groupBy("trip_category")
-        .agg(
-            F.first("mean").alias("mean"),
-            (deviations * spread).alias("reach"),
-            (varies(value) & (F.max(distance) > deviations * spread)).alias("removes"),
-        )
-        .where("removes")
+    relative_distance = F.try_divide(value - F.col("mean"), "most")
+    spreads = (
+        histogram.join(centres.where(F.col("least") < F.col("most")), "trip_category")
+        .groupBy(*centres.columns)
+        .agg(F.sqrt(F.sum(count * relative_distance**2) / F.sum(count)) * F.col("most"))
     )
-    return {row.trip_category: _Band(row.mean, row.reach) for row in trimmed.collect()}
+    bands = {}
+    for category, mean, least, most, spread in spreads.collect():
+        reach = deviations * spread * _ROUNDING_ALLOWANCE
+        band = _Band(max(least, mean - reach), min(most, mean + reach))
+        if band != (least, most):
+            bands[category] = band
+    return bands
+
+
+def _bands_of_row(bands: dict[str, list[_Band]]) -> Column:
+    as_structs = {category: [band._asdict() for band in passes] for category, passes in bands.items()}
+    return constant(as_structs, "MAP<STRING, ARRAY<STRUCT<low: DOUBLE, high: DOUBLE>>>")[F.col("trip_category")]
+
+
+def _holds(band: Column) -> Column:
+    return F.col("fare_per_mile").between(band["low"], band["high"])
 
 
-def _removing_pass(bands: dict[str, list[_Band]]) -> Column:
-    """The first pass whose band a row falls outside of, or null."""
-    outside = [
-        F.when((F.col("trip_category") == category) & (F.abs(F.col("fare_per_mile") - mean) > reach), number)
-        for category, passes in bands.items()
-        for number, (mean, reach) in enumerate(passes, start=1)
-    ]
-    return F.coalesce(*outside, F.lit(None).cast("long"))
+def _is_removed(bands: dict[str, list[_Band]]) -> Column:
+    return _holds(F.element_at(_bands_of_row(bands), -1)).eqNullSafe(False)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.categories import time_category
 from tripflow.functions.numbers import finite_or_null
-from tripflow.functions.quantiles import histogram_quantile
 from tripflow.operators.profiling import with_blank_row
 from tripflow.operators.star import location_matches
 from tripflow.schemas import DROPOFF, PICKUP, ROUTE
@@ -73,26 +72,15 @@ def top_destinations(trips: DataFrame, places: int = 5) -> DataFrame:
 def route_travel_times(trips: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of minutes per route and time of day.
 
-    Durations are whole seconds up to the cleaning limit, so the histogram of even the busiest route has at
-    most 18,000 rows.
+    ``percentile`` keeps a count per distinct value. Durations are whole seconds up to the cleaning limit, so
+    that is at most 18,000 counts for even the busiest route.
     """
-    group = [*ROUTE, "time_category"]
-    timed = trips.withColumn("time_category", time_category("pickup_hour"))
-    by_duration = Window.partitionBy(*group).orderBy("trip_duration")
-    histogram = timed.groupBy(*group, "trip_duration").count()
-    ranked = histogram.withColumns(
-        {
-            "so_far": F.sum("count").over(by_duration.rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("count").over(
-                by_duration.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
-    return ranked.groupBy(*group).agg(
-        F.sum("count").alias("trips"),
-        (F.sum(F.col("trip_duration") * F.col("count")) / F.sum("count")).alias("mean_duration"),
-        histogram_quantile(0.5, "trip_duration", "so_far", "total").alias("median_duration"),
-        histogram_quantile(0.9, "trip_duration", "so_far", "total").alias("p90_duration"),
+    quantiles = F.percentile("trip_duration", [0.5, 0.9])
+    return trips.groupBy(*ROUTE, time_category("pickup_hour").alias("time_category")).agg(
+        F.count("*").alias("trips"),
+        F.avg("trip_duration").alias("mean_duration"),
+        quantiles[0].alias("median_duration"),
+        quantiles[1].alias("p90_duration"),
     )
 
 

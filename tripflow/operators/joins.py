@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripflow.storage.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // _BYTES_PER_FIELD
 
 
 def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

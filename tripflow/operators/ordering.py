@@ -1,5 +1,7 @@
 """Numbering and running totals over a whole table, without sorting it in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,46 +9,47 @@ from tripflow.functions import clock
 from tripflow.storage.scratch import checkpoint
 
 
-def number_hours(hours: DataFrame, name: str) -> DataFrame:
-    """Number distinct ``pickup_date`` and ``pickup_hour`` rows 1 to N in time order, in column ``name``.
+def number_hours(hours: DataFrame, name: str, *leading: str) -> DataFrame:
+    """Number distinct ``pickup_date`` and ``pickup_hour`` rows 1 to N in column ``name``.
 
-    Each year, at most 8,784 rows, is numbered on its own and shifted by the sizes of the years before it.
+    The order is by any ``leading`` columns and then by time. Each year, at most 8,784 rows, is numbered on
+    its own and shifted by the sizes of the blocks before it.
     """
     day = clock.day_of("pickup_date")
-    dated = hours.withColumn("year", F.year(day))
-    year_sizes = dated.groupBy("year").count().agg(F.collect_list(F.struct("year", "count"))).scalar()
-    in_earlier_years = F.aggregate(
-        F.filter("year_sizes", lambda size: size["year"] < F.col("year")),
+    blocks = hours.withColumn("block", F.struct(*leading, F.year(day).alias("year")))
+    block_sizes = blocks.groupBy("block").count().agg(F.collect_list(F.struct("block", "count"))).scalar()
+    in_earlier_blocks = F.aggregate(
+        F.filter("block_sizes", lambda size: size["block"] < F.col("block")),
         F.lit(0).cast("long"),
         lambda total, size: total + size["count"],
     )
     return (
-        dated.withColumn(name, F.row_number().over(Window.partitionBy("year").orderBy(day, "pickup_hour")))
-        .withColumn("year_sizes", year_sizes)
-        .withColumn(name, in_earlier_years + F.col(name))
-        .drop("year", "year_sizes")
+        blocks.withColumn(name, F.row_number().over(Window.partitionBy("block").orderBy(day, "pickup_hour")))
+        .withColumn("block_sizes", block_sizes)
+        .withColumn(name, in_earlier_blocks + F.col(name))
+        .drop("block", "block_sizes")
     )
 
 
-def with_running_totals(rows: DataFrame, group: str, order: str, *amounts: str) -> DataFrame:
+def with_running_totals(rows: DataFrame, group: Sequence[str], order: str, *amounts: str) -> DataFrame:
     """For each column in ``amounts``, add ``<column>_so_far`` and ``<column>_total``.
 
-    The first is the column's sum within ``group`` up to and including the row, by ``order``, which must be
-    unique within a group; the second is the whole group's sum. Groups may be of any size: rows are cut into
-    ranges, each range is summed on its own, and only one subtotal per range is put in order.
+    The first is the column's sum within the non-null ``group`` up to and including the row, by ``order``,
+    which must be unique within a group; the second is the whole group's sum. Groups may be of any size: rows
+    are cut into ranges, each range is summed on its own, and only one subtotal per range is put in order.
     """
     # Range bounds come from a sample, so they are fixed in storage before two branches rely on them.
-    ranged = checkpoint(rows.repartitionByRange(group, order).withColumn("range", F.spark_partition_id()))
-    subtotals = ranged.groupBy(group, "range").agg(*(F.sum(name).alias(name) for name in amounts))
+    ranged = checkpoint(rows.repartitionByRange(*group, order).withColumn("range", F.spark_partition_id()))
+    piece = [*group, "range"]
+    subtotals = ranged.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in amounts))
 
-    whole_group = Window.partitionBy(group)
+    whole_group = Window.partitionBy(*group)
     earlier_ranges = whole_group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = subtotals.select(
-        group,
-        "range",
+        *piece,
         *(F.zeroifnull(F.sum(name).over(earlier_ranges)).alias(f"{name}_so_far") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
-    in_range = Window.partitionBy(group, "range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in amounts}
-    return ranged.join(offsets, [group, "range"]).withColumns(so_far).drop("range")
+    return ranged.join(offsets, piece).withColumns(so_far).drop("range")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,22 +46,42 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's number of rows, nulls and exactly counted distinct values, in one pass per table."""
+    """Each column's number of rows, nulls and exactly counted distinct values, in one pass over each table.
 
-    def describe(table_name: str, column: str) -> Column:
-        return F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
+    Cells are stacked with one field per data type, which keeps them exact and far narrower than the rows
+    that several distinct counts in one aggregation would shuffle.
+    """
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+    types = sorted({kind for table in tables.values() for _, kind in table.dtypes})
 
-    described = (
-        table.agg(F.array(*(describe(name, column) for column in table.columns)).alias("columns"))
+    def cell(table_name: str, column: str, kind: str) -> Column:
+        fields = ((F.col(column) if kind == other else F.lit(None).cast(other)).alias(other) for other in types)
+        return F.struct(F.lit(columns.index((table_name, column))).alias("position"), *fields)
+
+    cells = (
+        table.select(F.inline(F.array(*(cell(name, *column) for column in table.dtypes))))
         for name, table in tables.items()
     )
-    return reduce(DataFrame.unionByName, described).select(F.inline("columns"))
+    values = reduce(DataFrame.unionByName, cells).groupBy("position", *types).count()
+    is_null = reduce(and_, (F.col(kind).isNull() for kind in types))
+    counted = _with_every_position(values, len(columns)).groupBy("position")
+    return counted.agg(
+        _at_position([name for name, _ in columns]).alias("table_name"),
+        _at_position([column for _, column in columns]).alias("column_name"),
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+    ).drop("position")
+
+
+def _with_every_position(values: DataFrame, positions: int) -> DataFrame:
+    """Add a null value with a ``count`` of 0 for each column, so that an empty column is reported too."""
+    blanks = values.sparkSession.range(positions, numPartitions=1).selectExpr("int(id) AS position", "0 AS count")
+    return values.unionByName(blanks, allowMissingColumns=True)
+
+
+def _at_position(labels: Sequence[str]) -> Column:
+    return F.lit(list(labels))[F.col("position")]
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
@@ -75,15 +96,12 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     Spark's ``percentile`` gathers all distinct values in one task. Here equal values are counted together
     and ranked by a distributed running total, which is exact for any number of them.
     """
-    numbers = with_blank_row(rows.select(*(nan_to_null(name).alias(name) for name in columns)))
-    histogram = (
-        numbers.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("value").alias("times"))
-    )
-    ranked = with_running_totals(histogram, "column_name", "value", "times")
+    cells = rows.select(F.posexplode(F.array(*map(nan_to_null, columns))).alias("position", "value"))
+    values = cells.where(F.col("value").isNotNull()).groupBy("position", "value").count()
+    histogram = _with_every_position(values, len(columns)).withColumn("column_name", _at_position(columns))
+    ranked = with_running_totals(histogram, ["column_name"], "value", "count")
 
-    value, times, count = F.col("value"), F.col("times"), F.sum("times")
+    value, times, count = F.col("value"), F.col("count"), F.sum("count")
     means = ranked.groupBy("column_name").agg(F.try_divide(F.sum(value * times), count).alias("mean"))
     squares = F.sum(times * (value - F.col("mean")) ** 2)
     return (
@@ -95,7 +113,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
             F.sqrt(F.try_divide(squares, count - 1)).alias("std_dev"),
             F.min(value).alias("min_value"),
             *(
-                histogram_quantile(share, value, "times_so_far", "times_total").alias(name)
+                histogram_quantile(share, value, "count_so_far", "count_total").alias(name)
                 for name, share in _QUARTILES.items()
             ),
             F.max(value).alias("max_value"),
@@ -104,23 +122,27 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
 
 
 def approx_numeric_summary(
-    rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS, rank_error: float = 0.0005
+    rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS, sketch_size: int = 16_000
 ) -> DataFrame:
     """Exact count and extremes with sketched quartiles and 99th percentile, in one pass, NaN left out.
 
-    An estimate is a real value whose rank is off by at most ``rank_error`` of the count.
+    Each task sends one KLL sketch per column and nothing else. At the default size an estimate's rank is
+    typically off by less than 0.02% of the count; sketches are random, so estimates vary within that.
     """
-    shares = {**_QUARTILES, "q99": 0.99}
 
     def summarize(name: str) -> Column:
-        estimates = F.percentile_approx(name, list(shares.values()), round(1 / rank_error))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
             F.min(name).alias("min_value"),
-            *(estimates[position].alias(label) for position, label in enumerate(shares)),
+            F.kll_sketch_agg_double(name, sketch_size).alias("sketch"),
             F.max(name).alias("max_value"),
         )
 
+    def estimate(share: float) -> Column:
+        return F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+
     numbers = rows.select(*(nan_to_null(name).alias(name) for name in columns))
-    return numbers.agg(F.array(*map(summarize, columns)).alias("summaries")).select(F.inline("summaries"))
+    summaries = numbers.agg(F.array(*map(summarize, columns)).alias("summaries")).select(F.inline("summaries"))
+    estimates = (estimate(share).alias(name) for name, share in {**_QUARTILES, "q99": 0.99}.items())
+    return summaries.select("column_name", "value_count", "min_value", *estimates, "max_value")

@@ -20,12 +20,13 @@ def trips_per_hour(trips: DataFrame, *further_keys: str) -> DataFrame:
     )
 
 
-def dim_time(hours: DataFrame, after_id: int = 0) -> DataFrame:
-    """The time dimension of some distinct hours, with ids in time order from ``after_id`` + 1."""
-    return number_hours(hours.select(*HOUR), "number").select(
+def dim_time(hours: DataFrame, *leading: str, after_id: int = 0) -> DataFrame:
+    """The time dimension of distinct hours. Ids follow ``after_id``, by ``leading`` columns and then time."""
+    return number_hours(hours.select(*HOUR, *leading), "number", *leading).select(
         (F.col("number") + after_id).alias("time_id"),
         *HOUR,
         time_category("pickup_hour").alias("time_category"),
+        *leading,
     )
 
 
@@ -45,9 +46,10 @@ def fact_weather(enriched: DataFrame) -> DataFrame:
     return hours.select(*STAR["fact_weather"].names)
 
 
-def fact_taxi_trip(trips: DataFrame) -> DataFrame:
-    """Every valid trip with its date and hour keys, duration and distance category."""
-    return trips.withColumn("pickup_date", clock.date_text(PICKUP)).select(*STAR["fact_taxi_trip"].names)
+def fact_taxi_trip(trips: DataFrame, *kept: str) -> DataFrame:
+    """Every valid trip with its date and hour keys, duration, distance category and any ``kept`` columns."""
+    dated = trips.withColumn("pickup_date", clock.date_text(PICKUP))
+    return dated.select(*STAR["fact_taxi_trip"].names, *kept)
 
 
 def star_tables(enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:

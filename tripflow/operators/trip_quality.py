@@ -7,8 +7,10 @@ from tripflow.functions import clock
 from tripflow.functions.file_names import DEFAULT_YEAR, file_month, is_of_year, is_whole_month
 from tripflow.functions.text import names_where
 from tripflow.operators.cleaning import is_complete, is_valid
-from tripflow.operators.joins import as_lookup
-from tripflow.schemas import PICKUP, TRIP_COLUMNS
+from tripflow.operators.joins import MAX_BROADCAST_KEYS, as_lookup
+from tripflow.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
+
+_BITS_PER_LONG = 64
 
 
 def validate_trip_files(raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -75,19 +77,37 @@ def repeated_trips(raw_trips: DataFrame) -> DataFrame:
     return (
         raw_trips.where(is_valid())
         .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("file_count"))
+        .agg(F.count("*").alias("copies"), _file_count(raw_trips).alias("file_count"))
         .where(F.col("copies") > 1)
     )
 
 
-def reversed_fares(raw_trips: DataFrame) -> DataFrame:
+def _file_count(raw_trips: DataFrame) -> Column:
+    """Aggregate: the number of distinct files in a group.
+
+    A distinct count shuffles every group a second time, and nearly every trip is a group. As long as the
+    files fit into the bits of one integer, which five years of monthly files do, that shuffle is saved.
+    """
+    names = [file.source_file for file in raw_trips.select("source_file").distinct().take(_BITS_PER_LONG + 1)]
+    if not 0 < len(names) <= _BITS_PER_LONG:
+        return F.count_distinct("source_file")
+    position = F.array_position(F.lit(names), F.col("source_file")) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+    return F.bit_count(F.bit_or(bit)).cast("long")
+
+
+def reversed_fares(raw_trips: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Valid trips for which a row with the negated fare exists, and how many of the charges that cancels.
 
     Charges and reversals meet in one grouping on the unsigned fare, so copies are counted and never paired.
+    If there are few enough reversals to broadcast their hashes, other trips are kept out of that shuffle.
     """
     unsigned = raw_trips.withColumns(
         {"is_reversal": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")}
-    )
+    ).withColumn("trip_hash", F.xxhash64(PICKUP, DROPOFF, *ROUTE))
+    reversals = unsigned.where("is_reversal").select("trip_hash")
+    if reversals.count() <= max_broadcast_keys:
+        unsigned = unsigned.join(F.broadcast(reversals), "trip_hash", "left_semi")
     return (
         unsigned.where(is_valid())
         .groupBy(*TRIP_COLUMNS)

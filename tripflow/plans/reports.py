@@ -59,8 +59,8 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_zone_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched median and high fares per pickup zone and distance category."""
-    return fares.approx_zone_fare_percentiles(Dataset(spark, data_dir).trips())
+    """Median and high fares per pickup zone and distance category, to the nearest rank."""
+    return fares.zone_fare_percentiles(Dataset(spark, data_dir).trips())
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _as_payloads(texts: DataFrame) -> DataFrame:
     written = F.unix_millis("_metadata.file_modification_time")
     return texts.select(
         F.xxhash64("_metadata.file_name").alias("payload_id"),
-        F.timestamp_add("MILLISECOND", written, F.expr("TIMESTAMP_NTZ '1970-01-01'")).alias("fetched_at"),
+        F.timestamp_add("MILLISECOND", written, F.expr(clock.UNIX_EPOCH)).alias("fetched_at"),
         F.col("value").alias("body"),
     )
 

@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.sources.local import local_table
 from tripflow.storage import files
 
 log = logging.getLogger(__name__)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
-
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, with its columns in the order of ``schema``."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -43,7 +39,7 @@ class PartitionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
         if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
+            return local_table(self.spark, [], self.schema)
         rows = read_stage(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(list(partitions)))
 
@@ -60,10 +56,10 @@ class PartitionedTable:
         self._write(rows, "dynamic")
 
     def replace_exactly(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace just ``partitions`` by their share of ``rows``, even where that share is empty."""
+        """Replace just ``partitions`` by their share of ``rows``, in few files, even where that is empty."""
         rows = rows.where(F.col(self.partition).isin(list(partitions)))
         self.replace_partitions(rows.hint("rebalance", self.partition))
-        nothing = no_rows(self.spark, self.schema).drop(self.partition)
+        nothing = local_table(self.spark, [], self.schema).drop(self.partition)
         for emptied in set(partitions).difference(self.partitions_of(rows)):
             nothing.write.parquet(f"{self.path}/{self.partition}={emptied}", mode="overwrite")
 
