@@ -20,7 +20,7 @@ from tripflow.sources import weather as weather_source
 from tripflow.sources import zones as zone_source
 from tripflow.sources.requests import stream_request_files
 from tripflow.sources.trips import stream_trip_files
-from tripflow.storage.parquet import write_stage
+from tripflow.storage.parquet import read_stage
 from tripflow.streaming import predictions, trips, weather
 from tripflow.streaming.sinks import StreamTarget, wait_for
 
@@ -80,13 +80,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder of input tables")
     job.add_argument("--out", help="folder for what the job stores")
     job.add_argument("--model", help="model to load, or where to save the trained one")
-    job.add_argument("--save", help="write the job's result here as Parquet")
+    job.add_argument("--save", help="new folder for the job's result, as Parquet")
 
     predict = commands.add_parser("predict", help="score a Parquet table of feature rows")
     predict.set_defaults(action=_predict)
     predict.add_argument("rows", help="Parquet table with the six features, or a date for the weekday")
     predict.add_argument("--model", help="saved model")
-    predict.add_argument("--save", help="write the scored rows here as Parquet")
+    predict.add_argument("--save", help="new folder for the scored rows, as Parquet")
 
     stream = commands.add_parser("stream", help="keep a table current from a landing folder")
     stream.set_defaults(action=_stream)
@@ -151,4 +151,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _present(result: DataFrame, save_path: str | None = None) -> None:
-    (write_stage(result, save_path) if save_path else result).show(truncate=False)
+    if save_path:
+        result.write.parquet(save_path, mode="errorifexists")
+        result = read_stage(result.sparkSession, save_path, result.schema)
+    result.show(truncate=False)

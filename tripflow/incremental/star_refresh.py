@@ -41,14 +41,14 @@ class GrowingStar:
     @property
     def loaded_files(self) -> list[str]:
         """The names of the files that are in the tables, in the order of loading."""
-        return [load["source_file"] for load in self._loads.entries]
+        return [load["source_file"] for load in self._loads]
 
     def read(self, table: str) -> DataFrame:
         """The finished loads of a table. ``dim_time`` also says which file first brought each hour."""
-        if not self._loads.entries:
+        if not self._loads:
             return local_table(self._spark, [], _TABLES[table])
         stored = self._spark.read.schema(schemas.with_text(_TABLES[table], "load")).parquet(self._path(table))
-        return stored.where(F.col("load").isin([load["load"] for load in self._loads.entries])).drop("load")
+        return stored.where(F.col("load").isin([load["load"] for load in self._loads])).drop("load")
 
     def add_files(self, raw_trips: DataFrame, weather: DataFrame) -> None:
         """Add the files of ``raw_trips`` that are not loaded yet, in order of name.
@@ -62,7 +62,7 @@ class GrowingStar:
             return
         # The suffix keeps these partitions apart from any that a stopped run left under the same numbers.
         attempt = uuid.uuid4().hex[:8]
-        loads = {name: f"{number:06d}-{attempt}" for number, name in enumerate(pending, self._loads.next_number)}
+        loads = {name: f"{number:06d}-{attempt}" for number, name in enumerate(pending, len(self._loads) + 1)}
 
         additions = self._additions(raw_trips, weather, loads)
         map_together(

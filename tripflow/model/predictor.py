@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.model.features import PREDICTION, has_bad_date, prepare_features
-from tripflow.model.training import load_model
+from tripflow.model.store import load_model
 
 MODEL_PATH_SETTING = "spark.tripflow.modelPath"
 DEFAULT_MODEL_PATH = "models/demand"

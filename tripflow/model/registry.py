@@ -13,7 +13,8 @@ from tripflow.functions import clock
 from tripflow.functions.numbers import mean_squared_error
 from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model, load_model, save_model
+from tripflow.model.store import load_model, save_model
+from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model
 from tripflow.operators.demand import with_conditions, zone_hour_counts_by
 from tripflow.sources.local import local_table
 from tripflow.storage.files import Journal
@@ -53,7 +54,7 @@ class ModelRegistry:
     @property
     def serving_month(self) -> str | None:
         """The month whose model is in service, or None before the first promotion."""
-        return self._decisions.entries[-1]["serving_month"] if self._decisions.entries else None
+        return self._decisions[-1]["serving_month"] if self._decisions else None
 
     @property
     def serving_path(self) -> str | None:
@@ -62,7 +63,7 @@ class ModelRegistry:
 
     def decisions(self) -> DataFrame:
         """One row per landed month: both models' errors, and whose model is in service afterwards."""
-        rows = [tuple(decision.values()) for decision in self._decisions.entries]
+        rows = [tuple(decision.values()) for decision in self._decisions]
         return local_table(self._spark, rows, _DECISION_SCHEMA)
 
     def catch_up(self, cleaned: DataFrame, weather: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
@@ -76,7 +77,7 @@ class ModelRegistry:
         counts = zone_hour_counts_by(cleaned, "month").withColumn("landed", F.coalesce("month", pickup_month))
         demand = checkpoint(with_conditions(counts, weather))
 
-        decided = max((entry["landed_month"] for entry in self._decisions.entries), default="")
+        decided = max((entry["landed_month"] for entry in self._decisions), default="")
         new_months = demand.where((F.col("month") == pickup_month) & (F.col("month") > decided))
         last_days = sorted(new_months.groupBy("month").agg(F.max(clock.day_of("pickup_date"))).collect())
 

@@ -1,0 +1,49 @@
+"""Saved models. A model folder holds every version that was saved to it, and the newest is the one in use.
+
+A version counts once it is entered in the folder's journal. Scoring jobs therefore never see half a model,
+and a stop while saving leaves the earlier one in use.
+"""
+
+import uuid
+from dataclasses import asdict
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from tripflow.model.training import ModelSettings
+from tripflow.storage.files import Journal
+
+
+def save_model(spark: SparkSession, model: PipelineModel, settings: ModelSettings, path: str) -> None:
+    """Make ``model`` the one at ``path``, in place of any earlier one."""
+    versions = _versions(spark, path)
+    folder = f"{len(versions) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    model.write().session(spark).save(f"{path}/{folder}")
+    versions.append({"folder": folder, "settings": asdict(settings)})
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether there is a model at ``path``."""
+    return len(_versions(spark, path)) > 0
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model at ``path``. Raises ``FileNotFoundError`` if there is none."""
+    return PipelineModel.read().session(spark).load(f"{path}/{_newest(spark, path)['folder']}")
+
+
+def load_settings(spark: SparkSession, path: str) -> ModelSettings:
+    """How the model at ``path`` was fitted."""
+    settings = _newest(spark, path)["settings"]
+    return ModelSettings(**{**settings, "features": tuple(settings["features"])})
+
+
+def _versions(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/versions")
+
+
+def _newest(spark: SparkSession, path: str) -> dict:
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"There is no demand model at {path}; train one first")
+    return versions[-1]

@@ -1,17 +1,16 @@
-"""Fitting and saving the gradient-boosted model of demand."""
+"""Fitting the gradient-boosted model of demand."""
 
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.model.features import FEATURES, LABEL, PREDICTION
-from tripflow.storage import files
 from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -21,7 +20,6 @@ log = logging.getLogger(__name__)
 _MISSING = -9999.0
 _LIMIT = 1e30
 _VECTOR = "_model_features"
-_SETTINGS_FILE = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -86,21 +84,3 @@ def _task_count(row_count: int) -> int:
     # Each tree level scans the rows, which more tasks speed up, and then merges one set of histograms per
     # task, which they slow down. The two costs balance at a square root.
     return max(1, math.ceil(math.sqrt(row_count / 5000)))
-
-
-def save_model(spark: SparkSession, model: PipelineModel, settings: ModelSettings, path: str) -> None:
-    """Replace the model at ``path``. Its settings are written last and mark it as whole."""
-    model.write().session(spark).overwrite().save(path)
-    files.write_note(spark, f"{path}/{_SETTINGS_FILE}", asdict(settings))
-
-
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a whole model lies at ``path``."""
-    return files.exists(spark, f"{path}/{_SETTINGS_FILE}")
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model at ``path``. Raises ``FileNotFoundError`` if there is none, or only part of one."""
-    if not is_saved(spark, path):
-        raise FileNotFoundError(f"There is no demand model at {path}; train one first")
-    return PipelineModel.read().session(spark).load(path)

@@ -15,7 +15,8 @@ from tripflow.concurrency import map_together
 from tripflow.model.evaluation import evaluate
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model, save_model
+from tripflow.model.store import save_model
+from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model
 from tripflow.operators.demand import split_demand
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint

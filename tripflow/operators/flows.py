@@ -72,13 +72,16 @@ def top_destinations(trips: DataFrame, places: int = 5) -> DataFrame:
 def route_travel_times(trips: DataFrame) -> DataFrame:
     """Mean, exact median and exact 90th percentile of minutes per route and time of day.
 
-    ``percentile`` keeps a count per distinct value. Durations are whole seconds up to the cleaning limit, so
-    that is at most 18,000 counts for even the busiest route.
+    Equal durations are counted first, which spreads a busy route over many tasks. They are whole seconds up
+    to the cleaning limit, so no route is left with more than 18,000 rows to rank.
     """
-    quantiles = F.percentile("trip_duration", [0.5, 0.9])
-    return trips.groupBy(*ROUTE, time_category("pickup_hour").alias("time_category")).agg(
-        F.count("*").alias("trips"),
-        F.avg("trip_duration").alias("mean_duration"),
+    group = [*ROUTE, "time_category"]
+    timed = trips.withColumn("time_category", time_category("pickup_hour"))
+    histogram = timed.groupBy(*group, "trip_duration").count().repartition(*group)
+    quantiles = F.percentile("trip_duration", [0.5, 0.9], frequency=F.col("count"))
+    return histogram.groupBy(*group).agg(
+        F.sum("count").alias("trips"),
+        (F.sum(F.col("trip_duration") * F.col("count")) / F.sum("count")).alias("mean_duration"),
         quantiles[0].alias("median_duration"),
         quantiles[1].alias("p90_duration"),
     )

@@ -14,6 +14,7 @@ from tripflow.operators.ordering import with_running_totals
 
 PROFILED_COLUMNS = ("trip_distance", "fare_amount", "trip_duration", "pickup_hour")
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_SKETCH_MERGE_GROUPS = 1024
 
 
 def preview(rows: DataFrame, columns: Sequence[str] = ("*",), count: int = 5) -> DataFrame:
@@ -126,8 +127,9 @@ def approx_numeric_summary(
 ) -> DataFrame:
     """Exact count and extremes with sketched quartiles and 99th percentile, in one pass, NaN left out.
 
-    Each task sends one KLL sketch per column and nothing else. At the default size an estimate's rank is
-    typically off by less than 0.02% of the count; sketches are random, so estimates vary within that.
+    Each task sends one KLL sketch per column and nothing else, and the sketches are merged in two levels, so
+    that no task receives them all. At the default size an estimate's rank is typically off by less than 0.02%
+    of the count; sketches are random, so estimates vary within that.
     """
 
     def summarize(name: str) -> Column:
@@ -140,9 +142,20 @@ def approx_numeric_summary(
         )
 
     def estimate(share: float) -> Column:
-        return F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+        merged = F.kll_merge_agg_double("sketch", sketch_size)
+        return F.when(F.sum("value_count") > 0, F.kll_sketch_get_quantile_double(merged, F.lit(share)))
 
-    numbers = rows.select(*(nan_to_null(name).alias(name) for name in columns))
-    summaries = numbers.agg(F.array(*map(summarize, columns)).alias("summaries")).select(F.inline("summaries"))
-    estimates = (estimate(share).alias(name) for name, share in {**_QUARTILES, "q99": 0.99}.items())
-    return summaries.select("column_name", "value_count", "min_value", *estimates, "max_value")
+    return (
+        with_blank_row(rows.select(*(nan_to_null(name).alias(name) for name in columns)))
+        .withColumn("task_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .groupBy("task_group")
+        .agg(F.array(*map(summarize, columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            *(estimate(share).alias(name) for name, share in {**_QUARTILES, "q99": 0.99}.items()),
+            F.max("max_value").alias("max_value"),
+        )
+    )

@@ -11,7 +11,8 @@ from tripflow.model import diagnostics, evaluation, factors, features, importanc
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, unreadable_requests
 from tripflow.model.registry import ModelRegistry
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, is_saved, save_model
+from tripflow.model.store import is_saved, load_settings, save_model
+from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import demand
 from tripflow.operators.demand import ALL_MONTHS, OTHER_MONTHS, TRAINING_MONTHS
 from tripflow.plans.dataset import Dataset

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.schemas import SCORE_REQUESTS
+from tripflow.sources.landing import landing_reader
 from tripflow.sources.strict import scan_requiring
 
 
 def stream_request_files(spark: SparkSession, folder: str) -> DataFrame:
     """The requests landing in ``folder``. A file that lacks columns fails the stream and names them."""
-    return scan_requiring(spark.readStream, folder, SCORE_REQUESTS, SCORE_REQUESTS.names)
+    return scan_requiring(landing_reader(spark), folder, SCORE_REQUESTS, SCORE_REQUESTS.names)

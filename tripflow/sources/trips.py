@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.schemas import RAW_TRIPS, TRIP_COLUMNS
+from tripflow.sources.landing import landing_reader
 from tripflow.sources.strict import scan_requiring
 
 ANY_PARQUET_FILE = "*.parquet"
@@ -27,8 +28,7 @@ def stream_trip_files(
     spark: SparkSession, folder: str, pattern: str = ANY_PARQUET_FILE, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_trip_files`` as a stream. ``files_per_batch`` works off a backlog in steps."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _scan(spark.readStream.options(**limits), folder, pattern)
+    return _scan(landing_reader(spark, files_per_batch), folder, pattern)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.schemas import MEASURES
+from tripflow.schemas import MEASURES, WEATHER_PAYLOADS
+from tripflow.sources.landing import landing_reader
+from tripflow.sources.strict import scan_requiring
 
 SOUND = "sound"
 
@@ -32,7 +34,12 @@ def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_weather_files(spark: SparkSession, folder: str) -> DataFrame:
     """``read_weather_files`` as a stream."""
-    return _as_payloads(spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.json"))
+    return _as_payloads(landing_reader(spark).text(folder, wholetext=True, pathGlobFilter="*.json"))
+
+
+def stream_payload_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that land as Parquet rows, each with its own ``payload_id`` and ``fetched_at``."""
+    return scan_requiring(landing_reader(spark), folder, WEATHER_PAYLOADS, WEATHER_PAYLOADS.names)
 
 
 def _as_payloads(texts: DataFrame) -> DataFrame:
@@ -78,11 +85,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _is_one_object(body: Column) -> Column:
-    # Spark ignores whatever follows a JSON value. A member placed after the body is only reached when the
-    # body is well-formed and nothing trails it.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end_of_body":true}'))
-    reached_end = F.from_json(wrapped, "end_of_body BOOLEAN", _STANDARD_JSON)["end_of_body"]
-    return (body.rlike(r"\A\s*\{") & reached_end).eqNullSafe(True)
+    # Spark ignores whatever follows a JSON value. No trailing text fits into both an object and an array, so
+    # what is placed after the body in each is only reached when the body is one well-formed value.
+    in_object = F.concat(F.lit('{"body":'), body, F.lit(',"end_of_body":true}'))
+    in_array = F.concat(F.lit("["), body, F.lit(",true]"))
+    reached_end = F.from_json(in_object, "end_of_body BOOLEAN", _STANDARD_JSON)["end_of_body"]
+    return (body.rlike(r"\A\s*\{") & reached_end & (F.json_array_length(in_array) == 2)).eqNullSafe(True)
 
 
 def _all_typed(array: str, types: str) -> Column:

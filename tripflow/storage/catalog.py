@@ -23,7 +23,7 @@ class Database:
 
     def path(self, table: str) -> str:
         """Where the table's files are."""
-        return f"{self.folder}/{table}"
+        return f"{self._location}/{table}"
 
     def publish(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table."""
@@ -45,5 +45,10 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    @property
+    def _location(self) -> str:
+        # The catalog would look for a relative path in its own warehouse folder.
+        return files.absolute(self.spark, self.folder)
+
     def _create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {{folder}}", folder=self.folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {{folder}}", folder=self._location)

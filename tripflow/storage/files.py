@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from hashlib import sha256
 from typing import Any
@@ -21,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and working folder written out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a new JSON file that appears whole or not at all. A note is never changed afterwards."""
     file_system, location = _locate(spark, path)
@@ -36,11 +43,9 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         raise OSError(f"Could not write {path}")
 
 
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """The note at ``path``, or None if there is none."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The note at ``path``."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -48,28 +53,34 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-class Journal:
+class Journal(Sequence[dict]):
     """Numbered notes in one folder, each recording a finished step. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self.entries: list[dict] = []
-        while (entry := read_note(spark, self._next_path())) is not None:
-            self.entries.append(entry)
+        # The numbers have no gaps, so even a long journal is opened in a few steps.
+        beyond = 1
+        while not self._is_free(beyond - 1):
+            beyond *= 2
+        self._length = bisect_left(range(beyond - 1), True, lo=beyond // 2, key=self._is_free)
 
-    @property
-    def next_number(self) -> int:
-        """The number that the next entry will get, counted from 1."""
-        return len(self.entries) + 1
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int) -> dict:
+        return read_note(self._spark, self._path(range(self._length)[index]))
 
     def append(self, entry: dict) -> None:
         """Record one more step."""
-        write_note(self._spark, self._next_path(), entry)
-        self.entries.append(entry)
+        write_note(self._spark, self._path(self._length), entry)
+        self._length += 1
+
+    def _is_free(self, index: int) -> bool:
+        return not exists(self._spark, self._path(index))
 
-    def _next_path(self) -> str:
-        return f"{self._folder}/{self.next_number:06d}.json"
+    def _path(self, index: int) -> str:
+        return f"{self._folder}/{index + 1:06d}.json"
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:

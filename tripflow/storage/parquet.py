@@ -13,6 +13,9 @@ from tripflow.storage import files
 
 log = logging.getLogger(__name__)
 
+# Readers of a table skip folders whose name starts with an underscore.
+_UPDATES = "_updates"
+
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, with its columns in the order of ``schema``."""
@@ -78,25 +81,27 @@ class PartitionedTable:
         if not partitions or (update_id is not None and update_id == latest):
             return
         updated = update(self.read(partitions)).select(*self.schema.names)
-        updated.write.parquet(self._last_update, mode="overwrite")
-        files.write_note(self.spark, f"{self._last_update}/_SAVED", {"update_id": update_id})
+        updated.write.parquet(self._saved_rows, mode="overwrite")
+        self._updates().append({"update_id": update_id, "partitions": sorted(partitions), "applied": False})
         self.finish_update()
 
     def finish_update(self) -> str | None:
         """Apply the latest saved update unless that is done, and return its id."""
-        saved = files.read_note(self.spark, f"{self._last_update}/_SAVED")
-        if saved is None:
+        updates = self._updates()
+        if not updates:
             return None
-        applied = f"{self._last_update}/_APPLIED"
-        if not files.exists(self.spark, applied):
-            self.replace_partitions(read_stage(self.spark, self._last_update, self.schema))
-            files.write_note(self.spark, applied, saved)
-        return saved["update_id"]
+        latest = updates[-1]
+        if not latest["applied"]:
+            self.replace_partitions(read_stage(self.spark, self._saved_rows, self.schema))
+            updates.append({**latest, "applied": True})
+        return latest["update_id"]
+
+    def _updates(self) -> files.Journal:
+        return files.Journal(self.spark, f"{self.path}/{_UPDATES}/journal")
 
     @property
-    def _last_update(self) -> str:
-        # Readers of the table skip folders whose name starts with an underscore.
-        return f"{self.path}/_updates/last"
+    def _saved_rows(self) -> str:
+        return f"{self.path}/{_UPDATES}/rows"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", overwrite_mode)
