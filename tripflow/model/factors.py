@@ -1,9 +1,11 @@
-"""Demand as zone factor × hour-of-week factor × weather factor, by iterative proportional fitting.
+"""Demand as zone factor × hour-of-week factor × weather factor: a Poisson model with three main effects.
 
-A *slot* is a weekday, an hour and a weather code. There are no more slots than hours in the data, so their
-factors are held in memory like any model's coefficients. Zones have no such bound and stay on the cluster.
+The *terms* are the hours of the week and the weather codes. The calendar bounds their number, so their
+factors are held in memory like any model's coefficients. Zones have no such bound and stay on the cluster:
+given the terms, each zone's factor follows from its own rows.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 from tripflow.functions import constant
 from tripflow.model.features import LABEL
 from tripflow.schemas import ZONE_HOUR
+from tripflow.sources.local import local_table
 from tripflow.storage.scratch import checkpoint
 
 _WEEK_HOUR = ["day_of_week", "pickup_hour"]
-_SLOT = [*_WEEK_HOUR, "weathercode"]
-_SWEEPS_PER_PASS = 100
+# Scaling all hours up and all zones down changes nothing. Such directions have only rounding noise for curvature.
+_FLAT = 1e-12
 
 
 class Factors(NamedTuple):
@@ -29,83 +32,102 @@ class Factors(NamedTuple):
     weather_factors: DataFrame
 
 
-def fit_factors(demand: DataFrame, tolerance: float = 1e-9, max_passes: int = 1000) -> Factors:
+def fit_factors(demand: DataFrame, tolerance: float = 1e-10, max_passes: int = 200) -> Factors:
     """Factors whose products add up to the actual demand of every zone, hour of the week and weather code.
 
-    Each pass is one Spark job, which fits the zone factors to the current slot factors and sums them per
-    slot. Passes end when no slot factor changes by more than the fraction ``tolerance``.
+    Each pass is one Spark job and one Newton step, until all sums agree within the fraction ``tolerance``.
+    Scaling the three kinds of factors in turn would take thousands of passes when one zone-hour dominates.
     """
-    spark = demand.sparkSession
-    slots = demand.groupBy(*_SLOT).agg(F.sum(LABEL).alias("trips")).toArrow()
-    slot_numbers = slots.select(_SLOT).append_column("slot", pa.array(range(len(slots)), pa.int32()))
+    hours, codes, actual = _terms(demand)
     zones = checkpoint(
-        _join_on_code(demand, spark.createDataFrame(slot_numbers), _WEEK_HOUR)
-        .groupBy("location_id", "slot")
+        _join_on_code(demand.join(hours, _WEEK_HOUR), codes)
+        .groupBy("location_id", "hour_term", "code_term")
         .agg(F.count("*").alias("rows"), F.sum(LABEL).alias("trips"))
         .groupBy("location_id")
-        .agg(F.sum("trips").alias("trips"), F.collect_list(F.struct("slot", "rows")).alias("cells"))
+        .agg(F.sum("trips").alias("trips"), F.collect_list(F.struct("hour_term", "code_term", "rows")).alias("cells"))
     )
 
-    slot_factors = np.ones(len(slots))
+    logs = np.zeros(len(actual))
     for _ in range(max_passes):
-        hour_factors, weather_factors = _fit_slots(slots, _exposure(zones, slot_factors))
-        before, slot_factors = slot_factors, hour_factors * weather_factors
-        if np.allclose(before, slot_factors, rtol=tolerance, atol=0):
-            break
-    else:
-        raise RuntimeError(f"The demand factors did not settle within {max_passes} passes")
-
-    slots = slots.append_column("hour_factor", pa.array(hour_factors))
-    fitted = spark.createDataFrame(slots.append_column("weather_factor", pa.array(weather_factors)))
-    return Factors(
-        zones.select("location_id", _zone_factor(slot_factors)),
-        fitted.select(*_WEEK_HOUR, "hour_factor").distinct(),
-        fitted.select("weathercode", "weather_factor").distinct(),
-    )
+        expected, curvature = _expected_and_curvature(zones, logs)
+        if np.allclose(expected, actual, rtol=tolerance, atol=0):
+            return _factor_tables(zones, hours, codes, logs)
+        logs = logs + _damped_newton_step(actual, expected, curvature)
+    raise RuntimeError(f"The demand factors did not settle within {max_passes} passes")
 
 
 def expected_demand(demand: DataFrame, factors: Factors) -> DataFrame:
     """Each zone-hour with its actual demand and the product of its three factors."""
     placed = demand.join(factors.zone_factors, "location_id").join(factors.hour_factors, _WEEK_HOUR)
     product = F.col("zone_factor") * F.col("hour_factor") * F.col("weather_factor")
-    return _join_on_code(placed, factors.weather_factors, []).select(
-        *ZONE_HOUR, LABEL, product.alias("expected_demand")
-    )
-
-
-def _join_on_code(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on ``keys`` and the weather code, where null is a code of its own."""
-    code = F.struct("weathercode")
-    keyed_table = table.withColumn("code", code).drop("weathercode")
-    return rows.withColumn("code", code).join(keyed_table, [*keys, "code"]).drop("code")
+    return _join_on_code(placed, factors.weather_factors).select(*ZONE_HOUR, LABEL, product.alias("expected_demand"))
 
 
-def _zone_factor(slot_factors: np.ndarray) -> Column:
-    by_slot = constant(slot_factors.tolist(), "ARRAY<DOUBLE>")
-    weight = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["rows"] * by_slot[cell["slot"]])
-    return (F.col("trips") / weight).alias("zone_factor")
+def _join_on_code(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Join on the weather code, where null is a code of its own."""
+    same_code = F.col("weathercode").eqNullSafe(F.col("code"))
+    return rows.join(table.withColumnRenamed("weathercode", "code"), same_code).drop("code")
 
 
-def _exposure(zones: DataFrame, slot_factors: np.ndarray) -> np.ndarray:
-    """Per slot, the sum of the zone factors of its demand rows."""
-    cells = zones.select(_zone_factor(slot_factors), "cells").select("zone_factor", F.inline("cells"))
-    summed = cells.groupBy("slot").agg(F.sum(F.col("rows") * F.col("zone_factor")).alias("exposure"))
-    return summed.toArrow().sort_by("slot")["exposure"].to_numpy()
-
-
-def _fit_slots(slots: pa.Table, exposure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's hour factor and weather factor, given the zone factors."""
-    trips = slots["trips"].to_numpy()
-    week_hours = slots["day_of_week"].to_numpy() * 24 + slots["pickup_hour"].to_numpy()
-    hour_of_slot = np.unique(week_hours, return_inverse=True)[1]
-    code_of_slot = np.unique(slots["weathercode"].to_numpy(), return_inverse=True)[1]
+def _terms(demand: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """The hours of the week and then the weather codes, numbered through from 0, and each one's demand."""
+    spark = demand.sparkSession
+    hours, codes = (demand.groupBy(*keys).sum(LABEL).collect() for keys in (_WEEK_HOUR, ["weathercode"]))
+    numbered = [(*row[:-1], term) for term, row in enumerate(hours + codes)]
+    return (
+        local_table(spark, numbered[: len(hours)], "day_of_week BIGINT, pickup_hour BIGINT, hour_term INT"),
+        local_table(spark, numbered[len(hours) :], "weathercode DOUBLE, code_term INT"),
+        np.array([row[-1] for row in hours + codes], float),
+    )
 
-    def matching_factors(group_of_slot: np.ndarray, other_factors: np.ndarray) -> np.ndarray:
-        logs = np.log(np.bincount(group_of_slot, trips) / np.bincount(group_of_slot, exposure * other_factors))
-        return np.exp(logs - logs.sum() / max(len(logs), 1))[group_of_slot]
 
-    weather_factors = np.ones(len(slots))
-    for _ in range(_SWEEPS_PER_PASS):
-        hour_factors = matching_factors(hour_of_slot, weather_factors)
-        weather_factors = matching_factors(code_of_slot, hour_factors)
-    return hour_factors, weather_factors
+def _expected_and_curvature(zones: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's expected demand when every zone meets its own total, and its derivatives by ``logs``."""
+    terms = len(logs)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expected, curvature = np.zeros(terms), np.zeros((terms, terms))
+        for batch in batches:
+            trips, zone = batch["trips"].to_numpy(), batch["cells"].value_parent_indices().to_numpy()
+            hour, code, rows = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            weights = rows * np.exp(logs[hour] + logs[code])
+            in_cell = weights * (trips / np.bincount(zone, weights))[zone]
+            in_zone = np.zeros((len(batch), terms))
+            for term in (hour, code):
+                np.add.at(in_zone, (zone, term), in_cell)
+                np.add.at(curvature, (term, hour), in_cell)
+                np.add.at(curvature, (term, code), in_cell)
+            expected += in_zone.sum(axis=0)
+            curvature -= (in_zone.T / trips) @ in_zone
+        sums = np.append(expected, curvature)
+        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+    totals = zones.mapInArrow(add_up, "place BIGINT, value DOUBLE").groupBy("place").agg(F.sum("value").alias("value"))
+    values = totals.toArrow().sort_by("place")["value"].to_numpy()
+    return values[:terms], values[terms:].reshape(terms, terms)
+
+
+def _damped_newton_step(actual: np.ndarray, expected: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A long step is shortened to its logarithm, which cannot overshoot (Sun and Tran-Dinh, 2019)."""
+    scale = np.sqrt(expected)
+    bends, directions = np.linalg.eigh(curvature / np.outer(scale, scale))
+    bends, directions = bends[bends > _FLAT], directions[:, bends > _FLAT]
+    step = directions @ ((actual - expected) / scale @ directions / bends) / scale
+    # The most that the step can shift the logarithm of one cell against that of another.
+    length = 2 * np.ptp(step)
+    return step * np.log1p(length) / length if length else step
+
+
+def _factor_tables(zones: DataFrame, hours: DataFrame, codes: DataFrame, logs: np.ndarray) -> Factors:
+    centred = [part - part.sum() / max(len(part), 1) for part in np.split(logs, [hours.count()])]
+    factor = constant(np.exp(np.concatenate(centred)).tolist(), "ARRAY<DOUBLE>")
+
+    def add_cell(total: Column, cell: Column) -> Column:
+        return total + cell["rows"] * factor[cell["hour_term"]] * factor[cell["code_term"]]
+
+    zone_factor = F.col("trips") / F.aggregate("cells", F.lit(0.0), add_cell)
+    return Factors(
+        zones.select("location_id", zone_factor.alias("zone_factor")),
+        hours.select(*_WEEK_HOUR, factor[F.col("hour_term")].alias("hour_factor")),
+        codes.select("weathercode", factor[F.col("code_term")].alias("weather_factor")),
+    )
