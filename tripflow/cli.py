@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators.star import dim_location
 from tripflow.operators.weather import hourly_weather
 from tripflow.plans import loading, modelling, quality, reports, upkeep

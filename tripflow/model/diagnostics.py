@@ -1,4 +1,4 @@
-"""What the model's input looks like: how its columns move together, and how they shift over the year."""
+"""What the model's input looks like: how its columns move together, and how they drift from training."""
 
 from collections.abc import Collection, Sequence
 from itertools import combinations
@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.numbers import varies
-from tripflow.model.features import FEATURES, LABEL
+from tripflow.functions.numbers import nan_to_null, varies
+from tripflow.model.features import FEATURES, LABEL, prepare_features
 from tripflow.operators.demand import TRAINING_MONTHS, in_months
 from tripflow.operators.ordering import with_running_totals
 from tripflow.operators.profiling import with_blank_row
@@ -41,11 +41,19 @@ def feature_drift(
     ``max_gap`` is the exact Kolmogorov-Smirnov distance. ``outside_share`` is the share of the other months'
     values beyond the training range, where trees can only repeat their outermost prediction.
     """
+    return _drift(demand.withColumn("in_training", in_months("pickup_date", training_months)), columns)
+
+
+def request_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
+    """``feature_drift`` between the model's ``training`` rows and the rows that callers ask it about."""
+    seen = training.select(*FEATURES, F.lit(True).alias("in_training"))
+    asked = prepare_features(requests).select(*FEATURES, F.lit(False).alias("in_training"))
+    return _drift(seen.unionByName(asked), FEATURES).withColumnRenamed("other_count", "request_count")
+
+
+def _drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_training = F.col("in_training")
-    numbers = demand.select(
-        in_months("pickup_date", training_months).alias("in_training"),
-        *(F.col(name).cast("double") for name in columns),
-    )
+    numbers = rows.select(in_training, *(nan_to_null(name).alias(name) for name in columns))
     histogram = (
         with_blank_row(numbers)
         .unpivot("in_training", list(columns), "column_name", "value")

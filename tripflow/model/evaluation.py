@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName, clock
@@ -13,6 +13,8 @@ from tripflow.operators.demand import TRAINING_MONTHS, in_months
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
+BASELINE = "baseline_demand"
+
 
 def evaluate(scored: DataFrame, *groups: ColumnOrName) -> DataFrame:
     """``demand_rows``, ``mae`` and ``r2_pct``, per group or over all rows."""
@@ -25,8 +27,7 @@ def evaluate(scored: DataFrame, *groups: ColumnOrName) -> DataFrame:
 
 def with_monthly_errors(scored: DataFrame) -> DataFrame:
     """Each scored zone-hour with the ``mae`` and ``r2_pct`` of its pickup month."""
-    month = clock.month_text("pickup_date").alias("pickup_month")
-    dated = checkpoint(scored.select(*ZONE_HOUR, LABEL, PREDICTION, month))
+    dated = checkpoint(scored.select(*ZONE_HOUR, LABEL, PREDICTION, _month()))
     return dated.join(evaluate(dated, "pickup_month"), "pickup_month").drop("pickup_month", "demand_rows")
 
 
@@ -41,11 +42,11 @@ def errors_by_zone(scored: DataFrame) -> DataFrame:
     )
 
 
-def baseline_errors(counts: DataFrame, history_months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
-    """Per month outside ``history_months``, the errors of forecasting zone-hour counts by historical means.
+def baseline_forecast(counts: DataFrame, history_months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
+    """The zone-hours outside ``history_months``, each with a ``baseline_demand`` made of historical means.
 
-    A forecast is the mean of the same zone, weekday and hour; failing that, of the zone; failing that, of
-    all history; and zero without history.
+    It is the mean of the same zone, weekday and hour; failing that, of the zone; failing that, of all
+    history; and zero without history.
     """
     slot = ["location_id", "day_of_week", "pickup_hour"]
     rows = checkpoint(counts).withColumn("day_of_week", clock.day_of_week("pickup_date"))
@@ -53,10 +54,35 @@ def baseline_errors(counts: DataFrame, history_months: Collection[int] = TRAININ
     history = rows.where(is_history)
 
     overall_mean = history.agg(F.avg(LABEL)).scalar()
-    scored = (
+    return (
         rows.where(~is_history)
         .join(history.groupBy(*slot).agg(F.avg(LABEL).alias("slot_mean")), slot, "left")
         .join(history.groupBy("location_id").agg(F.avg(LABEL).alias("zone_mean")), "location_id", "left")
-        .withColumn(PREDICTION, F.coalesce("slot_mean", "zone_mean", overall_mean, F.lit(0.0)))
+        .withColumn(BASELINE, F.coalesce("slot_mean", "zone_mean", overall_mean, F.lit(0.0)))
+        .drop("slot_mean", "zone_mean")
     )
-    return evaluate(scored, clock.month_text("pickup_date").alias("pickup_month"))
+
+
+def baseline_errors(counts: DataFrame, history_months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
+    """The errors of ``baseline_forecast`` per pickup month."""
+    return evaluate(baseline_forecast(counts, history_months).withColumnRenamed(BASELINE, PREDICTION), _month())
+
+
+def skill_over_baseline(scored: DataFrame) -> DataFrame:
+    """Per pickup month, the errors of the model next to those of the baseline, on rows that have both.
+
+    ``skill`` is the share of the baseline's squared error that the model saves; below 0 the model is worse.
+    """
+    model, baseline = mean_squared_error(LABEL, PREDICTION), mean_squared_error(LABEL, BASELINE)
+    return scored.groupBy(_month()).agg(
+        F.count("*").alias("demand_rows"),
+        mean_absolute_error(LABEL, PREDICTION).alias("model_mae"),
+        mean_absolute_error(LABEL, BASELINE).alias("baseline_mae"),
+        F.sqrt(model).alias("model_rmse"),
+        F.sqrt(baseline).alias("baseline_rmse"),
+        (1 - F.try_divide(model, baseline)).alias("skill"),
+    )
+
+
+def _month() -> Column:
+    return clock.month_text("pickup_date").alias("pickup_month")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.concurrency import map_together
+from tripflow.functions import constant
 from tripflow.model.features import FEATURES, LABEL, PREDICTION, WEATHER_FEATURES
-from tripflow.model.predictor import DemandPredictor
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.training import fit_model
+from tripflow.operators.demand import split_demand
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
@@ -16,7 +18,7 @@ ALL_WEATHER = "all_weather"
 _ROWS_PER_SHUFFLE_GROUP = 1000
 
 
-def feature_importance(split: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def feature_importance(demand: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per feature, and one for ``all_weather``, on how the held-out error grows without it.
 
     A single feature is ``shuffled`` among the held-out rows, which shows how much the model leans on it. The
@@ -26,13 +28,11 @@ def feature_importance(split: DataFrame, settings: ModelSettings = DEFAULT_SETTI
     ``mae_increase`` is ``mae_without`` less ``mae_with``, and ``pays_off`` says that it exceeds twice its
     ``standard_error``.
     """
-    split = checkpoint(split)
+    split = checkpoint(split_demand(demand, seed=settings.seed))
     weatherless = tuple(name for name in FEATURES if name not in WEATHER_FEATURES)
     full, reduced = map_together(
-        split.sparkSession,
-        lambda features: DemandPredictor(
-            fit_model(split.where(~F.col("held_out")), replace(settings, features=features))
-        ),
+        demand.sparkSession,
+        lambda features: fit_model(split.where(~F.col("held_out")), replace(settings, features=features)),
         [FEATURES, weatherless],
     )
 
@@ -42,10 +42,7 @@ def feature_importance(split: DataFrame, settings: ModelSettings = DEFAULT_SETTI
     left_out = reduced.predict(held_out).withColumn("feature", F.lit(ALL_WEATHER))
     compared = ["feature", "error_with", error.alias("error_without")]
 
-    gains = dict(zip(FEATURES, full.model.stages[-1].featureImportances.toArray().tolist()))
-    gains[ALL_WEATHER] = sum(gains[name] for name in WEATHER_FEATURES)
-    gain_share = F.map_from_arrays(F.lit(list(gains)), F.lit(list(gains.values())))[F.col("feature")]
-
+    gains = full.gain_shares | {ALL_WEATHER: sum(full.gain_shares[name] for name in WEATHER_FEATURES)}
     increase = F.col("error_without") - F.col("error_with")
     return (
         shuffled.select(*compared)
@@ -53,7 +50,7 @@ def feature_importance(split: DataFrame, settings: ModelSettings = DEFAULT_SETTI
         .groupBy("feature")
         .agg(
             F.when(F.col("feature") == ALL_WEATHER, "left_out").otherwise("shuffled").alias("method"),
-            gain_share.alias("gain_share"),
+            constant(gains, "MAP<STRING, DOUBLE>")[F.col("feature")].alias("gain_share"),
             F.count("*").alias("held_out_rows"),
             F.avg("error_with").alias("mae_with"),
             F.avg("error_without").alias("mae_without"),

@@ -1,14 +1,16 @@
-"""Scoring feature rows with a demand model, on the executors and without a shuffle."""
+"""A fitted demand model: saving it, loading it, and scoring rows with it on the executors without a shuffle."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.model.features import PREDICTION, has_bad_date, prepare_features
-from tripflow.model.store import load_model
+from tripflow.model.settings import ModelSettings
+from tripflow.storage.files import Journal
 
 MODEL_PATH_SETTING = "spark.tripflow.modelPath"
 DEFAULT_MODEL_PATH = "models/demand"
@@ -25,11 +27,36 @@ class DemandPredictor:
     """Predicts trips per zone and hour for batch or streaming DataFrames."""
 
     model: PipelineModel
+    settings: ModelSettings
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "DemandPredictor":
-        """Use the model at ``path``, else at ``spark.tripflow.modelPath``, else at ``models/demand``."""
-        return cls(load_model(spark, path or spark.conf.get(MODEL_PATH_SETTING, DEFAULT_MODEL_PATH)))
+        """The model at ``path``, else at ``spark.tripflow.modelPath``, else at ``models/demand``.
+
+        Raises ``FileNotFoundError`` if there is none.
+        """
+        path = path or spark.conf.get(MODEL_PATH_SETTING, DEFAULT_MODEL_PATH)
+        if not (versions := saved_versions(spark, path)):
+            raise FileNotFoundError(f"There is no demand model at {path}; train one first")
+        newest = versions[-1]
+        settings = ModelSettings(**newest["settings"] | {"features": tuple(newest["settings"]["features"])})
+        return cls(PipelineModel.read().session(spark).load(f"{path}/{newest['folder']}"), settings)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make this the model at ``path``, in place of any earlier one.
+
+        It is written as a new version, which counts once it is entered in the journal. Scoring jobs therefore
+        never see half a model, and a stop while saving leaves the earlier one in use.
+        """
+        versions = saved_versions(spark, path)
+        folder = f"{len(versions) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        self.model.write().session(spark).save(f"{path}/{folder}")
+        versions.append({"folder": folder, "settings": asdict(self.settings)})
+
+    @property
+    def gain_shares(self) -> dict[str, float]:
+        """Each feature's share of the error reduction that the trees' splits achieve."""
+        return dict(zip(self.settings.features, self.model.stages[-1].featureImportances.toArray().tolist()))
 
     def predict(self, rows: DataFrame, whole: bool = False) -> DataFrame:
         """Add ``predicted_demand``, neither rounded nor clipped, to every row.
@@ -60,6 +87,11 @@ class DemandPredictor:
         return self.predict(rows)
 
 
+def saved_versions(spark: SparkSession, path: str) -> Journal:
+    """The ``folder`` and ``settings`` of each model that was saved at ``path``, oldest first."""
+    return Journal(spark, f"{path}/versions")
+
+
 def unreadable_requests(requests: DataFrame) -> DataFrame:
     """The requests whose ``pickup_date`` is given but is not a real date written ``YYYY-MM-DD``."""
     return requests.where(has_bad_date(requests))

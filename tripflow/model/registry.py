@@ -4,7 +4,6 @@ import datetime
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ from tripflow.functions import clock
 from tripflow.functions.numbers import mean_squared_error
 from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.store import load_model, save_model
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.training import fit_model
 from tripflow.operators.demand import with_conditions, zone_hour_counts_by
 from tripflow.sources.local import local_table
 from tripflow.storage.files import Journal
@@ -32,7 +31,7 @@ _DECISION_SCHEMA = """
 
 class _Candidate(NamedTuple):
     month: str
-    model: PipelineModel
+    predictor: DemandPredictor
     training_rows: int
     unseen: DataFrame
     unseen_from: datetime.date
@@ -81,17 +80,17 @@ class ModelRegistry:
         new_months = demand.where((F.col("month") == pickup_month) & (F.col("month") > decided))
         last_days = sorted(new_months.groupBy("month").agg(F.max(clock.day_of("pickup_date"))).collect())
 
-        champion = self.serving_path and load_model(self._spark, self.serving_path)
+        champion = self.serving_path and DemandPredictor.load(self._spark, self.serving_path)
         for candidate in map_together(self._spark, lambda row: _fit_candidate(demand, *row, settings), last_days):
-            if self._decide(candidate, champion, settings):
-                champion = candidate.model
+            if self._decide(candidate, champion):
+                champion = candidate.predictor
 
-    def _decide(self, candidate: _Candidate, champion: PipelineModel | None, settings: ModelSettings) -> bool:
-        candidate_rmse = _rmse(candidate.model, candidate.unseen)
+    def _decide(self, candidate: _Candidate, champion: DemandPredictor | None) -> bool:
+        candidate_rmse = _rmse(candidate.predictor, candidate.unseen)
         champion_rmse = None if champion is None else _rmse(champion, candidate.unseen)
         promoted = candidate.training_rows > 0 and (champion is None or candidate_rmse < champion_rmse)
         if promoted:
-            save_model(self._spark, candidate.model, settings, self._model_path(candidate.month))
+            candidate.predictor.save(self._spark, self._model_path(candidate.month))
         decision = {
             "landed_month": candidate.month,
             "training_rows": candidate.training_rows,
@@ -112,9 +111,9 @@ class ModelRegistry:
         return f"{self._folder}/models/{month}"
 
 
-def _rmse(model: PipelineModel, rows: DataFrame) -> float:
+def _rmse(predictor: DemandPredictor, rows: DataFrame) -> float:
     # Most zone-hours have one trip, so absolute error would favour a model that always says one.
-    return DemandPredictor(model).predict(rows).agg(F.sqrt(mean_squared_error(LABEL, PREDICTION))).first()[0]
+    return predictor.predict(rows).agg(F.sqrt(mean_squared_error(LABEL, PREDICTION))).first()[0]
 
 
 def _fit_candidate(demand: DataFrame, month: str, last_day: datetime.date, settings: ModelSettings) -> _Candidate:

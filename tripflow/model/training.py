@@ -2,7 +2,6 @@
 
 import logging
 import math
-from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -10,7 +9,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.model.features import FEATURES, LABEL, PREDICTION
+from tripflow.model.evaluation import evaluate
+from tripflow.model.features import LABEL, PREDICTION
+from tripflow.model.predictor import DemandPredictor
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tripflow.operators.demand import split_demand
 from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -22,22 +25,21 @@ _LIMIT = 1e30
 _VECTOR = "_model_features"
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """How the trees are grown. ``max_bins`` is high so that nearly every zone id can be split off."""
-
-    trees: int = 100
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    max_bins: int = 256
-    seed: int = 42
-    features: tuple[str, ...] = FEATURES
+def train_and_save(demand: DataFrame, path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fit on four fifths of ``demand``, save the model at ``path`` and test it, as read back, on the rest.
 
+    Returns all rows with ``held_out``, their prediction, and the held-out ``mae`` and ``r2_pct``.
+    """
+    split = checkpoint(split_demand(demand, seed=settings.seed))
+    fit_model(split.where(~F.col("held_out")), settings).save(demand.sparkSession, path)
 
-DEFAULT_SETTINGS = ModelSettings()
+    scored = DemandPredictor.load(demand.sparkSession, path).predict(split)
+    errors = evaluate(scored.where("held_out")).first()
+    log.info("Saved %s; on %d held-out rows MAE is %s and R² is %s%%", path, *errors)
+    return scored.withColumns({name: F.lit(errors[name]).cast("double") for name in ("mae", "r2_pct")})
 
 
-def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
+def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DemandPredictor:
     """Fit boosted regression trees with squared error on all of ``training``, rows without weather included.
 
     The handling of missing values is part of the returned model, so scoring always agrees with training.
@@ -63,7 +65,7 @@ def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -
         seed=settings.seed,
     )
     vectors = checkpoint(preparation.transform(in_fixed_order).select(_VECTOR, LABEL))
-    return PipelineModel([*preparation.stages, trees.fit(vectors)])
+    return DemandPredictor(PipelineModel([*preparation.stages, trees.fit(vectors)]), settings)
 
 
 def _preparation(features: tuple[str, ...]) -> PipelineModel:

@@ -1,13 +1,11 @@
-"""Fitting against held-out rows: one model with its errors, or several depths to choose from."""
+"""Choosing the depth of the trees by their error on held-out rows."""
 
-import logging
 import math
 from collections.abc import Collection
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,52 +13,33 @@ from tripflow.concurrency import map_together
 from tripflow.model.evaluation import evaluate
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.store import save_model
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings, fit_model
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.training import fit_model
 from tripflow.operators.demand import split_demand
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 DEPTHS = (4, 6, 8)
 
 
-def train_and_save(demand: DataFrame, path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit on four fifths of ``demand``, save the model at ``path`` and test it on the rest.
-
-    Returns all rows with ``held_out``, their prediction, and the held-out ``mae`` and ``r2_pct``.
-    """
-    split = checkpoint(split_demand(demand, seed=settings.seed))
-    model = fit_model(split.where(~F.col("held_out")), settings)
-    save_model(demand.sparkSession, model, settings, path)
-
-    scored = DemandPredictor(model).predict(split)
-    errors = evaluate(scored.where("held_out")).first()
-    log.info("Saved %s; on %d held-out rows MAE is %s and R² is %s%%", path, *errors)
-    return scored.withColumns({name: F.lit(errors[name]).cast("double") for name in ("mae", "r2_pct")})
-
-
 class Trial(NamedTuple):
     """One fitted candidate with its scored held-out rows and their error, which is None without rows."""
 
-    settings: ModelSettings
-    model: PipelineModel
+    predictor: DemandPredictor
     held_out: DataFrame
     mae: float | None
 
 
 def try_depths(
-    split: DataFrame, depths: Collection[int] = DEPTHS, settings: ModelSettings = DEFAULT_SETTINGS
+    demand: DataFrame, depths: Collection[int] = DEPTHS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> list[Trial]:
     """Fit one model per depth on the same training rows, side by side. Best first; ties favour the shallower."""
-    split = checkpoint(split)
+    split = checkpoint(split_demand(demand, seed=settings.seed))
 
     def run_trial(depth: int) -> Trial:
-        candidate = replace(settings, max_depth=depth)
-        model = fit_model(split.where(~F.col("held_out")), candidate)
-        scored = checkpoint(DemandPredictor(model).predict(split.where("held_out")))
-        return Trial(candidate, model, scored, evaluate(scored).first().mae)
+        predictor = fit_model(split.where(~F.col("held_out")), replace(settings, max_depth=depth))
+        scored = checkpoint(predictor.predict(split.where("held_out")))
+        return Trial(predictor, scored, evaluate(scored).first().mae)
 
     trials = map_together(split.sparkSession, run_trial, sorted(depths))
     return sorted(trials, key=lambda trial: math.inf if trial.mae is None else trial.mae)
@@ -70,7 +49,7 @@ def trial_report(trials: list[Trial]) -> DataFrame:
     """Every trial's held-out rows with its depth and error; ``chosen`` marks those of the first trial."""
     reports = (
         trial.held_out.select(
-            F.lit(trial.settings.max_depth).cast("long").alias("max_depth"),
+            F.lit(trial.predictor.settings.max_depth).cast("long").alias("max_depth"),
             *ZONE_HOUR,
             LABEL,
             PREDICTION,

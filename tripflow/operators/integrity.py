@@ -56,6 +56,44 @@ def zone_key_violations(trips: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def zone_lookup_changes(trips: DataFrame, locations: DataFrame, new_locations: DataFrame) -> DataFrame:
+    """The zones whose rows differ between two location dimensions, and how many trips start in each.
+
+    ``change`` is ``added``, ``removed``, ``regrouped`` if the zone's trips would count towards boroughs
+    differently, or ``renamed`` if only its other text differs. Of several boroughs the first is shown.
+    """
+    old, new = F.col("old_rows"), F.col("new_rows")
+    both_counts = [F.sum(old).alias("old_rows"), F.sum(new).alias("new_rows")]
+    editions = locations.withColumn("is_new", F.lit(False)).unionByName(new_locations.withColumn("is_new", F.lit(True)))
+    changed = (
+        editions.where(F.col("location_id").isNotNull())
+        .groupBy(*locations.columns)
+        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+        .groupBy("location_id", "borough")
+        .agg(*both_counts, F.bool_or(old != new).alias("rows_differ"))
+        .groupBy("location_id")
+        .agg(
+            *both_counts,
+            F.bool_or("rows_differ").alias("rows_differ"),
+            F.bool_or(old != new).alias("boroughs_differ"),
+            F.min(F.when(old > 0, F.col("borough"))).alias("old_borough"),
+            F.min(F.when(new > 0, F.col("borough"))).alias("new_borough"),
+        )
+        .where("rows_differ")
+    )
+    change = F.when(old == 0, "added").when(new == 0, "removed").when(F.col("boroughs_differ"), "regrouped")
+    pickups = trips.groupBy(F.col("pulocationid").alias("location_id")).count()
+    return changed.join(pickups, "location_id", "left").select(
+        "location_id",
+        change.otherwise("renamed").alias("change"),
+        old,
+        new,
+        "old_borough",
+        "new_borough",
+        F.zeroifnull("count").alias("pickups"),
+    )
+
+
 def reconcile_star_totals(
     trips: DataFrame, locations: DataFrame, weather: DataFrame, months: Collection[int] = TRAINING_MONTHS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.file_names import DEFAULT_YEAR, file_month, is_of_year, is_whole_month
+from tripflow.functions.numbers import finite_or_null
 from tripflow.functions.text import names_where
 from tripflow.operators.cleaning import is_complete, is_valid
 from tripflow.operators.joins import MAX_BROADCAST_KEYS, as_lookup
@@ -102,18 +103,44 @@ def reversed_fares(raw_trips: DataFrame, max_broadcast_keys: int = MAX_BROADCAST
     Charges and reversals meet in one grouping on the unsigned fare, so copies are counted and never paired.
     If there are few enough reversals to broadcast their hashes, other trips are kept out of that shuffle.
     """
-    unsigned = raw_trips.withColumns(
-        {"is_reversal": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")}
-    ).withColumn("trip_hash", F.xxhash64(PICKUP, DROPOFF, *ROUTE))
-    reversals = unsigned.where("is_reversal").select("trip_hash")
+    hashed = raw_trips.withColumn("trip_hash", F.xxhash64(PICKUP, DROPOFF, *ROUTE))
+    reversals = hashed.where(F.col("fare_amount") < 0).select("trip_hash")
     if reversals.count() <= max_broadcast_keys:
-        unsigned = unsigned.join(F.broadcast(reversals), "trip_hash", "left_semi")
+        hashed = hashed.join(F.broadcast(reversals), "trip_hash", "left_semi")
+    matched = _charges_and_reversals(hashed).withColumn("cancelled", F.least("charges", "reversals"))
+    return matched.where(F.col("cancelled") > 0)
+
+
+def net_daily_totals(raw_trips: DataFrame) -> DataFrame:
+    """Valid trips and finite fares per pickup date and zone, as recorded and net of repeats and reversals.
+
+    Copies of a trip count once, and not at all if a row with the negated fare takes the charge back. So
+    ``net_trips`` is ``recorded_trips`` less ``repeated_trips`` less ``reversed_trips``.
+    """
+    charges, fare, stands = F.col("charges"), finite_or_null("fare_amount"), F.col("reversals") == 0
+    return (
+        _charges_and_reversals(raw_trips)
+        .where(charges > 0)
+        .groupBy(clock.day_of(PICKUP).alias("pickup_date"), F.col("pulocationid").alias("location_id"))
+        .agg(
+            F.sum(charges).alias("recorded_trips"),
+            F.sum(charges - 1).alias("repeated_trips"),
+            F.count_if(~stands).alias("reversed_trips"),
+            F.count_if(stands).alias("net_trips"),
+            F.zeroifnull(F.sum(charges * fare)).alias("recorded_fare"),
+            F.zeroifnull(F.sum(F.when(stands, fare))).alias("net_fare"),
+        )
+        .withColumn("pickup_date", clock.date_text("pickup_date"))
+    )
+
+
+def _charges_and_reversals(raw_trips: DataFrame) -> DataFrame:
+    """Each distinct trip that is valid but for the sign of its fare, with its number of rows of either sign."""
+    unsigned = raw_trips.withColumns({"is_reversal": F.col("fare_amount") < 0, "fare_amount": F.abs("fare_amount")})
     return (
         unsigned.where(is_valid())
         .groupBy(*TRIP_COLUMNS)
         .agg(F.count_if(~F.col("is_reversal")).alias("charges"), F.count_if("is_reversal").alias("reversals"))
-        .withColumn("cancelled", F.least("charges", "reversals"))
-        .where(F.col("cancelled") > 0)
     )
 
 

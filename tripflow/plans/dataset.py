@@ -11,6 +11,7 @@ from tripflow.operators.demand import TRAINING_MONTHS, hourly_demand
 from tripflow.operators.star import dim_location
 from tripflow.operators.weather import by_pickup_hour, enrich_with_weather, hourly_weather
 from tripflow.sources.weather import parse_payloads, readings
+from tripflow.sources.zones import newest_zone_file, parse_zone_records, usable_zones
 from tripflow.storage.parquet import read_stage
 
 
@@ -79,6 +80,10 @@ class Dataset:
         """The location dimension."""
         return dim_location(self.zone_lookup())
 
+    def newest_locations(self) -> DataFrame:
+        """The location dimension as the newest landed zone file would make it."""
+        return dim_location(usable_zones(parse_zone_records(newest_zone_file(self.zone_files()))))
+
     def demand(self, months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
         """Trips per zone and hour with the model's features."""
         return hourly_demand(self.trips(), self.pickup_weather(), months)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
 from tripflow.model.predictor import DemandPredictor
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings
-from tripflow.model.tuning import train_and_save
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.training import train_and_save
 from tripflow.operators.demand import hourly_demand
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse

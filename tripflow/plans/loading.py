@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import cleaning, profiling, star
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages

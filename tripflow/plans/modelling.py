@@ -7,12 +7,11 @@ saved for the same input files, and train it first if there is none.
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.concurrency import map_together
-from tripflow.model import diagnostics, evaluation, factors, features, importance, tuning
+from tripflow.model import diagnostics, evaluation, factors, features, importance, ranges, training, tuning
 from tripflow.model.features import LABEL, PREDICTION
-from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, unreadable_requests
+from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, saved_versions, unreadable_requests
 from tripflow.model.registry import ModelRegistry
-from tripflow.model.store import is_saved, load_settings, save_model
-from tripflow.model.training import DEFAULT_SETTINGS, ModelSettings
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import demand
 from tripflow.operators.demand import ALL_MONTHS, OTHER_MONTHS, TRAINING_MONTHS
 from tripflow.plans.dataset import Dataset
@@ -32,8 +31,8 @@ def saved_predictor(data: Dataset, model_path: str | None = None) -> DemandPredi
     """Load the model that the scoring jobs use."""
     if model_path is None:
         model_path = _default_model_path(data)
-        if not is_saved(data.spark, model_path):
-            tuning.train_and_save(data.demand(), model_path)
+        if not saved_versions(data.spark, model_path):
+            training.train_and_save(data.demand(), model_path)
     return DemandPredictor.load(data.spark, model_path)
 
 
@@ -71,6 +70,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.feature_drift(Dataset(spark, data_dir).demand(ALL_MONTHS))
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features that callers ask about lie from those of the training months."""
+    data = Dataset(spark, data_dir)
+    return diagnostics.request_drift(data.demand(), data.feature_rows("score_requests"))
+
+
 # Simple models to compare with
 
 
@@ -95,7 +100,7 @@ def train_demand_model(
 ) -> DataFrame:
     """Train, test and save the model, and return every demand row with its prediction and the test errors."""
     data = Dataset(spark, data_dir)
-    scored = tuning.train_and_save(data.demand(), model_path or _default_model_path(data), settings)
+    scored = training.train_and_save(data.demand(), model_path or _default_model_path(data), settings)
     return scored.select(*ZONE_HOUR, LABEL, "held_out", PREDICTION, "mae", "r2_pct")
 
 
@@ -103,9 +108,8 @@ def tune_demand_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Compare tree depths 4, 6 and 8 on the same held-out rows, and save the best model as ``tuned_model``."""
-    split = demand.split_demand(Dataset(spark, data_dir).demand(), seed=settings.seed)
-    trials = tuning.try_depths(split, settings=settings)
-    save_model(spark, trials[0].model, trials[0].settings, Warehouse.at(spark, out_dir).path("tuned_model"))
+    trials = tuning.try_depths(Dataset(spark, data_dir).demand(), settings=settings)
+    trials[0].predictor.save(spark, Warehouse.at(spark, out_dir).path("tuned_model"))
     return tuning.trial_report(trials)
 
 
@@ -113,8 +117,7 @@ def demand_feature_importance(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """What each feature contributes to the model, and whether fetching weather pays off."""
-    split = demand.split_demand(Dataset(spark, data_dir).demand(), seed=settings.seed)
-    return importance.feature_importance(split, settings)
+    return importance.feature_importance(Dataset(spark, data_dir).demand(), settings)
 
 
 def retrain_and_promote(
@@ -149,6 +152,15 @@ def predict_demand(
     return answers
 
 
+def predict_demand_ranges(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Answer the requests with a range that holds nine outcomes in ten, for planning with a margin."""
+    data = Dataset(spark, data_dir)
+    predictor = saved_predictor(data, model_path)
+    split = demand.split_demand(data.demand(ALL_MONTHS), seed=predictor.settings.seed)
+    unseen = split.where(split.held_out | demand.in_months("pickup_date", OTHER_MONTHS))
+    return ranges.with_ranges(predictor.answer(data.feature_rows("score_requests")), predictor.predict(unseen))
+
+
 def predict_scenarios(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the scenarios, which state their own weekday, also as whole trips per hour."""
     data = Dataset(spark, data_dir)
@@ -179,6 +191,13 @@ def backtest_other_months(spark: SparkSession, data_dir: str, model_path: str |
     return evaluation.with_monthly_errors(saved_predictor(data, model_path).predict(data.demand(OTHER_MONTHS)))
 
 
+def model_versus_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Whether the model beats historical means in each month that neither has seen."""
+    data = Dataset(spark, data_dir)
+    later_rows = evaluation.baseline_forecast(data.demand(ALL_MONTHS))
+    return evaluation.skill_over_baseline(saved_predictor(data, model_path).predict(later_rows))
+
+
 def prediction_error_by_zone(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """In which zones and at which times of day the model predicts too much or too little."""
     data = Dataset(spark, data_dir)

@@ -76,6 +76,12 @@ def zone_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.zone_key_violations(data.trips(), data.locations())
 
 
+def zone_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest zone file would change, and for how many trips, before it replaces the lookup."""
+    data = Dataset(spark, data_dir)
+    return integrity.zone_lookup_changes(data.trips(), data.locations(), data.newest_locations())
+
+
 def file_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and misdated trips: each file's month against its trips' pickup months."""
     return trip_quality.file_month_mismatch(Dataset(spark, data_dir).raw_trips())
@@ -91,6 +97,11 @@ def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_quality.reversed_fares(Dataset(spark, data_dir).raw_trips())
 
 
+def net_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips and fares per zone, as recorded and without repeated or reversed charges."""
+    return trip_quality.net_daily_totals(Dataset(spark, data_dir).raw_trips())
+
+
 def flag_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Implausible fares per mile, trimmed repeatedly so that huge outliers do not hide smaller ones."""
     return fares.flag_fare_outliers(Dataset(spark, data_dir).trips())
