@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
-    """Run a DuckDB statement with each table of ``data_dir`` as a view."""
+    """Run a DuckDB statement over the tables of ``data_dir``."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.read_parquet(str(files)).create_view(table.stem)
+            # Tables are loaded, since in a view DuckDB trusts Parquet statistics, which leave NaN out.
+            if table.stem in statement:
+                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create(table.stem)
         return pa.table(connection.sql(statement).arrow())
 
 
@@ -54,3 +55,10 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected))
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """When each Parquet file below ``folder`` was written, to show that a step left them alone."""
+    states = {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    assert states, f"There are no Parquet files below {folder}"
+    return states
