@@ -67,6 +67,15 @@ def test_copies_of_a_trip_are_counted_across_any_number_of_files(spark, files):
     assert_rows(repeated.select("copies", "file_count"), [(2 * files, files)])
 
 
+@pytest.mark.parametrize("files", [2, 65])
+def test_any_number_of_reissued_files_is_compared_with_its_own_first_delivery(spark, files):
+    names = [f"part-{number}" for number in range(files)]
+    first = [trip(fare=fare, source_file=name) for name in [*names, "other"] for fare in (NAN, NAN, None, 5.0)]
+    second = [trip(fare=fare, source_file=name) for name in names for fare in (NAN, None, 6.0)]
+    changes = trip_quality.reissue_changes(frame(spark, "raw_trips", first), frame(spark, "raw_trips", second))
+    assert_rows(changes, [(name, "2025-01-06", 2, 1, 2) for name in names])
+
+
 def test_a_reversal_must_match_in_everything_but_the_sign(spark):
     rows = [trip()] * 3 + [trip(fare=-10.0, month="2025-02")] * 2
     rows += [trip(fare=11.0), trip(fare=-11.0, miles=2.5), trip(fare=NAN), trip(fare=-NAN)]

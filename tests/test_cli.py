@@ -49,6 +49,11 @@ def test_a_job_saves_its_result_but_never_over_something_else(spark, awkward, tm
     assert pd.read_parquet(tmp_path / "result")["count"].sum() == awkward.trips().count()
 
 
+def test_jobs_also_read_files_as_they_landed(spark, landed):
+    assert jobs()["ingest_monthly_files"](spark, str(landed)).count() == 4
+    assert jobs()["reconcile_star_totals"](spark, str(landed)).collect() == [("2025-01", 3, 1, 2, 1, 0, 0, 3)]
+
+
 def test_options_that_do_not_fit_are_refused(spark, awkward, tmp_path):
     with pytest.raises(SystemExit, match="does not take --model"):
         run("job", "dim_time", "--data", awkward.folder, "--model", tmp_path)

@@ -1,11 +1,13 @@
 """The properties of Spark's plans on which running at scale depends."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from tripflow.operators import cleaning, demand, flows, star, totals, trends, trip_quality
 from tripflow.operators.weather import enrich_with_weather
+from tripflow.schemas import HOUR
 
 
 @pytest.fixture
@@ -59,6 +61,10 @@ REPORTS = {
     "spikes": lambda data: trends.demand_spikes(data.trips()),
     "repeats": lambda data: trip_quality.repeated_trips(data.raw_trips()),
     "demand": lambda data: data.demand(),
+    "held-out demand": lambda data: demand.split_demand(data.demand()).where("held_out"),
+    "hours without weather": lambda data: star.trips_per_hour(data.trips()).join(
+        data.pickup_weather().hint("broadcast"), list(HOUR), "left_anti"
+    ),
 }
 
 
@@ -66,8 +72,9 @@ REPORTS = {
 def test_trips_are_read_once_and_aggregated_before_anything_else(city, plan_of, name):
     steps = re.findall(r"[+:]- (\w+)(.*)", plan_of(REPORTS[name](city)))
     (scan,) = [place for place, (_, details) in enumerate(steps) if "raw_trips.parquet" in details]
-    above_scan = [kind for kind, _ in reversed(steps[:scan]) if kind not in ("Filter", "Project")]
-    assert above_scan[:2] == ["HashAggregate", "Exchange"]
+    per_trip = list(takewhile(lambda step: step[0] != "Exchange", reversed(steps[:scan])))
+    assert [kind for kind, _ in per_trip if kind not in ("Filter", "Project")] == ["HashAggregate"]
+    assert not any("as string" in details for _, details in per_trip)
 
 
 def test_the_grid_of_zones_and_hours_needs_neither_side_whole(city, plan_of):

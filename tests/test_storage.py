@@ -41,16 +41,13 @@ def test_a_second_writer_cannot_replace_an_entry(spark, tmp_path):
         second.append({"by": "second"})
 
 
-def test_a_fingerprint_follows_files_and_settings(spark, tmp_path):
-    def fingerprint(settings=None):
-        return files.fingerprint(spark, [str(tmp_path)], settings)
-
-    seen = [fingerprint()]
+def test_a_fingerprint_changes_only_with_the_files(spark, tmp_path):
+    seen = [files.fingerprint(spark, [str(tmp_path)])]
     for name, text in [("a", "one"), ("a", "three"), ("b", "one")]:
         (tmp_path / name).write_text(text)
-        seen.append(fingerprint())
-    assert fingerprint() == seen[-1]
-    assert len({*seen, fingerprint(2026)}) == 5
+        seen.append(files.fingerprint(spark, [str(tmp_path)]))
+    assert files.fingerprint(spark, [f"{tmp_path}/"]) == seen[-1]
+    assert len(set(seen)) == 4
 
 
 def test_an_update_leaves_other_partitions_alone_and_is_not_repeated(table, tmp_path):

@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 _TAXI_HOUR = ["taxi_date", "taxi_hour"]
 _OLD_MEASURES = [f"old_{name}" for name in MEASURES]
+_SALTS_PER_DATE = 16
 
 
 class EnrichedStage:
@@ -28,9 +29,10 @@ class EnrichedStage:
 
     def write(self, enriched: DataFrame) -> None:
         """Replace the stage."""
-        # Late rows scatter every input split over many dates. Rebalancing gathers them into few files and
-        # still spreads a busy date over many tasks.
-        self._table.overwrite(enriched.hint("rebalance", "taxi_date"))
+        # Late rows scatter every input split over many dates. Rebalancing gathers them into few files, and the
+        # salt keeps a busy date on many tasks even when its rows compress to almost nothing.
+        salted = enriched.withColumn("salt", F.spark_partition_id() % _SALTS_PER_DATE)
+        self._table.overwrite(salted.hint("rebalance", "taxi_date", "salt"))
 
     def backfill(self, weather: DataFrame) -> DataFrame:
         """Give the stored trips the readings of the hourly ``weather``; hours that it lacks stay as they are.
@@ -57,5 +59,5 @@ class EnrichedStage:
 
     def trips_in(self, revised_hours: DataFrame) -> DataFrame:
         """The stored trips of the hours that ``backfill`` returned, with former and present measures."""
-        trips = self.read().join(as_lookup(revised_hours), _TAXI_HOUR)
-        return trips.select(*TRIP_COLUMNS, *_OLD_MEASURES, *MEASURES)
+        trips = self._table.read(self._table.partitions_of(revised_hours))
+        return trips.join(as_lookup(revised_hours), _TAXI_HOUR).select(*TRIP_COLUMNS, *_OLD_MEASURES, *MEASURES)

@@ -32,12 +32,12 @@ def cluster_zones_by_profile(trips: DataFrame, clusters: int = 4, seed: int = 42
         assigned = _assign(checkpoint(ordered.withColumn("features", array_to_vector("profile"))), clusters, seed)
 
     trips_by_hour = (F.sum(F.col("profile")[hour] * F.col("trips")) for hour in range(24))
-    centres = assigned.groupBy("cluster").agg(
+    per_cluster = assigned.groupBy("cluster").agg(
         F.array(*(count / F.sum("trips") for count in trips_by_hour)).alias("centre"),
         F.min("location_id").alias("lowest_zone"),
     )
-    lowest_zones = centres.agg(F.sort_array(F.collect_list("lowest_zone"))).scalar()
-    return assigned.join(centres, "cluster").select(
+    lowest_zones = per_cluster.agg(F.sort_array(F.collect_list("lowest_zone"))).scalar()
+    return assigned.join(F.broadcast(per_cluster), "cluster").select(
         "location_id",
         "trips",
         F.array_position(lowest_zones, F.col("lowest_zone")).alias("cluster_id"),

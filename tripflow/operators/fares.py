@@ -65,16 +65,19 @@ def flag_fare_outliers(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
 
 
 def _next_bands(histogram: DataFrame, deviations: float) -> dict[str, _Band]:
-    """The band of each category that still has something to remove."""
+    """The band of each of the three categories that still has something to remove."""
     value, count = F.col("fare_per_mile"), F.col("count")
-    centres = histogram.groupBy("trip_category").agg(
-        (F.sum(value * count) / F.sum(count)).alias("mean"), F.min(value).alias("least"), F.max(value).alias("most")
+    mean_value = F.sum(value * count) / F.sum(count)
+    per_category = (
+        histogram.groupBy("trip_category")
+        .agg(mean_value.alias("mean"), F.min(value).alias("least"), F.max(value).alias("most"))
+        .where(F.col("least") < F.col("most"))
     )
     # Distances are measured against the largest value, so that squaring an absurd fare cannot overflow.
     relative_distance = F.try_divide(value - F.col("mean"), "most")
     spreads = (
-        histogram.join(centres.where(F.col("least") < F.col("most")), "trip_category")
-        .groupBy(*centres.columns)
+        histogram.join(F.broadcast(per_category), "trip_category")
+        .groupBy(*per_category.columns)
         .agg(F.sqrt(F.sum(count * relative_distance**2) / F.sum(count)) * F.col("most"))
     )
     bands = {}

@@ -35,6 +35,9 @@ def zone_hour_grid(hours: DataFrame, zones: DataFrame, blocks: int = 16) -> Data
         "location_id", every_block.alias("hour_block"), F.pmod(F.hash("location_id"), blocks).alias("zone_block")
     )
     tile = ["hour_block", "zone_block"]
-    # The output is far larger than the input, so the tiles must not be coalesced by input size.
-    tasks = min(blocks * blocks, hours.sparkSession.sparkContext.defaultParallelism)
-    return hour_tiles.repartition(tasks, *tile).join(zone_tiles, tile).drop(*tile)
+    return over_all_cores(hour_tiles, *tile).join(over_all_cores(zone_tiles, *tile), tile).drop(*tile)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread aggregated rows for a costly next step. Spark sizes tasks by bytes and would leave cores idle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -103,10 +103,10 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     ranked = with_running_totals(histogram, ["column_name"], "value", "count")
 
     value, times, count = F.col("value"), F.col("count"), F.sum("count")
-    means = ranked.groupBy("column_name").agg(F.try_divide(F.sum(value * times), count).alias("mean"))
+    mean_per_column = ranked.groupBy("column_name").agg(F.try_divide(F.sum(value * times), count).alias("mean"))
     squares = F.sum(times * (value - F.col("mean")) ** 2)
     return (
-        ranked.join(means, "column_name")
+        ranked.join(F.broadcast(mean_per_column), "column_name")
         .groupBy("column_name")
         .agg(
             count.alias("value_count"),

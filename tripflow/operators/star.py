@@ -13,10 +13,12 @@ from tripflow.storage.scratch import checkpoint
 
 def trips_per_hour(trips: DataFrame, *further_keys: str) -> DataFrame:
     """``trips`` counted per ``pickup_date``, ``pickup_hour`` and any further columns."""
+    # Were the text made from the grouping key, Spark would push later filters and joins on it down to each trip.
+    pickup_date = clock.date_text(F.min(PICKUP)).alias("pickup_date")
     return (
-        trips.groupBy(clock.day_of(PICKUP).alias("pickup_date"), "pickup_hour", *further_keys)
-        .agg(F.count("*").alias("trips"))
-        .withColumn("pickup_date", clock.date_text("pickup_date"))
+        trips.groupBy(clock.day_of(PICKUP), "pickup_hour", *further_keys)
+        .agg(pickup_date, F.count("*").alias("trips"))
+        .select(*HOUR, *further_keys, "trips")
     )
 
 

@@ -11,7 +11,8 @@ from tripflow.operators.cleaning import is_complete, is_valid
 from tripflow.operators.joins import MAX_BROADCAST_KEYS, as_lookup
 from tripflow.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 
-_BITS_PER_LONG = 64
+# As many as a long has bits, and more than five years of monthly files.
+_FEW_FILES = 64
 
 
 def validate_trip_files(raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -43,8 +44,16 @@ def reissue_verdicts(reissued: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     )
 
 
-def rows_of_files(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` occurs in ``files``."""
+def _few_file_names(rows: DataFrame) -> list[str] | None:
+    """The distinct values of ``source_file``, or None if there are more than a few."""
+    names = [file.source_file for file in rows.select("source_file").distinct().take(_FEW_FILES + 1)]
+    return names if len(names) <= _FEW_FILES else None
+
+
+def _rows_of_files(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``source_file`` occurs in ``files``. A list of names lets the scan skip the others."""
+    if (names := _few_file_names(files)) is not None:
+        return raw_trips.where(F.col("source_file").isin(names))
     return raw_trips.join(as_lookup(files.select("source_file").distinct()), "source_file", "left_semi")
 
 
@@ -86,11 +95,10 @@ def repeated_trips(raw_trips: DataFrame) -> DataFrame:
 def _file_count(raw_trips: DataFrame) -> Column:
     """Aggregate: the number of distinct files in a group.
 
-    A distinct count shuffles every group a second time, and nearly every trip is a group. As long as the
-    files fit into the bits of one integer, which five years of monthly files do, that shuffle is saved.
+    A distinct count shuffles every group a second time, and nearly every trip is a group. That shuffle is
+    saved as long as each file can have its own bit of one integer.
     """
-    names = [file.source_file for file in raw_trips.select("source_file").distinct().take(_BITS_PER_LONG + 1)]
-    if not 0 < len(names) <= _BITS_PER_LONG:
+    if not (names := _few_file_names(raw_trips)):
         return F.count_distinct("source_file")
     position = F.array_position(F.lit(names), F.col("source_file")) - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
@@ -149,7 +157,7 @@ def reissue_changes(raw_trips: DataFrame, reissued: DataFrame) -> DataFrame:
 
     The two deliveries are compared as multisets, so a corrected row is one removed and one added.
     """
-    first = rows_of_files(raw_trips, reissued).withColumn("is_reissued", F.lit(False))
+    first = _rows_of_files(raw_trips, reissued).withColumn("is_reissued", F.lit(False))
     both = first.unionByName(reissued.withColumn("is_reissued", F.lit(True)))
     counted = both.groupBy("source_file", *TRIP_COLUMNS).agg(
         F.count_if(~F.col("is_reissued")).alias("before"), F.count_if("is_reissued").alias("after")

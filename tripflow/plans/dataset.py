@@ -6,14 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
+from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.demand import TRAINING_MONTHS, hourly_demand
 from tripflow.operators.star import dim_location
 from tripflow.operators.weather import by_pickup_hour, enrich_with_weather, hourly_weather
-from tripflow.sources.weather import parse_payloads, readings
-from tripflow.sources.zones import newest_zone_file, parse_zone_records, usable_zones
+from tripflow.sources.trips import read_trip_files
+from tripflow.sources.weather import parse_payloads, read_weather_files, readings
+from tripflow.sources.zones import newest_zone_file, parse_zone_records, read_zone_file, usable_zones
+from tripflow.storage import files
 from tripflow.storage.parquet import read_stage
 
+# Two folders of monthly Parquet files, a folder of JSON answers and a CSV file.
+LANDED_FORMS = {
+    "raw_trips": "trips",
+    "reissued_trips": "reissued",
+    "weather_payloads": "weather",
+    "zone_lookup": "zones.csv",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -23,29 +34,48 @@ class Dataset:
     - ``weather_payloads``: ``payload_id``, ``fetched_at`` and the JSON ``body`` of each weather answer.
     - ``zone_lookup``: the zone lookup in use. ``zone_files``: ``file_id`` and CSV ``body`` of its editions.
     - ``score_requests``, ``score_scenarios``: feature rows for the demand model.
+
+    Where one of the first four is absent, the files as they landed are read instead; see ``LANDED_FORMS``.
     """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
-        """Where a table is."""
-        return f"{self.folder}/{table}.parquet"
+        """Where a table, or its landed form, is."""
+        return f"{self.folder}/{LANDED_FORMS[table]}" if self._is_landed(table) else f"{self.folder}/{table}.parquet"
+
+    def _is_landed(self, table: str) -> bool:
+        return table in LANDED_FORMS and not files.exists(self.spark, f"{self.folder}/{table}.parquet")
+
+    def _delivery(self, table: str) -> DataFrame:
+        if self._is_landed(table):
+            return read_trip_files(self.spark, self.path(table))
+        return read_stage(self.spark, self.path(table), schemas.RAW_TRIPS)
 
     def raw_trips(self) -> DataFrame:
         """The first delivery of trip files."""
-        return read_stage(self.spark, self.path("raw_trips"), schemas.RAW_TRIPS)
+        return self._delivery("raw_trips")
+
+    def trips_to_ingest(self, year: int = DEFAULT_YEAR) -> DataFrame:
+        """The first delivery for storing: in either form it fails if a trip column is not there."""
+        pattern = year_glob(year) if self._is_landed("raw_trips") else "*"
+        return read_trip_files(self.spark, self.path("raw_trips"), pattern)
 
     def reissued_trips(self) -> DataFrame:
         """The second delivery of trip files."""
-        return read_stage(self.spark, self.path("reissued_trips"), schemas.RAW_TRIPS)
+        return self._delivery("reissued_trips")
 
     def weather_payloads(self) -> DataFrame:
         """The landed answers of the weather service."""
+        if self._is_landed("weather_payloads"):
+            return read_weather_files(self.spark, self.path("weather_payloads"))
         return read_stage(self.spark, self.path("weather_payloads"), schemas.WEATHER_PAYLOADS)
 
     def zone_lookup(self) -> DataFrame:
         """The zone lookup with its cells as they stand in the file."""
+        if self._is_landed("zone_lookup"):
+            return usable_zones(parse_zone_records(read_zone_file(self.spark, self.path("zone_lookup"))))
         return read_stage(self.spark, self.path("zone_lookup"), schemas.ZONE_LOOKUP)
 
     def zone_files(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,12 +37,17 @@ class Inputs(NamedTuple):
     weather: Source | None = None
     zones: Source | None = None
 
+    def required(self, name: str) -> Source:
+        """The input of this name, which must have been given."""
+        if (source := getattr(self, name)) is None:
+            raise ValueError(f"The location of the {name} input is missing")
+        return source
+
     @classmethod
     def of_dataset(cls, data: Dataset) -> "Inputs":
         """The tables of a dataset folder."""
-        trips = data.path("raw_trips")
         return cls(
-            Source(trips, lambda: read_trip_files(data.spark, trips, "*")),
+            Source(data.path("raw_trips"), data.trips_to_ingest),
             Source(data.path("weather_payloads"), data.weather_payloads),
             Source(data.path("zone_lookup"), data.zone_lookup),
         )
@@ -132,38 +137,31 @@ def run_stages(
     if unknown := set(only or ()).difference(stages):
         raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(stages)}.")
 
-    def receipts_of_output(name: str) -> str:
+    @cache
+    def receipts(name: str) -> str:
+        """The folder, within the warehouse, for receipts of a stage's output as it is now."""
         return f"_finished/{name}/{files.fingerprint(spark, [warehouse.path(stages[name].output)])}"
 
-    states: dict[str, str] = {}
-
     def state_of(need: str) -> str:
-        if need in states:
-            return states[need]
-        if need in stages:
-            receipts = receipts_of_output(need)
-            if not files.exists(spark, warehouse.path(receipts)):
-                raise RuntimeError(f"Stage {need} has no finished output in {warehouse.root}; run it first")
-            return receipts
-        if getattr(inputs, need) is None:
-            raise ValueError(f"The location of the {need} input is missing")
-        return files.fingerprint(spark, [getattr(inputs, need).path])
+        if need not in stages:
+            return files.fingerprint(spark, [inputs.required(need).path])
+        if not files.exists(spark, warehouse.path(receipts(need))):
+            raise RuntimeError(f"Stage {need} has no finished output in {warehouse.root}; run it first")
+        return receipts(need)
 
     ran = []
     for name, stage in stages.items():
         if only is not None and name not in only:
             continue
-        read = files.fingerprint(spark, [], ([state_of(need) for need in stage.needs], stage.settings))
-        states[name] = receipts_of_output(name)
-        if files.exists(spark, warehouse.path(f"{states[name]}/{read}")):
+        read = files.digest([*map(state_of, stage.needs), stage.settings])
+        if files.exists(spark, warehouse.path(f"{receipts(name)}/{read}")):
             log.info("Stage %s is up to date", name)
             continue
         log.info("Running stage %s", name)
         stage.run()
+        receipts.cache_clear()
+        files.write_note(spark, warehouse.path(f"{receipts(name)}/{read}"), {"stage": name, "needs": stage.needs})
         ran.append(name)
-        states[name] = receipts_of_output(name)
-        if not files.exists(spark, receipt := warehouse.path(f"{states[name]}/{read}")):
-            files.write_note(spark, receipt, {"stage": name, "needs": stage.needs})
     return ran
 
 

@@ -8,14 +8,12 @@ from tripflow.plans.dataset import Dataset
 from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import HOUR
-from tripflow.sources.trips import read_trip_files
 from tripflow.sources.zones import newest_zone_file
 
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the year's trip files into one table partitioned by the month in each file's name."""
-    landed = read_trip_files(spark, Dataset(spark, data_dir).path("raw_trips"), "*")
-    return Warehouse.at(spark, out_dir).ingest(landed)
+    return Warehouse.at(spark, out_dir).ingest(Dataset(spark, data_dir).trips_to_ingest())
 
 
 def clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

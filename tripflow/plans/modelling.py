@@ -4,6 +4,8 @@ Jobs that score load the model at ``model_path``. Without one they use the model
 saved for the same input files, and train it first if there is none.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.concurrency import map_together
@@ -14,6 +16,7 @@ from tripflow.model.registry import ModelRegistry
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import demand
 from tripflow.operators.demand import ALL_MONTHS, OTHER_MONTHS, TRAINING_MONTHS
+from tripflow.operators.joins import over_all_cores
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import ZONE_HOUR
@@ -36,6 +39,10 @@ def saved_predictor(data: Dataset, model_path: str | None = None) -> DemandPredi
     return DemandPredictor.load(data.spark, model_path)
 
 
+def _demand_to_score(data: Dataset, months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
+    return over_all_cores(data.demand(months), *ZONE_HOUR)
+
+
 # The model's input
 
 
@@ -138,7 +145,7 @@ def export_predicted_demand(
 ) -> DataFrame:
     """Export actual and predicted demand of the whole history as CSV with semicolons and decimal commas."""
     data = Dataset(spark, data_dir)
-    return Warehouse.at(spark, out_dir).export_predictions(data.demand(), saved_predictor(data, model_path))
+    return Warehouse.at(spark, out_dir).export_predictions(_demand_to_score(data), saved_predictor(data, model_path))
 
 
 def predict_demand(
@@ -156,7 +163,7 @@ def predict_demand_ranges(spark: SparkSession, data_dir: str, model_path: str |
     """Answer the requests with a range that holds nine outcomes in ten, for planning with a margin."""
     data = Dataset(spark, data_dir)
     predictor = saved_predictor(data, model_path)
-    split = demand.split_demand(data.demand(ALL_MONTHS), seed=predictor.settings.seed)
+    split = demand.split_demand(_demand_to_score(data, ALL_MONTHS), seed=predictor.settings.seed)
     unseen = split.where(split.held_out | demand.in_months("pickup_date", OTHER_MONTHS))
     return ranges.with_ranges(predictor.answer(data.feature_rows("score_requests")), predictor.predict(unseen))
 
@@ -181,14 +188,15 @@ def forecast_all_zones(
 def weather_what_if(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predict every zone-hour as it was, as if dry and as if rainy, to see what the model puts down to rain."""
     data = Dataset(spark, data_dir)
-    scored = saved_predictor(data, model_path).what_if(data.demand())
+    scored = saved_predictor(data, model_path).what_if(_demand_to_score(data))
     return scored.select(*ZONE_HOUR, LABEL, PREDICTION, *DRY_AND_RAINY)
 
 
 def backtest_other_months(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Test the model on the months it never saw, where a random split would flatter it."""
     data = Dataset(spark, data_dir)
-    return evaluation.with_monthly_errors(saved_predictor(data, model_path).predict(data.demand(OTHER_MONTHS)))
+    scored = saved_predictor(data, model_path).predict(_demand_to_score(data, OTHER_MONTHS))
+    return evaluation.with_monthly_errors(scored)
 
 
 def model_versus_baseline(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -201,4 +209,4 @@ def model_versus_baseline(spark: SparkSession, data_dir: str, model_path: str |
 def prediction_error_by_zone(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """In which zones and at which times of day the model predicts too much or too little."""
     data = Dataset(spark, data_dir)
-    return evaluation.errors_by_zone(saved_predictor(data, model_path).predict(data.demand()))
+    return evaluation.errors_by_zone(saved_predictor(data, model_path).predict(_demand_to_score(data)))

@@ -17,7 +17,7 @@ _REFUSED_FILES = "quarantine/reissued_files"
 def reload_reissued_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the first delivery, then let each acceptable reissued file replace or add its month."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
-    warehouse.ingest(data.raw_trips())
+    warehouse.ingest(data.trips_to_ingest())
     return warehouse.ingest(screen_reissue(data.reissued_trips(), warehouse.path(_REFUSED_FILES)))
 
 

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from tripflow.operators import cleaning, star, totals
 from tripflow.operators.weather import enrich_with_weather, hourly_weather
 from tripflow.sources import weather as weather_source
 from tripflow.sources import zones as zone_source
-from tripflow.storage import csv
+from tripflow.storage import csv, files
 from tripflow.storage.catalog import Database
 from tripflow.storage.parquet import PartitionedTable, read_stage, write_stage
 from tripflow.storage.scratch import checkpoint, new_folder
@@ -101,7 +100,7 @@ class Warehouse:
     @property
     def catalog(self) -> Database:
         """The database of the star tables."""
-        name = self.database or f"tripflow_{sha256(self.root.encode()).hexdigest()[:12]}"
+        name = self.database or f"tripflow_{files.digest(self.root)}"
         return Database(self.spark, name, self.path("star"))
 
     def publish_star(self, enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:

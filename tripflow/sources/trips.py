@@ -34,5 +34,6 @@ def stream_trip_files(
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
     rows = scan_requiring(reader.option("pathGlobFilter", pattern), path, RAW_TRIPS, TRIP_COLUMNS)
     # Spark gives the name as part of a URI, where a plus sign is itself and not a space.
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    own_name = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
     return rows.select(F.coalesce("source_file", own_name).alias("source_file"), *TRIP_COLUMNS)

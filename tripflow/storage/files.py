@@ -4,6 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import cache, partial
 from hashlib import sha256
 from typing import Any
 
@@ -59,6 +60,7 @@ class Journal(Sequence[dict]):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._read = cache(partial(read_note, spark))
         # The numbers have no gaps, so even a long journal is opened in a few steps.
         beyond = 1
         while not self._is_free(beyond - 1):
@@ -69,7 +71,7 @@ class Journal(Sequence[dict]):
         return self._length
 
     def __getitem__(self, index: int) -> dict:
-        return read_note(self._spark, self._path(range(self._length)[index]))
+        return self._read(self._path(range(self._length)[index]))
 
     def append(self, entry: dict) -> None:
         """Record one more step."""
@@ -83,14 +85,18 @@ class Journal(Sequence[dict]):
         return f"{self._folder}/{index + 1:06d}.json"
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str], settings: object = None) -> str:
-    """A digest that changes with ``settings`` and whenever a file under ``paths`` comes, goes or changes.
+def digest(value: object) -> str:
+    """A short name for a value, fit for a file or a database."""
+    return sha256(repr(value).encode()).hexdigest()[:16]
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest that changes whenever a file under ``paths`` comes, goes or changes.
 
     Spark lists the files and folds their names, sizes and times into one number; no content is read.
     """
     present = [path for path in paths if exists(spark, path)]
-    folded = None
-    if present:
-        listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-        folded = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return sha256(repr((present, folded, settings)).encode()).hexdigest()[:24]
+    if not present:
+        return digest(None)
+    listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+    return digest(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
