@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, file_states, rows_of, run_sql
-from tests.samples import cleaned, file_name, frame, trip, weather_of
+from tests.samples import cleaned, file_name, frame, trip, weather_of, write_dataset
 from tests.stopping import stop_at
 from tripflow.incremental.reissues import DemandStore, screen_reissue
 from tripflow.incremental.star_refresh import GrowingStar
 from tripflow.incremental.weather_backfill import EnrichedStage
 from tripflow.operators.weather import enrich_with_weather, oldest_readings
+from tripflow.plans import upkeep
 from tripflow.plans.definitions import definition
 from tripflow.schemas import HOUR
 from tripflow.storage.files import Journal
@@ -131,3 +132,26 @@ def test_a_backfill_rewrites_only_revised_days_and_keeps_hours_it_has_no_reading
     stored = stage.read().select(F.day("taxi_date"), "taxi_hour", "temperature_2m")
     assert_rows(stored, [(6, 8, None), (6, 9, 1.0), (6, 10, 7.0), (7, 8, 1.0)])
     assert file_states(tmp_path / "stage/taxi_date=2025-01-07") == untouched
+
+
+@pytest.mark.parametrize(
+    "job, untouched",
+    [
+        (upkeep.reload_reissued_months, "taxi_processed/month=2025-01"),
+        (upkeep.merge_reissued_demand, "demand_store/demand"),
+        (upkeep.refresh_star_by_file, "growing_star"),
+        (upkeep.backfill_revised_weather, "taxi_weather_by_date"),
+    ],
+)
+def test_a_job_that_runs_again_does_not_rebuild_its_table(spark, awkward, tmp_path, job, untouched):
+    job(spark, awkward.folder, str(tmp_path))
+    before = file_states(tmp_path / untouched)
+    job(spark, awkward.folder, str(tmp_path))
+    assert file_states(tmp_path / untouched) == before
+
+
+def test_a_table_is_rebuilt_when_the_first_delivery_changes(spark, tmp_path):
+    for landed in (FIRST_DELIVERY[:1], FIRST_DELIVERY):
+        folder = write_dataset(tmp_path / "in", raw_trips=landed, reissued_trips=REISSUE)
+        upkeep.merge_reissued_demand(spark, folder, str(tmp_path))
+    assert_rows(DemandStore(spark, str(tmp_path / "demand_store")).read(), MERGED)

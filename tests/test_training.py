@@ -1,5 +1,6 @@
 """Splitting, fitting, saving, tuning and promoting demand models. Small models keep these tests quick."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 
@@ -43,6 +44,8 @@ def test_training_reports_the_errors_of_the_held_out_rows(spark, awkward, tmp_pa
     assert len(rows) == awkward.demand().count() and np.isfinite(rows[PREDICTION]).all()
     np.testing.assert_allclose(rows.mae, misses.abs().mean())
     np.testing.assert_allclose(rows.r2_pct, 100 * (1 - (misses**2).mean() / held_out[LABEL].var(ddof=0)))
+    (note,) = tmp_path.glob("*/held_out_errors.json")
+    assert json.loads(note.read_text()) == {"demand_rows": len(held_out), "mae": rows.mae[0], "r2_pct": rows.r2_pct[0]}
 
 
 def test_neither_held_out_labels_nor_the_layout_of_rows_change_the_model(city, predictor, tmp_path):

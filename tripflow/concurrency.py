@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs side by side, so that small ones fill the gaps that others leave."""
+"""Keeping the cluster busy where a single step would not."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_JOBS_AT_ONCE = 8
 
@@ -14,7 +14,12 @@ Result = TypeVar("Result")
 
 
 def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``job`` of each item, in order. The jobs keep the caller's job group, tags and scheduler pool."""
+    """``job`` of each item, in order, run side by side. The jobs keep the caller's job group, tags and scheduler pool."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread aggregated rows for a costly next step. Spark sizes tasks by bytes and would leave cores idle."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -42,16 +42,16 @@ class DemandPredictor:
         settings = ModelSettings(**newest["settings"] | {"features": tuple(newest["settings"]["features"])})
         return cls(PipelineModel.read().session(spark).load(f"{path}/{newest['folder']}"), settings)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model at ``path``, in place of any earlier one.
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Make this the model at ``path``, in place of any earlier one, and return its own folder in there.
 
         It is written as a new version, which counts once it is entered in the journal. Scoring jobs therefore
         never see half a model, and a stop while saving leaves the earlier one in use.
         """
-        versions = saved_versions(spark, path)
-        folder = f"{len(versions) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"trees-{uuid.uuid4().hex[:12]}"
         self.model.write().session(spark).save(f"{path}/{folder}")
-        versions.append({"folder": folder, "settings": asdict(self.settings)})
+        saved_versions(spark, path).append({"folder": folder, "settings": asdict(self.settings)})
+        return f"{path}/{folder}"
 
     @property
     def gain_shares(self) -> dict[str, float]:

@@ -9,11 +9,14 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.concurrency import over_all_cores
 from tripflow.model.evaluation import evaluate
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators.demand import split_demand
+from tripflow.schemas import ZONE_HOUR
+from tripflow.storage import files
 from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -28,13 +31,15 @@ _VECTOR = "_model_features"
 def train_and_save(demand: DataFrame, path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit on four fifths of ``demand``, save the model at ``path`` and test it, as read back, on the rest.
 
-    Returns all rows with ``held_out``, their prediction, and the held-out ``mae`` and ``r2_pct``.
+    Returns all rows with ``held_out``, their prediction, and the held-out ``mae`` and ``r2_pct``, which are
+    also noted next to the model.
     """
-    split = checkpoint(split_demand(demand, seed=settings.seed))
-    fit_model(split.where(~F.col("held_out")), settings).save(demand.sparkSession, path)
+    spark, split = demand.sparkSession, checkpoint(split_demand(demand, seed=settings.seed))
+    version = fit_model(split.where(~F.col("held_out")), settings).save(spark, path)
 
-    scored = DemandPredictor.load(demand.sparkSession, path).predict(split)
+    scored = DemandPredictor.load(spark, path).predict(over_all_cores(split, *ZONE_HOUR))
     errors = evaluate(scored.where("held_out")).first()
+    files.write_note(spark, f"{version}/held_out_errors.json", errors.asDict())
     log.info("Saved %s; on %d held-out rows MAE is %s and R² is %s%%", path, *errors)
     return scored.withColumns({name: F.lit(errors[name]).cast("double") for name in ("mae", "r2_pct")})
 

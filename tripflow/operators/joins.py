@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.concurrency import over_all_cores
 from tripflow.storage.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
@@ -36,8 +37,3 @@ def zone_hour_grid(hours: DataFrame, zones: DataFrame, blocks: int = 16) -> Data
     )
     tile = ["hour_block", "zone_block"]
     return over_all_cores(hour_tiles, *tile).join(over_all_cores(zone_tiles, *tile), tile).drop(*tile)
-
-
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread aggregated rows for a costly next step. Spark sizes tasks by bytes and would leave cores idle."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -5,10 +5,11 @@ saved for the same input files, and train it first if there is none.
 """
 
 from collections.abc import Collection
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.concurrency import map_together
+from tripflow.concurrency import map_together, over_all_cores
 from tripflow.model import diagnostics, evaluation, factors, features, importance, ranges, training, tuning
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, saved_versions, unreadable_requests
@@ -16,7 +17,6 @@ from tripflow.model.registry import ModelRegistry
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import demand
 from tripflow.operators.demand import ALL_MONTHS, OTHER_MONTHS, TRAINING_MONTHS
-from tripflow.operators.joins import over_all_cores
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import ZONE_HOUR
@@ -24,6 +24,9 @@ from tripflow.storage import files
 from tripflow.storage.parquet import write_stage
 from tripflow.storage.scratch import application_folder, checkpoint
 
+# Scoring jobs that start side by side wait for one model instead of each training their own.
+_FIRST_TRAINING = Lock()
+
 
 def _default_model_path(data: Dataset) -> str:
     inputs = files.fingerprint(data.spark, [data.path("raw_trips"), data.path("weather_payloads")])
@@ -34,8 +37,9 @@ def saved_predictor(data: Dataset, model_path: str | None = None) -> DemandPredi
     """Load the model that the scoring jobs use."""
     if model_path is None:
         model_path = _default_model_path(data)
-        if not saved_versions(data.spark, model_path):
-            training.train_and_save(data.demand(), model_path)
+        with _FIRST_TRAINING:
+            if not saved_versions(data.spark, model_path):
+                training.train_and_save(data.demand(), model_path)
     return DemandPredictor.load(data.spark, model_path)
 
 

@@ -1,4 +1,10 @@
-"""Jobs that build a stored table and then carry later deliveries into it."""
+"""Jobs that carry later deliveries into a stored table.
+
+The table is built from the first delivery if ``out_dir`` does not hold it yet. Later runs change only what
+a reissue or a revision touches, unless the files of the first delivery have changed.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +15,24 @@ from tripflow.operators import weather
 from tripflow.operators.demand import demand_changes
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse
+from tripflow.storage import files
 from tripflow.storage.scratch import checkpoint
 
 _REFUSED_FILES = "quarantine/reissued_files"
 
 
+def _build_once(data: Dataset, warehouse: Warehouse, table: str, build: Callable[[], object]) -> None:
+    first_delivery = data.path("raw_trips")
+    receipt = warehouse.path(f"_built/{table}/{files.fingerprint(data.spark, [first_delivery])}")
+    if not files.exists(data.spark, receipt):
+        build()
+        files.write_note(data.spark, receipt, {"table": table, "built_from": first_delivery})
+
+
 def reload_reissued_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the first delivery, then let each acceptable reissued file replace or add its month."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
-    warehouse.ingest(data.trips_to_ingest())
+    _build_once(data, warehouse, "taxi_processed", lambda: warehouse.ingest(data.trips_to_ingest()))
     return warehouse.ingest(screen_reissue(data.reissued_trips(), warehouse.path(_REFUSED_FILES)))
 
 
@@ -25,7 +40,7 @@ def merge_reissued_demand(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store the first delivery's demand, merge the reissued files into it, and show what changed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
     store = DemandStore(spark, warehouse.path("demand_store"))
-    store.build(data.raw_trips())
+    _build_once(data, warehouse, "demand_store", lambda: store.build(data.raw_trips()))
     before = checkpoint(store.read())
     store.replace_files(screen_reissue(data.reissued_trips(), warehouse.path(_REFUSED_FILES)))
     return demand_changes(before, store.read())
@@ -41,8 +56,12 @@ def refresh_star_by_file(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def backfill_revised_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store trips with the weather as first reported, revise it to the newest, and show the changed trips."""
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
     readings = checkpoint(data.readings())
-    stage = EnrichedStage(spark, Warehouse.at(spark, out_dir).path("taxi_weather_by_date"))
-    stage.write(weather.enrich_with_weather(data.trips(), weather.oldest_readings(readings)))
+    stage = EnrichedStage(spark, warehouse.path("taxi_weather_by_date"))
+
+    def store_as_first_reported() -> None:
+        stage.write(weather.enrich_with_weather(data.trips(), weather.oldest_readings(readings)))
+
+    _build_once(data, warehouse, "taxi_weather_by_date", store_as_first_reported)
     return stage.trips_in(stage.backfill(weather.newest_readings(readings)))

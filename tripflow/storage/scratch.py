@@ -16,7 +16,7 @@ def application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+        if shared is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tripflow-"))
     return context.getCheckpointDir()
