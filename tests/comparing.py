@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB statements and with plain rows."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
+def row_counts(table: DataFrame | pa.Table) -> Counter:
+    """How often each row occurs, with NaN equal to NaN."""
+    return Counter(tuple(value if value == value else math.nan for value in row) for row in rows_of(table))
+
+
 def _order(row: tuple) -> tuple:
     def rank(value):
         if value is None:

@@ -57,6 +57,8 @@ def test_jobs_also_read_files_as_they_landed(spark, landed):
 def test_options_that_do_not_fit_are_refused(spark, awkward, tmp_path):
     with pytest.raises(SystemExit, match="does not take --model"):
         run("job", "dim_time", "--data", awkward.folder, "--model", tmp_path)
+    with pytest.raises(SystemExit, match="no demand model"):
+        run("predict", awkward.path("score_requests"), "--model", tmp_path)
     with pytest.raises(SystemExit, match="needs --zones"):
         run("stream", "boroughs", "--landing", tmp_path, "--out", tmp_path)
 

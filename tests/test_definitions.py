@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, row_counts, run_sql
 from tripflow.cli import jobs
 from tripflow.plans.definitions import definition, has_definition
 
@@ -13,3 +13,18 @@ STATED_JOBS = [name for name in jobs() if has_definition(name) and name != "run_
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, dataset, name):
     assert_same(jobs()[name](spark, dataset.folder), run_sql(dataset.folder, definition(name)))
+
+
+@pytest.mark.parametrize(
+    "preview, stage",
+    [
+        ("preview_ingested", "ingest_monthly_files"),
+        ("preview_cleaned", "clean_trips"),
+        ("preview_enriched", "enrich_with_weather"),
+    ],
+)
+def test_a_preview_shows_five_rows_of_its_stage(spark, dataset, preview, stage):
+    shown = jobs()[preview](spark, dataset.folder).toArrow()
+    whole = run_sql(dataset.folder, definition(stage)).select(shown.column_names)
+    assert len(shown) == min(5, len(whole))
+    assert row_counts(shown) <= row_counts(whole)

@@ -16,7 +16,9 @@ from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
 from tripflow.storage import files
 
-AFTER_PUBLISHING = ["export_star", "zone_totals", "borough_totals", "train", "export_predictions"]
+AFTER_ENRICHING = """
+    publish_trips publish_zones export_trips export_zones zone_totals borough_totals train export_predictions
+""".split()
 
 
 @pytest.fixture
@@ -34,10 +36,10 @@ def test_a_restart_goes_on_with_the_stage_that_was_stopped(awkward, warehouse):
     inputs = Inputs.of_dataset(awkward)
     with stop_at(files, "write_note", call=4):
         run_stages(inputs, warehouse, settings=SMALL_MODEL)
-    with pytest.raises(RuntimeError, match="publish has no finished output"):
+    with pytest.raises(RuntimeError, match="publish_trips has no finished output"):
         run_stages(inputs, warehouse, ["zone_totals"])
 
-    assert run_stages(inputs, warehouse, settings=SMALL_MODEL) == ["publish", *AFTER_PUBLISHING]
+    assert run_stages(inputs, warehouse, settings=SMALL_MODEL) == AFTER_ENRICHING
     assert_same(output_sizes(warehouse), run_sql(awkward.folder, definition("run_all_stages")))
 
 
@@ -52,11 +54,11 @@ def test_a_damaged_output_is_not_taken_for_a_finished_one(awkward, warehouse):
 
 def test_a_changed_input_reruns_only_what_depends_on_it(spark, warehouse, tmp_path):
     data = Dataset(spark, samples.write_dataset(tmp_path, raw_trips=[samples.trip()]))
-    stages = ["ingest", "clean", "enrich", "publish", "borough_totals"]
+    stages = ["ingest", "clean", "enrich", "publish_trips", "publish_zones", "zone_totals", "borough_totals"]
     assert run_stages(Inputs.of_dataset(data), warehouse, stages) == stages
 
     samples.write_table(Path(data.path("zone_lookup")), "zone_lookup", [samples.zone(1, "North")])
-    assert run_stages(Inputs.of_dataset(data), warehouse, stages) == ["publish", "borough_totals"]
+    assert run_stages(Inputs.of_dataset(data), warehouse, stages) == ["publish_zones", "borough_totals"]
     assert warehouse.borough_totals().collect() == [("North", 1)]
 
 

@@ -54,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    try:
+        args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
 
 
 def _parser() -> argparse.ArgumentParser:

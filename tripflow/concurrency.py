@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``job`` of each item, in order, run side by side. The jobs keep the caller's job group, tags and scheduler pool."""
+    """``job`` of each item, in order. They run side by side in the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName, as_column, clock
 from tripflow.functions.categories import time_category, trip_category
-from tripflow.functions.file_names import file_month
+from tripflow.functions.file_names import DEFAULT_YEAR, file_month, is_of_year
 from tripflow.functions.text import names_where
 from tripflow.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 
+# A longer trip is taken for a meter that was left running.
 MAX_TRIP_MINUTES = 300
 
 
@@ -20,6 +21,11 @@ def with_file_month(raw_trips: DataFrame, *kept: str) -> DataFrame:
     return raw_trips.select(*TRIP_COLUMNS, file_month("source_file").alias("month"), *kept)
 
 
+def ingested_trips(raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """All rows of the year's files, valid or not, with their file month."""
+    return with_file_month(raw_trips.where(is_of_year("source_file", year)))
+
+
 def trip_seconds() -> Column:
     """A trip's duration in whole wall-clock seconds."""
     return clock.seconds_between(PICKUP, DROPOFF)

@@ -12,6 +12,7 @@ from tripflow.schemas import HOUR, PICKUP, ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
 ALL_MONTHS = tuple(range(1, 13))
+# The model learns from January to March, of any year.
 TRAINING_MONTHS = (1, 2, 3)
 OTHER_MONTHS = tuple(month for month in ALL_MONTHS if month not in TRAINING_MONTHS)
 

@@ -54,12 +54,11 @@ def fact_taxi_trip(trips: DataFrame, *kept: str) -> DataFrame:
     return dated.select(*STAR["fact_taxi_trip"].names, *kept)
 
 
-def star_tables(enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """All four tables by name. The two hourly ones share a single pass over the trips."""
+def trip_tables(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The three tables that come from trips, by name. The two hourly ones share a single pass."""
     hours = checkpoint(fact_weather(enriched))
     return {
         "dim_time": dim_time(hours.select(*HOUR).distinct()),
-        "dim_location": dim_location(zones),
         "fact_weather": hours,
         "fact_taxi_trip": fact_taxi_trip(enriched),
     }

@@ -13,8 +13,10 @@ from tripflow.model.predictor import DemandPredictor
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.model.training import train_and_save
 from tripflow.operators.demand import hourly_demand
+from tripflow.operators.star import trip_tables
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse
+from tripflow.schemas import STAR
 from tripflow.sources.trips import read_trip_files
 from tripflow.sources.weather import read_weather_files
 from tripflow.sources.zones import read_zone_file
@@ -71,51 +73,81 @@ class Inputs(NamedTuple):
 
 
 class Stage(NamedTuple):
-    """A step that fills ``output`` from the inputs and earlier stages named in ``needs``."""
+    """A step that fills the folders in ``outputs`` from the inputs and earlier stages named in ``needs``."""
 
-    needs: tuple[str, ...]
-    output: str
+    needs: list[str]
+    outputs: list[str]
     run: Callable[[], object]
     settings: object = None
 
 
 def _stages(inputs: Inputs, store: Warehouse, year: int, settings: ModelSettings) -> dict[str, Stage]:
+    """The stages in order. Zones have their own, so that a new lookup does not rewrite the trips."""
+    from_trips = [name for name in STAR if name != "dim_location"]
+
     def trips() -> DataFrame:
         return store.star_table("fact_taxi_trip")
 
     def demand() -> DataFrame:
         return hourly_demand(trips(), store.star_table("fact_weather"))
 
-    def predictor() -> DemandPredictor:
-        return DemandPredictor.load(store.spark, store.path("model"))
-
     return {
-        "ingest": Stage(("trips",), "taxi_processed", lambda: store.ingest(inputs.trips.read(), year), year),
-        "clean": Stage(("ingest",), "taxi_cleaned", lambda: store.clean(store.ingested())),
+        "ingest": Stage(
+            needs=["trips"],
+            outputs=["taxi_processed"],
+            run=lambda: store.ingest(inputs.trips.read(), year),
+            settings=year,
+        ),
+        "clean": Stage(
+            needs=["ingest"],
+            outputs=["taxi_cleaned"],
+            run=lambda: store.clean(store.ingested()),
+        ),
         "enrich": Stage(
-            ("clean", "weather"),
-            "taxi_weather",
-            lambda: store.enrich(store.cleaned(), store.load_weather(inputs.weather.read())),
+            needs=["clean", "weather"],
+            outputs=["hourly_weather", "taxi_weather"],
+            run=lambda: store.enrich(store.cleaned(), store.load_weather(inputs.weather.read())),
+        ),
+        "publish_trips": Stage(
+            needs=["enrich"],
+            outputs=[f"star/{name}" for name in from_trips],
+            run=lambda: store.publish(trip_tables(store.enriched())),
+        ),
+        "publish_zones": Stage(
+            needs=["zones"],
+            outputs=["star/dim_location"],
+            run=lambda: store.publish_zones(inputs.zones.read()),
+        ),
+        "export_trips": Stage(
+            needs=["publish_trips"],
+            outputs=[f"exports/star/{name}" for name in from_trips],
+            run=lambda: store.export_star(from_trips),
         ),
-        "publish": Stage(
-            ("enrich", "zones"), "star", lambda: store.publish_star(store.enriched(), inputs.zones.read())
+        "export_zones": Stage(
+            needs=["publish_zones"],
+            outputs=["exports/star/dim_location"],
+            run=lambda: store.export_star(["dim_location"]),
         ),
-        "export_star": Stage(("publish",), "exports/star", store.export_star),
         "zone_totals": Stage(
-            ("publish",), "exports/total_trips_per_zone", lambda: store.export_zone_totals(trips())
+            needs=["publish_trips"],
+            outputs=["exports/total_trips_per_zone"],
+            run=lambda: store.export_zone_totals(trips()),
         ),
         "borough_totals": Stage(
-            ("publish",),
-            "exports/total_trips_per_borough",
-            lambda: store.export_borough_totals(trips(), store.star_table("dim_location")),
+            needs=["publish_trips", "publish_zones"],
+            outputs=["exports/total_trips_per_borough"],
+            run=lambda: store.export_borough_totals(trips(), store.star_table("dim_location")),
         ),
         "train": Stage(
-            ("publish",), "model", lambda: train_and_save(demand(), store.path("model"), settings), settings
+            needs=["publish_trips"],
+            outputs=["model"],
+            run=lambda: train_and_save(demand(), store.path("model"), settings),
+            settings=settings,
         ),
         "export_predictions": Stage(
-            ("publish", "train"),
-            "exports/fact_predicted_demand",
-            lambda: store.export_predictions(demand(), predictor()),
+            needs=["publish_trips", "train"],
+            outputs=["exports/fact_predicted_demand"],
+            run=lambda: store.export_predictions(demand(), DemandPredictor.load(store.spark, store.path("model"))),
         ),
     }
 
@@ -140,7 +172,8 @@ def run_stages(
     @cache
     def receipts(name: str) -> str:
         """The folder, within the warehouse, for receipts of a stage's output as it is now."""
-        return f"_finished/{name}/{files.fingerprint(spark, [warehouse.path(stages[name].output)])}"
+        outputs = [warehouse.path(folder) for folder in stages[name].outputs]
+        return f"_finished/{name}/{files.fingerprint(spark, outputs)}"
 
     def state_of(need: str) -> str:
         if need not in stages:

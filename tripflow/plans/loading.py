@@ -35,9 +35,7 @@ def enrich_with_weather(spark: SparkSession, data_dir: str, out_dir: str | None
 def load_zone_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the location dimension by the newest landed zone file, and set malformed records aside."""
     warehouse = Warehouse.at(spark, out_dir)
-    zones = warehouse.load_zones(newest_zone_file(Dataset(spark, data_dir).zone_files()))
-    warehouse.catalog.publish("dim_location", star.dim_location(zones))
-    return warehouse.star_table("dim_location")
+    return warehouse.publish_zones(warehouse.load_zones(newest_zone_file(Dataset(spark, data_dir).zone_files())))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,16 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.stage_counts(data.raw_trips(), data.enriched_trips())
 
 
+def preview_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five rows as ingest would store them, for a quick look."""
+    return profiling.preview(cleaning.ingested_trips(Dataset(spark, data_dir).trips_to_ingest()))
+
+
+def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any five cleaned trips with all their columns, for a quick look."""
+    return profiling.preview(Dataset(spark, data_dir).trips())
+
+
 def preview_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five enriched trips, for a quick look."""
     shown = ("taxi_date", "taxi_hour", "trip_distance", "fare_amount", *MEASURES)

@@ -1,14 +1,14 @@
 """An output folder and the steps that fill it. Each step replaces its output and returns it as stored."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.concurrency import map_together
-from tripflow.functions.file_names import DEFAULT_YEAR, is_of_year
+from tripflow.functions.file_names import DEFAULT_YEAR
 from tripflow.model.predictor import DemandPredictor
 from tripflow.operators import cleaning, star, totals
 from tripflow.operators.weather import enrich_with_weather, hourly_weather
@@ -51,8 +51,7 @@ class Warehouse:
 
     def ingest(self, raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         """Store the rows of the year's files by file month. Months that are not among them stay."""
-        wanted = raw_trips.where(is_of_year("source_file", year))
-        self._ingested.replace_partitions(cleaning.with_file_month(wanted))
+        self._ingested.replace_partitions(cleaning.ingested_trips(raw_trips, year))
         stored = self.ingested()
         log.info("%s holds %d rows", self._ingested.path, stored.count())
         return stored
@@ -93,7 +92,10 @@ class Warehouse:
         """The lookup rows in the text of a zone file. Malformed records are quarantined with the reason."""
         records = checkpoint(zone_source.parse_zone_records(bodies))
         self.quarantine(zone_source.malformed_records(records), "zone_records")
-        return zone_source.usable_zones(records)
+        zones = zone_source.usable_zones(records)
+        if zones.isEmpty():
+            log.warning("The zone file has no usable records, so borough totals will be empty")
+        return zones
 
     # Star schema
 
@@ -103,13 +105,21 @@ class Warehouse:
         name = self.database or f"tripflow_{files.digest(self.root)}"
         return Database(self.spark, name, self.path("star"))
 
-    def publish_star(self, enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-        """Create or replace the four star tables."""
-        tables = star.star_tables(enriched, zones)
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace some of the star tables."""
         map_together(self.spark, lambda name: self.catalog.publish(name, tables[name]), tables)
         log.info("Database %s lists %s", self.catalog.name, ", ".join(self.catalog.table_names()))
+
+    def publish_star(self, enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+        """Create or replace all four star tables."""
+        self.publish(star.trip_tables(enriched) | {"dim_location": star.dim_location(zones)})
         return self.star_tables()
 
+    def publish_zones(self, zones: DataFrame) -> DataFrame:
+        """Create or replace the location dimension alone."""
+        self.publish({"dim_location": star.dim_location(zones)})
+        return self.star_table("dim_location")
+
     def star_table(self, name: str) -> DataFrame:
         """One published table, read by name."""
         return self.catalog.read(name, schemas.STAR[name])
@@ -120,9 +130,9 @@ class Warehouse:
 
     # Exports
 
-    def export_star(self) -> Mapping[str, DataFrame]:
-        """Export each published table as CSV."""
-        tables = self.star_tables()
+    def export_star(self, names: Collection[str] = tuple(schemas.STAR)) -> dict[str, DataFrame]:
+        """Export published tables, by default all four, as CSV."""
+        tables = {name: self.star_table(name) for name in names}
         paths = {name: self.path(f"exports/star/{name}") for name in tables}
         map_together(self.spark, lambda name: csv.write_csv(tables[name], paths[name]), tables)
         return {name: csv.read_csv(self.spark, paths[name], schemas.STAR[name]) for name in tables}

@@ -1,12 +1,15 @@
 """The two ways in which a stream reaches a table: appending rows, or merging each batch's summary."""
 
-from collections.abc import Callable, Iterable, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripflow.storage.parquet import PartitionedTable
+from tripflow.storage.parquet import PartitionedTable, write_stage
+
+log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -54,30 +57,30 @@ def merge_into(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = summarize(batch).select(*table.schema.names).persist()
-        try:
-            table.update_partitions(
-                table.partitions_of(changes),
-                lambda stored: combine(stored.unionByName(changes)),
-                update_id=f"batch {batch_id}",
-            )
-        finally:
-            changes.unpersist()
+        # The summary is stored, so the batch is read once even if an executor is lost between its two uses.
+        changes = write_stage(summarize(batch).select(*table.schema.names), f"{target.folder}/latest_batch")
+        table.update_partitions(
+            table.partitions_of(changes),
+            lambda stored: combine(stored.unionByName(changes)),
+            update_id=f"batch {batch_id}",
+        )
 
     return _start(rows.writeStream.foreachBatch(merge), target)
 
 
 def _start(writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
     timed = writer.trigger(processingTime=target.every) if target.every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", target.progress).start()
+    return timed.queryName(target.table).option("checkpointLocation", target.progress).start()
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running = queries
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
+    for query in queries:
+        log.info("%s is up to date; rows per batch: %s", query.name, [b.numInputRows for b in query.recentProgress])

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from tripflow import schemas
 from tripflow.functions import clock
-from tripflow.functions.file_names import DEFAULT_YEAR, is_of_year
-from tripflow.operators.cleaning import valid_trips, with_file_month
+from tripflow.functions.file_names import DEFAULT_YEAR
+from tripflow.operators.cleaning import ingested_trips, valid_trips
 from tripflow.operators.demand import zone_hour_counts
 from tripflow.operators.totals import daily_trips_per_borough
 from tripflow.operators.weather import enrich_with_weather
@@ -18,7 +18,7 @@ from tripflow.streaming.sinks import StreamTarget, Transform, append_to, merge_i
 
 def ingest_new_files(raw_trips: DataFrame, target: StreamTarget, year: int = DEFAULT_YEAR) -> list[StreamingQuery]:
     """Append the rows of the year's files to a table partitioned by the month in each file's name."""
-    return [append_to(with_file_month(raw_trips.where(is_of_year("source_file", year))), target, ["month"])]
+    return [append_to(ingested_trips(raw_trips, year), target, ["month"])]
 
 
 def read_ingested(spark: SparkSession, target: StreamTarget) -> DataFrame:
