@@ -30,8 +30,10 @@ def error_against_zone_means(history, rows) -> float:
 
 
 def test_the_default_model_has_a_hundred_trees_of_depth_six(large, trained):
-    trees = modelling.saved_predictor(large).model.stages[-1]
-    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (100, 6, 0.1, 42)
+    predictor = modelling.saved_predictor(large)
+    trees = predictor.model.stages[-1]
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getSeed()) == (100, 6, 42)
+    assert predictor.settings.learning_rate == 2 * trees.getStepSize() == 0.1
 
 
 def test_it_beats_zone_means_on_training_and_held_out_rows(trained):

@@ -16,6 +16,7 @@ from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.importance import feature_importance
 from tripflow.model.predictor import DemandPredictor
 from tripflow.model.registry import ModelRegistry
+from tripflow.model.settings import ModelSettings
 from tripflow.model.training import fit_model, train_and_save
 from tripflow.operators.demand import split_demand
 from tripflow.plans import modelling
@@ -54,6 +55,14 @@ def test_neither_held_out_labels_nor_the_layout_of_rows_change_the_model(city, p
     assert_same(scored.select(*ZONE_HOUR, PREDICTION), predictor.predict(city.demand()).select(*ZONE_HOUR, PREDICTION))
 
 
+def test_a_further_tree_corrects_a_tenth_of_what_is_left(spark):
+    rows = local_table(spark, [(0, 0, 0), (0, 1, 2), (1, 0, 20), (1, 1, 22)], f"strong INT, weak INT, {LABEL} INT")
+    stumps = ModelSettings(trees=2, max_depth=1, learning_rate=0.1, features=("strong", "weak"))
+    # The first stump predicts 1 and 21, which leaves every row off by 1.
+    expected = [(0, 0.9), (2, 1.1), (20, 20.9), (22, 21.1)]
+    assert_rows(fit_model(rows, stumps).predict(rows).select(LABEL, PREDICTION), expected)
+
+
 def test_a_constant_label_has_no_r_squared(spark):
     scored = local_table(spark, [(3, 2.0), (3, 5.0)], f"{LABEL} BIGINT, {PREDICTION} DOUBLE")
     assert_rows(evaluate(scored), [(2, 1.5, None)])

@@ -1,5 +1,7 @@
 """The six features of the demand model, and the checks on rows that callers hand in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ LABEL = "total_demand"
 PREDICTION = "predicted_demand"
 
 
-def prepare_features(rows: DataFrame) -> DataFrame:
-    """``rows`` with all six features. ``day_of_week`` comes from ``pickup_date`` only if it is absent.
+def prepare_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """``rows`` with all ``features``. ``day_of_week`` comes from ``pickup_date`` only if it is absent.
 
     Raises ``ValueError`` for anything but a DataFrame, and ``KeyError`` naming every absent feature.
     """
@@ -23,7 +25,7 @@ def prepare_features(rows: DataFrame) -> DataFrame:
         raise ValueError(f"Feature rows must be a Spark DataFrame, not {type(rows).__name__}")
     if _derives_weekday(rows):
         rows = rows.withColumn("day_of_week", clock.day_of_week(_pickup_day(rows)))
-    if absent := [name for name in FEATURES if name not in _column_types(rows)]:
+    if absent := [name for name in features if name not in _column_types(rows)]:
         raise KeyError(f"Feature rows lack these columns: {', '.join(absent)}")
     return rows
 

@@ -64,7 +64,7 @@ class DemandPredictor:
         Features are matched by name, and null and NaN both mean missing. With ``whole``, ``whole_trips`` is
         the prediction cut toward zero.
         """
-        prepared = prepare_features(rows).drop(PREDICTION)
+        prepared = prepare_features(rows, self.settings.features).drop(PREDICTION)
         kept = (f"`{name.replace('`', '``')}`" for name in prepared.columns)
         scored = self.model.transform(prepared).select(*kept, PREDICTION)
         return scored.withColumn("whole_trips", F.col(PREDICTION).cast("long")) if whole else scored
@@ -76,7 +76,7 @@ class DemandPredictor:
 
     def what_if(self, rows: DataFrame, scenarios: Mapping[str, Mapping[str, float]] = DRY_AND_RAINY) -> DataFrame:
         """``predict``, plus a column per scenario with the prediction when some features are set otherwise."""
-        rows = prepare_features(rows)
+        rows = prepare_features(rows, self.settings.features)
         for column, changed in scenarios.items():
             set_aside = {name: f"_actual_{name}" for name in changed}
             supposed = rows.withColumnsRenamed(set_aside).withColumns(

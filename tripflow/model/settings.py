@@ -9,7 +9,8 @@ from tripflow.model.features import FEATURES
 class ModelSettings:
     """How the trees are grown. ``max_bins`` is high so that nearly every zone id can be split off.
 
-    ``seed`` also draws the held-out rows.
+    ``learning_rate`` is the share of the remaining error that each tree after the first corrects. ``seed``
+    also draws the held-out rows.
     """
 
     trees: int = 100

@@ -49,8 +49,9 @@ def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -
 
     The handling of missing values is part of the returned model, so scoring always agrees with training.
     The same rows give the same model in any order or partitioning. Without any rows it predicts zero.
+    ``training`` is read twice, so rows that are costly to compute should be stored first.
     """
-    rows = checkpoint(training.select(*settings.features, LABEL))
+    rows = training.select(*settings.features, LABEL)
     row_count = rows.count()
     if row_count == 0:
         log.warning("There are no training rows; the model will predict zero")
@@ -65,7 +66,8 @@ def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -
         lossType="squared",
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
+        # MLlib fits each tree to twice the residuals, so its step size is half the learning rate.
+        stepSize=settings.learning_rate / 2,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
