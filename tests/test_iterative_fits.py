@@ -63,6 +63,16 @@ def test_there_are_no_more_clusters_than_profiles(spark, hours, clusters):
     assert_rows(cluster_zones_by_profile(cleaned(spark, rows)), expected)
 
 
+def test_four_profiles_give_four_clusters_however_close_some_are(spark):
+    # Zones that differ by one early trip among ever more, next to many zones of one other kind.
+    early_and_late = {1: (0, 2000), 2: (1, 2000), 3: (1, 40)} | dict.fromkeys(range(4, 60), (1, 0))
+    rows = []
+    for zone, (early, late) in early_and_late.items():
+        rows += [trip("2025-01-06 06:00", origin=zone)] * early + [trip("2025-01-06 22:00", origin=zone)] * late
+    clusters = cluster_zones_by_profile(cleaned(spark, rows)).select("location_id", "cluster_id")
+    assert_rows(clusters, [(zone, min(zone, 4)) for zone in early_and_late])
+
+
 MARGINS = {"zone": ["location_id"], "hour": ["day_of_week", "pickup_hour"], "weather": ["weathercode"]}
 
 

@@ -134,6 +134,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, landing, landed_trips,
         for count, month in enumerate(["2025-01", "2025-02"], 1):
             upload = land_trips(tmp_path / "upload", month, [trip()])
             upload.rename(landing / upload.name)
+            # The first wait can end with a look at the folder that began before the file was there.
             query.processAllAvailable()
             query.processAllAvailable()
             assert trips.read_ingested(spark, target).count() == count

@@ -56,6 +56,7 @@ class GrowingStar:
         The partitions of a whole backlog are written in one pass, which keeps the cluster busy and saves a
         scan per file; the loads are then entered one by one. ``weather`` is shaped like the weather fact.
         """
+        # One name per file, which is no more than Spark holds to plan a scan of them.
         landed = {file.source_file for file in raw_trips.select("source_file").distinct().collect()}
         pending = sorted(landed.difference(self.loaded_files))
         if not pending:

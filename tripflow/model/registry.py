@@ -22,6 +22,8 @@ from tripflow.storage.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 UNSEEN_DAYS = 7
+# Fixed, so that a candidate is the same whether it is fitted alone or as part of a backlog.
+_TASK_SHARE = 1 / 3
 
 _DECISION_SCHEMA = """
     landed_month STRING, training_rows BIGINT, unseen_from STRING, unseen_to STRING, unseen_rows BIGINT,
@@ -123,4 +125,5 @@ def _fit_candidate(demand: DataFrame, month: str, last_day: datetime.date, setti
     day, first_unseen = clock.day_of("pickup_date"), last_day - datetime.timedelta(days=UNSEEN_DAYS - 1)
     training = known.where(day < first_unseen)
     unseen = known.where(day.between(first_unseen, last_day))
-    return _Candidate(month, fit_model(training, settings), training.count(), unseen, first_unseen, last_day)
+    predictor = fit_model(training, settings, _TASK_SHARE)
+    return _Candidate(month, predictor, training.count(), unseen, first_unseen, last_day)

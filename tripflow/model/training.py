@@ -44,12 +44,17 @@ def train_and_save(demand: DataFrame, path: str, settings: ModelSettings = DEFAU
     return scored.withColumns({name: F.lit(errors[name]).cast("double") for name in ("mae", "r2_pct")})
 
 
-def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DemandPredictor:
+def fit_model(
+    training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, task_share: float = 1.0
+) -> DemandPredictor:
     """Fit boosted regression trees with squared error on all of ``training``, rows without weather included.
 
     The handling of missing values is part of the returned model, so scoring always agrees with training.
-    The same rows give the same model in any order or partitioning. Without any rows it predicts zero.
-    ``training`` is read twice, so rows that are costly to compute should be stored first.
+    Rounding aside, the same rows give the same model in any order or partitioning. Without any rows it
+    predicts zero.
+
+    ``training`` is read twice, so rows that are costly to compute should be stored first. A ``task_share``
+    below 1 uses fewer tasks, which is slower but cheaper, and suits many fits side by side.
     """
     rows = training.select(*settings.features, LABEL)
     row_count = rows.count()
@@ -58,7 +63,8 @@ def fit_model(training: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -
         rows = rows.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in rows.columns))
 
     preparation = _preparation(settings.features)
-    in_fixed_order = rows.repartition(_task_count(row_count), *rows.columns).sortWithinPartitions(*rows.columns)
+    tasks = max(1, math.ceil(task_share * _fastest_task_count(row_count)))
+    in_fixed_order = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     trees = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -89,7 +95,7 @@ def _preparation(features: tuple[str, ...]) -> PipelineModel:
     )
 
 
-def _task_count(row_count: int) -> int:
+def _fastest_task_count(row_count: int) -> float:
     # Each tree level scans the rows, which more tasks speed up, and then merges one set of histograms per
     # task, which they slow down. The two costs balance at a square root.
-    return max(1, math.ceil(math.sqrt(row_count / 5000)))
+    return math.sqrt(row_count / 5000)

@@ -58,11 +58,10 @@ def _profiles(trips: DataFrame) -> DataFrame:
 
 
 def _assign(zones: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means until no zone moves. In the rare case that a cluster ends up empty, start elsewhere."""
+    """Run k-means until no zone moves. In the rare case that a cluster ends up empty, draw more first centres."""
+    k_means = KMeans(k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-12, maxIter=_MAX_STEPS)
     for start in range(_MAX_STARTS):
-        k_means = KMeans(
-            k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-12, maxIter=_MAX_STEPS, seed=seed + start
-        )
+        k_means.setParams(seed=seed + start, initSteps=2 + start)
         assigned = checkpoint(k_means.fit(zones).transform(zones).drop("features"))
         if assigned.select("cluster").distinct().count() == clusters:
             return assigned
