@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow import schemas
+from tripflow.model.features import FEATURES
 from tripflow.model.settings import ModelSettings
 from tripflow.operators.cleaning import valid_trips
 from tripflow.operators.weather import hourly_weather
@@ -26,6 +27,10 @@ TABLES = {
     "zone_lookup": to_arrow_schema(schemas.ZONE_LOOKUP),
     "zone_files": to_arrow_schema(schemas.ZONE_FILES),
     "score_requests": to_arrow_schema(schemas.SCORE_REQUESTS),
+    "score_scenarios": pa.schema(
+        dict.fromkeys(reversed(FEATURES), pa.float64())
+        | {"day_of_week": pa.int64(), "pickup_date": pa.string(), "scenario_id": pa.int64()}
+    ),
 }
 
 
@@ -141,6 +146,12 @@ def awkward_tables() -> dict[str, list[dict]]:
             )
             for number in range(60)
         ],
+        "score_scenarios": [
+            {"scenario_id": 0},
+            request(0, "2025-01-06", scenario_id=1, day_of_week=5, temperature=NAN),
+            request(0, "2025-01-06", scenario_id=2, day_of_week=None, location_id=999),
+            request(0, "soon", scenario_id=2**40, day_of_week=9, pickup_hour=24),
+        ],
     }
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_rows, assert_same, run_sql
 from tripflow import schemas
+from tripflow.operators import demand, flows, totals
 from tripflow.plans import loading
 from tripflow.plans.definitions import definition
 from tripflow.plans.warehouse import Warehouse
@@ -38,6 +39,19 @@ def test_published_tables_are_the_four_star_tables_and_survive_export(spark, awk
         assert_same(read_back, expected)
 
 
+def test_reports_also_run_on_the_published_tables(spark, awkward, tmp_path):
+    star = Warehouse(spark, str(tmp_path)).publish_star(awkward.enriched_trips(), awkward.zone_lookup())
+    trips = star["fact_taxi_trip"]
+    reports = {
+        "borough_flow_matrix": flows.borough_flow_matrix(trips, star["dim_location"]),
+        "route_travel_times": flows.route_travel_times(trips),
+        "trip_totals_by_all_levels": totals.trip_totals_by_all_levels(trips),
+        "hourly_demand": demand.hourly_demand(trips, star["fact_weather"]),
+    }
+    for name, report in reports.items():
+        assert_same(report, run_sql(awkward.folder, definition(name)))
+
+
 def test_a_catalog_that_forgot_the_tables_finds_them_again(spark, awkward, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     before = warehouse.publish_star(awkward.enriched_trips(), awkward.zone_lookup())["dim_time"].toArrow()

@@ -93,10 +93,10 @@ def test_factors_reproduce_the_demand_of_every_zone_hour_of_week_and_weather_cod
     np.testing.assert_allclose(rows.zone_factor * rows.hour_factor * rows.weather_factor, rows.expected_demand)
 
 
-@pytest.mark.parametrize("name", ["city", "awkward"])
-def test_factors_settle_over_many_tasks_when_one_zone_hour_dwarfs_the_rest(request, spark_settings, name):
+@pytest.mark.parametrize("dataset", ["city", "awkward"], indirect=True)
+def test_factors_settle_over_many_tasks_when_one_zone_hour_dwarfs_the_rest(dataset, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    demand = request.getfixturevalue(name).demand()
+    demand = dataset.demand()
     first = F.struct(*ZONE_HOUR) == demand.agg(F.min(F.struct(*ZONE_HOUR))).scalar()
     skewed = checkpoint(demand.withColumn("total_demand", F.when(first, 10**7).otherwise(F.col("total_demand"))))
     assert_margins_agree(skewed, expected_demand(skewed, fit_factors(skewed)))

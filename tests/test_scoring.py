@@ -13,7 +13,7 @@ from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.predictor import MODEL_PATH_SETTING, DemandPredictor
 from tripflow.model.ranges import with_ranges
 from tripflow.model.training import fit_model
-from tripflow.operators.demand import OTHER_MONTHS
+from tripflow.operators.demand import OTHER_MONTHS, split_demand
 from tripflow.plans import modelling
 from tripflow.schemas import ZONE_HOUR
 
@@ -77,10 +77,10 @@ def test_each_request_is_either_answered_or_set_aside(spark, awkward, model_path
     assert_rows(set_aside, [row for row in asked if row[1] not in weekdays])
 
 
-def test_every_scenario_is_scored_with_its_own_weekday(spark, city, model_path, predictor):
-    scored = predictor.predict(city.feature_rows("score_scenarios").select("scenario_id", *FEATURES))
+def test_every_scenario_is_scored_with_its_own_weekday(spark, dataset, model_path, predictor):
+    scored = predictor.predict(dataset.feature_rows("score_scenarios").select("scenario_id", *FEATURES))
     expected = [(*row, int(row[-1])) for row in rows_of(scored.select("scenario_id", "day_of_week", PREDICTION))]
-    assert_rows(modelling.predict_scenarios(spark, city.folder, model_path), expected)
+    assert_rows(modelling.predict_scenarios(spark, dataset.folder, model_path), expected)
 
 
 def test_a_negative_prediction_is_not_clipped_and_is_cut_toward_zero(awkward):
@@ -148,6 +148,18 @@ def test_model_and_baseline_are_compared_on_the_same_rows(spark, dataset, model_
         assert skill == (pytest.approx(1 - (model_rmse / baseline_rmse) ** 2) if baseline_rmse else None)
 
 
+def test_ranges_leave_a_twentieth_of_the_unseen_errors_on_either_side(spark, awkward, model_path, predictor):
+    unseen = split_demand(awkward.demand()).where("held_out").drop("held_out").union(awkward.demand(OTHER_MONTHS))
+    rows = predictor.predict(unseen).toPandas()
+    errors = (rows[LABEL] - rows[PREDICTION]) / np.sqrt(rows[PREDICTION].clip(lower=1))
+    tails = np.quantile(errors, [0.05, 0.95], method="inverted_cdf")
+    expected = [
+        (*answer, *np.maximum(answer[-1] + tails * math.sqrt(max(answer[-1], 1)), 0))
+        for answer in rows_of(predictor.answer(awkward.feature_rows("score_requests")))
+    ]
+    assert_rows(modelling.predict_demand_ranges(spark, awkward.folder, model_path), expected)
+
+
 def test_ranges_are_null_without_unseen_rows(spark, empty, predictor):
     ranged = with_ranges(predictor.answer(requests_of(spark, request(1))), predictor.predict(empty.demand()))
     assert_rows(ranged.select("low_demand", "high_demand"), [(None, None)])

@@ -90,9 +90,10 @@ def test_a_saved_model_replaces_the_earlier_one_only_once_it_is_whole(spark, awk
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_tuning_saves_the_depth_with_the_lowest_error(spark, city, tmp_path):
-    report = modelling.tune_demand_model(spark, city.folder, str(tmp_path), SMALL_MODEL)
-    rows, held_out = report.toPandas(), split_demand(city.demand()).where("held_out")
+@pytest.mark.parametrize("dataset", ["city", "awkward"], indirect=True)
+def test_tuning_saves_the_depth_with_the_lowest_error(spark, dataset, tmp_path):
+    report = modelling.tune_demand_model(spark, dataset.folder, str(tmp_path), SMALL_MODEL)
+    rows, held_out = report.toPandas(), split_demand(dataset.demand()).where("held_out")
     errors = (rows[LABEL] - rows[PREDICTION]).abs().groupby(rows.max_depth).mean()
     assert rows.max_depth.value_counts().to_dict() == dict.fromkeys([4, 6, 8], held_out.count())
     np.testing.assert_allclose(rows.mae, errors[rows.max_depth])
@@ -121,6 +122,16 @@ def test_importance_finds_the_features_that_demand_was_made_from(spark, trips_pe
     assert report.gain_share[list(FEATURES)].sum() == pytest.approx(1)
 
 
+def test_the_worth_of_weather_is_the_gap_between_two_trainings(spark, awkward, tmp_path):
+    def held_out_error(features) -> float:
+        return train_and_save(awkward.demand(), str(tmp_path), replace(SMALL_MODEL, features=features)).first().mae
+
+    report = modelling.demand_feature_importance(spark, awkward.folder, SMALL_MODEL)
+    with_weather, without = held_out_error(FEATURES), held_out_error(("pickup_hour", "location_id", "day_of_week"))
+    assert_rows(report.select("feature", "mae_with"), [(name, with_weather) for name in (*FEATURES, "all_weather")])
+    assert_rows(report.where("feature = 'all_weather'").select("mae_increase"), [(without - with_weather,)])
+
+
 def month_of_trips(month: str, per_day: int, in_last_week: int) -> list[dict]:
     daily = {day: per_day if day <= 14 else in_last_week for day in range(1, 22)}
     return [trip(f"{month}-{day:02d} 08:10", month=month) for day, trips in daily.items() for _ in range(trips)]
