@@ -4,10 +4,19 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``ben
 (page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import chat, exact_dedup, sharding, simhash, substring_dedup
+from tripflow.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    piece_encoding,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from tripflow.llm.tables import read_table, text_or_empty
 
 REPEATED_PASSAGE_REMOVAL_SQL = r"""
@@ -70,6 +79,41 @@ def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return chat.format_conversations(read_table(spark, sf_dir, "conversations"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the held-out fifth."""
+    documents = read_table(spark, sf_dir, "documents")
+    scored = toxicity.score_toxicity(documents, fit_toxicity(documents, read_table(spark, sf_dir, "labels")))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of all but the held-out documents, on which it can then be judged."""
+    return toxicity.train_from_labels(documents.where(~is_held_out()), labels.where(~is_held_out()))
+
+
+def is_held_out() -> Column:
+    """True for a repeatable fifth of the ids, and false for a null one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it holds at least half of a benchmark item, in any order."""
+    documents, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).drop("text_hash")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the one of identical text that stays, which has the largest id."""
     return exact_dedup.find_exact_copies(read_table(spark, sf_dir, "documents")).drop("text_hash")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, checked against the original library and by decoding them again."""
+    return token_table(read_table(spark, sf_dir, "documents"), model_path)
+
+
+def token_table(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The verified token ids of ``documents``, without their other columns."""
+    encoded = piece_encoding.encode_texts(documents, piece_encoding.read_model_file(documents.sparkSession, model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")

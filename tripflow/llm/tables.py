@@ -22,6 +22,13 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable random sample of at most ``size`` rows of distinct ``key``. Only those rows are shuffled."""
+    lottery = F.xxhash64(key)
+    drawn = rows.select(lottery.alias("ticket")).orderBy("ticket").limit(size)
+    return rows.where(lottery <= drawn.agg(F.max("ticket")).first()[0]).dropDuplicates([key])
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text in ``column``, with null as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
