@@ -72,6 +72,23 @@ def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` cut into binary strings at ``bounds``, without copying them."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(strings: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``packed`` would turn into these strings."""
+    strings = strings.cast(pa.binary())
+    byte_bounds = offsets_of(pc.binary_length(strings).to_numpy())
+    if not byte_bounds[-1]:
+        return np.empty(0, dtype), byte_bounds
+    _, offsets, content = strings.buffers()
+    bounds = byte_bounds // np.dtype(dtype).itemsize
+    return np.frombuffer(content, dtype, bounds[-1], np.frombuffer(offsets, np.int32)[strings.offset]), bounds
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit numbers in which every bit depends on all others."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

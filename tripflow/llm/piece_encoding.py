@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import lists, offsets_of, portions, text_portions
+from tripflow.llm.batches import lists, offsets_of, packed, portions, text_portions, unpacked
 from tripflow.llm.piece_model import BYTE, CONTROL, MARKER, PieceModel
 from tripflow.llm.tables import text_or_empty
 
@@ -65,8 +65,7 @@ class PieceCodec:
         if not self._by_word:
             return self._decode_whole(ids, bounds)
         words, text_bounds = _distinct_runs(ids, np.append(self._opens_word[ids], True), bounds)
-        word_bytes, word_bounds = _buffers(words.dictionary)
-        decoded = self._decode_whole(word_bytes.view(ids.dtype), word_bounds // ids.itemsize)
+        decoded = self._decode_whole(*unpacked(words.dictionary, ids.dtype))
         return pc.binary_join(lists(text_bounds, decoded.take(words.indices)), " ")
 
     def _encode_whole(self, texts: pa.Array, verify: bool) -> tuple[pa.ListArray, np.ndarray]:
@@ -82,11 +81,11 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array, verify: bool) -> tuple[pa.ListArray, np.ndarray]:
         """Encode words in lines, as a call per word costs more than its work, and cut the ids by their bytes."""
-        content, bounds = _buffers(words)
+        content, bounds = unpacked(words, np.uint8)
         opens_line = np.arange(len(words)) % _WORDS_PER_LINE == 0
         # Spaces at the end of a word would run into those before the next.
         opens_line[1:] |= content[bounds[1:-1] - 1] == ord(" ")
-        lines = _cut(content, bounds[np.append(opens_line, True)])
+        lines = packed(content, bounds[np.append(opens_line, True)])
         ids, differs = self._encode_whole(pc.binary_replace_slice(lines, 0, 1, "").view(pa.string()), verify)
         token_bounds = offsets_of(self._bytes[ids.values.to_numpy()])
         return lists(np.searchsorted(token_bounds, bounds), ids.values), differs[np.cumsum(opens_line) - 1]
@@ -158,7 +157,7 @@ def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """
     plain = pc.replace_substring(texts.cast(pa.string()), MARKER, " ")
     spaced = pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise(" ", plain, ""))
-    content, bounds = _buffers(spaced)
+    content, bounds = unpacked(spaced, np.uint8)
     is_space = content == ord(" ")
     opens = np.zeros(len(content) + 1, bool)
     opens[1:-1] = is_space[1:] & ~is_space[:-1]
@@ -170,15 +169,4 @@ def _distinct_runs(values: np.ndarray, opens: np.ndarray, bounds: np.ndarray) ->
     """Cut ``values`` where a run ``opens`` and at all ``bounds``; return the runs and the bounds counted in runs."""
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
-    return _cut(values, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-
-
-def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    offsets = (cuts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a newly computed array of strings, and their bounds."""
-    bounds = offsets_of(pc.binary_length(strings).to_numpy())
-    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, bounds[-1]), bounds
+    return packed(values, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
