@@ -1,131 +1,153 @@
 """Finding the passages that recur in a sharded corpus, without shuffling a row for each word.
 
-Every window has a fingerprint, and every fingerprint belongs to one of as many buckets as there are shards.
-Shards and buckets exchange packed arrays:
+Every window has a fingerprint, and every fingerprint belongs to one of as many buckets as there are shards. A
+shard sends each bucket one packed array, and the bucket answers with one bit per entry:
 
-1. Shards report their fingerprints, and buckets answer with those that were reported twice.
-2. Shards report the words around these candidates, and buckets answer where the occurrences part ways.
+1. Shards report their fingerprints, and buckets mark those that were reported twice.
+2. Shards report the words around these candidates, and buckets mark where the occurrences part ways.
 3. Shards cut their candidates into passages at those places, and equal text confirms a passage.
 
 A shard reports a fingerprint at most twice, however often it holds it, so common passages make no hot bucket.
 Fingerprints that collide only add candidates and cuts, alike for all occurrences, and do not change the result.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import lists, offsets_of, portions, ranges, run_starts
+from tripflow.llm.batches import lists, offsets_of, packed, portions, ranges, run_starts, unpacked
 from tripflow.llm.words import Words, window_hashes
 
-_MESSAGE = "receiver int, sender int, entries binary"
-_PASSAGE = "passage string, shard int, occurrences long, doc_id long, start long"
-
-_FINGERPRINTS = np.dtype([("fingerprint", "<u4")])
-_NEIGHBOURS = np.dtype([("fingerprint", "<u4"), ("before", "<u8"), ("after", "<u8")])
-_CUTS = np.dtype([("fingerprint", "<u4"), ("opens", "?"), ("closes", "?")])
+_FINGERPRINTS = "shard int, bucket int, fingerprints binary"
+_CANDIDATES = "shard int, bucket int, recurs binary"
+_NEIGHBOURS = f"{_CANDIDATES}, fingerprints binary, before string, after string"
+_CUTS = f"{_CANDIDATES}, opens binary, closes binary"
+_PASSAGES = "passage string, shard int, place long, length long, occurrences long, doc_id long, start long"
 
-# Stands for the hash of a neighbouring word where there is none, or more than one.
-_NO_SINGLE_WORD = np.uint64(0)
+# Stands for the code of a neighbouring word where there is none, or more than one.
+_NO_SINGLE_WORD = -1
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _WORDS_JOINED_AT_ONCE = 1 << 20
 
 
+class ShardText(NamedTuple):
+    """A shard's documents by id, nulls first, so that a word has the same place whenever the shard is read."""
+
+    ids: pa.ChunkedArray
+    words: Words
+
+
+def read_shard(documents: pa.Table) -> ShardText:
+    """The ids and words of a shard's rows."""
+    ordered = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return ShardText(ordered["doc_id"], Words.split(ordered["text"].combine_chunks()))
+
+
 def confirm_passages(sharded: DataFrame, shards: int, window: int) -> DataFrame:
     """The recurring passages of ``sharded`` (shard, doc_id, text).
 
-    Returns passage, occurrences, first_doc_id, first_start and shards, which names each holding shard once.
+    Returns passage, length, occurrences, first_doc_id, first_start and copies, which has the place of one
+    occurrence in each shard that holds any.
     """
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")
 
     def with_documents(answers: DataFrame, step, schema: str) -> DataFrame:
-        together = sharded.groupBy("shard").cogroup(answers.groupBy("receiver"))
-        return together.applyInArrow(lambda key, rows, mail: step(_Shard(key, rows, shards, window), mail), schema)
+        together = sharded.groupBy("shard").cogroup(answers.groupBy("shard"))
+        return together.applyInArrow(lambda key, rows, mail: step(_Windows(key, rows, shards, window), mail), schema)
 
     fingerprints = sharded.groupBy("shard").applyInArrow(
-        lambda key, rows: _Shard(key, rows, shards, window).report_fingerprints(), _MESSAGE
+        lambda key, rows: _Windows(key, rows, shards, window).report_fingerprints(), _FINGERPRINTS
     )
-    candidates = fingerprints.groupBy("receiver").applyInArrow(_answer_recurring, _MESSAGE)
-    neighbours = with_documents(candidates, _Shard.report_neighbours, _MESSAGE)
-    cuts = neighbours.groupBy("receiver").applyInArrow(_answer_cuts, _MESSAGE)
+    candidates = fingerprints.groupBy("bucket").applyInArrow(_mark_recurring, _CANDIDATES)
+    neighbours = with_documents(candidates, _Windows.report_neighbours, _NEIGHBOURS)
+    cuts = neighbours.groupBy("bucket").applyInArrow(_mark_partings, _CUTS)
     first = F.min(F.struct("doc_id", "start"))
     return (
-        with_documents(cuts, _Shard.cut_passages, _PASSAGE)
-        .groupBy("passage")
+        with_documents(cuts, _Windows.cut_passages, _PASSAGES)
+        .groupBy("passage", "length")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             first["doc_id"].alias("first_doc_id"),
             first["start"].alias("first_start"),
-            F.collect_list("shard").alias("shards"),
+            F.collect_list(F.struct("shard", "place")).alias("copies"),
         )
         .where(F.col("occurrences") > 1)
     )
 
 
-def document_order(ids: pa.ChunkedArray) -> np.ndarray:
-    """Ids as numbers that can be compared, with null first as in Spark."""
-    return ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-
-
-class _Shard:
+class _Windows:
     """The windows of one shard. A window's key is its bucket in the high half and its fingerprint in the low."""
 
     def __init__(self, key: tuple, documents: pa.Table, buckets: int, window: int):
-        documents = documents.take(np.argsort(document_order(documents["doc_id"])))
-        self.number, self.window, self.ids = key[0].as_py(), window, documents["doc_id"]
-        self.words = Words.split(documents["text"].combine_chunks())
-        self.hashes = self.words.hashes()
+        self.shard, self.window = key[0], window
+        self.ids, self.words = read_shard(documents)
         self.starts = self.words.window_starts(window)
-        whole = window_hashes(self.hashes, window)[self.starts]
-        self.keys = ((whole >> 32) * np.uint64(buckets) & ~_LOW_HALF) | (whole & _LOW_HALF)
+        hashes = window_hashes(self.words.hashes(), window)[self.starts]
+        self.keys = ((hashes >> 32) * np.uint64(buckets) & ~_LOW_HALF) | (hashes & _LOW_HALF)
+        ordered = np.sort(self.keys)
+        self.reported = np.concatenate((ordered[:2], ordered[2:][ordered[2:] != ordered[:-2]]))
 
     def report_fingerprints(self) -> pa.Table:
-        keys = np.sort(self.keys)
-        at_most_twice = np.concatenate((keys[:2], keys[2:][keys[2:] != keys[:-2]]))
-        return _send(self.number, at_most_twice, _FINGERPRINTS)
-
-    def report_neighbours(self, candidates: pa.Table) -> pa.Table:
-        windows, _ = self._look_up(_receive(candidates, _FINGERPRINTS)[0])
-        windows = windows[np.argsort(self.keys[windows])]
-        keys, starts = self.keys[windows], self.starts[windows]
-        stops, text = starts + self.window, self.words.text_of(starts)
-        before = np.where(starts > self.words.offsets[text], self.hashes[starts - 1], _NO_SINGLE_WORD)
-        after = np.where(stops < self.words.offsets[text + 1], self.hashes.take(stops, mode="clip"), _NO_SINGLE_WORD)
-        runs = run_starts(keys)
-        return _send(self.number, keys[runs], _NEIGHBOURS, before=_agreed(before, runs), after=_agreed(after, runs))
+        runs = run_starts(self.reported >> 32)
+        return pa.table(
+            {
+                "shard": pa.repeat(self.shard, len(runs)),
+                "bucket": (self.reported[runs] >> 32).astype(np.int32),
+                "fingerprints": packed(self.reported.astype(np.uint32), np.append(runs, len(self.reported))),
+            }
+        )
+
+    def report_neighbours(self, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        candidates, starts, which = self._candidates(answers)
+        stops, text, codes = starts + self.window, self.words.text_of(starts), self.words.codes
+        bounds = np.append(run_starts(candidates >> 32), len(candidates))
+        report = answers.append_column("fingerprints", packed(candidates.astype(np.uint32), bounds))
+        for side, neighbours in {
+            "before": np.where(starts > self.words.offsets[text], codes[starts - 1], _NO_SINGLE_WORD),
+            "after": np.where(stops < self.words.offsets[text + 1], codes.take(stops, mode="clip"), _NO_SINGLE_WORD),
+        }.items():
+            agreed = _agreed(neighbours, which, len(candidates))
+            words = self.words.vocabulary.take(pa.array(agreed, mask=agreed == _NO_SINGLE_WORD)).fill_null("")
+            report = report.append_column(side, pc.binary_join(lists(bounds, words), " "))
+        return report
 
     def cut_passages(self, answers: pa.Table) -> pa.Table:
-        keys, cuts = _receive(answers, _CUTS)
-        windows, entries = self._look_up(keys)
-        places, cuts = self.starts[windows], cuts[entries]
-        opens = np.ones(len(places), bool)
-        opens[1:] = cuts["opens"][1:] | cuts["closes"][:-1] | (np.diff(places) > 1)
+        answers = answers.sort_by("bucket")
+        candidates, places, which = self._candidates(answers)
+        opens, closes = (_marked(candidates, answers, column)[which] for column in ("opens", "closes"))
+        opens[1:] |= closes[:-1]
+        opens[run_starts(places - np.arange(len(places)))] = True
         starts, lengths = places[opens], np.diff(np.flatnonzero(opens), append=len(places)) + self.window - 1
 
-        text = self.words.text_of(starts)
-        within_text = starts - self.words.offsets[text]
-        earliest, occurrences = {}, np.zeros(len(starts), np.int64)
-        for i in np.lexsort((within_text, document_order(self.ids)[text])).tolist():
-            occurrences[earliest.setdefault(self.words.codes[starts[i] : starts[i] + lengths[i]].tobytes(), i)] += 1
+        earliest: dict[bytes, int] = {}
+        spellings = (self.words.codes[start:stop].tobytes() for start, stop in zip(starts, starts + lengths))
+        occurrences = np.bincount(np.fromiter(map(earliest.setdefault, spellings, range(len(starts))), np.int64))
         first = np.flatnonzero(occurrences)
+        starts, lengths, text = starts[first], lengths[first], self.words.text_of(starts[first])
         return pa.table(
             {
-                "passage": self._joined(starts[first], lengths[first]),
-                "shard": np.full(len(first), self.number, np.int32),
+                "passage": self._joined(starts, lengths),
+                "shard": pa.repeat(self.shard, len(first)),
+                "place": starts,
+                "length": lengths,
                 "occurrences": occurrences[first],
-                "doc_id": self.ids.take(text[first]),
-                "start": within_text[first],
+                "doc_id": self.ids.take(text),
+                "start": starts - self.words.offsets[text],
             }
         )
 
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that have one of ``keys``, and which one each has."""
-        entries = pc.index_in(self.keys, pa.array(keys)).fill_null(-1).to_numpy()
-        windows = np.flatnonzero(entries >= 0)
-        return windows, entries[windows]
+    def _candidates(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys that recur, the places of the windows that have one, and which one each has."""
+        keys = self.reported[_marked(self.reported, answers, "recurs")]
+        keys = keys[run_starts(keys)]
+        which = pc.index_in(self.keys, pa.array(keys)).fill_null(-1).to_numpy()
+        return keys, self.starts[which >= 0], which[which >= 0]
 
     def _joined(self, starts: np.ndarray, lengths: np.ndarray) -> pa.ChunkedArray:
         parts = [
@@ -135,55 +157,53 @@ class _Shard:
         return pa.chunked_array(parts, pa.string())
 
 
-def _answer_recurring(key: tuple, reports: pa.Table) -> pa.Table:
-    by_fingerprint = np.sort(_swap_halves(_receive(reports, _FINGERPRINTS)[0]))
-    counts = np.diff(run_starts(by_fingerprint >> 32), append=len(by_fingerprint))
-    keys = np.sort(_swap_halves(by_fingerprint[np.repeat(counts > 1, counts)]))
-    return _send(key[0].as_py(), keys[run_starts(keys)], _FINGERPRINTS)
-
-
-def _answer_cuts(key: tuple, reports: pa.Table) -> pa.Table:
-    keys, entries = _receive(reports, _NEIGHBOURS)
-    by_fingerprint = np.argsort(entries["fingerprint"])
-    keys, entries = keys[by_fingerprint], entries[by_fingerprint]
-    runs, by_shard = run_starts(entries["fingerprint"]), np.argsort(keys)
-
-    def parting(side: str) -> np.ndarray:
-        return np.repeat(_agreed(entries[side], runs) == _NO_SINGLE_WORD, np.diff(runs, append=len(keys)))[by_shard]
-
-    return _send(key[0].as_py(), keys[by_shard], _CUTS, opens=parting("before"), closes=parting("after"))
-
-
-def _agreed(words: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """For each run of word hashes, the one that all its members have."""
-    least = np.minimum.reduceat(words, runs)
-    return np.where(least == np.maximum.reduceat(words, runs), least, _NO_SINGLE_WORD)
-
-
-def _swap_halves(keys: np.ndarray) -> np.ndarray:
-    return (keys << 32) | (keys >> 32)
-
-
-def _send(sender: int, keys: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> pa.Table:
-    """One message for each receiver that the high halves of the ascending ``keys`` name."""
-    entries = np.empty(len(keys), layout)
-    for name, values in {"fingerprint": keys & _LOW_HALF, **fields}.items():
-        entries[name] = values
-    runs = run_starts(keys >> 32)
-    bounds = (np.append(runs, len(keys)) * layout.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.tobytes())]
-    return pa.table(
-        {
-            "receiver": (keys[runs] >> 32).astype(np.int32),
-            "sender": np.full(len(runs), sender, np.int32),
-            "entries": pa.Array.from_buffers(pa.binary(), len(runs), buffers),
-        }
-    )
-
-
-def _receive(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """Keys whose high halves name the senders, and the entries that came with them."""
-    entries = np.frombuffer(b"".join(messages["entries"].to_numpy()), layout)
-    counts = pc.binary_length(messages["entries"]).to_numpy() // layout.itemsize
-    senders = np.repeat(messages["sender"].to_numpy().astype(np.uint64), counts)
-    return (senders << 32) | entries["fingerprint"], entries
+def _mark_recurring(reports: pa.Table) -> pa.Table:
+    groups, bounds = _fingerprint_groups(reports)
+    recurs = np.bincount(groups)[groups] > 1
+    answers = reports.select(["shard", "bucket"]).append_column("recurs", _bitmaps(recurs, bounds))
+    return answers.filter(np.logical_or.reduceat(recurs, bounds[:-1]))
+
+
+def _mark_partings(reports: pa.Table) -> pa.Table:
+    groups, bounds = _fingerprint_groups(reports)
+    answers = reports.select(["shard", "bucket", "recurs"])
+    for side, column in (("before", "opens"), ("after", "closes")):
+        words = pc.split_pattern(reports[side].combine_chunks(), " ").flatten().dictionary_encode()
+        codes = words.indices.to_numpy()
+        codes = np.where(codes == words.dictionary.index("").as_py(), _NO_SINGLE_WORD, codes)
+        parts_ways = _agreed(codes, groups, groups.max() + 1) == _NO_SINGLE_WORD
+        answers = answers.append_column(column, _bitmaps(parts_ways[groups], bounds))
+    return answers
+
+
+def _fingerprint_groups(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each entry that is equal for equal fingerprints, and the entries' bounds by report."""
+    fingerprints, bounds = unpacked(reports["fingerprints"].combine_chunks(), np.uint32)
+    return pc.dictionary_encode(fingerprints).indices.to_numpy(), bounds
+
+
+def _agreed(codes: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` groups, the word code that all its members have."""
+    agreed = np.empty(count, np.int64)
+    agreed[groups] = codes
+    agreed[groups[codes != agreed[groups]]] = _NO_SINGLE_WORD
+    return agreed
+
+
+def _bitmaps(marks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One bitmap for the marks between every two ``bounds``."""
+    byte_bounds = offsets_of((np.diff(bounds) + 7) // 8)
+    bits = np.zeros(8 * byte_bounds[-1], bool)
+    bits[ranges(8 * byte_bounds[:-1], np.diff(bounds))] = marks
+    return packed(np.packbits(bits), byte_bounds)
+
+
+def _marked(keys: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
+    """Which of the ascending ``keys``, as they were reported, the buckets' bitmaps mark."""
+    content, byte_bounds = unpacked(answers[column].combine_chunks(), np.uint8)
+    bits = np.flatnonzero(np.unpackbits(content))
+    answer = np.searchsorted(8 * byte_bounds, bits, side="right") - 1
+    firsts = np.searchsorted(keys, answers["bucket"].to_numpy().astype(np.uint64) << 32)
+    marked = np.zeros(len(keys), bool)
+    marked[firsts[answer] + bits - 8 * byte_bounds[answer]] = True
+    return marked

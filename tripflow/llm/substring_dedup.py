@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import covered, portions, run_starts
-from tripflow.llm.passages import confirm_passages, document_order
+from tripflow.llm.passages import confirm_passages, read_shard
 from tripflow.llm.tables import id_and_text
 from tripflow.llm.words import Words
 
@@ -33,9 +33,9 @@ def recurring_passages(documents: DataFrame, window: int = WINDOW_WORDS, shard_b
     """The passages of at least ``window`` words that occur more than once.
 
     A passage ends wherever its occurrences part ways, so each of its windows occurs exactly where it does.
-    Returns passage (words joined by one space), occurrences, first_doc_id and first_start (a word number from 0).
+    Returns passage (words joined by one space), length, occurrences, first_doc_id and first_start (a word number).
     """
-    return confirm_passages(*_deal(documents, shard_bytes), window).drop("shards")
+    return confirm_passages(*_deal(documents, shard_bytes), window).drop("copies")
 
 
 def remove_repeated_passages(
@@ -52,9 +52,8 @@ def remove_repeated_passages(
     holds about ``shard_bytes`` of text at a time, or one text if that is longer.
     """
     sharded, shards = _deal(documents, shard_bytes)
-    routed = confirm_passages(sharded, shards, window).select(
-        F.explode("shards").alias("shard"), "passage", "first_doc_id", "first_start"
-    )
+    passages = confirm_passages(sharded, shards, window)
+    routed = passages.select(F.inline("copies"), "length", "first_doc_id", "first_start")
     together = sharded.groupBy("shard").cogroup(routed.groupBy("shard"))
     return together.applyInArrow(lambda texts, passages: _remove_later(texts, passages, window), _RESULT)
 
@@ -70,23 +69,20 @@ def _deal(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 
 def _remove_later(documents: pa.Table, passages: pa.Table, window: int) -> pa.Table:
     """Cut from a shard's documents every occurrence of a passage but its first in the corpus."""
-    texts = pa.chunked_array(documents["text"].chunks + passages["passage"].chunks, documents["text"].type)
-    both = Words.split(texts.combine_chunks())
-    passage_offsets = both.offsets[len(documents) :]
-    words = Words(both.vocabulary, both.codes[: passage_offsets[0]], both.offsets[: len(documents) + 1])
-
-    starts, found = np.fromiter(_occurrences(both, passage_offsets, window), np.dtype((np.int64, 2))).T
-    stops = starts + np.diff(passage_offsets)[found]
-    holder = words.text_of(starts)
-    ids, first_ids = document_order(documents["doc_id"])[holder], document_order(passages["first_doc_id"])[found]
+    ids, words = read_shard(documents)
+    places, lengths = passages["place"].to_numpy(), passages["length"].to_numpy()
+    hits = _occurrences(words.codes, places.tolist(), lengths.tolist(), window)
+    starts, found = np.fromiter(hits, np.dtype((np.int64, 2))).T
+    stops, holder = starts + lengths[found], words.text_of(starts)
+    here, first = _comparable(ids)[holder], _comparable(passages["first_doc_id"])[found]
     further_down = starts - words.offsets[holder] > passages["first_start"].to_numpy()[found]
-    later = ((ids > first_ids) | ((ids == first_ids) & further_down)) & (stops <= words.offsets[holder + 1])
+    later = ((here > first) | ((here == first) & further_down)) & (stops <= words.offsets[holder + 1])
 
     is_removed = covered(starts[later], stops[later], len(words.codes))
     kept, removed = np.flatnonzero(~is_removed), np.flatnonzero(is_removed)
     return pa.table(
         {
-            "doc_id": documents["doc_id"],
+            "doc_id": ids,
             "n_words": words.counts(),
             "n_removed": np.diff(np.searchsorted(removed, words.offsets)),
             "kept_text": pc.binary_join(words.by_text(kept, words.at(kept)), " "),
@@ -95,26 +91,28 @@ def _remove_later(documents: pa.Table, passages: pa.Table, window: int) -> pa.Ta
     )
 
 
-def _occurrences(words: Words, passage_offsets: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
-    """The place and the passage number of every occurrence, in the words that precede the passages themselves.
+def _comparable(ids: pa.ChunkedArray) -> np.ndarray:
+    return ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+
+
+def _occurrences(codes: np.ndarray, places: list[int], lengths: list[int], window: int) -> Iterator[tuple[int, int]]:
+    """The place and the number of every occurrence of the passages, each given by the place and length of one.
 
     The automaton reads one symbol per word, from a small alphabet because it searches a state's edges one by one.
     No two passages open with the same window, so it holds only those openings; a hit is then compared in full.
     """
-    symbols = (words.codes % _ALPHABET + ord("A")).astype(np.uint8).tobytes().decode()
-    codes, bounds = words.codes, passage_offsets.tolist()
-    for portion in portions(np.full(len(bounds) - 1, window), _AUTOMATON_STATES):
+    symbols = (codes % _ALPHABET + ord("A")).astype(np.uint8).tobytes().decode()
+    for portion in portions(np.full(len(places), window), _AUTOMATON_STATES):
         automaton, by_opening = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}
-        for number in range(portion.start, portion.stop):
-            opening = slice(bounds[number], bounds[number] + window)
-            automaton.add_word(symbols[opening])
-            by_opening[codes[opening].tobytes()] = number
+        for number, place in enumerate(places[portion], portion.start):
+            automaton.add_word(symbols[place : place + window])
+            by_opening[codes[place : place + window].tobytes()] = number
         automaton.make_automaton()
-        for last, _ in automaton.iter(symbols[: bounds[0]]):
+        for last, _ in automaton.iter(symbols):
             start = last + 1 - window
             if (number := by_opening.get(codes[start : last + 1].tobytes())) is not None:
-                passage = codes[bounds[number] : bounds[number + 1]]
-                if codes[start : start + len(passage)].tobytes() == passage.tobytes():
+                place, length = places[number], lengths[number]
+                if codes[start : start + length].tobytes() == codes[place : place + length].tobytes():
                     yield start, number
 
 
