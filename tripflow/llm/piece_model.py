@@ -80,12 +80,13 @@ class PieceModel:
         # No space survives normalisation, so a name that starts with one can never be matched in a text.
         hidden = set(self.ids_of(UNKNOWN, CONTROL, UNUSED))
         names = [f" {piece.text}" if number in hidden else piece.text for number, piece in enumerate(self.pieces)]
-        tokenizer = self._merging(names) if self.algorithm == BPE else self._unigram(names)
+        tokenizer = Tokenizer(self._merging(names) if self.algorithm == BPE else self._unigram(names))
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(self._splits()))
         tokenizer.decoder = decoders.Sequence(list(self._decoders(names)))
         return tokenizer
 
-    def _unigram(self, names: list[str]) -> Tokenizer:
+    def _unigram(self, names: list[str]) -> models.Model:
         normal = [piece.score for piece in self.pieces if piece.kind == NORMAL]
         lowest = min(normal, default=0.0)
 
@@ -94,14 +95,9 @@ class PieceModel:
                 return 0.1 * (len(piece.text) - 1)
             return piece.score if piece.kind == NORMAL else lowest
 
-        scored = list(zip(names, map(score, self.pieces)))
-        tokenizer = Tokenizer(models.Unigram(scored, self.ids_of(UNKNOWN)[0], self.byte_fallback))
-        if self.byte_fallback:
-            # The library needs byte pieces under their own names, so a text that spells one is cut inside it.
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
-        return tokenizer
+        return models.Unigram(list(zip(names, map(score, self.pieces))), self.ids_of(UNKNOWN)[0], self.byte_fallback)
 
-    def _merging(self, names: list[str]) -> Tokenizer:
+    def _merging(self, names: list[str]) -> models.Model:
         """SentencePiece merges into the piece of the best score, leftmost first; a longer left part mirrors that."""
         normal = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
         ranked = sorted(
@@ -110,20 +106,22 @@ class PieceModel:
             for cut in range(1, len(text))
             if text[:cut] in normal and text[cut:] in normal
         )
-        fixed = sorted((names[number] for number in self.ids_of(USER_DEFINED)), key=len, reverse=True)
-        tokenizer = Tokenizer(
-            models.BPE(
-                {name: number for number, name in enumerate(names)},
-                [merge[2:] for merge in ranked],
-                unk_token=names[self.ids_of(UNKNOWN)[0]],
-                fuse_unk=True,
-                byte_fallback=self.byte_fallback,
-                ignore_merges=bool(fixed),
-            )
+        return models.BPE(
+            {name: number for number, name in enumerate(names)},
+            [merge[2:] for merge in ranked],
+            unk_token=names[self.ids_of(UNKNOWN)[0]],
+            fuse_unk=True,
+            byte_fallback=self.byte_fallback,
+            ignore_merges=bool(self.ids_of(USER_DEFINED)),
         )
-        if fixed:
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(re.escape, fixed))), "isolated")
-        return tokenizer
+
+    def _splits(self) -> Iterator[pre_tokenizers.PreTokenizer]:
+        fixed = sorted((self.pieces[number].text for number in self.ids_of(USER_DEFINED)), key=len, reverse=True)
+        if self.algorithm == BPE and fixed:
+            yield pre_tokenizers.Split(Regex("|".join(map(re.escape, fixed))), "isolated")
+        if self.byte_fallback and (self.algorithm == UNIGRAM or fixed):
+            # The library needs byte pieces under their own names, so a text that spells one is cut inside it.
+            yield pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
 
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
         if self.character_map:
