@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, rows_of
 from tests.samples import cleaned, trip
+from tripflow.functions import clock
 from tripflow.model.factors import expected_demand, fit_factors
 from tripflow.model.zone_clusters import cluster_zones_by_profile
 from tripflow.operators.zone_rank import zone_flow_rank
 from tripflow.plans import modelling, reports
-from tripflow.schemas import ROUTE, ZONE_HOUR
+from tripflow.schemas import HOUR, ROUTE, ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
 
@@ -73,6 +74,11 @@ def test_four_profiles_give_four_clusters_however_close_some_are(spark):
     assert_rows(clusters, [(zone, min(zone, 4)) for zone in early_and_late])
 
 
+def test_clusters_that_have_not_settled_are_not_returned(city):
+    with pytest.raises(RuntimeError, match="did not settle within 1 steps"):
+        cluster_zones_by_profile(city.trips(), max_steps=1)
+
+
 MARGINS = {"zone": ["location_id"], "hour": ["day_of_week", "pickup_hour"], "weather": ["weathercode"]}
 
 
@@ -100,3 +106,9 @@ def test_factors_settle_over_many_tasks_when_one_zone_hour_dwarfs_the_rest(datas
     first = F.struct(*ZONE_HOUR) == demand.agg(F.min(F.struct(*ZONE_HOUR))).scalar()
     skewed = checkpoint(demand.withColumn("total_demand", F.when(first, 10**7).otherwise(F.col("total_demand"))))
     assert_margins_agree(skewed, expected_demand(skewed, fit_factors(skewed)))
+
+
+def test_factors_settle_when_each_of_two_thousand_hours_has_its_own_weather_code(city):
+    demand = checkpoint(city.demand().withColumn("weathercode", clock.hour_number(*HOUR).cast("double")))
+    assert demand.select("weathercode").distinct().count() > 2000
+    assert_margins_agree(demand, expected_demand(demand, fit_factors(demand, max_passes=40)))

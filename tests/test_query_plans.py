@@ -5,8 +5,10 @@ from itertools import takewhile
 
 import pytest
 
+from tests.samples import trip, write_dataset
 from tripflow.operators import cleaning, demand, flows, star, totals, trends, trip_quality
 from tripflow.operators.weather import enrich_with_weather
+from tripflow.plans import modelling, quality
 from tripflow.schemas import HOUR
 
 
@@ -73,10 +75,26 @@ def test_trips_are_read_once_and_aggregated_before_anything_else(city, plan_of,
     steps = re.findall(r"[+:]- (\w+)(.*)", plan_of(REPORTS[name](city)))
     (scan,) = [place for place, (_, details) in enumerate(steps) if "raw_trips.parquet" in details]
     per_trip = list(takewhile(lambda step: step[0] != "Exchange", reversed(steps[:scan])))
-    assert [kind for kind, _ in per_trip if kind not in ("Filter", "Project")] == ["HashAggregate"]
+    aggregate = "ObjectHashAggregate" if name == "repeats" else "HashAggregate"
+    assert [kind for kind, _ in per_trip if kind not in ("Filter", "Project")] == [aggregate]
     assert not any("as string" in details for _, details in per_trip)
 
 
 def test_the_grid_of_zones_and_hours_needs_neither_side_whole(city, plan_of):
     plan = plan_of(demand.dense_hourly_demand(city.trips(), city.pickup_weather()))
     assert "Broadcast" not in plan and "SinglePartition" not in plan
+    before_the_grid, _ = plan.split("+- Generate explode(coalesce(array_except")
+    assert shuffles(before_the_grid.rpartition("\n   +- ")[2]) == 0
+
+
+def test_the_backtest_does_not_shuffle_scored_rows_by_month(spark, awkward, model_path, plan_of):
+    assert shuffles(plan_of(modelling.backtest_other_months(spark, awkward.folder, model_path))) == 0
+
+
+@pytest.mark.parametrize("file_count", [10, 100])
+def test_file_checks_keep_their_plans_for_any_number_of_files(spark, tmp_path, plan_of, file_count):
+    rows = [trip(month=f"2025-{number:02d}") for number in range(file_count)]
+    folder = write_dataset(tmp_path, raw_trips=rows, reissued_trips=rows)
+    repeats, changes = quality.repeated_trips(spark, folder), plan_of(quality.reissue_changes(spark, folder))
+    assert shuffles(plan_of(repeats)) == 1 and repeats.first().file_count == file_count
+    assert shuffles(changes) == 2 and "PushedFilters: [In(source_file" in changes

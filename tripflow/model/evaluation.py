@@ -10,6 +10,7 @@ from tripflow.functions.categories import time_category
 from tripflow.functions.numbers import mean_absolute_error, mean_squared_error, r2_percent
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.operators.demand import TRAINING_MONTHS, in_months
+from tripflow.operators.joins import as_lookup
 from tripflow.schemas import ZONE_HOUR
 from tripflow.storage.scratch import checkpoint
 
@@ -28,7 +29,7 @@ def evaluate(scored: DataFrame, *groups: ColumnOrName) -> DataFrame:
 def with_monthly_errors(scored: DataFrame) -> DataFrame:
     """Each scored zone-hour with the ``mae`` and ``r2_pct`` of its pickup month."""
     dated = checkpoint(scored.select(*ZONE_HOUR, LABEL, PREDICTION, _month()))
-    return dated.join(evaluate(dated, "pickup_month"), "pickup_month").drop("pickup_month", "demand_rows")
+    return dated.join(as_lookup(evaluate(dated, "pickup_month")), "pickup_month").drop("pickup_month", "demand_rows")
 
 
 def errors_by_zone(scored: DataFrame) -> DataFrame:

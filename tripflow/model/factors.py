@@ -1,11 +1,12 @@
 """Demand as zone factor × hour-of-week factor × weather factor: a Poisson model with three main effects.
 
-The *terms* are the hours of the week and the weather codes. The calendar bounds their number, so their
-factors are held in memory like any model's coefficients. Zones have no such bound and stay on the cluster:
-given the terms, each zone's factor follows from its own rows.
+The *terms* are the hours of the week and the weather codes. An hour has one code, so the calendar bounds their
+number, and their factors are held in memory like any model's coefficients; all work is linear in them. Zones have
+no such bound and stay on the cluster: given the terms, each zone's factor follows from its own rows.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from tripflow.storage.scratch import checkpoint
 _WEEK_HOUR = ["day_of_week", "pickup_hour"]
 # Scaling all hours up and all zones down changes nothing. Such directions have only rounding noise for curvature.
 _FLAT = 1e-12
+_PROBED_CODES = 32
+_PROBED_STEPS = 8
 
 
 class Factors(NamedTuple):
@@ -37,6 +40,7 @@ def fit_factors(demand: DataFrame, tolerance: float = 1e-10, max_passes: int = 2
 
     Each pass is one Spark job and one Newton step, until all sums agree within the fraction ``tolerance``.
     Scaling the three kinds of factors in turn would take thousands of passes when one zone-hour dominates.
+    The curvature is never formed: tasks multiply it by a bounded number of directions, the *probes*.
     """
     hours, codes, actual = _terms(demand)
     zones = checkpoint(
@@ -47,12 +51,14 @@ def fit_factors(demand: DataFrame, tolerance: float = 1e-10, max_passes: int = 2
         .agg(F.sum("trips").alias("trips"), F.collect_list(F.struct("hour_term", "code_term", "rows")).alias("cells"))
     )
 
-    logs = np.zeros(len(actual))
+    logs, hour_count, steps = np.zeros(len(actual)), hours.count(), deque(maxlen=_PROBED_STEPS)
     for _ in range(max_passes):
-        expected, curvature = _expected_and_curvature(zones, logs)
-        if np.allclose(expected, actual, rtol=tolerance, atol=0):
+        probes = _probes(actual, hour_count, steps)
+        sums = _add_up_zones(zones, logs, hour_count, probes)
+        if np.allclose(sums.expected, actual, rtol=tolerance, atol=0):
             return _factor_tables(zones, hours, codes, logs)
-        logs = logs + _damped_newton_step(actual, expected, curvature)
+        steps.append(_damped_newton_step(actual, sums, probes))
+        logs = logs + steps[-1]
     raise RuntimeError(f"The demand factors did not settle within {max_passes} passes")
 
 
@@ -81,13 +87,33 @@ def _terms(demand: DataFrame) -> tuple[DataFrame, DataFrame, np.ndarray]:
     )
 
 
-def _expected_and_curvature(zones: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's expected demand when every zone meets its own total, and its derivatives by ``logs``."""
-    terms = len(logs)
+def _probes(actual: np.ndarray, hour_count: int, steps: Sequence[np.ndarray]) -> np.ndarray:
+    """Directions as columns: each hour, each of the busiest codes, and the latest steps of the other codes."""
+    single = np.append(np.arange(hour_count), hour_count + np.argsort(-actual[hour_count:])[:_PROBED_CODES])
+    units = np.arange(len(actual))[:, None] == single
+    rest = ~units.any(axis=1)
+    scale = np.sqrt(actual)[:, None]
+    return np.linalg.qr(scale * np.column_stack([units, *(step * rest for step in steps if rest.any())]))[0] / scale
+
+
+class _Sums(NamedTuple):
+    """Sums over all zones when each meets its own total, by term.
+
+    The curvature is ``expected`` on the diagonal, plus ``with_hours`` between codes and hours, less what the zone
+    factors absorb of a change. ``absorbed`` is that last matrix times the probes.
+    """
+
+    expected: np.ndarray
+    with_hours: np.ndarray
+    absorbed: np.ndarray
+
+
+def _add_up_zones(zones: DataFrame, logs: np.ndarray, hour_count: int, probes: np.ndarray) -> _Sums:
+    terms, shape = len(logs), (len(logs), 1 + hour_count + probes.shape[1])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected, curvature = np.zeros(terms), np.zeros((terms, terms))
-        for batch in batches:
+        sums = np.zeros(shape)
+        for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             trips, zone = batch["trips"].to_numpy(), batch["cells"].value_parent_indices().to_numpy()
             hour, code, rows = (field.to_numpy() for field in batch["cells"].flatten().flatten())
             weights = rows * np.exp(logs[hour] + logs[code])
@@ -95,24 +121,40 @@ def _expected_and_curvature(zones: DataFrame, logs: np.ndarray) -> tuple[np.ndar
             in_zone = np.zeros((len(batch), terms))
             for term in (hour, code):
                 np.add.at(in_zone, (zone, term), in_cell)
-                np.add.at(curvature, (term, hour), in_cell)
-                np.add.at(curvature, (term, code), in_cell)
-            expected += in_zone.sum(axis=0)
-            curvature -= (in_zone.T / trips) @ in_zone
-        sums = np.append(expected, curvature)
-        yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
-
-    totals = zones.mapInArrow(add_up, "place BIGINT, value DOUBLE").groupBy("place").agg(F.sum("value").alias("value"))
-    values = totals.toArrow().sort_by("place")["value"].to_numpy()
-    return values[:terms], values[terms:].reshape(terms, terms)
-
-
-def _damped_newton_step(actual: np.ndarray, expected: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """A long step is shortened to its logarithm, which cannot overshoot (Sun and Tran-Dinh, 2019)."""
-    scale = np.sqrt(expected)
-    bends, directions = np.linalg.eigh(curvature / np.outer(scale, scale))
-    bends, directions = bends[bends > _FLAT], directions[:, bends > _FLAT]
-    step = directions @ ((actual - expected) / scale @ directions / bends) / scale
+            sums[:, 0] += in_zone.sum(axis=0)
+            np.add.at(sums, (code, 1 + hour), in_cell)
+            sums[:, 1 + hour_count :] += (in_zone.T / trips) @ (in_zone @ probes)
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "value": sums.flat[places]})
+
+    totals = zones.mapInArrow(add_up, "place BIGINT, value DOUBLE").groupBy("place").sum("value").toArrow()
+    sums = np.zeros(shape)
+    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return _Sums(sums[:, 0], sums[:, 1 : 1 + hour_count], sums[:, 1 + hour_count :])
+
+
+def _eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bends, directions = np.linalg.eigh(matrix)
+    return bends[bends > _FLAT], directions[:, bends > _FLAT]
+
+
+def _damped_newton_step(actual: np.ndarray, sums: _Sums, probes: np.ndarray) -> np.ndarray:
+    """A long step is shortened to its logarithm, which cannot overshoot (Sun and Tran-Dinh, 2019).
+
+    What zones absorb is rebuilt from the probes (a Nyström approximation): exact along them and never too much.
+    The curvature is then its diagonal plus a matrix of bounded rank, and is inverted within that one's span.
+    """
+    scale = np.sqrt(sums.expected)
+    strengths, mixes = _eigenpairs(probes.T @ sums.absorbed)
+    absorbed = sums.absorbed @ mixes / np.sqrt(strengths) / scale[:, None]
+    hours = np.eye(*sums.with_hours.shape)
+    with_hours = sums.with_hours / np.outer(scale, scale @ hours)
+    slope = (actual - sums.expected) / scale
+
+    span = np.linalg.qr(np.column_stack([hours, with_hours, absorbed, slope]))[0]
+    crossed, absorbed = (span.T @ with_hours) @ (hours.T @ span), span.T @ absorbed
+    bends, directions = _eigenpairs(np.eye(len(crossed)) + crossed + crossed.T - absorbed @ absorbed.T)
+    step = span @ (directions @ (slope @ span @ directions / bends)) / scale
     # The most that the step can shift the logarithm of one cell against that of another.
     length = 2 * np.ptp(step)
     return step * np.log1p(length) / length if length else step

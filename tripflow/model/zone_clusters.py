@@ -1,7 +1,5 @@
 """Kinds of zones, by how their pickups spread over the day."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tripflow.storage.scratch import checkpoint
 
-_ZONES_PER_TASK = 100_000
-_MAX_STEPS = 1000
 _MAX_STARTS = 20
 
 
-def cluster_zones_by_profile(trips: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
+def cluster_zones_by_profile(
+    trips: DataFrame, clusters: int = 4, seed: int = 42, tasks: int = 4, max_steps: int = 1000
+) -> DataFrame:
     """Each pickup zone's ``cluster_id`` and its distance to that cluster's centre, by weighted k-means.
 
     A zone's profile is its 24 shares of trips by pickup hour, and it weighs as much as it has trips.
     Clusters are numbered from 1 by their lowest zone id. There are fewer only if there are fewer profiles.
+
+    The first centres are sampled, so the same clusters need the same ``seed`` and the same number of ``tasks``;
+    raise that for millions of zones. Raises RuntimeError if zones still move after ``max_steps``.
     """
     zones = checkpoint(_profiles(trips))
     zone_count, profile_count = zones.agg(F.count("*"), F.count_distinct("profile")).first()
@@ -26,10 +27,9 @@ def cluster_zones_by_profile(trips: DataFrame, clusters: int = 4, seed: int = 42
     if clusters < 2:
         assigned = zones.withColumn("cluster", F.lit(0))
     else:
-        # The first centres are sampled, so the same clusters need the same layout of rows.
-        tasks = math.ceil(zone_count / _ZONES_PER_TASK)
         ordered = zones.repartition(tasks, "location_id").sortWithinPartitions("location_id")
-        assigned = _assign(checkpoint(ordered.withColumn("features", array_to_vector("profile"))), clusters, seed)
+        vectors = checkpoint(ordered.withColumn("features", array_to_vector("profile")))
+        assigned = _assign(vectors, clusters, seed, max_steps)
 
     trips_by_hour = (F.sum(F.col("profile")[hour] * F.col("trips")) for hour in range(24))
     per_cluster = assigned.groupBy("cluster").agg(
@@ -57,12 +57,15 @@ def _profiles(trips: DataFrame) -> DataFrame:
     return zones.select("location_id", "trips", shares.alias("profile"))
 
 
-def _assign(zones: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(zones: DataFrame, clusters: int, seed: int, max_steps: int) -> DataFrame:
     """Run k-means until no zone moves. In the rare case that a cluster ends up empty, draw more first centres."""
-    k_means = KMeans(k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-12, maxIter=_MAX_STEPS)
+    k_means = KMeans(k=clusters, weightCol="trips", predictionCol="cluster", tol=1e-12, maxIter=max_steps + 1)
     for start in range(_MAX_STARTS):
         k_means.setParams(seed=seed + start, initSteps=2 + start)
-        assigned = checkpoint(k_means.fit(zones).transform(zones).drop("features"))
+        fitted = k_means.fit(zones)
+        if fitted.summary.numIter > max_steps:
+            raise RuntimeError(f"The clusters did not settle within {max_steps} steps")
+        assigned = checkpoint(fitted.transform(zones).drop("features"))
         if assigned.select("cluster").distinct().count() == clusters:
             return assigned
     raise RuntimeError(f"Found no {clusters} non-empty clusters in {_MAX_STARTS} starts")

@@ -51,27 +51,28 @@ def hourly_demand(trips: DataFrame, weather: DataFrame, months: Collection[int]
     return with_conditions(zone_hour_counts(trips, months), weather)
 
 
+def demand_of_counts(zone_hours: DataFrame, months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
+    """``hourly_demand`` from the counts of ``star.zone_hours``, which spares reading the trips."""
+    named = zone_hours.withColumnsRenamed({"pulocationid": "location_id", "temperature_2m": "temperature"})
+    weather = ["temperature", "precipitation", "weathercode"]
+    totals = named.where(in_months("pickup_date", months)).groupBy(*ZONE_HOUR, *weather)
+    return _with_weekday(totals.agg(F.sum("trips").alias("total_demand")).select(*ZONE_HOUR, "total_demand", *weather))
+
+
 def dense_hourly_demand(
     trips: DataFrame, weather: DataFrame, months: Collection[int] = TRAINING_MONTHS
 ) -> DataFrame:
     """``hourly_demand`` plus a zero row for each of its zones in each of its hours that lacks one."""
     counts = checkpoint(zone_hour_counts(trips, months))
     hours = with_conditions(counts.select(*HOUR).distinct(), weather)
-    grid = zone_hour_grid(hours, counts.select("location_id").distinct())
-    return grid.join(counts, list(ZONE_HOUR), "left").select(
-        *ZONE_HOUR,
-        F.zeroifnull("total_demand").alias("total_demand"),
-        "temperature",
-        "precipitation",
-        "weathercode",
-        "day_of_week",
-    )
+    quiet = zone_hour_grid(hours, counts, leaving_out=counts).withColumn("total_demand", F.lit(0))
+    return with_conditions(counts, weather).unionByName(quiet)
 
 
 def forecast_grid(zones: DataFrame, weather: DataFrame, months: Collection[int] = OTHER_MONTHS) -> DataFrame:
     """Feature rows for every ``location_id`` in ``zones`` at every hour of ``months`` with known weather."""
     hours = _with_weekday(weather.where(in_months("pickup_date", months)))
-    return zone_hour_grid(hours, zones.select("location_id").distinct())
+    return zone_hour_grid(hours, zones)
 
 
 def split_demand(demand: DataFrame, held_out_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import constant
 from tripflow.functions.numbers import is_finite
-from tripflow.functions.quantiles import histogram_value_at
-from tripflow.operators.ordering import with_running_totals
 from tripflow.schemas import TRIP_COLUMNS
 from tripflow.storage.scratch import checkpoint
 
@@ -17,21 +15,17 @@ _FARE_SHARES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 _ROUNDING_ALLOWANCE = 1 + 1e-12
 
 
-def zone_fare_percentiles(trips: DataFrame) -> DataFrame:
+def zone_fare_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median, 90th and 99th percentile of finite fares per pickup zone and distance category.
 
-    Each is a fare that was really charged, less than one rank away from the percentile. Fares are amounts of
-    cents, so counting equal ones is cheaper than keeping a sketch for each of several hundred groups.
+    Each is a fare that was really charged, whose rank is off by at most the group's size over ``accuracy``. Tasks
+    send one sketch per group, in a single aggregation.
     """
-    group = ["location_id", "trip_category"]
-    finite = trips.where(is_finite("fare_amount")).withColumnRenamed("pulocationid", "location_id")
-    ranked = with_running_totals(finite.groupBy(*group, "fare_amount").count(), group, "fare_amount", "count")
-
-    def fare_at(share: float) -> Column:
-        return histogram_value_at(F.floor(share * F.col("count_total")), "fare_amount", "count_so_far")
-
-    return ranked.groupBy(*group).agg(
-        F.sum("count").alias("trips"), *(fare_at(share).alias(name) for name, share in _FARE_SHARES.items())
+    fares = F.percentile_approx("fare_amount", list(_FARE_SHARES.values()), accuracy)
+    return (
+        trips.where(is_finite("fare_amount"))
+        .groupBy(F.col("pulocationid").alias("location_id"), "trip_category")
+        .agg(F.count("*").alias("trips"), *(fares[place].alias(name) for place, name in enumerate(_FARE_SHARES)))
     )
 
 

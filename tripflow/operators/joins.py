@@ -1,14 +1,19 @@
 """Join helpers that hold up when the "small" side is not small."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.concurrency import over_all_cores
+from tripflow.schemas import HOUR
 from tripflow.storage.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // _BYTES_PER_FIELD
+_TILES_PER_CORE = 8
+_ZONES_PER_BLOCK = 4096
 
 
 def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -22,18 +27,29 @@ def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
-def zone_hour_grid(hours: DataFrame, zones: DataFrame, blocks: int = 16) -> DataFrame:
-    """Each row of ``hours`` once for every ``location_id`` of ``zones``.
+def zone_hour_grid(hours: DataFrame, zones: DataFrame, leaving_out: DataFrame | None = None) -> DataFrame:
+    """Each row of ``hours`` once for every ``location_id`` of ``zones``, but for the zone-hours in ``leaving_out``.
 
-    The grid is cut into ``blocks`` × ``blocks`` tiles by hash and each side is sent only to the tiles it
-    touches, so this is an ordinary equi-join in which no task needs either side whole.
+    The grid is cut into tiles by hash, as many as the cluster and the number of zones call for, and each side is
+    sent only to the tiles it touches. No task needs either side whole, and the finished grid is never shuffled.
     """
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    hour_tiles = hours.select(
-        "*", F.pmod(F.hash(*hours.columns), blocks).alias("hour_block"), every_block.alias("zone_block")
-    )
-    zone_tiles = zones.select(
-        "location_id", every_block.alias("hour_block"), F.pmod(F.hash("location_id"), blocks).alias("zone_block")
-    )
+    zones = checkpoint(zones.select("location_id").distinct())
+    tiles = _TILES_PER_CORE * hours.sparkSession.sparkContext.defaultParallelism
+    zone_blocks = math.ceil(zones.count() / _ZONES_PER_BLOCK) or 1
+    hour_blocks = math.ceil(tiles / zone_blocks)
+    zone_block = F.pmod(F.hash("location_id"), zone_blocks).alias("zone_block")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    zone_lists = zones.groupBy(zone_block).agg(F.collect_list("location_id").alias("zones"))
+    zone_tiles = zone_lists.withColumn("hour_block", every(hour_blocks))
+    hour_tiles = hours.withColumn("hour_block", F.pmod(F.hash(*HOUR), hour_blocks))
+    hour_tiles, wanted = hour_tiles.withColumn("zone_block", every(zone_blocks)), F.col("zones")
+    if leaving_out is not None:
+        taken = leaving_out.groupBy(*HOUR, zone_block).agg(F.collect_list("location_id").alias("taken"))
+        hour_tiles = hour_tiles.join(taken, [*HOUR, "zone_block"], "left")
+        wanted = F.coalesce(F.array_except("zones", "taken"), "zones")
     tile = ["hour_block", "zone_block"]
-    return over_all_cores(hour_tiles, *tile).join(over_all_cores(zone_tiles, *tile), tile).drop(*tile)
+    joined = over_all_cores(hour_tiles, *tile).join(over_all_cores(zone_tiles, *tile), tile)
+    return joined.select(*hours.columns, F.explode(wanted).alias("location_id"))

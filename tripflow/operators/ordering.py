@@ -17,18 +17,10 @@ def number_hours(hours: DataFrame, name: str, *leading: str) -> DataFrame:
     """
     day = clock.day_of("pickup_date")
     blocks = hours.withColumn("block", F.struct(*leading, F.year(day).alias("year")))
-    block_sizes = blocks.groupBy("block").count().agg(F.collect_list(F.struct("block", "count"))).scalar()
-    in_earlier_blocks = F.aggregate(
-        F.filter("block_sizes", lambda size: size["block"] < F.col("block")),
-        F.lit(0).cast("long"),
-        lambda total, size: total + size["count"],
-    )
-    return (
-        blocks.withColumn(name, F.row_number().over(Window.partitionBy("block").orderBy(day, "pickup_hour")))
-        .withColumn("block_sizes", block_sizes)
-        .withColumn(name, in_earlier_blocks + F.col(name))
-        .drop("block", "block_sizes")
-    )
+    earlier = Window.partitionBy(F.lit(0)).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.groupBy("block").count().select("block", F.zeroifnull(F.sum("count").over(earlier)).alias("shift"))
+    in_block = F.row_number().over(Window.partitionBy("block").orderBy(day, "pickup_hour"))
+    return blocks.join(shifts, "block").withColumn(name, F.col("shift") + in_block).drop("block", "shift")
 
 
 def with_running_totals(rows: DataFrame, group: Sequence[str], order: str, *amounts: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on trip files and on the rows that cleaning lets through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
@@ -8,12 +8,9 @@ from tripflow.functions.file_names import DEFAULT_YEAR, file_month, is_of_year,
 from tripflow.functions.numbers import finite_or_null
 from tripflow.functions.text import names_where
 from tripflow.operators.cleaning import is_complete, is_valid
-from tripflow.operators.joins import MAX_BROADCAST_KEYS, as_lookup
+from tripflow.operators.joins import MAX_BROADCAST_KEYS
 from tripflow.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 
-# As many as a long has bits, and more than five years of monthly files.
-_FEW_FILES = 64
-
 
 def validate_trip_files(raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per file: whether its name fits the year, how many rows are usable and which columns are all null."""
@@ -44,19 +41,6 @@ def reissue_verdicts(reissued: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     )
 
 
-def _few_file_names(rows: DataFrame) -> list[str] | None:
-    """The distinct values of ``source_file``, or None if there are more than a few."""
-    names = [file.source_file for file in rows.select("source_file").distinct().take(_FEW_FILES + 1)]
-    return names if len(names) <= _FEW_FILES else None
-
-
-def _rows_of_files(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` occurs in ``files``. A list of names lets the scan skip the others."""
-    if (names := _few_file_names(files)) is not None:
-        return raw_trips.where(F.col("source_file").isin(names))
-    return raw_trips.join(as_lookup(files.select("source_file").distinct()), "source_file", "left_semi")
-
-
 def file_month_mismatch(raw_trips: DataFrame) -> DataFrame:
     """Valid trips per file and pickup month, marked ``on_time``, ``late``, ``early`` or ``unknown``."""
     counted = (
@@ -84,27 +68,16 @@ def file_month_mismatch(raw_trips: DataFrame) -> DataFrame:
 
 def repeated_trips(raw_trips: DataFrame) -> DataFrame:
     """Valid trips that are recorded more than once, with their number of copies and of files."""
+    # A distinct count would shuffle every group a second time, and nearly every trip is a group.
+    file_count = F.size(F.collect_set("source_file")).cast("long")
     return (
         raw_trips.where(is_valid())
         .groupBy(*TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"), _file_count(raw_trips).alias("file_count"))
+        .agg(F.count("*").alias("copies"), file_count.alias("file_count"))
         .where(F.col("copies") > 1)
     )
 
 
-def _file_count(raw_trips: DataFrame) -> Column:
-    """Aggregate: the number of distinct files in a group.
-
-    A distinct count shuffles every group a second time, and nearly every trip is a group. That shuffle is
-    saved as long as each file can have its own bit of one integer.
-    """
-    if not (names := _few_file_names(raw_trips)):
-        return F.count_distinct("source_file")
-    position = F.array_position(F.lit(names), F.col("source_file")) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-    return F.bit_count(F.bit_or(bit)).cast("long")
-
-
 def reversed_fares(raw_trips: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Valid trips for which a row with the negated fare exists, and how many of the charges that cancels.
 
@@ -157,7 +130,9 @@ def reissue_changes(raw_trips: DataFrame, reissued: DataFrame) -> DataFrame:
 
     The two deliveries are compared as multisets, so a corrected row is one removed and one added.
     """
-    first = _rows_of_files(raw_trips, reissued).withColumn("is_reissued", F.lit(False))
+    # One name per file, which is no more than Spark holds to plan a scan. As a list they let the scan skip others.
+    names = [file.source_file for file in reissued.select("source_file").distinct().collect()]
+    first = raw_trips.where(F.col("source_file").isin(names)).withColumn("is_reissued", F.lit(False))
     both = first.unionByName(reissued.withColumn("is_reissued", F.lit(True)))
     counted = both.groupBy("source_file", *TRIP_COLUMNS).agg(
         F.count_if(~F.col("is_reissued")).alias("before"), F.count_if("is_reissued").alias("after")
