@@ -64,7 +64,7 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 
 def file_states(folder: Path) -> dict[Path, int]:
-    """When each Parquet file below ``folder`` was written, to show that a step left them alone."""
-    states = {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
-    assert states, f"There are no Parquet files below {folder}"
+    """When each data file below ``folder`` was written, to show that a step left them alone."""
+    states = {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+    assert states, f"There are no data files below {folder}"
     return states

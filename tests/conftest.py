@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests import samples
-from tripflow.model.predictor import DemandPredictor
+from tripflow.model.predictor import MODEL_PATH_SETTING, DemandPredictor
 from tripflow.plans import modelling
 from tripflow.plans.dataset import Dataset
 from tripflow.session import build_session
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            MODEL_PATH_SETTING: str(folder / "model"),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that every test also shows that results do not depend on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -57,7 +58,9 @@ def spark_settings(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,9 @@ from tests.comparing import assert_same, row_counts, run_sql
 from tripflow.cli import jobs
 from tripflow.plans.definitions import definition, has_definition
 
-# The run of all stages fits a model, and is compared with its statement in test_end_to_end.
-STATED_JOBS = [name for name in jobs() if has_definition(name) and name != "run_all_stages"]
+# These fit a model, and are compared with their statements in test_end_to_end.
+WHOLE_RUNS = ("run_all_stages", "propagate_reissued_months")
+STATED_JOBS = [name for name in jobs() if has_definition(name) and name not in WHOLE_RUNS]
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

@@ -5,20 +5,23 @@ from pathlib import Path
 import pytest
 
 from tests import samples
-from tests.comparing import assert_same, run_sql
-from tests.samples import SMALL_MODEL
+from tests.comparing import assert_rows, assert_same, file_states, run_sql
+from tests.samples import SMALL_MODEL, land_trips, trip, weather_body
 from tests.stopping import stop_at
+from tripflow.model.predictor import DemandPredictor
 from tripflow.operators.cleaning import clean_trips
-from tripflow.plans import loading
+from tripflow.plans import loading, upkeep
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.definitions import definition
 from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
-from tripflow.storage import files
+from tripflow.storage.ledger import Ledger
 
 AFTER_ENRICHING = """
-    publish_trips publish_zones export_trips export_zones zone_totals borough_totals train export_predictions
+    publish_trips publish_hours publish_zones export_trips export_hours export_zones zone_totals borough_totals train
+    export_predictions
 """.split()
+TRIP_FOLDERS = ["taxi_processed", "taxi_cleaned", "taxi_weather", "star/fact_taxi_trip", "exports/star/fact_taxi_trip"]
 
 
 @pytest.fixture
@@ -34,7 +37,7 @@ def test_outputs_have_the_stated_sizes_and_a_second_run_does_nothing(spark, data
 
 def test_a_restart_goes_on_with_the_stage_that_was_stopped(awkward, warehouse):
     inputs = Inputs.of_dataset(awkward)
-    with stop_at(files, "write_note", call=4):
+    with stop_at(Ledger, "sign_all", call=4):
         run_stages(inputs, warehouse, settings=SMALL_MODEL)
     with pytest.raises(RuntimeError, match="publish_trips has no finished output"):
         run_stages(inputs, warehouse, ["zone_totals"])
@@ -46,7 +49,7 @@ def test_a_restart_goes_on_with_the_stage_that_was_stopped(awkward, warehouse):
 def test_a_damaged_output_is_not_taken_for_a_finished_one(awkward, warehouse):
     inputs = Inputs.of_dataset(awkward)
     run_stages(inputs, warehouse, ["ingest", "clean"])
-    part = next(Path(warehouse.path("taxi_cleaned")).glob("*.parquet"))
+    part = next(Path(warehouse.path("taxi_cleaned")).rglob("*.parquet"))
     part.write_bytes(part.read_bytes()[:100])
     assert run_stages(inputs, warehouse, ["ingest", "clean"]) == ["clean"]
     assert_same(warehouse.cleaned(), clean_trips(warehouse.ingested()))
@@ -54,7 +57,7 @@ def test_a_damaged_output_is_not_taken_for_a_finished_one(awkward, warehouse):
 
 def test_a_changed_input_reruns_only_what_depends_on_it(spark, warehouse, tmp_path):
     data = Dataset(spark, samples.write_dataset(tmp_path, raw_trips=[samples.trip()]))
-    stages = ["ingest", "clean", "enrich", "publish_trips", "publish_zones", "zone_totals", "borough_totals"]
+    stages = ["ingest", "clean", "load_weather", "enrich", "publish_trips", "publish_zones", "borough_totals"]
     assert run_stages(Inputs.of_dataset(data), warehouse, stages) == stages
 
     samples.write_table(Path(data.path("zone_lookup")), "zone_lookup", [samples.zone(1, "North")])
@@ -62,10 +65,75 @@ def test_a_changed_input_reruns_only_what_depends_on_it(spark, warehouse, tmp_pa
     assert warehouse.borough_totals().collect() == [("North", 1)]
 
 
+def test_new_files_rewrite_only_their_own_month_and_give_what_a_rebuild_gives(spark, warehouse, tmp_path):
+    def run(store: Warehouse) -> list[str]:
+        return run_stages(Inputs.of_dataset(Dataset(spark, str(landed))), store, settings=SMALL_MODEL)
+
+    def january() -> list[dict]:
+        return [file_states(Path(warehouse.path(f"{folder}/month=2025-01"))) for folder in TRIP_FOLDERS]
+
+    (landed := tmp_path / "landed").joinpath("weather").mkdir(parents=True)
+    (landed / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Market,Core\n")
+    (landed / "weather/a.json").write_text(weather_body(("2025-01-06T08:00", 1.5, 0, 3)))
+    land_trips(landed / "trips", "2025-01", [trip(), trip(origin=2)])
+    land_trips(landed / "trips", "2025-06", [trip("2025-06-30 23:00")])
+    run(warehouse)
+    before = january()
+
+    land_trips(landed / "trips", "2025-07", [trip("2025-07-01 08:00"), trip("2025-06-30 23:30")])
+    (landed / "weather/b.json").write_text(weather_body(("2025-06-30T23:00", 20, 0, 0)))
+    assert "train" not in run(warehouse)
+    assert january() == before
+
+    run(rebuilt := Warehouse(spark, str(tmp_path / "rebuilt")))
+    assert_same(output_sizes(warehouse), output_sizes(rebuilt))
+    assert_same(warehouse.enriched(), rebuilt.enriched())
+    for name, exported in warehouse.star_exports().items():
+        assert_same(exported, rebuilt.star_table(name))
+
+    # A model that was promoted into the warehouse is exported, not trained over.
+    DemandPredictor.load(spark, rebuilt.path("model")).save(spark, warehouse.path("model"))
+    assert run(warehouse) == ["export_predictions"]
+
+
+def test_corrections_reach_every_output_despite_stops_and_stay(spark, awkward, warehouse):
+    def propagate():
+        return upkeep.propagate_reissued_months(spark, awkward.folder, warehouse.root, SMALL_MODEL)
+
+    with stop_at(Ledger, "sign", call=2):
+        propagate()
+    with pytest.raises(RuntimeError, match="ingest has no finished output for month 2025-02"):
+        run_stages(Inputs(), warehouse, ["clean"])
+    january = [file_states(Path(warehouse.path(f"{folder}/month=2025-01"))) for folder in TRIP_FOLDERS]
+    with stop_at(Ledger, "sign", call=4):
+        propagate()
+
+    assert_same(propagate(), run_sql(awkward.folder, definition("propagate_reissued_months")))
+    assert [file_states(Path(warehouse.path(f"{folder}/month=2025-01"))) for folder in TRIP_FOLDERS] == january
+    assert run_stages(Inputs.of_dataset(awkward, with_reissue=True), warehouse, settings=SMALL_MODEL) == []
+
+
+def test_a_correction_survives_new_files_and_may_leave_its_month_without_trips(spark, warehouse, tmp_path):
+    def reload(first: list[str], reissued: list[dict]) -> None:
+        folder = samples.write_dataset(tmp_path, raw_trips=[trip(month=month) for month in first], reissued_trips=reissued)
+        upkeep.reload_reissued_months(spark, folder, warehouse.root)
+        run_stages(Inputs.of_dataset(Dataset(spark, folder)), warehouse, ["ingest", "clean"])
+
+    reload(["2025-01", "2025-02"], [])
+    reload(["2025-01", "2025-02"], [trip(month="2025-02", fare=-1.0)])
+    january = file_states(Path(warehouse.path("taxi_cleaned/month=2025-01")))
+    reload(["2025-01", "2025-02", "2025-03"], [trip(month="2025-07")])
+
+    valid = [("2025-01", 10.0), ("2025-03", 10.0), ("2025-07", 10.0)]
+    assert_rows(warehouse.ingested().select("month", "fare_amount"), [*valid, ("2025-02", -1.0)])
+    assert_rows(warehouse.cleaned().select("month", "fare_amount"), valid)
+    assert file_states(Path(warehouse.path("taxi_cleaned/month=2025-01"))) == january
+
+
 def test_a_stage_runs_alone_on_stored_input(awkward, warehouse):
     run_stages(Inputs.of_dataset(awkward), warehouse, ["ingest"])
     assert run_stages(Inputs(), warehouse, ["clean"]) == ["clean"]
     with pytest.raises(ValueError, match="weather input is missing"):
-        run_stages(Inputs(), warehouse, ["enrich"])
+        run_stages(Inputs(), warehouse, ["load_weather"])
     with pytest.raises(ValueError, match="No such stage: polish"):
         run_stages(Inputs(), warehouse, ["polish"])

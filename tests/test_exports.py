@@ -77,6 +77,13 @@ def test_any_value_survives_a_round_trip(spark, tmp_path_factory, rows):
     assert sorted(record["last"] for record in exported_records(folder)) == sorted(row[3] or "" for row in rows)
 
 
+def test_an_export_without_free_text_is_read_in_splits(spark, spark_settings, city, tmp_path):
+    write_csv(loading.fact_taxi_trip(spark, city.folder).coalesce(1), str(tmp_path))
+    spark_settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    read_back = read_csv(spark, str(tmp_path), schemas.STAR["fact_taxi_trip"])
+    assert read_back.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_summaries_stay_sorted_across_parts(spark, spark_settings, city, tmp_path):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     loading.trips_per_zone(spark, city.folder, str(tmp_path))

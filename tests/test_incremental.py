@@ -44,6 +44,13 @@ FIRST_DELIVERY = [
 ]
 REISSUE = [trip("2025-02-10 08:00", month="2025-02"), trip("2025-02-11 08:00", month="2025-02")]
 MERGED = [("2025-01-31", 8, 1, 1), ("2025-02-10", 8, 1, 2), ("2025-02-11", 8, 1, 1), ("2025-03-01", 8, 1, 1)]
+CHANGES = [
+    ("2009-01-01", 1, 0, "delete"),
+    ("2025-01-31", 2, 1, "update"),
+    ("2025-02-10", 2, 2, "keep"),
+    ("2025-02-11", 0, 1, "insert"),
+    ("2025-03-01", 1, 1, "keep"),
+]
 
 
 @pytest.fixture
@@ -76,6 +83,7 @@ def test_a_stopped_merge_is_completed_by_repeating_it(spark, store, write):
         store.replace_files(frame(spark, "raw_trips", REISSUE))
     store.replace_files(frame(spark, "raw_trips", REISSUE))
     assert_rows(store.read(), MERGED)
+    assert_rows(store.changes().select("pickup_date", "old_demand", "total_demand", "change"), CHANGES)
 
 
 def test_a_growing_star_is_consistent_after_a_stop_and_then_completed(spark, awkward, tmp_path):
@@ -92,12 +100,23 @@ def test_a_growing_star_is_consistent_after_a_stop_and_then_completed(spark, awk
     assert_same(star.hour_summary(), run_sql(awkward.folder, definition("refresh_star_by_file")))
     for table in ("fact_taxi_trip", "fact_weather"):
         assert_same(star.read(table), run_sql(awkward.folder, definition(table)))
+        assert_same(spark.read.parquet(str(tmp_path / table)).drop("load"), star.read(table))
 
     complete = file_states(tmp_path)
     star.add_files(awkward.raw_trips(), awkward.pickup_weather())
     assert file_states(tmp_path) == complete
 
 
+def test_what_a_stopped_load_left_is_replaced_even_if_other_files_come_next(spark, empty, tmp_path):
+    february, nothing_valid = [trip(month="2025-02")], [trip(fare=0.0)]
+    with stop_at(Journal, "append"):
+        GrowingStar(spark, str(tmp_path)).add_files(frame(spark, "raw_trips", february), empty.pickup_weather())
+    landed = frame(spark, "raw_trips", february + nothing_valid)
+    GrowingStar(spark, str(tmp_path)).add_files(landed, empty.pickup_weather())
+    for table in ("fact_taxi_trip", "fact_weather", "dim_time"):
+        assert_rows(spark.read.parquet(str(tmp_path / table)).select("load"), [(2,)])
+
+
 def test_time_ids_stay_when_an_earlier_month_lands_late(spark, empty, tmp_path):
     star = GrowingStar(spark, str(tmp_path))
     february = [trip("2025-02-01 08:00", month="2025-02")]
@@ -108,17 +127,30 @@ def test_time_ids_stay_when_an_earlier_month_lands_late(spark, empty, tmp_path):
     assert_rows(summary, [(1, "2025-02-01", file_name("2025-02"), 2), (2, "2025-01-31", file_name("2025-01"), 1)])
 
 
-def test_a_stopped_backfill_is_completed_and_a_further_one_changes_nothing(spark, awkward, tmp_path):
+@pytest.mark.parametrize(
+    "step",
+    [(Journal, "append", 1), (PartitionedTable, "replace_partitions", 1), (Journal, "append", 3), (Journal, "append", 4)],
+    ids=["hours written", "trips saved", "trips replaced", "update recorded"],
+)
+def test_a_stopped_backfill_is_completed_and_reports_every_change(spark, awkward, tmp_path, step):
     stage = EnrichedStage(spark, str(tmp_path / "stage"))
     stage.write(enrich_with_weather(awkward.trips(), oldest_readings(awkward.readings())))
-    with stop_at(PartitionedTable, "replace_partitions"):
+    with stop_at(*step):
         stage.backfill(awkward.hourly_weather())
     stage.backfill(awkward.hourly_weather())
     assert_same(stage.read(), run_sql(awkward.folder, definition("enrich_with_weather")))
+    assert_same(stage.revised_trips(), run_sql(awkward.folder, definition("backfill_revised_weather")))
+
 
-    revised = file_states(tmp_path)
-    assert stage.backfill(awkward.hourly_weather()).isEmpty()
-    assert file_states(tmp_path) == revised
+def test_a_backfill_with_nothing_revised_reads_no_trips(spark, tmp_path):
+    stage, weather = EnrichedStage(spark, str(tmp_path)), weather_of(spark, ("2025-01-06T08:00", 1.0, None, 1))
+    stage.write(enrich_with_weather(cleaned(spark, [trip()]), weather))
+    # Damaged on purpose, so that reading them would fail.
+    for part in file_states(tmp_path / "taxi_date=2025-01-06"):
+        part.write_text("not Parquet")
+    before = file_states(tmp_path)
+    assert stage.backfill(weather).isEmpty()
+    assert file_states(tmp_path) == before
 
 
 def test_a_backfill_rewrites_only_revised_days_and_keeps_hours_it_has_no_reading_for(spark, tmp_path):
@@ -143,15 +175,15 @@ def test_a_backfill_rewrites_only_revised_days_and_keeps_hours_it_has_no_reading
         (upkeep.backfill_revised_weather, "taxi_weather_by_date"),
     ],
 )
-def test_a_job_that_runs_again_does_not_rebuild_its_table(spark, awkward, tmp_path, job, untouched):
-    job(spark, awkward.folder, str(tmp_path))
+def test_a_job_that_runs_again_reports_the_same_and_rebuilds_nothing(spark, awkward, tmp_path, job, untouched):
+    first_result = job(spark, awkward.folder, str(tmp_path)).toArrow()
     before = file_states(tmp_path / untouched)
-    job(spark, awkward.folder, str(tmp_path))
+    assert_same(job(spark, awkward.folder, str(tmp_path)), first_result)
     assert file_states(tmp_path / untouched) == before
 
 
-def test_a_table_is_rebuilt_when_the_first_delivery_changes(spark, tmp_path):
-    for landed in (FIRST_DELIVERY[:1], FIRST_DELIVERY):
-        folder = write_dataset(tmp_path / "in", raw_trips=landed, reissued_trips=REISSUE)
+def test_a_table_follows_the_first_delivery_and_keeps_its_corrections(spark, tmp_path):
+    for landed, reissued in [(FIRST_DELIVERY[:1], REISSUE), (FIRST_DELIVERY, [])]:
+        folder = write_dataset(tmp_path / "in", raw_trips=landed, reissued_trips=reissued)
         upkeep.merge_reissued_demand(spark, folder, str(tmp_path))
     assert_rows(DemandStore(spark, str(tmp_path / "demand_store")).read(), MERGED)

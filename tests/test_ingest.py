@@ -1,5 +1,7 @@
 """Reading landed monthly files and storing them by month."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from tripflow.functions.file_names import year_glob
 from tripflow.operators.cleaning import valid_trips
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import TRIP_COLUMNS
-from tripflow.sources.trips import read_trip_files
+from tripflow.sources.trips import Delivery, read_trip_files
 
 
 def test_files_may_differ_in_id_width_name_case_and_extra_columns(spark, tmp_path):
@@ -35,6 +37,28 @@ def test_a_file_that_lacks_a_column_fails_even_behind_the_cleaning_filter(spark,
         valid_trips(read_trip_files(spark, str(tmp_path))).count()
 
 
+def test_a_file_without_rows_must_have_the_columns_too(spark, tmp_path):
+    land_trips(tmp_path, "2025-01", [trip()])
+    land_trips(tmp_path, "2025-02 [empty] 100%", [])
+    assert Delivery(spark, str(tmp_path)).read().count() == 1
+    land_trips(tmp_path, "2025-03", [], without=("fare_amount",))
+    with pytest.raises(ValueError, match="2025-03.parquet lacks required columns: fare_amount"):
+        Delivery(spark, str(tmp_path)).read()
+
+
+def test_a_month_that_is_stored_is_not_opened_again(spark, tmp_path):
+    warehouse, delivery = Warehouse(spark, str(tmp_path / "out")), Delivery(spark, str(tmp_path / "in"))
+    january = land_trips(tmp_path / "in", "2025-01", [trip()])
+    warehouse.ingest(delivery)
+
+    # Damaged on purpose, in a way that only opening the file would show.
+    state = january.stat()
+    january.write_bytes(bytes(state.st_size))
+    os.utime(january, ns=(state.st_atime_ns, state.st_mtime_ns))
+    land_trips(tmp_path / "in", "2025-02", [trip()])
+    assert_rows(warehouse.ingest(delivery).select("month"), [("2025-01",), ("2025-02",)])
+
+
 def test_a_column_that_is_all_null_is_not_a_missing_column(spark, tmp_path):
     land_trips(tmp_path, "2025-01", [trip(fare=None)])
     assert_rows(read_trip_files(spark, str(tmp_path)).select("fare_amount"), [(None,)])
@@ -51,7 +75,7 @@ def test_the_month_is_the_files_and_a_supplement_has_none(spark, tmp_path):
     land_trips(tmp_path / "in", "2025-04", [trip("2025-03-31 23:50", origin=1)])
     land_trips(tmp_path / "in", "2025-03_late", [trip(origin=2)])
     land_trips(tmp_path / "in", "2024-12", [trip(origin=3)])
-    stored = Warehouse(spark, str(tmp_path / "out")).ingest(read_trip_files(spark, str(tmp_path / "in")))
+    stored = Warehouse(spark, str(tmp_path / "out")).ingest(Delivery(spark, str(tmp_path / "in")))
     assert_rows(stored.select("pulocationid", "month"), [(1, "2025-04"), (2, None)])
 
 
@@ -59,12 +83,12 @@ def test_a_rerun_replaces_the_months_it_reads_and_touches_no_other(spark, tmp_pa
     warehouse, january = Warehouse(spark, str(tmp_path / "out")), tmp_path / "out/taxi_processed/month=2025-01"
     land_trips(tmp_path / "first", "2025-01", [trip(fare=1.0)])
     land_trips(tmp_path / "first", "2025-02", [trip(fare=2.0)] * 2)
-    warehouse.ingest(read_trip_files(spark, str(tmp_path / "first")))
+    warehouse.ingest(Delivery(spark, str(tmp_path / "first")))
     before = file_states(january)
 
     land_trips(tmp_path / "second", "2025-02", [trip(fare=3.0)])
     for _ in range(2):
-        stored = warehouse.ingest(read_trip_files(spark, str(tmp_path / "second")))
+        stored = warehouse.ingest(Delivery(spark, str(tmp_path / "second")))
         assert_rows(stored.select("month", "fare_amount"), [("2025-01", 1.0), ("2025-02", 3.0)])
     assert file_states(january) == before
 
@@ -72,10 +96,10 @@ def test_a_rerun_replaces_the_months_it_reads_and_touches_no_other(spark, tmp_pa
 def test_a_failed_ingest_leaves_the_table_as_it_was(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     land_trips(tmp_path / "in", "2025-01", [trip()])
-    before = warehouse.ingest(read_trip_files(spark, str(tmp_path / "in"))).toArrow()
+    before = warehouse.ingest(Delivery(spark, str(tmp_path / "in"))).toArrow()
 
     land_trips(tmp_path / "in", "2025-01", [trip(fare=99.0)])
     land_trips(tmp_path / "in", "2025-02", [trip()], without=("fare_amount",))
     with pytest.raises(Exception, match="lacks required columns"):
-        warehouse.ingest(read_trip_files(spark, str(tmp_path / "in")))
+        warehouse.ingest(Delivery(spark, str(tmp_path / "in")))
     assert_same(warehouse.ingested(), before)

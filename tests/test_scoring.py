@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, rows_of
@@ -22,14 +23,24 @@ def requests_of(spark, *rows):
     return frame(spark, "score_requests", list(rows))
 
 
-def test_a_missing_model_is_reported(spark, city, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no demand model"):
-        modelling.predict_demand(spark, city.folder, model_path=str(tmp_path))
+@pytest.fixture
+def other_session(spark):
+    """A function that opens a session with settings of its own. Afterwards the usual one is the active one again."""
+    yield spark.newSession
+    SparkSession(spark.sparkContext, spark._jsparkSession)
 
 
-def test_the_session_can_name_the_default_model(spark, spark_settings, model_path):
-    spark_settings({MODEL_PATH_SETTING: model_path})
-    assert DemandPredictor.load(spark).settings == SMALL_MODEL
+def test_scoring_fails_without_a_model_and_finds_the_one_that_another_session_trained(other_session, awkward, tmp_path):
+    scoring, training = other_session(), other_session()
+    for session in (scoring, training):
+        session.conf.set(MODEL_PATH_SETTING, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match=f"no demand model at {tmp_path}"):
+        modelling.predict_demand(scoring, awkward.folder)
+
+    modelling.train_demand_model(training, awkward.folder, settings=SMALL_MODEL)
+    saved = DemandPredictor.load(scoring)
+    assert saved.settings == SMALL_MODEL
+    assert_same(modelling.predict_demand(scoring, awkward.folder), saved.answer(awkward.feature_rows("score_requests")))
 
 
 def test_input_that_is_no_table_is_refused(predictor):

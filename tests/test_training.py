@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same
-from tests.samples import SMALL_MODEL, at, cleaned, trip
+from tests.samples import SMALL_MODEL, at, cleaned, request, trip, write_dataset
 from tests.stopping import stop_at
 from tripflow.model.evaluation import evaluate
 from tripflow.model.features import FEATURES, LABEL, PREDICTION
 from tripflow.model.importance import feature_importance
-from tripflow.model.predictor import DemandPredictor
+from tripflow.model.predictor import MODEL_PATH_SETTING, DemandPredictor
 from tripflow.model.registry import ModelRegistry
 from tripflow.model.settings import ModelSettings
-from tripflow.model.training import fit_model, train_and_save
+from tripflow.model.training import FIT_TASKS_SETTING, fit_model, fit_tasks, train_and_save
 from tripflow.operators.demand import split_demand
 from tripflow.plans import modelling
 from tripflow.schemas import ZONE_HOUR
@@ -137,33 +137,65 @@ def month_of_trips(month: str, per_day: int, in_last_week: int) -> list[dict]:
     return [trip(f"{month}-{day:02d} 08:10", month=month) for day, trips in daily.items() for _ in range(trips)]
 
 
-def test_a_candidate_is_promoted_only_if_it_beats_the_model_in_service(spark, empty, tmp_path):
+def test_a_candidate_is_served_only_if_it_beats_the_model_in_service(spark, tmp_path):
+    model_path = str(tmp_path / "model")
+
+    def retrain(landed: list[dict]):
+        folder = write_dataset(tmp_path / "in", raw_trips=landed, score_requests=[request(1)])
+        return modelling.retrain_and_promote(spark, folder, model_path=model_path, settings=SMALL_MODEL)
+
+    def served() -> float:
+        return modelling.predict_demand(spark, str(tmp_path / "in"), str(tmp_path)).first()[PREDICTION]
+
     # February has a surge that passes, which misleads its model. In March demand rises for good.
     landed = month_of_trips("2025-01", 2, 2) + month_of_trips("2025-02", 9, 2)
-    ModelRegistry(spark, str(tmp_path)).catch_up(cleaned(spark, landed), empty.pickup_weather(), SMALL_MODEL)
+    retrain(landed)
+    landed += month_of_trips("2025-03", 9, 9)
+    with stop_at(Journal, "append"):
+        retrain(landed)
+    assert served() == pytest.approx(2)
 
-    trips = cleaned(spark, landed + month_of_trips("2025-03", 9, 9))
     with stop_at(Journal, "append", call=2):
-        ModelRegistry(spark, str(tmp_path)).catch_up(trips, empty.pickup_weather(), SMALL_MODEL)
-    registry = ModelRegistry(spark, str(tmp_path))
-    assert registry.serving_month == "2025-01"
-
-    for _ in range(2):
-        registry.catch_up(trips, empty.pickup_weather(), SMALL_MODEL)
+        retrain(landed)
     assert_rows(
-        registry.decisions().select("landed_month", "training_rows", "unseen_from", "promoted", "serving_month"),
+        retrain(landed).select("landed_month", "training_rows", "unseen_from", "promoted", "serving_month"),
         [
             ("2025-01", 14, "2025-01-15", True, "2025-01"),
             ("2025-02", 35, "2025-02-15", False, "2025-01"),
             ("2025-03", 56, "2025-03-15", True, "2025-03"),
         ],
     )
-    assert DemandPredictor.load(spark, registry.serving_path).settings == SMALL_MODEL
+    assert served() == pytest.approx(5.5)
+
+
+def test_a_month_that_lands_late_is_learnt_from(spark, empty, tmp_path):
+    registry, landed = ModelRegistry(spark, str(tmp_path)), month_of_trips("2025-03", 2, 9)
+    for trips in (landed, landed + month_of_trips("2025-02", 9, 9)):
+        registry.catch_up(cleaned(spark, trips), empty.pickup_weather(), SMALL_MODEL)
+    decisions = registry.decisions().select("landed_month", "training_rows", "unseen_from", "promoted")
+    assert_rows(decisions, [("2025-03", 14, "2025-03-15", True), ("2025-02", 35, "2025-03-15", True)])
+
+
+def test_a_trained_model_is_the_champion_and_is_not_tested_on_days_it_saw(spark, spark_settings, tmp_path):
+    spark_settings({MODEL_PATH_SETTING: str(tmp_path / "model")})
+    folder = write_dataset(tmp_path / "in", raw_trips=month_of_trips("2025-03", 2, 2) + month_of_trips("2025-04", 9, 2))
+    held_out = modelling.train_demand_model(spark, folder, settings=SMALL_MODEL).where("held_out")
+    unseen_in_march = held_out.where("pickup_date >= '2025-03-15'").count()
+    decisions = modelling.retrain_and_promote(spark, folder, settings=SMALL_MODEL)
+    assert_rows(
+        decisions.select("landed_month", "unseen_rows", "promoted", "serving_month"),
+        [("2025-03", unseen_in_march, False, None), ("2025-04", 7, False, None)],
+    )
+
+
+def test_the_number_of_tasks_of_a_fit_can_be_set(spark, spark_settings):
+    spark_settings({FIT_TASKS_SETTING: "11"})
+    assert fit_tasks(spark) == 11
 
 
-def test_every_promotion_follows_from_the_recorded_errors(spark, dataset):
+def test_every_promotion_follows_from_the_recorded_errors(spark, dataset, tmp_path):
     serving = None
-    for row in sorted(modelling.retrain_and_promote(spark, dataset.folder, settings=SMALL_MODEL).collect()):
+    for row in sorted(modelling.retrain_and_promote(spark, dataset.folder, None, str(tmp_path), SMALL_MODEL).collect()):
         assert row.champion_month == serving and row.unseen_rows > 0
         assert row.promoted == (row.training_rows > 0 and (serving is None or row.candidate_rmse < row.champion_rmse))
         serving = row.landed_month if row.promoted else serving

@@ -69,6 +69,7 @@ BODIES = {
         with_hourly(precipitation=[[1]]),
         with_hourly(weathercode=[3.0]),
         with_hourly(weathercode=[""]),
+        GOOD.replace("1.5", '{"a": 1, "a": 2}'),
     ],
 }
 
@@ -117,6 +118,16 @@ def test_of_landed_files_the_one_written_last_wins(spark, tmp_path):
     assert_rows(weather.select("temperature_2m"), [(2.0,)])
 
 
+def test_a_fetch_time_in_the_name_counts_first_and_a_tie_goes_to_the_later_name(spark, tmp_path):
+    names = [f"{letter}-20250107T000000.json" for letter in "abcdefgh"] + ["z-20250106T235959.json"]
+    for number, name in enumerate(names):
+        (tmp_path / name).write_text(weather_body((FIVE, number, 0, 1)))
+        os.utime(tmp_path / name, (1000 + (number == 8), 1000 + (number == 8)))
+    found = readings(parse_payloads(read_weather_files(spark, str(tmp_path))))
+    assert_rows(hourly_weather(found).select("temperature_2m"), [(7.0,)])
+    assert_rows(oldest_readings(found).select("fetched_at"), [(at("2025-01-06 23:59:59"),)])
+
+
 def test_weather_is_never_carried_into_a_neighbouring_hour(spark):
     trips = cleaned(spark, [trip("2025-01-06 05:59:59.999"), trip("2025-01-06 06:00"), trip("2025-01-07 05:00")])
     enriched = enrich_with_weather(trips, weather_of(spark, (FIVE, 1.5, None, 3)))

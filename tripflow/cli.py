@@ -12,7 +12,7 @@ from tripflow.model.predictor import DemandPredictor
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators.star import dim_location
 from tripflow.operators.weather import hourly_weather
-from tripflow.plans import loading, modelling, quality, reports, upkeep
+from tripflow.plans import loading, modelling, quality, reports, stored, upkeep
 from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import build_session
@@ -39,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the functions in ``tripflow.plans`` that take a ``data_dir``."""
     return {
         name: function
-        for module in (loading, quality, reports, upkeep, modelling)
+        for module in (loading, quality, reports, upkeep, stored, modelling)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if "data_dir" in inspect.signature(function).parameters
     }
@@ -68,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="bring a warehouse up to date with landed files")
     run.set_defaults(action=_run)
     run.add_argument("--trips", help="folder of monthly Parquet files")
+    run.add_argument("--reissued", help="folder of corrected monthly files, which replace their months for good")
     run.add_argument("--weather", help="folder of JSON weather answers")
     run.add_argument("--zones", help="zone lookup CSV file")
     run.add_argument("--out", required=True, help="warehouse folder")
@@ -80,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a ready-made job on a folder of tables")
     job.set_defaults(action=_job)
     job.add_argument("name", choices=jobs(), metavar="name")
-    job.add_argument("--data", required=True, help="folder of input tables")
+    job.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
     job.add_argument("--out", help="folder for what the job stores")
     job.add_argument("--model", help="model to load, or where to save the trained one")
     job.add_argument("--save", help="new folder for the job's result, as Parquet")
@@ -106,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.out, args.database)
-    inputs = Inputs.of_landed_files(warehouse, args.trips, args.weather, args.zones, args.year)
+    inputs = Inputs.of_landed_files(warehouse, args.trips, args.weather, args.zones, args.reissued, args.year)
     run_stages(inputs, warehouse, args.stage, args.year, ModelSettings(trees=args.trees))
     if args.stage is None:
         _present(output_sizes(warehouse))

@@ -31,6 +31,13 @@ def varies(value: ColumnOrName) -> Column:
     return F.min(value) < F.max(value)
 
 
+def checksum(*columns: str) -> Column:
+    """Aggregate: a text that is equal for the same rows in any order, and all but surely differs otherwise."""
+    # The hash skips nulls, so where they stand is hashed too.
+    row = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(38)")))
+
+
 def mean_absolute_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     """Aggregate: the mean distance between forecast and outcome."""
     return F.avg(F.abs(as_column(actual) - as_column(predicted)))

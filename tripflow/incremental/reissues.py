@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
@@ -12,6 +12,7 @@ from tripflow.operators.cleaning import is_valid
 from tripflow.operators.demand import demand_changes, zone_hour_counts_by
 from tripflow.operators.trip_quality import reissue_verdicts
 from tripflow.schemas import PICKUP, ZONE_HOUR
+from tripflow.storage.files import Journal
 from tripflow.storage.parquet import PartitionedTable, write_stage
 from tripflow.storage.scratch import checkpoint
 
@@ -35,24 +36,31 @@ def screen_reissue(reissued: DataFrame, report_path: str, year: int = DEFAULT_YE
 class DemandStore:
     """The demand table of all months, kept so that a corrected file can be carried into it.
 
-    Next to the table lies each file's share of every count. Replacing a file then needs neither its old
-    trips nor anybody else's, and doing so twice does no harm, as it would if differences were added up.
+    Next to the table lies each file's share of every count, for the first delivery and for corrections apart.
+    Replacing a file then needs neither its old trips nor anybody else's, doing so twice does no harm, and neither
+    the first counts nor an accepted correction is ever lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         demand_schema = schemas.with_text(schemas.ZONE_HOUR_COUNTS, "pickup_month")
         share_schema = schemas.with_text(demand_schema, "file_month")
         self._demand = PartitionedTable(spark, f"{folder}/demand", demand_schema, "pickup_month")
-        self._shares = PartitionedTable(spark, f"{folder}/demand_by_file", share_schema, "file_month")
+        self._first = PartitionedTable(spark, f"{folder}/demand_by_file", share_schema, "file_month")
+        self._corrections = PartitionedTable(spark, f"{folder}/demand_by_corrected_file", share_schema, "file_month")
+        self._corrected = Journal(spark, f"{folder}/corrected_months")
 
     def read(self) -> DataFrame:
         """The stored counts per zone and hour."""
         return self._demand.read().drop("pickup_month")
 
+    def changes(self) -> DataFrame:
+        """The stored counts next to those of the first delivery."""
+        return demand_changes(_add_up(self._first.read()), self.read())
+
     def build(self, raw_trips: DataFrame) -> None:
-        """Replace everything by the counts of a first delivery."""
-        self._shares.overwrite(_file_shares(raw_trips).hint("rebalance", "file_month"))
-        self._demand.overwrite(_add_up(self._shares.read()).hint("rebalance", "pickup_month"))
+        """Count a first delivery anew. Corrections that were accepted earlier stay in force."""
+        self._first.overwrite(_file_shares(raw_trips).hint("rebalance", "file_month"))
+        self._demand.overwrite(_add_up(self._shares()).hint("rebalance", "pickup_month"))
 
     def replace_files(self, accepted: DataFrame) -> None:
         """Insert, update and delete counts for the files that ``screen_reissue`` accepted.
@@ -60,21 +68,33 @@ class DemandStore:
         Only pickup months in which a count changes are rewritten.
         """
         names = accepted.select("source_file").distinct()
-        replaced = self._shares.partitions_of(names.select(file_month("source_file").alias("file_month")))
-        incoming = checkpoint(_file_shares(accepted))
-        affected = self._demand.partitions_of(self._shares.read(replaced).unionByName(incoming))
+        replaced = self._first.partitions_of(names.select(file_month("source_file").alias("file_month")))
+        incoming, shares = checkpoint(_file_shares(accepted)), self._shares()
+        affected = self._demand.partitions_of(shares.where(_is_from(replaced)).unionByName(incoming))
 
-        is_kept = F.col("file_month").isNull() | ~F.col("file_month").isin(replaced)
-        kept = self._shares.read().where(is_kept & F.col("pickup_month").isin(affected))
+        kept = shares.where(~_is_from(replaced) & F.col("pickup_month").isin(affected))
         merged = checkpoint(_add_up(kept.unionByName(incoming)))
         changes = demand_changes(self._demand.read(affected), merged).where(F.col("change") != "keep")
         changed = self._demand.partitions_of(changes.select(clock.month_text("pickup_date").alias("pickup_month")))
 
         # The old shares go last: until then they tell a restarted run which months to look at.
         self._demand.replace_exactly(merged, changed)
-        self._shares.replace_exactly(incoming, replaced)
+        self._corrections.replace_exactly(incoming, replaced)
+        self._corrected.append({"months": sorted({*self._corrected_months(), *replaced})})
         log.info("Replaced the files of %s, which changed demand in %s", sorted(replaced), sorted(changed))
 
+    def _corrected_months(self) -> list[str]:
+        return self._corrected[-1]["months"] if self._corrected else []
+
+    def _shares(self) -> DataFrame:
+        """The shares of the files that are in force."""
+        corrected = self._corrected_months()
+        return self._first.read().where(~_is_from(corrected)).unionByName(self._corrections.read(corrected))
+
+
+def _is_from(file_months: list[str]) -> Column:
+    return F.col("file_month").isin(file_months).eqNullSafe(True)
+
 
 def _file_shares(raw_trips: DataFrame) -> DataFrame:
     """Zone-hour counts per file. ``file_month`` is null for files that no reissue can replace."""

@@ -1,10 +1,10 @@
 """A star schema that grows as trip files arrive, and whose time ids never change once given."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow import schemas
 from tripflow.concurrency import map_together
@@ -14,6 +14,7 @@ from tripflow.operators.joins import as_lookup
 from tripflow.schemas import HOUR
 from tripflow.sources.local import local_table
 from tripflow.storage.files import Journal
+from tripflow.storage.parquet import PartitionedTable
 from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ _TABLES = {
     "dim_time": schemas.with_text(schemas.STAR["dim_time"], "first_file"),
     "fact_weather": schemas.STAR["fact_weather"],
     "fact_taxi_trip": schemas.STAR["fact_taxi_trip"],
+    "files": StructType().add("source_file", "string"),
 }
 
 
@@ -29,26 +31,28 @@ class GrowingStar:
     """``dim_time``, ``fact_weather`` and ``fact_taxi_trip``, to which trip files are added one at a time.
 
     Each file is a numbered load with its own partition in each table: its trips, and the hours that no
-    earlier load has. Nothing stored is ever rewritten. A load counts once it is entered in the journal, after
-    all three partitions are written, and ``read`` shows nothing else, so the tables agree after any stop.
+    earlier load has. A load counts once it is entered in the journal, after all its partitions are written, and
+    is never rewritten. ``read`` shows nothing else, so the tables agree after any stop. The next run replaces what
+    a stopped one left, so that plain Parquet readers see each trip once too.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._loads = Journal(spark, f"{folder}/loads")
+        self._tables = {
+            name: PartitionedTable(spark, f"{folder}/{name}", StructType([*schema]).add("load", "long"), "load")
+            for name, schema in _TABLES.items()
+        }
 
     @property
     def loaded_files(self) -> list[str]:
         """The names of the files that are in the tables, in the order of loading."""
-        return [load["source_file"] for load in self._loads]
+        return [file.source_file for file in self._finished("files").orderBy("load").collect()]
 
     def read(self, table: str) -> DataFrame:
         """The finished loads of a table. ``dim_time`` also says which file first brought each hour."""
-        if not self._loads:
-            return local_table(self._spark, [], _TABLES[table])
-        stored = self._spark.read.schema(schemas.with_text(_TABLES[table], "load")).parquet(self._path(table))
-        return stored.where(F.col("load").isin([load["load"] for load in self._loads])).drop("load")
+        return self._finished(table).drop("load")
 
     def add_files(self, raw_trips: DataFrame, weather: DataFrame) -> None:
         """Add the files of ``raw_trips`` that are not loaded yet, in order of name.
@@ -56,24 +60,18 @@ class GrowingStar:
         The partitions of a whole backlog are written in one pass, which keeps the cluster busy and saves a
         scan per file; the loads are then entered one by one. ``weather`` is shaped like the weather fact.
         """
-        # One name per file, which is no more than Spark holds to plan a scan of them.
-        landed = {file.source_file for file in raw_trips.select("source_file").distinct().collect()}
-        pending = sorted(landed.difference(self.loaded_files))
+        # One name per new file, which is no more than Spark holds to plan a scan of them.
+        landed = raw_trips.select("source_file").distinct()
+        pending = sorted(file.source_file for file in landed.subtract(self.read("files")).collect())
+        map_together(self._spark, self._void_unfinished, self._tables.values())
         if not pending:
             return
-        # The suffix keeps these partitions apart from any that a stopped run left under the same numbers.
-        attempt = uuid.uuid4().hex[:8]
-        loads = {name: f"{number:06d}-{attempt}" for number, name in enumerate(pending, len(self._loads) + 1)}
-
+        loads = {name: number for number, name in enumerate(pending, len(self._loads) + 1)}
         additions = self._additions(raw_trips, weather, loads)
-        map_together(
-            self._spark,
-            lambda table: additions[table].write.parquet(self._path(table), mode="append", partitionBy="load"),
-            additions,
-        )
+        map_together(self._spark, lambda table: self._tables[table].replace_partitions(additions[table]), additions)
         for name, load in loads.items():
             self._loads.append({"source_file": name, "load": load})
-            log.info("Added %r to %s as load %s", name, self._folder, load)
+            log.info("Added %r to %s as load %d", name, self._folder, load)
 
     def hour_summary(self) -> DataFrame:
         """Each stored hour with its id, first file, number of trips and weather."""
@@ -84,9 +82,9 @@ class GrowingStar:
             .select("time_id", *HOUR, "first_file", "trips", "temperature", "precipitation", "weathercode")
         )
 
-    def _additions(self, raw_trips: DataFrame, weather: DataFrame, loads: dict[str, str]) -> dict[str, DataFrame]:
+    def _additions(self, raw_trips: DataFrame, weather: DataFrame, loads: dict[str, int]) -> dict[str, DataFrame]:
         """The rows that each table gains, with their ``load``."""
-        files = as_lookup(local_table(self._spark, list(loads.items()), "source_file STRING, load STRING"))
+        files = as_lookup(local_table(self._spark, list(loads.items()), "source_file STRING, load BIGINT"))
         trips = valid_trips(raw_trips.join(files, "source_file"), "load")
 
         stored_hours = self.read("dim_time")
@@ -101,7 +99,13 @@ class GrowingStar:
             "fact_taxi_trip": star.fact_taxi_trip(trips, "load"),
             "dim_time": star.dim_time(unseen, "load", "first_file", after_id=stored_hours.count()),
             "fact_weather": unseen.drop("first_file").join(weather, list(HOUR), "left"),
+            "files": files,
         }
 
-    def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}"
+    def _finished(self, table: str) -> DataFrame:
+        return self._tables[table].read().where(F.col("load") <= len(self._loads))
+
+    def _void_unfinished(self, table: PartitionedTable) -> None:
+        """Empty the partitions of a stopped run, whose numbers may now go to files that bring them no rows."""
+        if unfinished := table.partitions_of(table.read().where(F.col("load") > len(self._loads))):
+            table.replace_exactly(local_table(self._spark, [], table.schema), unfinished)

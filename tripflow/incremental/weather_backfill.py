@@ -2,62 +2,92 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import as_lookup
 from tripflow.schemas import ENRICHED_TRIPS, MEASURES, TRIP_COLUMNS, WEATHER_HOUR
+from tripflow.storage.files import Journal
 from tripflow.storage.parquet import PartitionedTable
-from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _TAXI_HOUR = ["taxi_date", "taxi_hour"]
-_OLD_MEASURES = [f"old_{name}" for name in MEASURES]
 _SALTS_PER_DATE = 16
 
 
 class EnrichedStage:
-    """Enriched trips with one partition per pickup date, so a revised hour rewrites a day and not the table."""
+    """Enriched trips with one partition per pickup date, so a revised hour rewrites a day and not the table.
+
+    Beside the trips lies a small table with each hour's ``first`` and present ``reading``. Revisions are found
+    there, without reading trips, and entered there before any trip changes, so that a stop loses none.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = PartitionedTable(spark, path, ENRICHED_TRIPS, "taxi_date")
+        self._hours_folder = f"{path}/_hours"
 
     def read(self) -> DataFrame:
         """The stored trips."""
         return self._table.read()
 
     def write(self, enriched: DataFrame) -> None:
-        """Replace the stage."""
+        """Replace the stage by trips that have one reading per hour."""
         # Late rows scatter every input split over many dates. Rebalancing gathers them into few files, and the
         # salt keeps a busy date on many tasks even when its rows compress to almost nothing.
         salted = enriched.withColumn("salt", F.spark_partition_id() % _SALTS_PER_DATE)
         self._table.overwrite(salted.hint("rebalance", "taxi_date", "salt"))
+        hours = self.read().select(*_TAXI_HOUR, *MEASURES).distinct()
+        reading = F.struct(*MEASURES)
+        self._enter(hours.select(*_TAXI_HOUR, reading.alias("first"), reading.alias("reading")), pending_dates=[])
 
     def backfill(self, weather: DataFrame) -> DataFrame:
         """Give the stored trips the readings of the hourly ``weather``; hours that it lacks stay as they are.
 
-        Returns the hours that changed, with their former measures under ``old_`` names.
+        Returns the hours that this call revised, with their former measures under ``old_`` names.
         """
-        self._table.finish_update()
-        stored = self.read().select(*_TAXI_HOUR, *MEASURES).distinct().toDF(*_TAXI_HOUR, *_OLD_MEASURES)
-        current = weather.select(*WEATHER_HOUR, F.struct(*MEASURES)).toDF(*_TAXI_HOUR, "reading")
-        old_reading = F.struct(*(F.col(f"old_{name}").alias(name) for name in MEASURES))
-        revised = checkpoint(stored.join(current, _TAXI_HOUR).where(F.col("reading") != old_reading))
+        self._apply_pending()
+        offered = weather.select(*WEATHER_HOUR, F.struct(*MEASURES)).toDF(*_TAXI_HOUR, "offered")
+        compared = self._hours().join(offered, _TAXI_HOUR, "left")
+        revised = compared.where(F.col("offered") != F.col("reading"))
+        if dates := self._table.partitions_of(revised):
+            self._enter(compared.select(*_TAXI_HOUR, "first", F.coalesce("offered", "reading").alias("reading")), dates)
+            self._apply_pending()
+        log.info("Revised the weather of %d dates in %s", len(dates), self._table.path)
+        return revised.select(*_TAXI_HOUR, *_as_old("reading"))
+
+    def revised_trips(self) -> DataFrame:
+        """The trips whose weather is no longer as it was first stored, with first and present measures."""
+        hours = self._hours().where(F.col("first") != F.col("reading")).select(*_TAXI_HOUR, "first")
+        trips = self._table.read(self._table.partitions_of(hours))
+        return trips.join(as_lookup(hours), _TAXI_HOUR).select(*TRIP_COLUMNS, *_as_old("first"), *MEASURES)
+
+    def _journal(self) -> Journal:
+        return Journal(self._spark, f"{self._hours_folder}/journal")
+
+    def _hours(self) -> DataFrame:
+        return self._spark.read.parquet(f"{self._hours_folder}/{self._journal()[-1]['hours']}")
+
+    def _enter(self, hours: DataFrame, pending_dates: list[str]) -> None:
+        journal = self._journal()
+        version = f"version-{len(journal)}"
+        hours.write.parquet(f"{self._hours_folder}/{version}", mode="overwrite")
+        journal.append({"hours": version, "pending_dates": sorted(pending_dates)})
+
+    def _apply_pending(self) -> None:
+        if not (journal := self._journal()):
+            raise FileNotFoundError(f"No enriched stage has been written to {self._table.path}")
+        latest = journal[-1]
 
         def revise(trips: DataFrame) -> DataFrame:
-            readings = as_lookup(revised.select(*_TAXI_HOUR, "reading").distinct())
-            is_revised = F.col("reading").isNotNull()
-            return trips.join(readings, _TAXI_HOUR, "left").withColumns(
-                {name: F.when(is_revised, F.col("reading")[name]).otherwise(F.col(name)) for name in MEASURES}
-            )
-
-        dates = self._table.partitions_of(revised)
-        self._table.update_partitions(dates, revise)
-        log.info("Revised the weather of %d dates in %s", len(dates), self._table.path)
-        return revised.drop("reading")
+            hours = self._hours().where(F.col("taxi_date").isin(latest["pending_dates"]))
+            return trips.drop(*MEASURES).join(as_lookup(hours.select(*_TAXI_HOUR, "reading.*")), _TAXI_HOUR, "left")
+
+        if latest["pending_dates"]:
+            self._table.update_partitions(latest["pending_dates"], revise, update_id=latest["hours"])
+            journal.append(latest | {"pending_dates": []})
+
 
-    def trips_in(self, revised_hours: DataFrame) -> DataFrame:
-        """The stored trips of the hours that ``backfill`` returned, with former and present measures."""
-        trips = self._table.read(self._table.partitions_of(revised_hours))
-        return trips.join(as_lookup(revised_hours), _TAXI_HOUR).select(*TRIP_COLUMNS, *_OLD_MEASURES, *MEASURES)
+def _as_old(reading: str) -> list[Column]:
+    return [F.col(reading)[name].alias(f"old_{name}") for name in MEASURES]

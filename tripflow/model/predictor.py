@@ -24,33 +24,33 @@ DRY_AND_RAINY = {
 
 @dataclass(frozen=True)
 class DemandPredictor:
-    """Predicts trips per zone and hour for batch or streaming DataFrames."""
+    """Predicts trips per zone and hour for batch or streaming DataFrames. It learnt from ``training_days``."""
 
     model: PipelineModel
     settings: ModelSettings
+    training_days: frozenset[str] = frozenset()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "DemandPredictor":
-        """The model at ``path``, else at ``spark.tripflow.modelPath``, else at ``models/demand``.
-
-        Raises ``FileNotFoundError`` if there is none.
-        """
-        path = path or spark.conf.get(MODEL_PATH_SETTING, DEFAULT_MODEL_PATH)
+        """The model at ``model_location``. Raises ``FileNotFoundError`` if there is none."""
+        path = model_location(spark, path)
         if not (versions := saved_versions(spark, path)):
             raise FileNotFoundError(f"There is no demand model at {path}; train one first")
         newest = versions[-1]
         settings = ModelSettings(**newest["settings"] | {"features": tuple(newest["settings"]["features"])})
-        return cls(PipelineModel.read().session(spark).load(f"{path}/{newest['folder']}"), settings)
+        model = PipelineModel.read().session(spark).load(f"{path}/{newest['folder']}")
+        return cls(model, settings, frozenset(newest.get("training_days", ())))
 
-    def save(self, spark: SparkSession, path: str) -> str:
-        """Make this the model at ``path``, in place of any earlier one, and return its own folder in there.
+    def save(self, spark: SparkSession, path: str | None = None, **notes: object) -> str:
+        """Make this the model at ``model_location``, in place of any earlier one, and return its own folder in there.
 
         It is written as a new version, which counts once it is entered in the journal. Scoring jobs therefore
         never see half a model, and a stop while saving leaves the earlier one in use.
         """
-        folder = f"trees-{uuid.uuid4().hex[:12]}"
+        path, folder = model_location(spark, path), f"trees-{uuid.uuid4().hex[:12]}"
         self.model.write().session(spark).save(f"{path}/{folder}")
-        saved_versions(spark, path).append({"folder": folder, "settings": asdict(self.settings)})
+        version = {"folder": folder, "settings": asdict(self.settings), "training_days": sorted(self.training_days)}
+        saved_versions(spark, path).append(version | notes)
         return f"{path}/{folder}"
 
     @property
@@ -87,6 +87,11 @@ class DemandPredictor:
         return self.predict(rows)
 
 
+def model_location(spark: SparkSession, path: str | None = None) -> str:
+    """Where models are saved and loaded: ``path``, else ``spark.tripflow.modelPath``, else ``models/demand``."""
+    return path or spark.conf.get(MODEL_PATH_SETTING, DEFAULT_MODEL_PATH)
+
+
 def saved_versions(spark: SparkSession, path: str) -> Journal:
     """The ``folder`` and ``settings`` of each model that was saved at ``path``, oldest first."""
     return Journal(spark, f"{path}/versions")

@@ -11,7 +11,7 @@ from tripflow.concurrency import map_together
 from tripflow.functions import clock
 from tripflow.functions.numbers import mean_squared_error
 from tripflow.model.features import FEATURES, LABEL, PREDICTION
-from tripflow.model.predictor import DemandPredictor
+from tripflow.model.predictor import DemandPredictor, model_location, saved_versions
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.model.training import fit_model
 from tripflow.operators.demand import with_conditions, zone_hour_counts_by
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 UNSEEN_DAYS = 7
 # Fixed, so that a candidate is the same whether it is fitted alone or as part of a backlog.
-_TASK_SHARE = 1 / 3
+_TASK_SHARE = 1 / 4
 
 _DECISION_SCHEMA = """
     landed_month STRING, training_rows BIGINT, unseen_from STRING, unseen_to STRING, unseen_rows BIGINT,
@@ -41,26 +41,22 @@ class _Candidate(NamedTuple):
 
 
 class ModelRegistry:
-    """Promoted models and the decisions about them, in one folder.
+    """The model in service at a model path, and the decisions about it.
 
-    A model is saved under its month and goes into service when its decision is recorded, so a stop at any
-    point leaves a whole model in service.
+    The champion is whatever ``DemandPredictor.load`` finds at that path, however it got there. A promotion saves
+    the candidate to the same path, so every scoring job follows it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, model_path: str | None = None):
         self._spark = spark
-        self._folder = folder
-        self._decisions = Journal(spark, f"{folder}/decisions")
+        self._path = model_location(spark, model_path)
+        self._decisions = Journal(spark, f"{self._path}/decisions")
 
     @property
     def serving_month(self) -> str | None:
-        """The month whose model is in service, or None before the first promotion."""
-        return self._decisions[-1]["serving_month"] if self._decisions else None
-
-    @property
-    def serving_path(self) -> str | None:
-        """Where ``DemandPredictor.load`` finds the model in service."""
-        return self.serving_month and self._model_path(self.serving_month)
+        """The month whose candidate is in service; None without a model, or for one that was trained otherwise."""
+        promotion = self._last_promotion()
+        return promotion and promotion["landed_month"]
 
     def decisions(self) -> DataFrame:
         """One row per landed month: both models' errors, and whose model is in service afterwards."""
@@ -68,60 +64,74 @@ class ModelRegistry:
         return local_table(self._spark, rows, _DECISION_SCHEMA)
 
     def catch_up(self, cleaned: DataFrame, weather: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
-        """Decide, in order, on every monthly file in ``cleaned`` that is newer than the last decision.
+        """Decide, in order, on every monthly file in ``cleaned`` that has no decision yet, however late it landed.
 
-        A month's candidate learns from the trips that had landed by then, except that month's last seven
-        days, on which it is compared. Candidates do not depend on each other and are fitted side by side.
+        A month's candidate learns from that month and all decided before it, except the last seven days of the
+        newest of them. It is compared on those of these days that the champion has not learnt from either; if there
+        are none, the champion stays. Candidates do not depend on each other and are fitted side by side.
         """
-        # A supplement has no month of its own; its trips count as landing in the month they happened.
-        pickup_month = clock.month_text("pickup_date")
-        counts = zone_hour_counts_by(cleaned, "month").withColumn("landed", F.coalesce("month", pickup_month))
-        demand = checkpoint(with_conditions(counts, weather))
-
-        decided = max((entry["landed_month"] for entry in self._decisions), default="")
-        new_months = demand.where((F.col("month") == pickup_month) & (F.col("month") > decided))
-        last_days = sorted(new_months.groupBy("month").agg(F.max(clock.day_of("pickup_date"))).collect())
-
-        champion = self.serving_path and DemandPredictor.load(self._spark, self.serving_path)
-        for candidate in map_together(self._spark, lambda row: _fit_candidate(demand, *row, settings), last_days):
+        decided = {entry["landed_month"] for entry in self._decisions}
+        # A stop may have come between saving a model and recording the decision, which the model carries too.
+        if (promotion := self._last_promotion()) and promotion["landed_month"] not in decided:
+            self._decisions.append(promotion)
+            decided.add(promotion["landed_month"])
+
+        demand = checkpoint(with_conditions(zone_hour_counts_by(cleaned, "month"), weather))
+        on_time = demand.where(F.col("month") == clock.month_text("pickup_date"))
+        last_days = dict(on_time.groupBy("month").agg(F.max(clock.day_of("pickup_date"))).collect())
+        pending = sorted(last_days.keys() - decided)
+
+        def fit(month: str) -> _Candidate:
+            known = [other for other in last_days if other in decided or other <= month]
+            return _fit_candidate(demand, month, pending[pending.index(month) + 1 :], last_days[max(known)], settings)
+
+        champion = DemandPredictor.load(self._spark, self._path) if saved_versions(self._spark, self._path) else None
+        for candidate in map_together(self._spark, fit, pending):
             if self._decide(candidate, champion):
                 champion = candidate.predictor
 
+    def _last_promotion(self) -> dict | None:
+        versions = saved_versions(self._spark, self._path)
+        return versions[-1].get("decision") if versions else None
+
     def _decide(self, candidate: _Candidate, champion: DemandPredictor | None) -> bool:
-        candidate_rmse = _rmse(candidate.predictor, candidate.unseen)
-        champion_rmse = None if champion is None else _rmse(champion, candidate.unseen)
-        promoted = candidate.training_rows > 0 and (champion is None or candidate_rmse < champion_rmse)
-        if promoted:
-            candidate.predictor.save(self._spark, self._model_path(candidate.month))
+        unseen = candidate.unseen
+        if champion is not None:
+            unseen = unseen.where(~F.col("pickup_date").isin(sorted(champion.training_days)))
+        candidate_rmse = _rmse(candidate.predictor, unseen)
+        champion_rmse = champion and _rmse(champion, unseen)
+        is_better = champion is None or (candidate_rmse is not None and candidate_rmse < champion_rmse)
+        promoted = candidate.training_rows > 0 and is_better
         decision = {
             "landed_month": candidate.month,
             "training_rows": candidate.training_rows,
             "unseen_from": candidate.unseen_from.isoformat(),
             "unseen_to": candidate.unseen_to.isoformat(),
-            "unseen_rows": candidate.unseen.count(),
+            "unseen_rows": unseen.count(),
             "candidate_rmse": candidate_rmse,
             "champion_month": self.serving_month,
             "champion_rmse": champion_rmse,
             "promoted": promoted,
             "serving_month": candidate.month if promoted else self.serving_month,
         }
+        if promoted:
+            candidate.predictor.save(self._spark, self._path, decision=decision)
         self._decisions.append(decision)
         log.info("Retrained: %s", decision)
         return promoted
 
-    def _model_path(self, month: str) -> str:
-        return f"{self._folder}/models/{month}"
-
 
-def _rmse(predictor: DemandPredictor, rows: DataFrame) -> float:
+def _rmse(predictor: DemandPredictor, rows: DataFrame) -> float | None:
     # Most zone-hours have one trip, so absolute error would favour a model that always says one.
     return predictor.predict(rows).agg(F.sqrt(mean_squared_error(LABEL, PREDICTION))).first()[0]
 
 
-def _fit_candidate(demand: DataFrame, month: str, last_day: datetime.date, settings: ModelSettings) -> _Candidate:
-    known = checkpoint(
-        demand.where(F.col("landed") <= month).groupBy("pickup_date", *FEATURES).agg(F.sum(LABEL).alias(LABEL))
-    )
+def _fit_candidate(
+    demand: DataFrame, month: str, still_to_land: list[str], last_day: datetime.date, settings: ModelSettings
+) -> _Candidate:
+    # A supplement has no month of its own; its trips count as landing in the month they happened.
+    has_landed = ~F.coalesce("month", clock.month_text("pickup_date")).isin(still_to_land)
+    known = checkpoint(demand.where(has_landed).groupBy("pickup_date", *FEATURES).agg(F.sum(LABEL).alias(LABEL)))
     day, first_unseen = clock.day_of("pickup_date"), last_day - datetime.timedelta(days=UNSEEN_DAYS - 1)
     training = known.where(day < first_unseen)
     unseen = known.where(day.between(first_unseen, last_day))

@@ -6,7 +6,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.concurrency import over_all_cores
@@ -27,8 +27,10 @@ _MISSING = -9999.0
 _LIMIT = 1e30
 _VECTOR = "_model_features"
 
+FIT_TASKS_SETTING = "spark.tripflow.fitTasks"
 
-def train_and_save(demand: DataFrame, path: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+
+def train_and_save(demand: DataFrame, path: str | None, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit on four fifths of ``demand``, save the model at ``path`` and test it, as read back, on the rest.
 
     Returns all rows with ``held_out``, their prediction, and the held-out ``mae`` and ``r2_pct``, which are
@@ -54,16 +56,17 @@ def fit_model(
     predicts zero.
 
     ``training`` is read twice, so rows that are costly to compute should be stored first. A ``task_share``
-    below 1 uses fewer tasks, which is slower but cheaper, and suits many fits side by side.
+    below 1 uses that share of ``fit_tasks``, which is slower but cheaper, and suits many fits side by side.
     """
     rows = training.select(*settings.features, LABEL)
-    row_count = rows.count()
-    if row_count == 0:
+    day = "pickup_date" if "pickup_date" in training.columns else F.lit(None)
+    days = {value for (value,) in training.select(day).distinct().collect()}
+    if not days:
         log.warning("There are no training rows; the model will predict zero")
         rows = rows.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in rows.columns))
 
     preparation = _preparation(settings.features)
-    tasks = max(1, math.ceil(task_share * _fastest_task_count(row_count)))
+    tasks = math.ceil(task_share * fit_tasks(rows.sparkSession))
     in_fixed_order = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     trees = GBTRegressor(
         featuresCol=_VECTOR,
@@ -78,7 +81,17 @@ def fit_model(
         seed=settings.seed,
     )
     vectors = checkpoint(preparation.transform(in_fixed_order).select(_VECTOR, LABEL))
-    return DemandPredictor(PipelineModel([*preparation.stages, trees.fit(vectors)]), settings)
+    model = PipelineModel([*preparation.stages, trees.fit(vectors)])
+    return DemandPredictor(model, settings, frozenset(str(value) for value in days if value))
+
+
+def fit_tasks(spark: SparkSession) -> int:
+    """The number of tasks of a fit: ``spark.tripflow.fitTasks``, by default half the cluster's cores.
+
+    Each tree level scans the rows, which more tasks speed up, and then merges one set of histograms per task,
+    which they slow down. The two balance at about the square root of the rows over 5,000.
+    """
+    return int(spark.conf.get(FIT_TASKS_SETTING, None) or math.ceil(spark.sparkContext.defaultParallelism / 2))
 
 
 def _preparation(features: tuple[str, ...]) -> PipelineModel:
@@ -93,9 +106,3 @@ def _preparation(features: tuple[str, ...]) -> PipelineModel:
             VectorAssembler(inputCols=list(filled), outputCol=_VECTOR),
         ]
     )
-
-
-def _fastest_task_count(row_count: int) -> float:
-    # Each tree level scans the rows, which more tasks speed up, and then merges one set of histograms per
-    # task, which they slow down. The two costs balance at a square root.
-    return math.sqrt(row_count / 5000)

@@ -10,6 +10,7 @@ from tripflow.operators.demand import TRAINING_MONTHS, in_months, zone_hour_coun
 from tripflow.operators.flows import pickups_and_dropoffs, route_counts
 from tripflow.operators.ordering import number_hours
 from tripflow.operators.star import location_matches, trips_per_hour
+from tripflow.operators.weather import RECENCY
 from tripflow.schemas import HOUR, MEASURES, WEATHER_HOUR
 from tripflow.storage.scratch import checkpoint
 
@@ -22,7 +23,7 @@ def weather_conflicts(readings: DataFrame) -> DataFrame:
             F.count("*").alias("readings"),
             F.count_distinct(F.struct(*MEASURES)).alias("versions"),
             F.count_distinct("payload_id").alias("payloads"),
-            F.max(F.struct("fetched_at", "payload_id"))["payload_id"].alias("winning_payload_id"),
+            F.max(F.struct(*RECENCY))["payload_id"].alias("winning_payload_id"),
         )
         .where(F.col("versions") > 1)
     )

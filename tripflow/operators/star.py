@@ -8,7 +8,6 @@ from tripflow.functions.categories import time_category
 from tripflow.functions.text import missing_to_null
 from tripflow.operators.ordering import number_hours
 from tripflow.schemas import HOUR, MEASURES, PICKUP, STAR
-from tripflow.storage.scratch import checkpoint
 
 
 def trips_per_hour(trips: DataFrame, *further_keys: str) -> DataFrame:
@@ -54,13 +53,16 @@ def fact_taxi_trip(trips: DataFrame, *kept: str) -> DataFrame:
     return dated.select(*STAR["fact_taxi_trip"].names, *kept)
 
 
-def trip_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The three tables that come from trips, by name. The two hourly ones share a single pass."""
-    hours = checkpoint(fact_weather(enriched))
+def zone_hours(enriched: DataFrame) -> DataFrame:
+    """``trips`` per file month, hour and zone with the hour's weather: all that later stages need of the trips."""
+    return trips_per_hour(enriched, "month", "pulocationid", *MEASURES)
+
+
+def hourly_tables(counts: DataFrame) -> dict[str, DataFrame]:
+    """The time dimension and the weather fact of ``zone_hours``, by name."""
     return {
-        "dim_time": dim_time(hours.select(*HOUR).distinct()),
-        "fact_weather": hours,
-        "fact_taxi_trip": fact_taxi_trip(enriched),
+        "dim_time": dim_time(counts.select(*HOUR).distinct()),
+        "fact_weather": counts.select(*HOUR, *MEASURES).distinct().toDF(*STAR["fact_weather"].names),
     }
 
 

@@ -1,6 +1,6 @@
 """Trip totals for exports and dashboards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
@@ -15,14 +15,17 @@ def time_category_counts(trips: DataFrame) -> DataFrame:
     return trips.groupBy(time_category("pickup_hour").alias("time_category")).count()
 
 
-def trips_per_zone(trips: DataFrame) -> DataFrame:
-    """Trips per pickup zone, known to the lookup or not, by ascending zone id."""
-    return trips.groupBy("pulocationid").agg(F.count("*").alias("total_trip")).orderBy("pulocationid")
+def trips_per_zone(trips: DataFrame, counted_in: str | None = None) -> DataFrame:
+    """Trips per pickup zone, known to the lookup or not, by ascending zone id.
+
+    Rows that each stand for several trips have that number in the column ``counted_in``.
+    """
+    return trips.groupBy("pulocationid").agg(_trips(counted_in).alias("total_trip")).orderBy("pulocationid")
 
 
-def trips_per_borough(trips: DataFrame, locations: DataFrame) -> DataFrame:
+def trips_per_borough(trips: DataFrame, locations: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Trips per pickup borough, busiest first. Unknown zones drop out and null is a borough of its own."""
-    per_zone = trips.groupBy(F.col("pulocationid").alias("location_id")).count()
+    per_zone = trips.groupBy(F.col("pulocationid").alias("location_id")).agg(_trips(counted_in).alias("count"))
     return _sum_by_borough(per_zone, locations).orderBy(F.desc("total_trip"), F.asc_nulls_last("borough"))
 
 
@@ -33,6 +36,10 @@ def daily_trips_per_borough(trips: DataFrame, locations: DataFrame) -> DataFrame
     return _sum_by_borough(dated, locations, "pickup_date")
 
 
+def _trips(counted_in: str | None) -> Column:
+    return F.sum(counted_in) if counted_in else F.count("*")
+
+
 def _sum_by_borough(per_zone: DataFrame, locations: DataFrame, *keys: str) -> DataFrame:
     return (
         per_zone.join(location_matches(locations, "borough"), "location_id")

@@ -10,7 +10,7 @@ from tripflow.operators.joins import MAX_BROADCAST_BYTES, as_lookup
 from tripflow.schemas import MEASURES, PICKUP, WEATHER_HOUR
 
 # Of two readings of one hour, the one that sorts later by these columns is the newer.
-RECENCY = ("fetched_at", "payload_id", "position")
+RECENCY = ("fetched_at", "file_name", "payload_id", "position")
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas
 from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
-from tripflow.operators.cleaning import valid_trips
+from tripflow.operators.cleaning import ingested_trips, valid_trips
 from tripflow.operators.demand import TRAINING_MONTHS, hourly_demand
 from tripflow.operators.star import dim_location
 from tripflow.operators.weather import by_pickup_hour, enrich_with_weather, hourly_weather
-from tripflow.sources.trips import read_trip_files
+from tripflow.plans.warehouse import Warehouse
+from tripflow.sources.trips import Delivery, read_trip_files
 from tripflow.sources.weather import parse_payloads, read_weather_files, readings
 from tripflow.sources.zones import newest_zone_file, parse_zone_records, read_zone_file, usable_zones
 from tripflow.storage import files
@@ -36,6 +37,7 @@ class Dataset:
     - ``score_requests``, ``score_scenarios``: feature rows for the demand model.
 
     Where one of the first four is absent, the files as they landed are read instead; see ``LANDED_FORMS``.
+    The folder may also be a warehouse. Trips, weather and zones are then read from its stored stages.
     """
 
     spark: SparkSession
@@ -45,6 +47,16 @@ class Dataset:
         """Where a table, or its landed form, is."""
         return f"{self.folder}/{LANDED_FORMS[table]}" if self._is_landed(table) else f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        """Whether a table is there in either form."""
+        return files.exists(self.spark, self.path(table))
+
+    def warehouse(self) -> Warehouse | None:
+        """This folder as a warehouse, if it holds stored trip stages and no raw trips."""
+        stages = (f"{self.folder}/{stage}" for stage in ("taxi_processed", "taxi_cleaned", "taxi_weather"))
+        is_one = any(files.exists(self.spark, stage) for stage in stages) and not self.has("raw_trips")
+        return Warehouse(self.spark, self.folder) if is_one else None
+
     def _is_landed(self, table: str) -> bool:
         return table in LANDED_FORMS and not files.exists(self.spark, f"{self.folder}/{table}.parquet")
 
@@ -57,10 +69,16 @@ class Dataset:
         """The first delivery of trip files."""
         return self._delivery("raw_trips")
 
-    def trips_to_ingest(self, year: int = DEFAULT_YEAR) -> DataFrame:
+    def first_delivery(self, year: int = DEFAULT_YEAR) -> Delivery:
         """The first delivery for storing: in either form it fails if a trip column is not there."""
-        pattern = year_glob(year) if self._is_landed("raw_trips") else "*"
-        return read_trip_files(self.spark, self.path("raw_trips"), pattern)
+        return Delivery(self.spark, self.path("raw_trips"), year_glob(year) if self._is_landed("raw_trips") else "*")
+
+    def ingested_trips(self) -> DataFrame:
+        """The rows of the year's files with their file month."""
+        if store := self.warehouse():
+            return store.ingested()
+        delivery = self.first_delivery()
+        return ingested_trips(read_trip_files(self.spark, delivery.path, delivery.pattern))
 
     def reissued_trips(self) -> DataFrame:
         """The second delivery of trip files."""
@@ -88,7 +106,7 @@ class Dataset:
 
     def trips(self) -> DataFrame:
         """The cleaned trips of all files."""
-        return valid_trips(self.raw_trips())
+        return store.cleaned() if (store := self.warehouse()) else valid_trips(self.raw_trips())
 
     def readings(self) -> DataFrame:
         """All readings of the sound payloads."""
@@ -96,7 +114,7 @@ class Dataset:
 
     def hourly_weather(self) -> DataFrame:
         """The newest reading of each hour."""
-        return hourly_weather(self.readings())
+        return store.hourly_weather() if (store := self.warehouse()) else hourly_weather(self.readings())
 
     def pickup_weather(self) -> DataFrame:
         """The hourly weather, shaped like the weather fact."""
@@ -104,11 +122,13 @@ class Dataset:
 
     def enriched_trips(self) -> DataFrame:
         """The cleaned trips with their hour's weather."""
+        if store := self.warehouse():
+            return store.enriched()
         return enrich_with_weather(self.trips(), self.hourly_weather())
 
     def locations(self) -> DataFrame:
         """The location dimension."""
-        return dim_location(self.zone_lookup())
+        return store.star_table("dim_location") if (store := self.warehouse()) else dim_location(self.zone_lookup())
 
     def newest_locations(self) -> DataFrame:
         """The location dimension as the newest landed zone file would make it."""

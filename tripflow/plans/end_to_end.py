@@ -1,26 +1,29 @@
-"""All stages from landed files to exports and model, restartable after a stop."""
+"""All stages from landed files to exports and model: incremental by month, and restartable after a stop."""
 
 import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import clock
 from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
-from tripflow.model.predictor import DemandPredictor
+from tripflow.functions.numbers import checksum, is_finite
+from tripflow.incremental.deliveries import IngestedMonths
+from tripflow.incremental.reissues import screen_reissue
+from tripflow.model.predictor import DemandPredictor, saved_versions
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.model.training import train_and_save
-from tripflow.operators.demand import hourly_demand
-from tripflow.operators.star import trip_tables
 from tripflow.plans.dataset import Dataset
-from tripflow.plans.warehouse import Warehouse
-from tripflow.schemas import STAR
-from tripflow.sources.trips import read_trip_files
+from tripflow.plans.warehouse import HOURLY_TABLES, REFUSED_FILES, Warehouse
+from tripflow.schemas import PICKUP
+from tripflow.sources.trips import Delivery, read_trip_files
 from tripflow.sources.weather import read_weather_files
 from tripflow.sources.zones import read_zone_file
 from tripflow.storage import files
+from tripflow.storage.files import WHOLE
 
 log = logging.getLogger(__name__)
 
@@ -33,25 +36,25 @@ class Source(NamedTuple):
 
 
 class Inputs(NamedTuple):
-    """Raw trips, weather payloads and the zone lookup. Only the stages that read one need it."""
+    """What has landed. Without an input, the stage that reads it keeps the output that it has."""
 
-    trips: Source | None = None
+    trips: Delivery | None = None
     weather: Source | None = None
     zones: Source | None = None
-
-    def required(self, name: str) -> Source:
-        """The input of this name, which must have been given."""
-        if (source := getattr(self, name)) is None:
-            raise ValueError(f"The location of the {name} input is missing")
-        return source
+    reissued: Source | None = None
 
     @classmethod
-    def of_dataset(cls, data: Dataset) -> "Inputs":
-        """The tables of a dataset folder."""
+    def of_dataset(cls, data: Dataset, with_reissue: bool = False) -> "Inputs":
+        """Those of its tables that a dataset folder holds."""
+
+        def source(table: str, read: Callable[[], DataFrame]) -> Source | None:
+            return Source(data.path(table), read) if data.has(table) else None
+
         return cls(
-            Source(data.path("raw_trips"), data.trips_to_ingest),
-            Source(data.path("weather_payloads"), data.weather_payloads),
-            Source(data.path("zone_lookup"), data.zone_lookup),
+            data.first_delivery() if data.has("raw_trips") else None,
+            source("weather_payloads", data.weather_payloads),
+            source("zone_lookup", data.zone_lookup),
+            source("reissued_trips", data.reissued_trips) if with_reissue else None,
         )
 
     @classmethod
@@ -61,93 +64,71 @@ class Inputs(NamedTuple):
         trips: str | None,
         weather: str | None,
         zones: str | None,
+        reissued: str | None = None,
         year: int = DEFAULT_YEAR,
     ) -> "Inputs":
-        """A folder of monthly Parquet files, a folder of JSON answers and the lookup's CSV file."""
+        """Folders of monthly Parquet files, first and corrected, a folder of JSON answers and the lookup's CSV."""
         spark = warehouse.spark
         return cls(
-            trips and Source(trips, lambda: read_trip_files(spark, trips, year_glob(year))),
+            trips and Delivery(spark, trips, year_glob(year)),
             weather and Source(weather, lambda: read_weather_files(spark, weather)),
             zones and Source(zones, lambda: warehouse.load_zones(read_zone_file(spark, zones))),
+            reissued and Source(reissued, lambda: read_trip_files(spark, reissued)),
         )
 
 
 class Stage(NamedTuple):
-    """A step that fills the folders in ``outputs`` from the inputs and earlier stages named in ``needs``."""
+    """A step that works on the inputs and earlier stages named in ``needs``.
 
-    needs: list[str]
-    outputs: list[str]
-    run: Callable[[], object]
-    settings: object = None
+    A stage ``by_month`` is given the file months to rewrite, or None for all. It runs when something that it needs
+    has changed, except for the needs in ``judged_by``: of those only what the given function returns counts.
+    """
 
+    needs: list[str]
+    run: Callable[..., object]
+    by_month: bool = False
+    judged_by: Mapping[str, Callable[[], Mapping[str, object]]] = {}
 
-def _stages(inputs: Inputs, store: Warehouse, year: int, settings: ModelSettings) -> dict[str, Stage]:
-    """The stages in order. Zones have their own, so that a new lookup does not rewrite the trips."""
-    from_trips = [name for name in STAR if name != "dim_location"]
 
-    def trips() -> DataFrame:
-        return store.star_table("fact_taxi_trip")
+def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) -> dict[str, Stage]:
+    """The stages after ingest, in order. Only those by month read trips; the others read their hourly counts."""
+    model = store.path("model")
 
-    def demand() -> DataFrame:
-        return hourly_demand(trips(), store.star_table("fact_weather"))
+    @cache
+    def demand_state() -> dict[str, object]:
+        demand = store.demand()
+        return {WHOLE: demand.agg(checksum(*demand.columns)).first()[0]}
 
+    by_demand = {"publish_trips": demand_state}
     return {
-        "ingest": Stage(
-            needs=["trips"],
-            outputs=["taxi_processed"],
-            run=lambda: store.ingest(inputs.trips.read(), year),
-            settings=year,
-        ),
-        "clean": Stage(
-            needs=["ingest"],
-            outputs=["taxi_cleaned"],
-            run=lambda: store.clean(store.ingested()),
-        ),
+        "clean": Stage(["ingest"], store.clean_months, by_month=True),
+        "load_weather": Stage(["weather"], lambda: store.load_weather(inputs.weather.read())),
         "enrich": Stage(
-            needs=["clean", "weather"],
-            outputs=["hourly_weather", "taxi_weather"],
-            run=lambda: store.enrich(store.cleaned(), store.load_weather(inputs.weather.read())),
-        ),
-        "publish_trips": Stage(
-            needs=["enrich"],
-            outputs=[f"star/{name}" for name in from_trips],
-            run=lambda: store.publish(trip_tables(store.enriched())),
-        ),
-        "publish_zones": Stage(
-            needs=["zones"],
-            outputs=["star/dim_location"],
-            run=lambda: store.publish_zones(inputs.zones.read()),
-        ),
-        "export_trips": Stage(
-            needs=["publish_trips"],
-            outputs=[f"exports/star/{name}" for name in from_trips],
-            run=lambda: store.export_star(from_trips),
-        ),
-        "export_zones": Stage(
-            needs=["publish_zones"],
-            outputs=["exports/star/dim_location"],
-            run=lambda: store.export_star(["dim_location"]),
-        ),
-        "zone_totals": Stage(
-            needs=["publish_trips"],
-            outputs=["exports/total_trips_per_zone"],
-            run=lambda: store.export_zone_totals(trips()),
+            ["clean", "load_weather"],
+            store.enrich_months,
+            by_month=True,
+            judged_by={"load_weather": store.weather_checksums},
         ),
+        "publish_trips": Stage(["enrich"], lambda months: store.publish_trips(store.enriched(), months), by_month=True),
+        "publish_hours": Stage(["publish_trips"], store.publish_hours),
+        "publish_zones": Stage(["zones"], lambda: store.publish_zones(inputs.zones.read())),
+        "export_trips": Stage(["publish_trips"], store.export_trips, by_month=True),
+        "export_hours": Stage(["publish_hours"], lambda: store.export_star(HOURLY_TABLES)),
+        "export_zones": Stage(["publish_zones"], lambda: store.export_star(["dim_location"])),
+        "zone_totals": Stage(["publish_trips"], lambda: store.export_zone_totals(store.zone_hours(), "trips")),
         "borough_totals": Stage(
-            needs=["publish_trips", "publish_zones"],
-            outputs=["exports/total_trips_per_borough"],
-            run=lambda: store.export_borough_totals(trips(), store.star_table("dim_location")),
+            ["publish_trips", "publish_zones"],
+            lambda: store.export_borough_totals(store.zone_hours(), store.star_table("dim_location"), "trips"),
         ),
         "train": Stage(
-            needs=["publish_trips"],
-            outputs=["model"],
-            run=lambda: train_and_save(demand(), store.path("model"), settings),
-            settings=settings,
+            ["publish_trips"],
+            lambda: train_and_save(store.demand(), model, settings),
+            judged_by=by_demand | {"settings": lambda: {WHOLE: settings}},
         ),
         "export_predictions": Stage(
-            needs=["publish_trips", "train"],
-            outputs=["exports/fact_predicted_demand"],
-            run=lambda: store.export_predictions(demand(), DemandPredictor.load(store.spark, store.path("model"))),
+            ["publish_trips", "train"],
+            lambda: store.export_predictions(store.demand(), DemandPredictor.load(store.spark, model)),
+            judged_by=by_demand | {"train": lambda: {WHOLE: saved_versions(store.spark, model)[-1]["folder"]}},
         ),
     }
 
@@ -159,63 +140,120 @@ def run_stages(
     year: int = DEFAULT_YEAR,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> list[str]:
-    """Bring all stages, or ``only`` some, up to date in order, and return the names of those that ran.
+    """Bring all stages, or ``only`` some, up to date in order, and return the names of those that wrote anything.
 
-    A finished stage leaves a receipt that names the state of its output files and of what it read. It is
-    skipped while both still match, so a stop halfway or a newly landed file makes it run again, and no stage
-    builds on an output without a receipt.
+    A finished stage leaves receipts that name the state of its output files and of what it read, for each file
+    month if it holds trips. Whatever still matches is skipped, so a newly landed or corrected month is the only one
+    whose trips are read. A stop halfway makes the part run again, and no stage builds on one without a receipt.
     """
-    spark, stages = warehouse.spark, _stages(inputs, warehouse, year, settings)
-    if unknown := set(only or ()).difference(stages):
-        raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(stages)}.")
-
-    @cache
-    def receipts(name: str) -> str:
-        """The folder, within the warehouse, for receipts of a stage's output as it is now."""
-        outputs = [warehouse.path(folder) for folder in stages[name].outputs]
-        return f"_finished/{name}/{files.fingerprint(spark, outputs)}"
-
-    def state_of(need: str) -> str:
-        if need not in stages:
-            return files.fingerprint(spark, [inputs.required(need).path])
-        if not files.exists(spark, warehouse.path(receipts(need))):
-            raise RuntimeError(f"Stage {need} has no finished output in {warehouse.root}; run it first")
-        return receipts(need)
-
+    run = _Run(inputs, warehouse, _later_stages(inputs, warehouse, settings))
+    names = ["ingest", *run.stages]
+    if unknown := set(only or ()).difference(names):
+        raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(names)}.")
     ran = []
-    for name, stage in stages.items():
-        if only is not None and name not in only:
-            continue
-        read = files.digest([*map(state_of, stage.needs), stage.settings])
-        if files.exists(spark, warehouse.path(f"{receipts(name)}/{read}")):
-            log.info("Stage %s is up to date", name)
-            continue
-        log.info("Running stage %s", name)
-        stage.run()
-        receipts.cache_clear()
-        files.write_note(spark, warehouse.path(f"{receipts(name)}/{read}"), {"stage": name, "needs": stage.needs})
-        ran.append(name)
+    for name in names:
+        if only is None or name in only:
+            if run.ingest(year) if name == "ingest" else run.update(name):
+                ran.append(name)
+            log.info("Stage %s %s", name, "has run" if name in ran else "is up to date")
     return ran
 
 
+class _Run:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, stages: dict[str, Stage]):
+        self.stages = stages
+        self._inputs = inputs
+        self._warehouse = warehouse
+        self._ledger = cache(warehouse.ledger)
+
+    def ingest(self, year: int) -> bool:
+        months, written = IngestedMonths(self._warehouse.ingested_table, self._ledger("ingest")), set()
+        if self._inputs.trips:
+            written |= months.load(self._inputs.trips, year)
+        elif not self._ledger("ingest").has_run:
+            raise ValueError("The location of the trips input is missing")
+        if reissued := self._inputs.reissued:
+            written |= months.correct(screen_reissue(reissued.read(), self._warehouse.path(REFUSED_FILES), year), year)
+        return bool(written)
+
+    def update(self, name: str) -> bool:
+        stage, ledger = self.stages[name], self._ledger(name)
+        for need in set(stage.needs).intersection(Inputs._fields):
+            if not getattr(self._inputs, need):
+                if ledger.has_run:
+                    return False
+                raise ValueError(f"The location of the {need} input is missing")
+
+        reads = self._reads(stage)
+        stale = ledger.stale(reads)
+        if ledger.has_run and not stale:
+            return False
+        if stage.by_month and ledger.has_run and WHOLE not in stale:
+            stage.run(stale)
+            ledger.sign({month: reads.get(month) for month in stale})
+        else:
+            stage.run(*[None] * stage.by_month)
+            ledger.sign_all(reads)
+        return True
+
+    def _reads(self, stage: Stage) -> dict[str, str]:
+        """For each part of a stage's output, a digest of what it would be made from now."""
+        states = {need: self._state(need) for need in stage.needs}
+        states |= {need: judge() for need, judge in stage.judged_by.items()}
+        if not stage.by_month:
+            return {WHOLE: files.digest(states)}
+        return {part: files.digest([state.get(part) for state in states.values()]) for part in states[stage.needs[0]]}
+
+    def _state(self, need: str) -> Mapping[str, object]:
+        if need in Inputs._fields:
+            return {WHOLE: files.fingerprint(self._warehouse.spark, [getattr(self._inputs, need).path])}
+        ledger = self._ledger(need)
+        if not ledger.has_run or ledger.broken():
+            months = "".join(f" for month {month}" for month in sorted(ledger.broken()) if month != WHOLE)
+            advice = "run it with that month's file" if need == "ingest" and months else "run it first"
+            raise RuntimeError(f"Stage {need} has no finished output{months} in {self._warehouse.root}; {advice}")
+        return ledger.versions()
+
+
+def _outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "taxi_processed": warehouse.ingested(),
+        "taxi_cleaned": warehouse.cleaned(),
+        "taxi_weather": warehouse.enriched(),
+        **warehouse.star_tables(),
+        "total_trips_per_zone": warehouse.zone_totals(),
+        "total_trips_per_borough": warehouse.borough_totals(),
+        "fact_predicted_demand": warehouse.predictions().withColumnRenamed("total_demand", "total_trip"),
+    }
+
+
+def _size(rows: DataFrame) -> list[Column]:
+    trips = F.zeroifnull(F.sum("total_trip")) if "total_trip" in rows.columns else F.lit(None).cast("long")
+    return [F.count("*").alias("row_count"), trips.alias("trip_total")]
+
+
 def output_sizes(warehouse: Warehouse) -> DataFrame:
     """Each stored output's number of rows and, where it counts trips, their total."""
-    no_total = F.lit(None).cast("long")
-    outputs: Mapping[str, tuple[DataFrame, str | None]] = {
-        "taxi_processed": (warehouse.ingested(), None),
-        "taxi_cleaned": (warehouse.cleaned(), None),
-        "taxi_weather": (warehouse.enriched(), None),
-        **{name: (table, None) for name, table in warehouse.star_tables().items()},
-        "total_trips_per_zone": (warehouse.zone_totals(), "total_trip"),
-        "total_trips_per_borough": (warehouse.borough_totals(), "total_trip"),
-        "fact_predicted_demand": (warehouse.predictions(), "total_demand"),
-    }
-    sizes = (
-        rows.agg(
-            F.lit(name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            (F.zeroifnull(F.sum(total)) if total else no_total).alias("trip_total"),
-        )
-        for name, (rows, total) in outputs.items()
-    )
+    sizes = (rows.agg(F.lit(name).alias("output_name"), *_size(rows)) for name, rows in _outputs(warehouse).items())
     return reduce(DataFrame.unionByName, sizes)
+
+
+def daily_output_sizes(warehouse: Warehouse) -> DataFrame:
+    """``output_sizes`` by pickup date, with the sum of finite positive fares where an output holds trips.
+
+    The ``period_label`` is ``unknown`` for a null pickup time, and ``all`` for an output without dates.
+    """
+
+    def by_day(name: str, rows: DataFrame) -> DataFrame:
+        fare = F.col("fare_amount")
+        fares = F.zeroifnull(F.sum(F.when(is_finite(fare) & (fare > 0), fare))) if PICKUP in rows.columns else F.lit(None)
+        time = next((column for column in (PICKUP, "pickup_date") if column in rows.columns), None)
+        days = rows.groupBy(clock.day_of(time or F.lit(None)).alias("day"))
+        label = F.coalesce(clock.date_text("day"), F.lit("unknown" if time else "all"))
+        return (
+            days.agg(*_size(rows), fares.cast("double").alias("fare_total"))
+            .select(F.lit(name).alias("output_name"), label.alias("period_label"), "*")
+            .drop("day")
+        )
+
+    return reduce(DataFrame.unionByName, (by_day(name, rows) for name, rows in _outputs(warehouse).items()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.concurrency import map_together
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import cleaning, profiling, star
 from tripflow.plans.dataset import Dataset
@@ -9,11 +10,12 @@ from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import HOUR
 from tripflow.sources.zones import newest_zone_file
+from tripflow.storage import files
 
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the year's trip files into one table partitioned by the month in each file's name."""
-    return Warehouse.at(spark, out_dir).ingest(Dataset(spark, data_dir).trips_to_ingest())
+    return Warehouse.at(spark, out_dir).ingest(Dataset(spark, data_dir).first_delivery())
 
 
 def clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,16 +63,35 @@ def fact_taxi_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the two dimensions and two facts in the catalog, and describe them as read back by name."""
-    data = Dataset(spark, data_dir)
-    published = Warehouse.at(spark, out_dir).publish_star(data.enriched_trips(), data.zone_lookup())
-    return profiling.describe_tables(published)
+    return profiling.describe_tables(_published(Dataset(spark, data_dir), out_dir).star_tables())
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the star schema, export it as CSV, and count each column's values as read back from there."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
-    warehouse.publish_star(data.enriched_trips(), data.zone_lookup())
-    return profiling.describe_columns(warehouse.export_star())
+    """Export the current star tables as CSV, and count each column's values as read back from there."""
+    warehouse = _published(Dataset(spark, data_dir), out_dir)
+    exports = ["export_trips", "export_hours", "export_zones"]
+    map_together(spark, lambda stage: run_stages(Inputs(), warehouse, [stage]), exports)
+    return profiling.describe_columns(warehouse.star_exports())
+
+
+def _published(data: Dataset, out_dir: str | None) -> Warehouse:
+    """Bring the star tables up to date with the enriched stage, and that with whatever input there is."""
+    inputs, warehouse = Inputs.of_dataset(data), (not out_dir and data.warehouse()) or Warehouse.at(data.spark, out_dir)
+
+    def from_trips() -> None:
+        if warehouse.ledger("ingest").has_run:
+            run_stages(inputs, warehouse, ["ingest", "clean", "load_weather", "enrich"])
+        elif inputs.trips:
+            ledger = warehouse.ledger("enrich")
+            reads = {files.WHOLE: files.fingerprint(data.spark, [*map(data.path, ("raw_trips", "weather_payloads"))])}
+            if ledger.stale(reads):
+                warehouse.enrich(data.trips(), data.hourly_weather())
+                ledger.sign_all(reads)
+        run_stages(inputs, warehouse, ["publish_trips", "publish_hours"])
+
+    steps = [from_trips, lambda: run_stages(inputs, warehouse, ["publish_zones"])]
+    map_together(data.spark, lambda step: step(), steps)
+    return warehouse
 
 
 def trips_per_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """Jobs around the demand model: its input, training, scoring, and how far it can be trusted.
 
-Jobs that score load the model at ``model_path``. Without one they use the model that this Spark application
-saved for the same input files, and train it first if there is none.
+Training and promotion save the model where scoring loads it: at ``model_path``; else in the warehouse that
+``out_dir`` or ``data_dir`` is, if that holds one; else at the session's default. Scoring fails without a model.
 """
 
 from collections.abc import Collection
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,27 +19,18 @@ from tripflow.operators.demand import ALL_MONTHS, OTHER_MONTHS, TRAINING_MONTHS
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import ZONE_HOUR
-from tripflow.storage import files
 from tripflow.storage.parquet import write_stage
-from tripflow.storage.scratch import application_folder, checkpoint
+from tripflow.storage.scratch import checkpoint
 
-# Scoring jobs that start side by side wait for one model instead of each training their own.
-_FIRST_TRAINING = Lock()
 
+def _model_path(data: Dataset, model_path: str | None, out_dir: str | None = None) -> str | None:
+    in_warehouses = (Warehouse(data.spark, root).path("model") for root in (out_dir, data.folder) if root)
+    return model_path or next((path for path in in_warehouses if saved_versions(data.spark, path)), None)
 
-def _default_model_path(data: Dataset) -> str:
-    inputs = files.fingerprint(data.spark, [data.path("raw_trips"), data.path("weather_payloads")])
-    return f"{application_folder(data.spark)}/demand-model-{inputs}"
 
-
-def saved_predictor(data: Dataset, model_path: str | None = None) -> DemandPredictor:
+def saved_predictor(data: Dataset, model_path: str | None = None, out_dir: str | None = None) -> DemandPredictor:
     """Load the model that the scoring jobs use."""
-    if model_path is None:
-        model_path = _default_model_path(data)
-        with _FIRST_TRAINING:
-            if not saved_versions(data.spark, model_path):
-                training.train_and_save(data.demand(), model_path)
-    return DemandPredictor.load(data.spark, model_path)
+    return DemandPredictor.load(data.spark, _model_path(data, model_path, out_dir))
 
 
 def _demand_to_score(data: Dataset, months: Collection[int] = TRAINING_MONTHS) -> DataFrame:
@@ -111,7 +101,7 @@ def train_demand_model(
 ) -> DataFrame:
     """Train, test and save the model, and return every demand row with its prediction and the test errors."""
     data = Dataset(spark, data_dir)
-    scored = training.train_and_save(data.demand(), model_path or _default_model_path(data), settings)
+    scored = training.train_and_save(data.demand(), _model_path(data, model_path), settings)
     return scored.select(*ZONE_HOUR, LABEL, "held_out", PREDICTION, "mae", "r2_pct")
 
 
@@ -132,11 +122,15 @@ def demand_feature_importance(
 
 
 def retrain_and_promote(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Retrain for each newly landed month, and promote a model only if it beats the one in service."""
     data = Dataset(spark, data_dir)
-    registry = ModelRegistry(spark, Warehouse.at(spark, out_dir).path("model_registry"))
+    registry = ModelRegistry(spark, _model_path(data, model_path, out_dir))
     registry.catch_up(data.trips(), data.pickup_weather(), settings)
     return registry.decisions()
 
@@ -149,7 +143,8 @@ def export_predicted_demand(
 ) -> DataFrame:
     """Export actual and predicted demand of the whole history as CSV with semicolons and decimal commas."""
     data = Dataset(spark, data_dir)
-    return Warehouse.at(spark, out_dir).export_predictions(_demand_to_score(data), saved_predictor(data, model_path))
+    predictor = saved_predictor(data, model_path, out_dir)
+    return Warehouse.at(spark, out_dir).export_predictions(_demand_to_score(data), predictor)
 
 
 def predict_demand(
@@ -158,7 +153,7 @@ def predict_demand(
     """Score the requests, taking the weekday from each date; those with an unreadable date are set aside."""
     data = Dataset(spark, data_dir)
     requests = data.feature_rows("score_requests")
-    answers = saved_predictor(data, model_path).answer(requests)
+    answers = saved_predictor(data, model_path, out_dir).answer(requests)
     Warehouse.at(spark, out_dir).quarantine(unreadable_requests(requests), "score_requests")
     return answers
 
@@ -185,7 +180,7 @@ def forecast_all_zones(
     """Store a forecast for every zone that the model knows, in every later hour with known weather."""
     data = Dataset(spark, data_dir)
     grid = demand.forecast_grid(demand.zone_hour_counts(data.trips(), TRAINING_MONTHS), data.pickup_weather())
-    forecast = saved_predictor(data, model_path).predict(grid).select(*ZONE_HOUR, "day_of_week", PREDICTION)
+    forecast = saved_predictor(data, model_path, out_dir).predict(grid).select(*ZONE_HOUR, "day_of_week", PREDICTION)
     return write_stage(forecast, Warehouse.at(spark, out_dir).path("demand_forecast"))
 
 

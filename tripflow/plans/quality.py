@@ -1,4 +1,4 @@
-"""Jobs that profile the data and find what is wrong with it."""
+"""Jobs that profile the data and find what is wrong with it. Given a warehouse, they look at what is stored."""
 
 import logging
 
@@ -17,12 +17,13 @@ log = logging.getLogger(__name__)
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw to enriched trips, to show where rows are lost."""
     data = Dataset(spark, data_dir)
-    return profiling.stage_counts(data.raw_trips(), data.enriched_trips())
+    raw = store.ingested() if (store := data.warehouse()) else data.raw_trips()
+    return profiling.stage_counts(raw, data.enriched_trips())
 
 
 def preview_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five rows as ingest would store them, for a quick look."""
-    return profiling.preview(cleaning.ingested_trips(Dataset(spark, data_dir).trips_to_ingest()))
+    return profiling.preview(Dataset(spark, data_dir).ingested_trips())
 
 
 def preview_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +127,6 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how the trip fact adds up against boroughs, weather and demand."""
     data = Dataset(spark, data_dir)
+    if store := data.warehouse():
+        return integrity.reconcile_star_totals(*map(store.star_table, ("fact_taxi_trip", "dim_location", "fact_weather")))
     return integrity.reconcile_star_totals(data.trips(), data.locations(), data.pickup_weather())

@@ -1,7 +1,7 @@
 """Jobs that carry later deliveries into a stored table.
 
 The table is built from the first delivery if ``out_dir`` does not hold it yet. Later runs change only what
-a reissue or a revision touches, unless the files of the first delivery have changed.
+a reissue or a revision touches, and an accepted correction stays when the first delivery changes.
 """
 
 from collections.abc import Callable
@@ -11,29 +11,45 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.incremental.reissues import DemandStore, screen_reissue
 from tripflow.incremental.star_refresh import GrowingStar
 from tripflow.incremental.weather_backfill import EnrichedStage
+from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import weather
-from tripflow.operators.demand import demand_changes
 from tripflow.plans.dataset import Dataset
-from tripflow.plans.warehouse import Warehouse
+from tripflow.plans.end_to_end import Inputs, daily_output_sizes, run_stages
+from tripflow.plans.warehouse import REFUSED_FILES, Warehouse
 from tripflow.storage import files
 from tripflow.storage.scratch import checkpoint
 
-_REFUSED_FILES = "quarantine/reissued_files"
-
 
 def _build_once(data: Dataset, warehouse: Warehouse, table: str, build: Callable[[], object]) -> None:
-    first_delivery = data.path("raw_trips")
-    receipt = warehouse.path(f"_built/{table}/{files.fingerprint(data.spark, [first_delivery])}")
-    if not files.exists(data.spark, receipt):
+    builds = files.Journal(data.spark, warehouse.path(f"_built/{table}"))
+    finished = {"from": files.fingerprint(data.spark, [data.path("raw_trips")])}
+    if not builds or (data.has("raw_trips") and builds[-1] != finished) or not builds[-1]:
+        # The empty entry stands until the build is whole.
+        builds.append({})
         build()
-        files.write_note(data.spark, receipt, {"table": table, "built_from": first_delivery})
+        builds.append(finished)
 
 
 def reload_reissued_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the first delivery, then let each acceptable reissued file replace or add its month."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
-    _build_once(data, warehouse, "taxi_processed", lambda: warehouse.ingest(data.trips_to_ingest()))
-    return warehouse.ingest(screen_reissue(data.reissued_trips(), warehouse.path(_REFUSED_FILES)))
+    run_stages(Inputs.of_dataset(data, with_reissue=True), warehouse, ["ingest"])
+    return warehouse.ingested()
+
+
+def propagate_reissued_months(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Carry reissued months through all stages to exports and model, and give each output's size by day."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
+    ordinary = Inputs.of_dataset(data)
+    # A stop in the middle of a correction leaves a month that only the reissue can complete.
+    if not warehouse.ledger("ingest").broken():
+        run_stages(ordinary, warehouse, settings=settings)
+    run_stages(Inputs.of_dataset(data, with_reissue=True), warehouse, settings=settings)
+    # Picks up what landed meanwhile; the corrections stay.
+    run_stages(ordinary, warehouse, settings=settings)
+    return daily_output_sizes(warehouse)
 
 
 def merge_reissued_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,9 +57,8 @@ def merge_reissued_demand(spark: SparkSession, data_dir: str, out_dir: str | Non
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
     store = DemandStore(spark, warehouse.path("demand_store"))
     _build_once(data, warehouse, "demand_store", lambda: store.build(data.raw_trips()))
-    before = checkpoint(store.read())
-    store.replace_files(screen_reissue(data.reissued_trips(), warehouse.path(_REFUSED_FILES)))
-    return demand_changes(before, store.read())
+    store.replace_files(screen_reissue(data.reissued_trips(), warehouse.path(REFUSED_FILES)))
+    return store.changes()
 
 
 def refresh_star_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,4 +79,5 @@ def backfill_revised_weather(spark: SparkSession, data_dir: str, out_dir: str |
         stage.write(weather.enrich_with_weather(data.trips(), weather.oldest_readings(readings)))
 
     _build_once(data, warehouse, "taxi_weather_by_date", store_as_first_reported)
-    return stage.trips_in(stage.backfill(weather.newest_readings(readings)))
+    stage.backfill(weather.newest_readings(readings))
+    return stage.revised_trips()

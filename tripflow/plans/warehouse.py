@@ -5,22 +5,52 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.concurrency import map_together
 from tripflow.functions.file_names import DEFAULT_YEAR
-from tripflow.model.predictor import DemandPredictor
+from tripflow.functions.numbers import checksum
+from tripflow.incremental.deliveries import IngestedMonths
+from tripflow.model.predictor import DemandPredictor, saved_versions
 from tripflow.operators import cleaning, star, totals
-from tripflow.operators.weather import enrich_with_weather, hourly_weather
+from tripflow.operators.demand import demand_of_counts
+from tripflow.operators.weather import by_pickup_hour, enrich_with_weather, hourly_weather
 from tripflow.sources import weather as weather_source
 from tripflow.sources import zones as zone_source
+from tripflow.sources.trips import Delivery
 from tripflow.storage import csv, files
 from tripflow.storage.catalog import Database
+from tripflow.storage.ledger import Ledger
+from tripflow.storage.months import month_part, write_months
 from tripflow.storage.parquet import PartitionedTable, read_stage, write_stage
 from tripflow.storage.scratch import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
+HOURLY_TABLES = ("dim_time", "fact_weather")
+REFUSED_FILES = "quarantine/reissued_files"
+
+# The folders that each stage fills.
+STAGE_OUTPUTS = {
+    "ingest": ["taxi_processed"],
+    "clean": ["taxi_cleaned", "counts/trip_hours"],
+    "load_weather": ["hourly_weather"],
+    "enrich": ["taxi_weather"],
+    "publish_trips": ["star/fact_taxi_trip", "counts/zone_hours"],
+    "publish_hours": [f"star/{name}" for name in HOURLY_TABLES],
+    "publish_zones": ["star/dim_location"],
+    "export_trips": ["exports/star/fact_taxi_trip"],
+    "export_hours": [f"exports/star/{name}" for name in HOURLY_TABLES],
+    "export_zones": ["exports/star/dim_location"],
+    "zone_totals": ["exports/total_trips_per_zone"],
+    "borough_totals": ["exports/total_trips_per_borough"],
+    "export_predictions": ["exports/fact_predicted_demand"],
+}
+
+# Some file months, or None for the whole table.
+Months = Collection[str] | None
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -47,27 +77,47 @@ class Warehouse:
         """Set unusable input aside under ``quarantine/<name>``."""
         return write_stage(rows, self.path(f"quarantine/{name}"))
 
+    def ledger(self, stage: str) -> Ledger:
+        """A stage's receipts."""
+
+        def survey() -> dict[str, str]:
+            if stage == "train":
+                # A model is saved whole or not at all, and a promotion may rightly replace it.
+                return {files.WHOLE: "saved"} if saved_versions(self.spark, self.path("model")) else {}
+            return files.fingerprints(self.spark, [*map(self.path, STAGE_OUTPUTS[stage])], files.month_folder())
+
+        return Ledger(self.spark, self.path(f"_receipts/{stage}"), survey)
+
+    def _write_months(self, tables: Mapping[str, DataFrame], months: Months) -> None:
+        map_together(self.spark, lambda name: write_months(tables[name], self.path(name), months), tables)
+
     # Trip stages
 
-    def ingest(self, raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-        """Store the rows of the year's files by file month. Months that are not among them stay."""
-        self._ingested.replace_partitions(cleaning.ingested_trips(raw_trips, year))
+    def ingest(self, delivery: Delivery, year: int = DEFAULT_YEAR) -> DataFrame:
+        """Store the rows of the year's files by file month. Months not among them stay, as do corrected ones."""
+        IngestedMonths(self.ingested_table, self.ledger("ingest")).load(delivery, year)
         stored = self.ingested()
-        log.info("%s holds %d rows", self._ingested.path, stored.count())
+        log.info("%s holds %d rows", self.ingested_table.path, stored.count())
         return stored
 
     def ingested(self) -> DataFrame:
         """What ``ingest`` stored."""
-        return self._ingested.read()
+        return self.ingested_table.read()
 
     @property
-    def _ingested(self) -> PartitionedTable:
+    def ingested_table(self) -> PartitionedTable:
+        """The table of ingested trips."""
         return PartitionedTable(self.spark, self.path("taxi_processed"), schemas.INGESTED_TRIPS, "month")
 
     def clean(self, ingested: DataFrame) -> DataFrame:
         """Store the valid trips."""
         return write_stage(cleaning.clean_trips(ingested), self.path("taxi_cleaned"))
 
+    def clean_months(self, months: Months) -> None:
+        """Clean some months of the ingested trips, and note in which hours each has trips."""
+        cleaned = cleaning.clean_trips(self.ingested())
+        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": star.trips_per_hour(cleaned, "month")}, months)
+
     def cleaned(self) -> DataFrame:
         """What ``clean`` stored."""
         return read_stage(self.spark, self.path("taxi_cleaned"), schemas.CLEANED_TRIPS)
@@ -76,6 +126,17 @@ class Warehouse:
         """Store the cleaned trips with their hour's weather."""
         return write_stage(enrich_with_weather(cleaned, weather), self.path("taxi_weather"))
 
+    def enrich_months(self, months: Months) -> None:
+        """Give some months of the cleaned trips the stored weather."""
+        self._write_months({"taxi_weather": enrich_with_weather(self.cleaned(), self.hourly_weather())}, months)
+
+    def weather_checksums(self) -> dict[str, str]:
+        """For each file month, a checksum of the stored weather in the hours in which it has trips."""
+        weather = by_pickup_hour(self.hourly_weather())
+        hours = read_stage(self.spark, self.path("counts/trip_hours"), schemas.TRIP_HOURS)
+        sums = hours.join(weather, list(schemas.HOUR)).groupBy(month_part()).agg(checksum(*weather.columns))
+        return dict(sums.collect())
+
     def enriched(self) -> DataFrame:
         """What ``enrich`` stored."""
         return read_stage(self.spark, self.path("taxi_weather"), schemas.ENRICHED_TRIPS)
@@ -88,6 +149,10 @@ class Warehouse:
         self.quarantine(weather_source.unsound_payloads(parsed), "weather_payloads")
         return write_stage(hourly_weather(weather_source.readings(parsed)), self.path("hourly_weather"))
 
+    def hourly_weather(self) -> DataFrame:
+        """What ``load_weather`` stored."""
+        return read_stage(self.spark, self.path("hourly_weather"), schemas.HOURLY_WEATHER)
+
     def load_zones(self, bodies: DataFrame) -> DataFrame:
         """The lookup rows in the text of a zone file. Malformed records are quarantined with the reason."""
         records = checkpoint(zone_source.parse_zone_records(bodies))
@@ -112,9 +177,29 @@ class Warehouse:
 
     def publish_star(self, enriched: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
         """Create or replace all four star tables."""
-        self.publish(star.trip_tables(enriched) | {"dim_location": star.dim_location(zones)})
+        self.publish_trips(enriched)
+        self.publish_hours()
+        self.publish_zones(zones)
         return self.star_tables()
 
+    def publish_trips(self, enriched: DataFrame, months: Months = None) -> None:
+        """Replace some months of the trip fact and of its counts. The months are folders, not a column."""
+        fact = star.fact_taxi_trip(enriched, "month")
+        self._write_months({"star/fact_taxi_trip": fact, "counts/zone_hours": star.zone_hours(enriched)}, months)
+        self.catalog.adopt("fact_taxi_trip", schemas.STAR["fact_taxi_trip"])
+
+    def zone_hours(self) -> DataFrame:
+        """The counts that ``publish_trips`` stored."""
+        return read_stage(self.spark, self.path("counts/zone_hours"), schemas.ZONE_HOURS)
+
+    def demand(self) -> DataFrame:
+        """The model's input table for the published trips."""
+        return demand_of_counts(self.zone_hours())
+
+    def publish_hours(self) -> None:
+        """Create or replace the time dimension and the weather fact of the published trips."""
+        self.publish(star.hourly_tables(self.zone_hours()))
+
     def publish_zones(self, zones: DataFrame) -> DataFrame:
         """Create or replace the location dimension alone."""
         self.publish({"dim_location": star.dim_location(zones)})
@@ -132,23 +217,39 @@ class Warehouse:
 
     def export_star(self, names: Collection[str] = tuple(schemas.STAR)) -> dict[str, DataFrame]:
         """Export published tables, by default all four, as CSV."""
-        tables = {name: self.star_table(name) for name in names}
-        paths = {name: self.path(f"exports/star/{name}") for name in tables}
-        map_together(self.spark, lambda name: csv.write_csv(tables[name], paths[name]), tables)
-        return {name: csv.read_csv(self.spark, paths[name], schemas.STAR[name]) for name in tables}
 
-    def export_zone_totals(self, trips: DataFrame) -> DataFrame:
+        def export(name: str) -> None:
+            if name == "fact_taxi_trip":
+                self.export_trips()
+            else:
+                csv.write_csv(self.star_table(name), self.path(f"exports/star/{name}"))
+
+        map_together(self.spark, export, names)
+        return self.star_exports(names)
+
+    def export_trips(self, months: Months = None) -> None:
+        """Export some months of the trip fact as CSV, each into a folder of its own."""
+        folder = F.substring_index("_metadata.file_path", "/month=", -1)
+        fact = self.star_table("fact_taxi_trip").withColumn("month", F.substring_index(folder, "/", 1))
+        write_months(fact, self.path("exports/star/fact_taxi_trip"), months, csv.csv_writer)
+
+    def star_exports(self, names: Collection[str] = tuple(schemas.STAR)) -> dict[str, DataFrame]:
+        """What ``export_star`` wrote."""
+        return {name: csv.read_csv(self.spark, self.path(f"exports/star/{name}"), schemas.STAR[name]) for name in names}
+
+    def export_zone_totals(self, trips: DataFrame, counted_in: str | None = None) -> DataFrame:
         """Export the trips per pickup zone as CSV, by zone id."""
-        csv.write_csv(totals.trips_per_zone(trips), self.path("exports/total_trips_per_zone"))
+        csv.write_csv(totals.trips_per_zone(trips, counted_in), self.path("exports/total_trips_per_zone"))
         return self.zone_totals()
 
     def zone_totals(self) -> DataFrame:
         """What ``export_zone_totals`` wrote."""
         return csv.read_csv(self.spark, self.path("exports/total_trips_per_zone"), schemas.ZONE_TOTALS)
 
-    def export_borough_totals(self, trips: DataFrame, locations: DataFrame) -> DataFrame:
+    def export_borough_totals(self, trips: DataFrame, locations: DataFrame, counted_in: str | None = None) -> DataFrame:
         """Export the trips per pickup borough as CSV, busiest first."""
-        csv.write_csv(totals.trips_per_borough(trips, locations), self.path("exports/total_trips_per_borough"))
+        per_borough = totals.trips_per_borough(trips, locations, counted_in)
+        csv.write_csv(per_borough, self.path("exports/total_trips_per_borough"))
         return self.borough_totals()
 
     def borough_totals(self) -> DataFrame:

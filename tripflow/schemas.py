@@ -56,6 +56,9 @@ CLEANED_TRIPS = _schema(
     INGESTED_TRIPS, trip_duration=_DOUBLE, pickup_hour=_LONG, time_category=_TEXT, trip_category=_TEXT
 )
 ENRICHED_TRIPS = _schema(CLEANED_TRIPS, _schema(taxi_date=_TEXT, taxi_hour=_LONG), READING)
+HOURLY_WEATHER = _schema(_schema(datetime=_TIME), READING, weather_date=_TEXT, weather_hour=_LONG)
+TRIP_HOURS = _schema(pickup_date=_TEXT, pickup_hour=_LONG, month=_TEXT, trips=_LONG)
+ZONE_HOURS = _schema(TRIP_HOURS, READING, pulocationid=_LONG)
 
 # Star schema
 STAR = {
@@ -88,6 +91,7 @@ CURRENT_WEATHER = _schema(
     READING,
     payload_id=_LONG,
     fetched_at=_TIME,
+    file_name=_TEXT,
     position=_LONG,
     weather_month=_TEXT,
 )

@@ -5,9 +5,11 @@ without a word. Giving the column a default that no real row has tells "not in t
 file" during the scan itself: no extra pass, no loop over footers, and it works in streams too.
 """
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
@@ -40,3 +42,15 @@ def scan_requiring(
     check = F.when(F.expr(" OR ".join(lacks.values())), F.raise_error(complaint)).otherwise(True)
     checked = reader.schema(with_defaults).parquet(path).where(check)
     return checked.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
+
+
+def require_in_empty_files(spark: SparkSession, uris: Collection[str], required: Collection[str]) -> None:
+    """Raise ValueError if one of these files has no rows, and so escapes the scan's check, and lacks a column."""
+    if not uris:
+        return
+    literal = {urlsplit(uri).path: re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris}
+    with_rows = spark.read.schema("unused INT").parquet(*literal.values()).select("_metadata.file_path").distinct()
+    for name in sorted(literal.keys() - {urlsplit(uri).path for (uri,) in with_rows.collect()}):
+        present = {column.lower() for column in spark.read.parquet(literal[name]).columns}
+        if lacking := [column for column in required if column not in present]:
+            raise ValueError(f"{unquote(name)} lacks required columns: {','.join(lacking)}")

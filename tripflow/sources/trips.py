@@ -4,17 +4,46 @@ Zone ids may be 32 or 64 bits wide, column names may have any case and further c
 that lacks one of the six fails the job.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tripflow.functions.file_names import PREFIX, SUFFIX, file_month
 from tripflow.schemas import RAW_TRIPS, TRIP_COLUMNS
 from tripflow.sources.landing import landing_reader
-from tripflow.sources.strict import scan_requiring
+from tripflow.sources.strict import require_in_empty_files, scan_requiring
+from tripflow.storage import files
+from tripflow.storage.months import NO_MONTH
 
 ANY_PARQUET_FILE = "*.parquet"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The trip files at ``path`` whose name matches ``pattern``, as they are taken in for storing."""
+
+    spark: SparkSession
+    path: str
+    pattern: str = ANY_PARQUET_FILE
+
+    def states(self) -> dict[str, str]:
+        """A fingerprint of each month's files. Files named otherwise may bundle any months, and are ``WHOLE``."""
+        name = F.substring_index("path", "/", -1)
+        month = F.when(name.startswith(PREFIX), F.coalesce(file_month(name), F.lit(NO_MONTH))).otherwise(files.WHOLE)
+        return files.fingerprints(self.spark, [self.path], month, self.pattern)
+
+    def read(self, skipped_months: Collection[str] = ()) -> DataFrame:
+        """``read_trip_files`` without opening some months' own files. Even an empty file needs the six columns."""
+        skipped = [f"{PREFIX}{month}{SUFFIX}" for month in sorted(skipped_months)]
+        rows = read_trip_files(self.spark, self.path, self.pattern)
+        opened = [uri for uri in rows.inputFiles() if uri.rpartition("/")[2] not in skipped]
+        require_in_empty_files(self.spark, opened, TRIP_COLUMNS)
+        return rows.where(~F.col("_metadata.file_name").isin(skipped))
+
+
 def read_trip_files(spark: SparkSession, path: str, pattern: str = ANY_PARQUET_FILE) -> DataFrame:
     """The rows of the files at ``path`` whose name matches ``pattern``; other files are not opened.
 

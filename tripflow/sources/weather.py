@@ -22,13 +22,20 @@ _BODY_SCHEMA = """
         weathercode: ARRAY<VARIANT>
     >
 """
+# Some JSON has no variant, such as an object with a repeated key. Any element can be read as text.
+_SHAPE_SCHEMA = _BODY_SCHEMA.replace("VARIANT", "STRING")
+_STAMP_IN_NAME = r"(\d{8}T\d{6})"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_OR_NULL = "^(VOID|BIGINT)"
 _NUMBER_OR_NULL = "^(VOID|BIGINT|DECIMAL|DOUBLE)"
 
 
 def read_weather_files(spark: SparkSession, path: str) -> DataFrame:
-    """One payload per landed ``.json`` file, fetched when the file was last written (in UTC)."""
+    """One payload per landed ``.json`` file.
+
+    A name such as ``city-20250106T053000.json`` states when the answer was fetched, in UTC, which survives copying.
+    Otherwise that is when the file was last written. Of answers fetched at the same time, the later name is newer.
+    """
     return _as_payloads(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
 
 
@@ -44,10 +51,14 @@ def stream_payload_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_payloads(texts: DataFrame) -> DataFrame:
     written = F.unix_millis("_metadata.file_modification_time")
+    name = F.col("_metadata.file_name")
+    stamp = F.regexp_replace(F.regexp_extract(name, _STAMP_IN_NAME, 1), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    last_written = F.timestamp_add("MILLISECOND", written, F.expr(clock.UNIX_EPOCH))
     return texts.select(
-        F.xxhash64("_metadata.file_name").alias("payload_id"),
-        F.timestamp_add("MILLISECOND", written, F.expr(clock.UNIX_EPOCH)).alias("fetched_at"),
+        F.xxhash64(name).alias("payload_id"),
+        F.coalesce(stamp.try_cast("timestamp_ntz"), last_written).alias("fetched_at"),
         F.col("value").alias("body"),
+        name.alias("file_name"),
     )
 
 
@@ -67,18 +78,19 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     # Behind a generator the body is parsed once; a projection would be copied into each test below.
     parsed = payloads.select("*", F.inline(F.array(content)))
 
-    times, *measures = arrays = [F.col("hourly")[name] for name in ("time", *MEASURES)]
+    shape = F.from_json("body", _SHAPE_SCHEMA, _STANDARD_JSON)["hourly"]
+    sizes = [F.coalesce(F.array_size(F.col("hourly")[name]), F.array_size(shape[name])) for name in ("time", *MEASURES)]
     values_fit = (
-        F.forall(times, lambda time: clock.parse_minute(time).isNotNull())
+        F.forall("hourly.time", lambda time: clock.parse_minute(time).isNotNull())
         & _all_typed("hourly.temperature_2m", _NUMBER_OR_NULL)
         & _all_typed("hourly.precipitation", _NUMBER_OR_NULL)
         & _all_typed("hourly.weathercode", _INTEGER_OR_NULL)
     )
     status = (
         F.when(~F.col("readable"), "unreadable")
-        .when(~reduce(and_, (array.isNotNull() for array in arrays)), "incomplete")
-        .when(~reduce(and_, (F.size(array) == F.size(times) for array in measures)), "ragged")
-        .when(~values_fit, "bad_value")
+        .when(~reduce(and_, (size.isNotNull() for size in sizes)), "incomplete")
+        .when(~reduce(and_, (size == sizes[0] for size in sizes[1:])), "ragged")
+        .when(~values_fit.eqNullSafe(True), "bad_value")
         .otherwise(SOUND)
     )
     return parsed.withColumn("status", status).drop("readable")
@@ -101,9 +113,10 @@ def readings(parsed: DataFrame) -> DataFrame:
     """Every reading of every sound payload, with its hour, its payload and its ``position`` in it."""
     paired = F.arrays_zip(*(F.col("hourly")[name].alias(name) for name in ("time", *MEASURES)))
     time = F.col("reading.time").cast("timestamp_ntz")
+    file_name = "file_name" if "file_name" in parsed.columns else F.lit("").alias("file_name")
     return (
         parsed.where(F.col("status") == SOUND)
-        .select("payload_id", "fetched_at", F.posexplode(paired).alias("position", "reading"))
+        .select("payload_id", "fetched_at", file_name, F.posexplode(paired).alias("position", "reading"))
         .select(
             time.alias("datetime"),
             F.col("reading.temperature_2m").cast("double").alias("temperature_2m"),
@@ -113,6 +126,7 @@ def readings(parsed: DataFrame) -> DataFrame:
             clock.hour_of(time).alias("weather_hour"),
             "payload_id",
             "fetched_at",
+            "file_name",
             "position",
         )
     )

@@ -30,15 +30,22 @@ class Database:
         self._create()
         rows.write.saveAsTable(f"{self.name}.{table}", "parquet", "overwrite", path=self.path(table))
 
+    def adopt(self, table: str, schema: StructType) -> None:
+        """Let a table's name stand for the files that are now in its folder. Subfolders add no columns."""
+        name = f"{self.name}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+            return
+        if not files.exists(self.spark, self.path(table)):
+            raise FileNotFoundError(f"{name} has not been published to {self.folder}")
+        self._create()
+        self.spark.catalog.createTable(name, self.path(table), "parquet", schema, recursiveFileLookup="true")
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Read a table by name. A catalog that does not outlive its session learns the name again first."""
-        name = f"{self.name}.{table}"
-        if not self.spark.catalog.tableExists(name):
-            if not files.exists(self.spark, self.path(table)):
-                raise FileNotFoundError(f"{name} has not been published to {self.folder}")
-            self._create()
-            self.spark.catalog.createTable(name, self.path(table), "parquet", schema)
-        return self.spark.table(name)
+        if not self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            self.adopt(table, schema)
+        return self.spark.table(f"{self.name}.{table}")
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in this database."""

@@ -1,6 +1,6 @@
 """CSV exports for BI tools. An export is a folder of parts, each with a header, written in parallel."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,13 +11,13 @@ from tripflow.functions.text import from_decimal_comma, to_decimal_comma
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _PREDICTION_SEPARATOR = ";"
+_GENERATED_TEXT = {"pickup_date", "time_category", "trip_category", "predicted_demand"}
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Replace the export at ``path``. Sorted rows stay sorted when the parts are taken in name order."""
-    rows.write.option("timestampNTZFormat", _TIME_FORMAT).csv(
-        path,
-        mode="overwrite",
+def csv_writer(rows: DataFrame, separator: str = ",") -> DataFrameWriter:
+    """A writer whose files keep every value exactly."""
+    return rows.write.format("csv").options(
+        timestampNTZFormat=_TIME_FORMAT,
         sep=separator,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -25,9 +25,19 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     )
 
 
+def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
+    """Replace the export at ``path``. Sorted rows stay sorted when the parts are taken in name order."""
+    csv_writer(rows, separator).save(path, mode="overwrite")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """Read an export back. A value that does not fit its type fails the job rather than turning null."""
-    return spark.read.csv(path, schema, sep=separator, multiLine=True, mode="FAILFAST", **_DIALECT)
+    """Read an export back. A value that does not fit its type fails the job rather than turning null.
+
+    Only free text can hold a line break. Without any, a large part is split among tasks.
+    """
+    texts = {field.name for field in schema if field.dataType.simpleString() == "string"}
+    options = {"multiLine": not texts <= _GENERATED_TEXT, "recursiveFileLookup": True, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, sep=separator, **options, **_DIALECT)
 
 
 def write_predictions(scored: DataFrame, path: str) -> None:

@@ -8,9 +8,12 @@ from functools import cache, partial
 from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The part to which files belong that are of no single month.
+WHOLE = ""
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,6 +32,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller has just made under a new name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a new JSON file that appears whole or not at all. A note is never changed afterwards."""
     file_system, location = _locate(spark, path)
@@ -90,13 +99,25 @@ def digest(value: object) -> str:
     return sha256(repr(value).encode()).hexdigest()[:16]
 
 
+def listing(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    """One row for each data file under ``paths``, listed by Spark. No content is read unless it is selected."""
+    return spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def month_folder() -> Column:
+    """The month whose folder a listed file lies in, or else ``WHOLE``."""
+    return F.regexp_extract("path", "/month=([^/]+)/[^/]+$", 1)
+
+
+def fingerprints(spark: SparkSession, paths: Sequence[str], part: Column, pattern: str = "*") -> dict[str, str]:
+    """For each ``part`` of the files under ``paths``, a digest that changes whenever one comes, goes or changes."""
+    if not (present := [path for path in paths if exists(spark, path)]):
+        return {}
+    state = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    folded = listing(spark, present, pattern).groupBy(part.alias("part")).agg(F.sum(state.cast("decimal(38)")))
+    return {name: digest(value) for name, value in folded.collect()}
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest that changes whenever a file under ``paths`` comes, goes or changes.
-
-    Spark lists the files and folds their names, sizes and times into one number; no content is read.
-    """
-    present = [path for path in paths if exists(spark, path)]
-    if not present:
-        return digest(None)
-    listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-    return digest(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    """One digest for these very ``paths`` and all the files under them."""
+    return digest([*(absolute(spark, path) for path in paths), fingerprints(spark, paths, F.lit(WHOLE))])

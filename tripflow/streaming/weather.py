@@ -30,7 +30,7 @@ def maintain_weather(payloads: DataFrame, target: StreamTarget) -> list[Streamin
 
 def read_weather(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The table of ``maintain_weather``: one reading per hour, with the payload it came from."""
-    return _table(spark, target).read().drop("position", "weather_month")
+    return _table(spark, target).read().drop("file_name", "position", "weather_month")
 
 
 def _table(spark: SparkSession, target: StreamTarget) -> PartitionedTable:
