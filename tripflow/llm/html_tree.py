@@ -50,7 +50,10 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass
 class Page:
-    """Nodes in document order, as parallel lists. Node 0 is the page itself; only ``TEXT`` nodes have text."""
+    """Nodes in document order, as parallel lists. Node 0 is the page itself; only ``TEXT`` nodes have text.
+
+    The attributes of such a node are those of the inline element, if any, that wraps all its text.
+    """
 
     parents: list[int] = field(default_factory=lambda: [-1])
     depths: list[int] = field(default_factory=lambda: [0])
@@ -107,14 +110,17 @@ class _Builder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked_chars = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_text = False
+        self._wrapper_tag = self._wrapper_attributes = ""
 
     def add_text(self, text: str) -> None:
         if self._open[-1][1] is not None:
             self._pieces.append(text := _decoded(text))
-            self._after_break = self._after_break and text.isspace()
-            if self._in_link:
-                self._linked_chars += len(text.strip())
+            if not text.isspace():
+                self._has_text, self._after_break = True, False
+                self._linked_chars += len(text.strip()) if self._in_link else 0
+                if not self._wrapper_tag:
+                    self._wrapper_attributes = ""
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _PAGE_FRAME:
@@ -137,8 +143,12 @@ class _Builder:
                 self.end_block()
             self._pieces.append(" ")
             self._after_break = True
+        elif attributes and not (self._has_text or self._wrapper_tag or tag in _VOID):
+            self._wrapper_tag, self._wrapper_attributes = tag, attributes
 
     def end(self, tag: str) -> None:
+        if tag == self._wrapper_tag:
+            self._wrapper_tag = ""
         if tag == "a":
             self._in_link = False
         if tag in _HEADINGS and self._open[-1][0] in _HEADINGS:
@@ -152,8 +162,8 @@ class _Builder:
     def end_block(self) -> None:
         if self._pieces and self._open[-1][1] is not None:
             if text := " ".join("".join(self._pieces).split()):
-                self._add_node(TEXT, "", text, min(self._linked_chars, len(text)))
-            self._pieces, self._linked_chars = [], 0
+                self._add_node(TEXT, self._wrapper_attributes, text, min(self._linked_chars, len(text)))
+            self._pieces, self._linked_chars, self._has_text, self._wrapper_tag = [], 0, False, ""
 
     def _push(self, tag: str, node: int | None) -> None:
         if tag not in _VOID:

@@ -74,22 +74,23 @@ def observe(pages: Sequence[Page]) -> Evidence:
     markup = np.array([markups.setdefault(pair, len(markups)) for p in pages for pair in zip(p.tags, p.attributes)])
     group = np.array([_GROUP_OF_TAG.get(tag, _GROUP["box"]) for tag, _ in markups])[markup]
     role = np.array([role_of(*pair) for pair in markups])[markup]
+    is_named = np.array([bool(attributes) for _, attributes in markups])[markup]
     texts = [text for page in pages for text in page.texts]
     own_chars = np.fromiter(map(len, texts), np.int64)
     chars, blocks = forest.gather(own_chars), forest.gather(np.sign(own_chars))
     prose = own_chars - linked
 
-    # A form or a box named after its sidebar may wrap the whole page; it then says nothing about what it holds.
     plain = forest.gather(prose)
-    wraps_page = (plain > 0.6 * plain[forest.roots][forest.trees]) & _holds(forest, group == _GROUP["headline"])
-    role = np.where(wraps_page & (role > ROLE["content"]), ROLE["none"], role)
+    role = _believable_roles(forest, role, group, plain)
     setting = role[forest.nearest(role > ROLE["none"])]
-    is_aside = role[forest.nearest(role > ROLE["header"])] > ROLE["header"]
+    is_aside = setting > ROLE["header"]
 
-    headline = _headlines(pages, forest, group[above], (is_aside | (linked > 0)) * 2 + (setting == ROLE["header"]))
     is_box = (group >= _GROUP["cell"]) & (blocks > 1)
     weight = prose * np.where(is_aside, 0.05, 1)
-    densest = forest.best(np.bincount(forest.nearest(is_box), weight, len(texts)))
+    box = forest.nearest(is_box)
+    densest = forest.best(np.bincount(box, weight, len(texts)))
+    doubt = 2 * (is_aside | (linked > 0)) + (setting == ROLE["header"]) + (own_chars < 16)
+    headline = _headlines(pages, forest, group[above], doubt + (forest.gather(weight)[box] < 150))
     follows = np.arange(len(texts)) > headline[forest.trees]
     has_body = forest.gather(weight * follows) >= 120
     story = np.where(headline < 0, -1, forest.nearest((is_box & has_body) | (group == _GROUP["article"]))[headline])
@@ -102,6 +103,9 @@ def observe(pages: Sequence[Page]) -> Evidence:
     is_repeated &= group >= _GROUP["item"]
     is_stock = np.array([0 < len(t) < _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASES.search(t.lower())) for t in texts])
     in_article = _flag(role[forest.nearest(role == ROLE["content"])] == ROLE["content"])
+    holds_article = _flag(_holds(forest, role == ROLE["content"]))
+    is_like_story = (markup == markup[story][forest.trees]) & (above == above[story][forest.trees])
+    like_story = _flag(is_like_story[forest.nearest(is_like_story)] & is_named[story][forest.trees])
     templates = [
         (tag,),
         (tag, to_story),
@@ -114,9 +118,12 @@ def observe(pages: Sequence[Page]) -> Evidence:
         (_binned(plain / np.maximum(plain[forest.roots][forest.trees], 1), [0.03, 0.1, 0.3, 0.6, 0.9, 0.999]),),
         (to_densest, to_story),
         (to_headline, to_story),
+        (like_story, to_story),
+        (link_share, to_densest, _flag(blocks > 1)),
+        (_flag(_holds(forest, (linked > 0) & (group[above] == _GROUP["heading"]))), tag),
         (_flag(is_repeated), _flag(_holds(forest, is_repeated & (group >= _GROUP["box"]))), tag),
         (_flag(is_dominant), kind, to_story),
-        (_flag(_holds(forest, is_aside & (own_chars > 0))), _flag(is_aside), _flag(_holds(forest, role == 1))),
+        (_flag(_holds(forest, is_aside & (own_chars > 0))), _flag(is_aside), holds_article),
         (_flag(_holds(forest, group == _GROUP["control"])), _flag(_holds(forest, is_stock)), kind, _flag(blocks > 3)),
     ]
     firsts = offsets_of([prod(size for _, size in template) for template in templates])
@@ -142,15 +149,25 @@ def _holds(forest: Forest, chosen: np.ndarray) -> np.ndarray:
     return forest.gather(chosen.astype(np.int64)) > 0
 
 
+def _believable_roles(forest: Forest, role: np.ndarray, group: np.ndarray, prose: np.ndarray) -> np.ndarray:
+    """Drop the roles that a name only seems to give.
+
+    A form, or a box named after its sidebar or its tags, may wrap the whole story. And what is called content or
+    header inside a comment or an advert is part of that.
+    """
+    is_most = (prose > 0.6 * prose[forest.roots][forest.trees]) | np.isin(group, [_GROUP["article"], _GROUP["main"]])
+    wraps_story = is_most & _holds(forest, group == _GROUP["headline"]) & (role > ROLE["content"])
+    role = np.where(wraps_story, np.where(group == _GROUP["article"], ROLE["content"], ROLE["none"]), role)
+    in_aside = role[forest.nearest(role > ROLE["header"])] > ROLE["header"]
+    return np.where(in_aside & (role <= ROLE["header"]), ROLE["none"], role)
+
+
 def _headlines(pages: Sequence[Page], forest: Forest, parent_group: np.ndarray, doubt: np.ndarray) -> np.ndarray:
-    """For each page the text that most looks like its headline, or -1: a top heading that the title repeats."""
-    scores = np.zeros(len(doubt))
-    for node in np.flatnonzero(np.isin(parent_group, [_GROUP["headline"], _GROUP["heading"]])).tolist():
-        tree = forest.trees[node]
-        text, title = pages[tree].texts[node - forest.roots[tree]], pages[tree].title
-        if text:
-            in_title = 1 + len(text) / len(title) if text in title else 0
-            scores[node] = 1 + 1.5 * (parent_group[node] == _GROUP["headline"]) + 1.5 * in_title - doubt[node] * 0.9
+    """For each page the text that most looks like its headline, or -1: a top heading, or one that the title repeats."""
+    in_title = [min(len(text), 32) / 32 if text in page.title else 0 for page in pages for text in page.texts]
+    rank = np.select([parent_group == _GROUP["headline"], parent_group == _GROUP["heading"]], [3.5, 1.5])
+    is_text = np.array([bool(text) for page in pages for text in page.texts])
+    scores = is_text * (rank + 3 * np.array(in_title) - 1.3 * doubt)
     best = forest.best(scores)
     return np.where(scores[best] > 0, best, -1)
 
