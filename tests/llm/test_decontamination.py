@@ -4,7 +4,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,9 +64,8 @@ def test_a_full_filter_and_waived_stock_phrases_lose_no_leak(spark, spark_settin
         shares = [sum(tile[2] for tile in plain_tiles(item, text, 3)) / len(item) for item in items]
         best = (shares.index(max(shares)), max(shares)) if max(shares) >= 0.5 else (None, None)
         expected.append((doc_id, sum(share >= 0.5 for share in shares), *best))
-    found = find_contamination(
-        documents(spark, list(enumerate(map(" ".join, texts)))), benchmark(spark, list(enumerate(map(" ".join, items)))), 3
-    )
+    text_rows, item_rows = (list(enumerate(map(" ".join, words))) for words in (texts, items))
+    found = find_contamination(documents(spark, text_rows), benchmark(spark, item_rows), min_match=3)
     assert_rows(found.select("doc_id", "n_items", "item_id", "coverage"), expected)
     assert 3 < sum(row[1] > 0 for row in expected) < 23
 

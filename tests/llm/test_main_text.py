@@ -84,7 +84,8 @@ def test_odd_rows_each_get_their_text(spark, model):
     page, text = unmarked_page(200)
     endless = page.replace("</h1>", f"</h1>{'<p>More of the story.</p>' * 20_000}")
     rows = [(1, None), (2, ""), (None, page), (None, page), (3, "<div>" * 3000), (4, endless)]
-    table = with_clashing_columns(local_table(spark, rows, "page_id BIGINT, html STRING")).withColumnRenamed("id", "text")
+    table = with_clashing_columns(local_table(spark, rows, "page_id BIGINT, html STRING"))
+    table = table.withColumnRenamed("id", "text")
     longer = text.replace("\n\n", "\n\n" + "More of the story.\n\n" * 20_000, 1)
     expected = [(1, ""), (2, ""), (None, text), (None, text), (3, ""), (4, longer)]
     assert_rows(extract_main_text(table, model).select("page_id", "text"), expected)

@@ -15,8 +15,8 @@ from tripflow.llm.piece_encoding import PieceCodec, decode_tokens, encode_texts,
 from tripflow.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from tripflow.llm.tables import read_table
 
-FRAGMENTS = [" ", " ", " " * 17, "\n", "\t", "a", "b", "ab", "abc", "the", "ﬁ", "Ａ", "é", "\U0001f695", "梦", "\x00", "7"]
-FRAGMENTS += ["<s>", "<unk>", "<0x41>", "<sep>"]
+FRAGMENTS = [" ", " ", " " * 17, "\n", "\t", "a", "b", "ab", "abc", "the", "ﬁ", "Ａ", "é", "\U0001f695", "梦"]
+FRAGMENTS += ["\x00", "7", "<s>", "<unk>", "<0x41>", "<sep>"]
 
 
 def tricky_texts(fragments: list[str] = FRAGMENTS) -> list[str]:

@@ -38,8 +38,10 @@ def patchwork(seed: int) -> list[tuple]:
     def cut() -> list[str]:
         return draw.choice(sources)[draw.randrange(60) :][: draw.randint(1, 50)] + prose(draw.random(), 1).split()
 
-    texts = (" ".join(word for _ in range(draw.randrange(5)) for word in cut()[: draw.randint(1, 60)]) for _ in range(120))
-    return list(zip(draw.sample(range(1000), 120), texts))
+    def text() -> str:
+        return " ".join(word for _ in range(draw.randrange(5)) for word in cut()[: draw.randint(1, 60)])
+
+    return [(doc_id, text()) for doc_id in draw.sample(range(1000), 120)]
 
 
 @pytest.mark.parametrize("window", [1, 4, 20])
@@ -49,8 +51,9 @@ def test_overlapping_and_periodic_passages_match_brute_force(spark, window):
     assert_rows(result.drop("removed_spans"), by_brute_force(rows, window))
 
 
-def test_colliding_fingerprints_and_small_automata_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(passages, "window_hashes", lambda hashes, size: window_hashes(hashes, size) & 0xC00000000000003F)
+def test_colliding_fingerprints_and_small_groups_and_automata_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(passages, "window_hashes", lambda *args: window_hashes(*args) & 0xC00000000000003F)
+    monkeypatch.setattr(passages, "_SHARDS_PER_GROUP", 2)
     monkeypatch.setattr(substring_dedup, "_AUTOMATON_STATES", 50)
     monkeypatch.setattr(substring_dedup, "_ALPHABET", 2)
     rows = patchwork(0)
@@ -62,7 +65,8 @@ def test_odd_rows_match_brute_force(spark, rows):
     assert_rows(remove_repeated_passages(documents(spark, rows)).drop("removed_spans"), by_brute_force(rows, 20))
 
 
-def test_spans_and_passages_name_what_was_found(spark):
+def test_spans_and_passages_name_what_was_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_SHARDS_PER_GROUP", 1)
     rows = documents(spark, [(2, "x a b c d y a b c"), (1, "z a b c d"), (3, "c d")])
     spans = {row["doc_id"]: row["removed_spans"] for row in records(remove_repeated_passages(rows, 3))}
     assert spans == {1: [], 2: [{"start": 1, "stop": 5}, {"start": 6, "stop": 9}], 3: []}

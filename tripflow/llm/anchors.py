@@ -68,7 +68,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int =
     """
     if not 0 <= max_distance <= 7:
         raise ValueError(f"The bit distance must be between 0 and 7, not {max_distance}")
-    visits = anchor_visits(fingerprints, max_distance)
+    # Fingerprints are small and each makes many visits, so they are spread wider than their bytes would be.
+    spread = fingerprints.repartition(fingerprints.sparkSession.sparkContext.defaultParallelism)
+    visits = anchor_visits(spread, max_distance)
     sizes = visits.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = stored(sizes.where(F.col("blocks") > 1), "crowded-anchors")
     blocks = F.coalesce("blocks", F.lit(1))

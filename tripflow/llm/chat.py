@@ -7,7 +7,7 @@ prefix of another, and only those are rendered. Everything is DataFrame operatio
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.llm.tables import stored, text_or_empty
@@ -113,7 +113,7 @@ def _prefix_hashes(parts: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_parts():
+def _earlier_parts() -> WindowSpec:
     return Window.partitionBy("conv_id").orderBy("part")
 
 

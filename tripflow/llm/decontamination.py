@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import covered, slices
@@ -133,7 +133,7 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     shared seeds stay out of the join and count as found, as long as they cannot reach the threshold alone.
     """
 
-    def could_suffice(seeds):
+    def could_suffice(seeds: Column) -> Column:
         return seeds * min_match / F.col("n_words") >= min_coverage
 
     uses = items.select("item", "n_words", F.explode("seeds").alias("seed")).groupBy("item", "n_words", "seed").count()

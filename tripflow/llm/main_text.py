@@ -6,7 +6,7 @@ stays and a long one in a comment thread goes. Sum-product message passing gives
 that it is content. The potentials are learnt from labelled pages.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from itertools import compress
 
@@ -90,7 +90,7 @@ def main_texts(html: Iterable[str], model: TreeCrf) -> Iterator[tuple[str, float
 
 def _matched(page: Page, main_text: str) -> np.ndarray:
     """1 for the nodes whose texts make up ``main_text``. Of equal texts, that in the longest agreeing run counts."""
-    leaves: Sequence[int] = [node for node, text in enumerate(page.texts) if text]
+    leaves = [node for node, text in enumerate(page.texts) if text]
     wanted = [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)]
     matched = np.zeros(len(page.texts), np.int64)
     for start, _, length in SequenceMatcher(None, page.blocks(), wanted, autojunk=False).get_matching_blocks():

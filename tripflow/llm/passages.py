@@ -11,12 +11,13 @@ A shard reports a fingerprint at most twice, however often it holds it, so commo
 Fingerprints that collide only add candidates and cuts, alike for all occurrences, and do not change the result.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import lists, offsets_of, packed, portions, ranges, run_starts, unpacked
@@ -32,6 +33,7 @@ _PASSAGES = "passage string, shard int, place long, length long, occurrences lon
 _NO_SINGLE_WORD = -1
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _WORDS_JOINED_AT_ONCE = 1 << 20
+_SHARDS_PER_GROUP = 2048
 
 
 class ShardText(NamedTuple):
@@ -50,13 +52,14 @@ def read_shard(documents: pa.Table) -> ShardText:
 def confirm_passages(sharded: DataFrame, shards: int, window: int) -> DataFrame:
     """The recurring passages of ``sharded`` (shard, doc_id, text).
 
-    Returns passage, length, occurrences, first_doc_id, first_start and copies, which has the place of one
-    occurrence in each shard that holds any.
+    A passage has one row for each group of shards that holds it, so that no list grows with the corpus. Each row has
+    its length, occurrences, first_doc_id and first_start, and in ``copies`` the place of one occurrence in each
+    holding shard of the group. One of the rows also has the text, as ``passage``.
     """
     if window < 1:
         raise ValueError(f"A window has at least one word, not {window}")
 
-    def with_documents(answers: DataFrame, step, schema: str) -> DataFrame:
+    def with_documents(answers: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
         together = sharded.groupBy("shard").cogroup(answers.groupBy("shard"))
         return together.applyInArrow(lambda key, rows, mail: step(_Windows(key, rows, shards, window), mail), schema)
 
@@ -66,15 +69,26 @@ def confirm_passages(sharded: DataFrame, shards: int, window: int) -> DataFrame:
     candidates = fingerprints.groupBy("bucket").applyInArrow(_mark_recurring, _CANDIDATES)
     neighbours = with_documents(candidates, _Windows.report_neighbours, _NEIGHBOURS)
     cuts = neighbours.groupBy("bucket").applyInArrow(_mark_partings, _CUTS)
-    first = F.min(F.struct("doc_id", "start"))
-    return (
+    groups = (
         with_documents(cuts, _Windows.cut_passages, _PASSAGES)
-        .groupBy("passage", "length")
+        .groupBy("passage", "length", F.floor(F.col("shard") / _SHARDS_PER_GROUP).alias("group"))
         .agg(
             F.sum("occurrences").alias("occurrences"),
+            F.min(F.struct("doc_id", "start")).alias("first"),
+            F.collect_list(F.struct("shard", "place")).alias("copies"),
+        )
+    )
+    same_text = Window.partitionBy("digest")
+    first = F.min("first").over(same_text)
+    return (
+        groups.withColumn("digest", F.unhex(F.sha2("passage", 256)))
+        .select(
+            F.when(F.col("group") == F.min("group").over(same_text), F.col("passage")).alias("passage"),
+            "length",
+            F.sum("occurrences").over(same_text).alias("occurrences"),
             first["doc_id"].alias("first_doc_id"),
             first["start"].alias("first_start"),
-            F.collect_list(F.struct("shard", "place")).alias("copies"),
+            "copies",
         )
         .where(F.col("occurrences") > 1)
     )

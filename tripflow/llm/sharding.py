@@ -1,6 +1,6 @@
 """A reproducible shuffle into shards, by a Feistel permutation of global row numbers.
 
-A row's shard and slot follow from its number, the row count and the seed alone, and the other way round. So a
+A row's shard and slot follow from its number, the row count and the seed alone, and vice versa. So a
 data loader can resume at any slot, or find any row, without a stored shuffle order.
 """
 
@@ -104,8 +104,9 @@ def _number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Each ``row`` with its ``row_number``, and their count. Only one count per partition leaves the executors."""
     content = F.xxhash64(F.struct("*").cast("string"))
     ordered = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), content.alias("content"))
-    ordered = ordered.orderBy("key", "content").select("row", F.monotonically_increasing_id().alias("place"))
-    ordered = stored(ordered, "ordered-rows")
+    # The last key only orders rows that are alike, and lets a flood of them span several ranges.
+    ordered = ordered.withColumn("tie", F.monotonically_increasing_id()).orderBy("key", "content", "tie")
+    ordered = stored(ordered.select("row", F.monotonically_increasing_id().alias("place")), "ordered-rows")
     partition = F.shiftright("place", _ROW_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())
     before = offsets_of(np.array([counts.get(number, 0) for number in range(max(counts, default=0) + 1)]))

@@ -35,7 +35,8 @@ def recurring_passages(documents: DataFrame, window: int = WINDOW_WORDS, shard_b
     A passage ends wherever its occurrences part ways, so each of its windows occurs exactly where it does.
     Returns passage (words joined by one space), length, occurrences, first_doc_id and first_start (a word number).
     """
-    return confirm_passages(*_deal(documents, shard_bytes), window).drop("copies")
+    passages = confirm_passages(*_deal(documents, shard_bytes), window)
+    return passages.where(F.col("passage").isNotNull()).drop("copies")
 
 
 def remove_repeated_passages(
