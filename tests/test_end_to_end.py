@@ -15,11 +15,11 @@ from tripflow.plans.dataset import Dataset
 from tripflow.plans.definitions import definition
 from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
+from tripflow.storage.catalog import Database
 from tripflow.storage.ledger import Ledger
 
 AFTER_ENRICHING = """
-    publish_trips publish_hours publish_zones export_trips export_hours export_zones zone_totals borough_totals train
-    export_predictions
+    publish_trips publish_hours export_trips export_hours zone_totals borough_totals train export_predictions
 """.split()
 TRIP_FOLDERS = ["taxi_processed", "taxi_cleaned", "taxi_weather", "star/fact_taxi_trip", "exports/star/fact_taxi_trip"]
 
@@ -37,7 +37,7 @@ def test_outputs_have_the_stated_sizes_and_a_second_run_does_nothing(spark, data
 
 def test_a_restart_goes_on_with_the_stage_that_was_stopped(awkward, warehouse):
     inputs = Inputs.of_dataset(awkward)
-    with stop_at(Ledger, "sign_all", call=4):
+    with stop_at(Database, "adopt"):
         run_stages(inputs, warehouse, settings=SMALL_MODEL)
     with pytest.raises(RuntimeError, match="publish_trips has no finished output"):
         run_stages(inputs, warehouse, ["zone_totals"])
@@ -115,7 +115,8 @@ def test_corrections_reach_every_output_despite_stops_and_stay(spark, awkward, w
 
 def test_a_correction_survives_new_files_and_may_leave_its_month_without_trips(spark, warehouse, tmp_path):
     def reload(first: list[str], reissued: list[dict]) -> None:
-        folder = samples.write_dataset(tmp_path, raw_trips=[trip(month=month) for month in first], reissued_trips=reissued)
+        landed = [trip(month=month) for month in first]
+        folder = samples.write_dataset(tmp_path, raw_trips=landed, reissued_trips=reissued)
         upkeep.reload_reissued_months(spark, folder, warehouse.root)
         run_stages(Inputs.of_dataset(Dataset(spark, folder)), warehouse, ["ingest", "clean"])
 

@@ -129,7 +129,7 @@ def test_time_ids_stay_when_an_earlier_month_lands_late(spark, empty, tmp_path):
 
 @pytest.mark.parametrize(
     "step",
-    [(Journal, "append", 1), (PartitionedTable, "replace_partitions", 1), (Journal, "append", 3), (Journal, "append", 4)],
+    [(Journal, "append", 1), (PartitionedTable, "replace_partitions"), (Journal, "append", 3), (Journal, "append", 4)],
     ids=["hours written", "trips saved", "trips replaced", "update recorded"],
 )
 def test_a_stopped_backfill_is_completed_and_reports_every_change(spark, awkward, tmp_path, step):

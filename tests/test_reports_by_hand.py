@@ -67,7 +67,8 @@ def test_net_flow_books_an_arrival_on_its_own_day(spark):
 
 
 def test_drift_is_the_largest_gap_between_two_distributions(spark):
-    rows = [("2025-01-06", value) for value in (1, 2, 3, 4, None)] + [("2025-04-07", value) for value in (0, 4, 4, 5, 9)]
+    rows = [("2025-01-06", value) for value in (1, 2, 3, 4, None)]
+    rows += [("2025-04-07", value) for value in (0, 4, 4, 5, 9)]
     drift = feature_drift(local_table(spark, rows, "pickup_date STRING, temperature INT"), columns=["temperature"])
     # Up to 3 lie three quarters of the training values and a fifth of the others. 0, 5 and 9 are out of range.
     assert_rows(drift, [("temperature", 4, 5, 0.55, 0.6)])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, assert_same, file_states, row_counts, rows_of, run_sql
 from tests.samples import payload, trip, write_dataset, zone
 from tests.stopping import stop_at
+from tripflow.cli import jobs
 from tripflow.incremental.compaction import Compaction
 from tripflow.plans import loading, quality, stored, upkeep
 from tripflow.plans.dataset import Dataset
@@ -29,7 +30,8 @@ UP_TO_THE_STAR = ["ingest", "clean", "load_weather", "enrich", "publish_trips",
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory) -> Path:
     folder, weather = tmp_path_factory.mktemp("built"), [payload(1, "2025-07-01", ("2025-01-06T08:00", 1.5, None, 3))]
-    data = Dataset(spark, write_dataset(folder / "in", raw_trips=TRIPS, weather_payloads=weather, zone_lookup=[zone(1, "N")]))
+    tables = {"raw_trips": TRIPS, "weather_payloads": weather, "zone_lookup": [zone(1, "North")]}
+    data = Dataset(spark, write_dataset(folder / "in", **tables))
     run_stages(Inputs.of_dataset(data), Warehouse(spark, str(folder / "warehouse")), UP_TO_THE_STAR)
     return folder
 
@@ -71,8 +73,9 @@ def test_altered_absent_and_unreadable_tables_are_all_named(spark, warehouse, tm
             ("fact_weather", 1, 1, 0, 0),
         ],
     )
-    problems = {name: problem for name, _, problem in rows_of(pq.read_table(tmp_path / "out/audit/tables")) if problem}
-    assert {name: text.split()[0] for name, text in problems.items()} == {"dim_time": "absent", "taxi_cleaned": "unreadable"}
+    tables = rows_of(pq.read_table(tmp_path / "out/audit/tables"))
+    problems = {name: problem.split()[0] for name, _, problem in tables if problem}
+    assert problems == {"dim_time": "absent", "taxi_cleaned": "unreadable"}
     assert [row[:2] for row in rows_of(pq.read_table(tmp_path / "out/audit/weather_mismatches"))] == [("2025-01-06", 8)]
 
 
@@ -83,8 +86,8 @@ def test_a_folder_without_ingested_trips_cannot_be_audited(spark, tmp_path):
 
 def test_jobs_work_from_the_stored_stages(spark, built, warehouse):
     published = file_states(Path(warehouse.path("star")))
-    for job in (loading.publish_star_schema, loading.export_star_csv, quality.numeric_summary, quality.reconcile_star_totals):
-        assert_same(job(spark, warehouse.root), run_sql(built / "in", definition(job.__name__)))
+    for name in ("publish_star_schema", "export_star_csv", "numeric_summary", "reconcile_star_totals"):
+        assert_same(jobs()[name](spark, warehouse.root), run_sql(built / "in", definition(name)))
     assert row_counts(quality.preview_cleaned(spark, warehouse.root)) == row_counts(warehouse.cleaned())
     assert file_states(Path(warehouse.path("star"))) == published
 
@@ -132,8 +135,8 @@ def test_a_stopped_compaction_loses_and_repeats_no_row(spark, awkward, scattered
     with stop_at(*step):
         stored.compact_trip_table(spark, scattered.root)
     numbered = stored.compact_trip_table(spark, scattered.root)
-    expected = run_sql(awkward.folder, f"SELECT *, 1::BIGINT AS file_number FROM ({definition('ingest_monthly_files')})")
-    assert_same(numbered, expected)
+    one_file_each = f"SELECT *, 1::BIGINT AS file_number FROM ({definition('ingest_monthly_files')})"
+    assert_same(numbered, run_sql(awkward.folder, one_file_each))
 
 
 def test_compaction_keeps_corrections_and_gives_later_stages_no_work(spark, awkward, tmp_path):

@@ -1,7 +1,7 @@
 """Keeping the cluster busy where a single step would not."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +20,24 @@ def map_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [future.result() for future in running]
 
 
+def map_when_ready(
+    spark: SparkSession, job: Callable[[Item], Result], needs: Mapping[Item, Iterable[Item]]
+) -> dict[Item, Result]:
+    """``map_together`` of the keys of ``needs``, where each waits for those earlier keys that it needs."""
+
+    def after(earlier: list[Future], item: Item) -> Result:
+        for future in earlier:
+            future.result()
+        return job(item)
+
+    running: dict[Item, Future] = {}
+    with ThreadPoolExecutor(len(needs) or 1) as pool:
+        for item, needed in needs.items():
+            earlier = [running[need] for need in needed if need in running]
+            running[item] = pool.submit(inheritable_thread_target(spark)(after), earlier, item)
+        return {item: future.result() for item, future in running.items()}
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread aggregated rows for a costly next step. Spark sizes tasks by bytes and would leave cores idle."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

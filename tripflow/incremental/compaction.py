@@ -3,6 +3,7 @@
 import logging
 import math
 import uuid
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +29,8 @@ class Compaction:
     """Compacts the table at ``path``, whose ``ledger``, if it has one, stays valid.
 
     The months to compact are first copied to the folder ``<path>_compaction`` and then overwritten from there, so
-    ``finish`` can make good a stop at any point. A run that ends well removes the copy that it made.
+    ``finish`` can make good a stop at any point. A run removes the copy that it made; that of a stopped run stays
+    and can be expired once a later run has ended.
     """
 
     def __init__(self, spark: SparkSession, path: str, ledger: Ledger | None = None):
@@ -46,7 +48,9 @@ class Compaction:
         if max_rows < 1:
             raise ValueError(f"A file must be allowed at least one row, not {max_rows}")
         self.finish()
-        before = after = self._survey(max_rows)
+        before = after = self._measure(max_rows)
+        if files.WHOLE in before:
+            raise ValueError(f"{self._path} has data files outside its month folders")
         if scattered := {month: rows for month, (_, rows, is_compact) in before.items() if not is_compact}:
             copy = f"rows-{uuid.uuid4().hex[:12]}"
             write_months(rows_of_months(self._rows(), scattered), self._beside(copy), None)
@@ -54,7 +58,7 @@ class Compaction:
             self._journal.append({"copy": copy, "rows": scattered, "max_rows": max_rows, "vouched": vouched})
             self.finish()
             files.remove_own_folder(self._spark, self._beside(copy))
-            after = self._survey(max_rows)
+            after = self._measure(max_rows)
 
         report = [
             (None if month == NO_MONTH else month, *before[month][:2], *after.get(month, (0, 0))[:2])
@@ -69,7 +73,8 @@ class Compaction:
         if not self._journal or "copy" not in (plan := self._journal[-1]):
             return
         copy = read_stage(self._spark, self._beside(plan["copy"]), INGESTED_TRIPS)
-        map_together(self._spark, partial(self._rewrite, copy, plan["max_rows"]), plan["rows"].items())
+        with self._ledger.writing() if self._ledger else nullcontext():
+            map_together(self._spark, partial(self._rewrite, copy, plan["max_rows"]), plan["rows"].items())
         if self._ledger and (vouched := plan["vouched"]):
             self._ledger.sign({month: self._ledger.receipts[month]["read"] for month in vouched}, same_rows=vouched)
         self._journal.append({"finished": plan["copy"]})
@@ -92,7 +97,7 @@ class Compaction:
         ordered = ranged.drop("month").sortWithinPartitions(PICKUP)
         ordered.write.option("maxRecordsPerFile", max_rows).parquet(folder, mode="overwrite")
 
-    def _survey(self, max_rows: int) -> dict[str, tuple[int, int, bool]]:
+    def _measure(self, max_rows: int) -> dict[str, tuple[int, int, bool]]:
         """By month: its number of files and of rows, and whether it is compact."""
         file_count, rows = F.count("*"), F.sum("rows")
         is_compact = F.bool_and(F.col("rows").between(1, max_rows) & F.col("follows"))

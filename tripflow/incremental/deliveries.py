@@ -67,8 +67,9 @@ class IngestedMonths:
         offered = _checksums(rows, comparable)
         same = {month for month, value in _checksums(self._table.read(), offered).items() if value == offered[month]}
         before = self._ledger.stored()
-        self._table.replace_partitions(rows.where(~month_part().isin(sorted(same))))
-        written = {month for month, now in self._ledger.stored(look_again=True).items() if now != before.get(month)}
+        with self._ledger.writing():
+            self._table.replace_partitions(rows.where(~month_part().isin(sorted(same))))
+        written = {month for month, now in self._ledger.stored().items() if now != before.get(month)}
         log.info("Wrote the months %s of %s", sorted(written), self._table.path)
         return same, written
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.concurrency import map_when_ready
 from tripflow.functions import clock
 from tripflow.functions.file_names import DEFAULT_YEAR, year_glob
 from tripflow.functions.numbers import checksum, is_finite
@@ -81,13 +82,13 @@ class Stage(NamedTuple):
     """A step that works on the inputs and earlier stages named in ``needs``.
 
     A stage ``by_month`` is given the file months to rewrite, or None for all. It runs when something that it needs
-    has changed, except for the needs in ``judged_by``: of those only what the given function returns counts.
+    has changed. Of whatever ``measured_by`` names, only the result of the given function counts.
     """
 
     needs: list[str]
     run: Callable[..., object]
     by_month: bool = False
-    judged_by: Mapping[str, Callable[[], Mapping[str, object]]] = {}
+    measured_by: Mapping[str, Callable[[], Mapping[str, object]]] = {}
 
 
 def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) -> dict[str, Stage]:
@@ -107,7 +108,7 @@ def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) ->
             ["clean", "load_weather"],
             store.enrich_months,
             by_month=True,
-            judged_by={"load_weather": store.weather_checksums},
+            measured_by={"load_weather": store.weather_checksums},
         ),
         "publish_trips": Stage(["enrich"], lambda months: store.publish_trips(store.enriched(), months), by_month=True),
         "publish_hours": Stage(["publish_trips"], store.publish_hours),
@@ -123,12 +124,12 @@ def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) ->
         "train": Stage(
             ["publish_trips"],
             lambda: train_and_save(store.demand(), model, settings),
-            judged_by=by_demand | {"settings": lambda: {WHOLE: settings}},
+            measured_by=by_demand | {"settings": lambda: {WHOLE: settings}},
         ),
         "export_predictions": Stage(
             ["publish_trips", "train"],
             lambda: store.export_predictions(store.demand(), DemandPredictor.load(store.spark, model)),
-            judged_by=by_demand | {"train": lambda: {WHOLE: saved_versions(store.spark, model)[-1]["folder"]}},
+            measured_by=by_demand | {"train": lambda: {WHOLE: saved_versions(store.spark, model)[-1]["folder"]}},
         ),
     }
 
@@ -139,29 +140,32 @@ def run_stages(
     only: Collection[str] | None = None,
     year: int = DEFAULT_YEAR,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    replacing: Mapping[str, Stage] | None = None,
 ) -> list[str]:
     """Bring all stages, or ``only`` some, up to date in order, and return the names of those that wrote anything.
 
     A finished stage leaves receipts that name the state of its output files and of what it read, for each file
     month if it holds trips. Whatever still matches is skipped, so a newly landed or corrected month is the only one
     whose trips are read. A stop halfway makes the part run again, and no stage builds on one without a receipt.
+    Stages that do not depend on each other run side by side. Those in ``replacing`` stand in for their namesakes.
     """
-    run = _Run(inputs, warehouse, _later_stages(inputs, warehouse, settings))
-    names = ["ingest", *run.stages]
-    if unknown := set(only or ()).difference(names):
-        raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(names)}.")
-    ran = []
-    for name in names:
-        if only is None or name in only:
-            if run.ingest(year) if name == "ingest" else run.update(name):
-                ran.append(name)
-            log.info("Stage %s %s", name, "has run" if name in ran else "is up to date")
-    return ran
+    stages = _later_stages(inputs, warehouse, settings) | dict(replacing or {})
+    needs = {"ingest": []} | {name: stage.needs for name, stage in stages.items()}
+    if unknown := set(only or ()).difference(needs):
+        raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(needs)}.")
+    run = _Run(inputs, warehouse)
+
+    def update(name: str) -> bool:
+        wrote = run.ingest(year) if name == "ingest" else run.update(name, stages[name])
+        log.info("Stage %s %s", name, "has run" if wrote else "is up to date")
+        return wrote
+
+    chosen = {name: needed for name, needed in needs.items() if only is None or name in only}
+    return [name for name, wrote in map_when_ready(warehouse.spark, update, chosen).items() if wrote]
 
 
 class _Run:
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, stages: dict[str, Stage]):
-        self.stages = stages
+    def __init__(self, inputs: Inputs, warehouse: Warehouse):
         self._inputs = inputs
         self._warehouse = warehouse
         self._ledger = cache(warehouse.ledger)
@@ -176,8 +180,8 @@ class _Run:
             written |= months.correct(screen_reissue(reissued.read(), self._warehouse.path(REFUSED_FILES), year), year)
         return bool(written)
 
-    def update(self, name: str) -> bool:
-        stage, ledger = self.stages[name], self._ledger(name)
+    def update(self, name: str, stage: Stage) -> bool:
+        ledger = self._ledger(name)
         for need in set(stage.needs).intersection(Inputs._fields):
             if not getattr(self._inputs, need):
                 if ledger.has_run:
@@ -188,18 +192,19 @@ class _Run:
         stale = ledger.stale(reads)
         if ledger.has_run and not stale:
             return False
-        if stage.by_month and ledger.has_run and WHOLE not in stale:
-            stage.run(stale)
-            ledger.sign({month: reads.get(month) for month in stale})
-        else:
-            stage.run(*[None] * stage.by_month)
+        months = stale if stage.by_month and ledger.has_run and WHOLE not in stale else None
+        with ledger.writing():
+            stage.run(*([months] if stage.by_month else []))
+        if months is None:
             ledger.sign_all(reads)
+        else:
+            ledger.sign({month: reads.get(month) for month in months})
         return True
 
     def _reads(self, stage: Stage) -> dict[str, str]:
         """For each part of a stage's output, a digest of what it would be made from now."""
         states = {need: self._state(need) for need in stage.needs}
-        states |= {need: judge() for need, judge in stage.judged_by.items()}
+        states |= {need: measure() for need, measure in stage.measured_by.items()}
         if not stage.by_month:
             return {WHOLE: files.digest(states)}
         return {part: files.digest([state.get(part) for state in states.values()]) for part in states[stage.needs[0]]}
@@ -245,8 +250,8 @@ def daily_output_sizes(warehouse: Warehouse) -> DataFrame:
     """
 
     def by_day(name: str, rows: DataFrame) -> DataFrame:
-        fare = F.col("fare_amount")
-        fares = F.zeroifnull(F.sum(F.when(is_finite(fare) & (fare > 0), fare))) if PICKUP in rows.columns else F.lit(None)
+        fare = F.when(is_finite("fare_amount") & (F.col("fare_amount") > 0), F.col("fare_amount"))
+        fares = F.zeroifnull(F.sum(fare)) if PICKUP in rows.columns else F.lit(None)
         time = next((column for column in (PICKUP, "pickup_date") if column in rows.columns), None)
         days = rows.groupBy(clock.day_of(time or F.lit(None)).alias("day"))
         label = F.coalesce(clock.date_text("day"), F.lit("unknown" if time else "all"))

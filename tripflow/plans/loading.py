@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.concurrency import map_together
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import cleaning, profiling, star
 from tripflow.plans.dataset import Dataset
-from tripflow.plans.end_to_end import Inputs, output_sizes, run_stages
+from tripflow.plans.end_to_end import Inputs, Stage, output_sizes, run_stages
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import HOUR
 from tripflow.sources.zones import newest_zone_file
-from tripflow.storage import files
 
 
 def ingest_monthly_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,8 +28,12 @@ def load_hourly_weather(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def enrich_with_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every valid trip with the weather of its pickup hour."""
-    data = Dataset(spark, data_dir)
-    return Warehouse.at(spark, out_dir).enrich(data.trips(), data.hourly_weather())
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
+    if out_dir is None or data.warehouse():
+        return warehouse.enrich(data.trips(), data.hourly_weather())
+    # The receipt lets a later publication build on this stage.
+    run_stages(Inputs.of_dataset(data), warehouse, ["enrich"], replacing=_enriching_directly(data, warehouse))
+    return warehouse.enriched()
 
 
 def load_zone_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,32 +70,25 @@ def publish_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_star_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the current star tables as CSV, and count each column's values as read back from there."""
-    warehouse = _published(Dataset(spark, data_dir), out_dir)
-    exports = ["export_trips", "export_hours", "export_zones"]
-    map_together(spark, lambda stage: run_stages(Inputs(), warehouse, [stage]), exports)
+    warehouse = _published(Dataset(spark, data_dir), out_dir, "export_trips", "export_hours", "export_zones")
     return profiling.describe_columns(warehouse.star_exports())
 
 
-def _published(data: Dataset, out_dir: str | None) -> Warehouse:
+def _published(data: Dataset, out_dir: str | None, *further_stages: str) -> Warehouse:
     """Bring the star tables up to date with the enriched stage, and that with whatever input there is."""
     inputs, warehouse = Inputs.of_dataset(data), (not out_dir and data.warehouse()) or Warehouse.at(data.spark, out_dir)
-
-    def from_trips() -> None:
-        if warehouse.ledger("ingest").has_run:
-            run_stages(inputs, warehouse, ["ingest", "clean", "load_weather", "enrich"])
-        elif inputs.trips:
-            ledger = warehouse.ledger("enrich")
-            reads = {files.WHOLE: files.fingerprint(data.spark, [*map(data.path, ("raw_trips", "weather_payloads"))])}
-            if ledger.stale(reads):
-                warehouse.enrich(data.trips(), data.hourly_weather())
-                ledger.sign_all(reads)
-        run_stages(inputs, warehouse, ["publish_trips", "publish_hours"])
-
-    steps = [from_trips, lambda: run_stages(inputs, warehouse, ["publish_zones"])]
-    map_together(data.spark, lambda step: step(), steps)
+    stages = ["enrich", "publish_trips", "publish_hours", "publish_zones", *further_stages]
+    if warehouse.ledger("ingest").has_run:
+        run_stages(inputs, warehouse, ["ingest", "clean", "load_weather", *stages])
+    else:
+        run_stages(inputs, warehouse, stages, replacing=_enriching_directly(data, warehouse))
     return warehouse
 
 
+def _enriching_directly(data: Dataset, warehouse: Warehouse) -> dict[str, Stage]:
+    return {"enrich": Stage(["trips", "weather"], lambda: warehouse.enrich(data.trips(), data.hourly_weather()))}
+
+
 def trips_per_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the number of trips per pickup zone as CSV."""
     return Warehouse.at(spark, out_dir).export_zone_totals(Dataset(spark, data_dir).trips())

@@ -1,7 +1,8 @@
 """Jobs around the demand model: its input, training, scoring, and how far it can be trusted.
 
-Training and promotion save the model where scoring loads it: at ``model_path``; else in the warehouse that
-``out_dir`` or ``data_dir`` is, if that holds one; else at the session's default. Scoring fails without a model.
+Training and promotion save the model where scoring loads it: at ``model_path``, or else in the first of ``out_dir``,
+``data_dir`` and the session's default path that holds one. A first model goes to ``out_dir`` if that is given, and
+otherwise to the default path. Scoring fails without a model.
 """
 
 from collections.abc import Collection
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.concurrency import map_together, over_all_cores
 from tripflow.model import diagnostics, evaluation, factors, features, importance, ranges, training, tuning
 from tripflow.model.features import LABEL, PREDICTION
-from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, saved_versions, unreadable_requests
+from tripflow.model.predictor import DRY_AND_RAINY, DemandPredictor, model_location, saved_versions, unreadable_requests
 from tripflow.model.registry import ModelRegistry
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import demand
@@ -23,9 +24,12 @@ from tripflow.storage.parquet import write_stage
 from tripflow.storage.scratch import checkpoint
 
 
-def _model_path(data: Dataset, model_path: str | None, out_dir: str | None = None) -> str | None:
-    in_warehouses = (Warehouse(data.spark, root).path("model") for root in (out_dir, data.folder) if root)
-    return model_path or next((path for path in in_warehouses if saved_versions(data.spark, path)), None)
+def _model_path(data: Dataset, model_path: str | None, out_dir: str | None = None) -> str:
+    if model_path:
+        return model_path
+    default = model_location(data.spark)
+    places = [*(Warehouse(data.spark, root).path("model") for root in (out_dir, data.folder) if root), default]
+    return next((path for path in places if saved_versions(data.spark, path)), places[0] if out_dir else default)
 
 
 def saved_predictor(data: Dataset, model_path: str | None = None, out_dir: str | None = None) -> DemandPredictor:

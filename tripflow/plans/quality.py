@@ -128,5 +128,6 @@ def reconcile_star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how the trip fact adds up against boroughs, weather and demand."""
     data = Dataset(spark, data_dir)
     if store := data.warehouse():
-        return integrity.reconcile_star_totals(*map(store.star_table, ("fact_taxi_trip", "dim_location", "fact_weather")))
+        star = store.star_tables()
+        return integrity.reconcile_star_totals(star["fact_taxi_trip"], star["dim_location"], star["fact_weather"])
     return integrity.reconcile_star_totals(data.trips(), data.locations(), data.pickup_weather())

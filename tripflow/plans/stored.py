@@ -78,10 +78,11 @@ def _open(warehouse: Warehouse, name: str) -> _Opened:
         dated = compared.withColumn("pickup_date", F.lit(None)) if name == "dim_location" else compared
         return _Opened(rows, audit.daily_checksums(dated), problem)
 
-    if not files.exists(spark, path):
-        return opened(local_table(spark, [], schema), "absent")
     try:
-        return opened(read_stage(spark, path, schema), None)
+        rows = read_stage(spark, path, schema) if files.exists(spark, path) else None
+        if rows is None or not (rows.inputFiles() or files.exists(spark, f"{path}/_SUCCESS")):
+            return opened(local_table(spark, [], schema), "absent")
+        return opened(rows, None)
     except (Py4JJavaError, PySparkException) as error:
         reason = next((line for line in str(error).splitlines() if any(map(line.count, _READ_ERRORS))), None)
         if reason is None:

@@ -23,7 +23,8 @@ from tripflow.storage.scratch import checkpoint
 def _build_once(data: Dataset, warehouse: Warehouse, table: str, build: Callable[[], object]) -> None:
     builds = files.Journal(data.spark, warehouse.path(f"_built/{table}"))
     finished = {"from": files.fingerprint(data.spark, [data.path("raw_trips")])}
-    if not builds or (data.has("raw_trips") and builds[-1] != finished) or not builds[-1]:
+    is_built = builds and builds[-1]
+    if not is_built or (builds[-1] != finished and data.has("raw_trips")):
         # The empty entry stands until the build is whole.
         builds.append({})
         build()

@@ -80,13 +80,13 @@ class Warehouse:
     def ledger(self, stage: str) -> Ledger:
         """A stage's receipts."""
 
-        def survey() -> dict[str, str]:
+        def list_files() -> dict[str, str]:
             if stage == "train":
                 # A model is saved whole or not at all, and a promotion may rightly replace it.
                 return {files.WHOLE: "saved"} if saved_versions(self.spark, self.path("model")) else {}
             return files.fingerprints(self.spark, [*map(self.path, STAGE_OUTPUTS[stage])], files.month_folder())
 
-        return Ledger(self.spark, self.path(f"_receipts/{stage}"), survey)
+        return Ledger(self.spark, self.path(f"_receipts/{stage}"), list_files)
 
     def _write_months(self, tables: Mapping[str, DataFrame], months: Months) -> None:
         map_together(self.spark, lambda name: write_months(tables[name], self.path(name), months), tables)
@@ -116,7 +116,8 @@ class Warehouse:
     def clean_months(self, months: Months) -> None:
         """Clean some months of the ingested trips, and note in which hours each has trips."""
         cleaned = cleaning.clean_trips(self.ingested())
-        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": star.trips_per_hour(cleaned, "month")}, months)
+        hours = star.trips_per_hour(cleaned, "month")
+        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": hours}, months)
 
     def cleaned(self) -> DataFrame:
         """What ``clean`` stored."""

@@ -1,7 +1,8 @@
 """Receipts that tell, month by month, whether a stored output is whole and what it was made from."""
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,12 @@ class Ledger:
     """The receipts of one stage. An output has one *part* per file month, or is the single part ``files.WHOLE``.
 
     A part's receipt names what was ``read`` to make it, the state of its ``files`` afterwards, and a ``version``
-    by which later stages notice that its rows changed. ``survey`` gives the present state of each part's files.
+    by which later stages notice that its rows changed. ``list_files`` gives the present state of each part's files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, survey: Callable[[], Mapping[str, str]]):
+    def __init__(self, spark: SparkSession, folder: str, list_files: Callable[[], Mapping[str, str]]):
         self._journal = Journal(spark, folder)
-        self._survey = cache(survey)
+        self._list_files = cache(list_files)
 
     @property
     def has_run(self) -> bool:
@@ -35,11 +36,17 @@ class Ledger:
         """Whatever else the stage recorded along with its receipts."""
         return self._journal[-1]["notes"] if self._journal else {}
 
-    def stored(self, look_again: bool = False) -> Mapping[str, str]:
-        """The state of the files of each part that has any."""
-        if look_again:
-            self._survey.cache_clear()
-        return self._survey()
+    def stored(self) -> Mapping[str, str]:
+        """The state of the files of each part that has any, as of the first look or the last ``writing``."""
+        return self._list_files()
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """A block that changes the output's files."""
+        try:
+            yield
+        finally:
+            self._list_files.cache_clear()
 
     def intact(self) -> set[str]:
         """The parts whose files are as their receipts say."""
@@ -60,16 +67,15 @@ class Ledger:
 
     def sign(self, reads: Mapping[str, str | None], same_rows: Collection[str] = (), **notes: object) -> None:
         """Record that these parts are finished. Those in ``same_rows`` keep their version."""
-        self._append(self.receipts, reads, same_rows, self.stored(look_again=True), self.notes | notes)
+        self._append(self.receipts, reads, same_rows, self.notes | notes)
 
     def sign_all(self, reads: Mapping[str, str]) -> None:
         """Record that the whole output was written anew."""
-        stored = self.stored(look_again=True)
-        self._append({}, dict.fromkeys(stored) | dict(reads), (), stored, {})
+        self._append({}, dict.fromkeys(self.stored()) | dict(reads), (), {})
 
-    def _append(self, kept: dict, reads: Mapping, same_rows: Collection[str], stored: Mapping, notes: dict) -> None:
+    def _append(self, kept: dict, reads: Mapping, same_rows: Collection[str], notes: dict) -> None:
         def receipt(part: str) -> dict:
             version = kept[part]["version"] if part in same_rows else uuid.uuid4().hex[:12]
-            return {"read": reads[part], "files": stored.get(part), "version": version}
+            return {"read": reads[part], "files": self.stored().get(part), "version": version}
 
         self._journal.append({"parts": kept | {part: receipt(part) for part in reads}, "notes": notes})
