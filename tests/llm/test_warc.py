@@ -86,6 +86,12 @@ def test_payloads_are_unpacked_and_decoded(body, headers, text):
     assert [record.block.decode() for record in conversions] == [text] * (text is not None)
 
 
+def test_a_payload_that_unpacks_without_end_is_reported(monkeypatch):
+    monkeypatch.setattr("tripflow.llm.warc_derivatives._MAX_UNPACKED_BYTES", 1000)
+    (metadata,) = derivatives_of(response(gzip.compress(b"<p>" * 400), "Content-Encoding: gzip"))
+    assert "cannot unpack" in json.loads(metadata.block)["problem"]
+
+
 def test_a_crawl_of_plain_and_gzipped_files_is_converted(spark, tmp_path):
     nested = b"<p>" + serialised(response(b"")) + b"long " * 200_000
     sources = [response(PAGE.encode()), response(nested, number=2), response(b"", number=3, kind="request")]

@@ -33,6 +33,8 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # A page must declare its encoding within so many bytes, says the HTML standard.
 _DECLARATION_BYTES = 1024
+# A few megabytes can unpack to gigabytes; crawler traps serve such payloads on purpose.
+_MAX_UNPACKED_BYTES = 256 << 20
 
 
 class _Response(NamedTuple):
@@ -49,9 +51,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     ``conversion`` record with all its visible text in UTF-8, a block to a line. Both name the response in
     WARC-Refers-To and keep its target, date and digests. Their ids follow from it, so reruns give the same records.
 
-    A null or empty block, or a payload that cannot be unpacked, gives only the metadata record. Records of other
-    types or without a header give nothing, and a repeated response gives its derivatives again. A response without
-    an id is referred to by one made from its content. Other columns are ignored. Nothing is shuffled.
+    A null or empty block, or a payload that cannot be unpacked within 256 MB, gives only the metadata record.
+    Records of other types or without a header give nothing, and a repeated response gives its derivatives again. A
+    response without an id is referred to by one made from its content. Other columns are ignored, no rows give no
+    rows, and nothing is shuffled.
     """
 
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,10 +156,11 @@ def _read_content(payload: bytes, headers: dict[str, str]) -> tuple[str | None,
 
 
 def _unpacked(payload: bytes) -> bytes | None:
-    """What gzip, zlib or bare deflate data holds, as far as it goes."""
+    """What gzip, zlib or bare deflate data holds, as far as it goes; None for other data or a trap."""
     for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            return zlib.decompressobj(framing).decompress(payload)
+            content = zlib.decompressobj(framing).decompress(payload, _MAX_UNPACKED_BYTES + 1)
+            return content if len(content) <= _MAX_UNPACKED_BYTES else None
     return None
 
 
