@@ -108,8 +108,9 @@ def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _merge(records: pa.Table) -> pa.Table:
     """One record for each distinct content, whose members start with the one that holds the largest id."""
     owners = table_owners(records["content"].combine_chunks())
-    ranking = pa.table({"owner": owners, "keep_id": records["keep_id"]})
-    order = pc.sort_indices(ranking, [("owner", "ascending"), ("keep_id", "descending")]).to_numpy()
+    # The last key makes a retried task choose the same winner among equal ids.
+    ranking = [("owner", "ascending"), ("keep_id", "descending"), ("record_id", "ascending")]
+    order = pc.sort_indices(records.append_column("owner", pa.array(owners)), ranking).to_numpy()
     groups = run_starts(owners[order])
     winners = records.take(order[groups])
     return pa.table(

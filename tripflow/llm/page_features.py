@@ -64,72 +64,139 @@ def role_of(tag: str, attributes: str) -> int:
 
 
 def observe(pages: Sequence[Page]) -> Evidence:
-    """The nodes of one or more pages, end to end, with their features."""
-    sizes = [len(page.tags) for page in pages]
-    parents, depths, linked = (_column(pages, name) for name in ("parents", "depths", "linked_chars"))
-    forest = Forest(np.where(parents < 0, -1, parents + np.repeat(offsets_of(sizes)[:-1], sizes)), depths)
-    above = np.where(parents < 0, np.arange(len(parents)), forest.parents)
-
-    markups: dict[tuple[str, str], int] = {}
-    markup = np.array([markups.setdefault(pair, len(markups)) for p in pages for pair in zip(p.tags, p.attributes)])
-    group = np.array([_GROUP_OF_TAG.get(tag, _GROUP["box"]) for tag, _ in markups])[markup]
-    role = np.array([role_of(*pair) for pair in markups])[markup]
-    is_named = np.array([bool(attributes) for _, attributes in markups])[markup]
-    texts = [text for page in pages for text in page.texts]
-    own_chars = np.fromiter(map(len, texts), np.int64)
-    chars, blocks = forest.gather(own_chars), forest.gather(np.sign(own_chars))
-    prose = own_chars - linked
-
-    plain = forest.gather(prose)
-    role = _believable_roles(forest, role, group, plain)
-    setting = role[forest.nearest(role > ROLE["none"])]
-    is_aside = setting > ROLE["header"]
-
-    is_box = (group >= _GROUP["cell"]) & (blocks > 1)
-    weight = prose * np.where(is_aside, 0.05, 1)
+    """The nodes of one or more pages, end to end, with their features and the kinds of their edges."""
+    nodes = _Nodes(pages)
+    templates = _templates(nodes)
+    firsts = offsets_of([prod(size for _, size in template) for template in templates])
+    features = np.column_stack([np.ravel_multi_index(*zip(*template)) for template in templates]) + firsts[:-1]
+    kind, kinds = nodes.kind
+    has_all_its_parents_text = nodes.chars == nodes.chars[nodes.above]
+    edges = np.where(nodes.chars == 0, 2 * kinds, 2 * kind + has_all_its_parents_text)
+    return Evidence(nodes.forest, features, int(firsts[-1]), edges, 2 * kinds + 1)
+
+
+class _Nodes:
+    """Arrays with one value per node. Sizes named ``own_`` are a text node's own; the others cover the subtree."""
+
+    def __init__(self, pages: Sequence[Page]):
+        sizes = [len(page.tags) for page in pages]
+        parents = _column(pages, "parents")
+        parents = np.where(parents < 0, -1, parents + np.repeat(offsets_of(sizes)[:-1], sizes))
+        self.pages = pages
+        self.forest = forest = Forest(parents, _column(pages, "depths"))
+        self.numbers = np.arange(len(parents))
+        self.above = np.where(parents < 0, self.numbers, parents)
+
+        self.texts = [text for page in pages for text in page.texts]
+        self.own_chars = np.fromiter(map(len, self.texts), np.int64)
+        self.own_linked = _column(pages, "linked_chars")
+        self.chars, self.blocks = forest.gather(self.own_chars), forest.gather(np.sign(self.own_chars))
+        self.prose = self.chars - forest.gather(self.own_linked)
+        self.page_prose = self.prose[forest.roots][forest.trees]
+
+        markups: dict[tuple[str, str], int] = {}
+        pairs = (pair for page in pages for pair in zip(page.tags, page.attributes))
+        self.markup = np.array([markups.setdefault(pair, len(markups)) for pair in pairs])
+        self.group = np.array([_GROUP_OF_TAG.get(tag, _GROUP["box"]) for tag, _ in markups])[self.markup]
+        self.kind = _binned(self.group, [_GROUP["paragraph"], _GROUP["table"], _GROUP["box"]])
+        self.is_named = np.array([bool(attributes) for _, attributes in markups])[self.markup]
+        self.role = self._believable(np.array([role_of(*pair) for pair in markups])[self.markup])
+        self.setting = self.role[forest.nearest(self.role > ROLE["none"])]
+        self.is_aside = self.setting > ROLE["header"]
+
+    def holds(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each node is or contains a chosen one."""
+        return self.forest.gather(chosen.astype(np.int64)) > 0
+
+    def within(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each node is or lies in a chosen one."""
+        return chosen[self.forest.nearest(chosen)]
+
+    def relation(self, landmarks: np.ndarray) -> Category:
+        """How each node lies to its page's landmark: there is none, it is that, or is in, around, before or after."""
+        nodes, landmark = self.numbers, landmarks[self.forest.trees]
+        last = self.forest.gather(nodes, np.maximum)
+        inside, around = (landmark < nodes) & (nodes <= last[landmark]), (nodes < landmark) & (landmark <= last)
+        return np.select([landmark < 0, nodes == landmark, inside, around, nodes < landmark], range(5), 5), 6
+
+    def _believable(self, role: np.ndarray) -> np.ndarray:
+        """Drop the roles that a name only seems to give.
+
+        A form, or a box named after its sidebar or its tags, may wrap the whole story. And what is called content
+        or header inside a comment or an advert is part of that.
+        """
+        is_article = self.group == _GROUP["article"]
+        is_most = (self.prose > 0.6 * self.page_prose) | is_article | (self.group == _GROUP["main"])
+        wraps_story = is_most & self.holds(self.group == _GROUP["headline"]) & (role > ROLE["content"])
+        role = np.where(wraps_story, np.where(is_article, ROLE["content"], ROLE["none"]), role)
+        return np.where(self.within(role > ROLE["header"]) & (role <= ROLE["header"]), ROLE["none"], role)
+
+
+def _landmarks(nodes: _Nodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Three nodes of each page, or -1: its headline, the box that holds most prose itself, and the story.
+
+    The headline is a top heading or a text that the title repeats. The story is the smallest box around it in which
+    some prose follows.
+    """
+    forest, parent_group = nodes.forest, nodes.group[nodes.above]
+    weight = (nodes.own_chars - nodes.own_linked) * np.where(nodes.is_aside, 0.05, 1)
+    is_box = (nodes.group >= _GROUP["cell"]) & (nodes.blocks > 1)
     box = forest.nearest(is_box)
-    densest = forest.best(np.bincount(box, weight, len(texts)))
-    doubt = 2 * (is_aside | (linked > 0)) + (setting == ROLE["header"]) + (own_chars < 16)
-    headline = _headlines(pages, forest, group[above], doubt + (forest.gather(weight)[box] < 150))
-    follows = np.arange(len(texts)) > headline[forest.trees]
-    has_body = forest.gather(weight * follows) >= 120
-    story = np.where(headline < 0, -1, forest.nearest((is_box & has_body) | (group == _GROUP["article"]))[headline])
-
-    kind: Category = np.digitize(group, [_GROUP["paragraph"], _GROUP["table"], _GROUP["box"]]), 4
+    densest = forest.best(np.bincount(box, weight, len(box)))
+
+    rank = np.select([parent_group == _GROUP["headline"], parent_group == _GROUP["heading"]], [3.5, 1.5])
+    in_title = [min(len(text), 32) / 32 * (text in page.title) for page in nodes.pages for text in page.texts]
+    doubts = 2 * (nodes.is_aside | (nodes.own_linked > 0)) + (nodes.setting == ROLE["header"])
+    doubts = doubts + (nodes.own_chars < 16) + (forest.gather(weight)[box] < 150)
+    scores = (nodes.own_chars > 0) * (rank + 3 * np.array(in_title) - 1.3 * doubts)
+    likeliest = forest.best(scores)
+    headline = np.where(scores[likeliest] > 0, likeliest, -1)
+
+    has_body = forest.gather(weight * (nodes.numbers > headline[forest.trees])) >= 120
+    story = forest.nearest((is_box & has_body) | (nodes.group == _GROUP["article"]))[headline]
+    return headline, densest, np.where(headline < 0, -1, story)
+
+
+def _templates(nodes: _Nodes) -> list[tuple[Category, ...]]:
+    """Combinations of categories. Every value that a combination can take is one feature."""
+    group, chars, blocks, kind = nodes.group, nodes.chars, nodes.blocks, nodes.kind
     tag: Category = group, len(_GROUP)
-    to_headline, to_densest, to_story = (_relation(forest, node) for node in (headline, densest, story))
-    link_share = _binned(forest.gather(linked) / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.85])
-    is_repeated, is_dominant = _among_siblings(above, markup, blocks > 1, plain)
-    is_repeated &= group >= _GROUP["item"]
-    is_stock = np.array([0 < len(t) < _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASES.search(t.lower())) for t in texts])
-    in_article = _flag(role[forest.nearest(role == ROLE["content"])] == ROLE["content"])
-    holds_article = _flag(_holds(forest, role == ROLE["content"]))
-    is_like_story = (markup == markup[story][forest.trees]) & (above == above[story][forest.trees])
-    like_story = _flag(is_like_story[forest.nearest(is_like_story)] & is_named[story][forest.trees])
-    templates = [
+    is_content, is_aside = nodes.role == ROLE["content"], _flag(nodes.is_aside)
+    in_article, is_compound = _flag(nodes.within(is_content)), _flag(blocks > 1)
+    link_share = _binned((chars - nodes.prose) / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.85])
+    is_stock = [0 < len(text) < _STOCK_PHRASE_CHARS and _STOCK_PHRASES.search(text.lower()) for text in nodes.texts]
+
+    # A family is the siblings of equal markup, such as the comments of a thread or the parts of a split story.
+    _, family = np.unique(nodes.above << 32 | nodes.markup, return_inverse=True)
+    is_repeated = (blocks > 1) & (np.bincount(family, blocks > 1)[family] > 1) & (group >= _GROUP["item"])
+    is_dominant = 2 * np.bincount(family, nodes.prose)[family] > nodes.prose[nodes.above]
+    landmarks = _landmarks(nodes)
+    to_headline, to_densest, to_story = map(nodes.relation, landmarks)
+    story = landmarks[-1][nodes.forest.trees]
+
+    def holds(chosen: np.ndarray) -> Category:
+        return _flag(nodes.holds(chosen))
+
+    return [
         (tag,),
         (tag, to_story),
-        ((role, len(ROLE)), in_article),
-        ((setting, len(ROLE)), kind),
-        (_flag(is_aside), in_article),
-        (link_share, kind, _flag(blocks > 1)),
+        ((nodes.role, len(ROLE)), in_article),
+        ((nodes.setting, len(ROLE)), kind),
+        (is_aside, in_article),
+        (link_share, kind, is_compound),
         (_binned(chars, [1, 15, 40, 100, 300, 1000]), kind),
         (_binned(chars / np.maximum(blocks, 1), [20, 60, 150]), _binned(blocks, [2, 4, 10])),
-        (_binned(plain / np.maximum(plain[forest.roots][forest.trees], 1), [0.03, 0.1, 0.3, 0.6, 0.9, 0.999]),),
+        (_binned(nodes.prose / np.maximum(nodes.page_prose, 1), [0.03, 0.1, 0.3, 0.6, 0.9, 0.999]),),
         (to_densest, to_story),
         (to_headline, to_story),
-        (like_story, to_story),
-        (link_share, to_densest, _flag(blocks > 1)),
-        (_flag(_holds(forest, (linked > 0) & (group[above] == _GROUP["heading"]))), tag),
-        (_flag(is_repeated), _flag(_holds(forest, is_repeated & (group >= _GROUP["box"]))), tag),
+        (_flag(nodes.within(family == family[story]) & nodes.is_named[story]), to_story),
+        (link_share, to_densest, is_compound),
+        (holds((nodes.own_linked > 0) & (group[nodes.above] == _GROUP["heading"])), tag),
+        (_flag(is_repeated), holds(is_repeated & (group >= _GROUP["box"])), tag),
         (_flag(is_dominant), kind, to_story),
-        (_flag(_holds(forest, is_aside & (own_chars > 0))), _flag(is_aside), holds_article),
-        (_flag(_holds(forest, group == _GROUP["control"])), _flag(_holds(forest, is_stock)), kind, _flag(blocks > 3)),
+        (holds(nodes.is_aside & (nodes.own_chars > 0)), is_aside, holds(is_content)),
+        (holds(group == _GROUP["control"]), holds(np.array(is_stock, bool)), kind, _flag(blocks > 3)),
     ]
-    firsts = offsets_of([prod(size for _, size in template) for template in templates])
-    features = np.column_stack([np.ravel_multi_index(*zip(*template)) for template in templates]) + firsts[:-1]
-    edges = np.where(chars == 0, 2 * kind[1], 2 * kind[0] + (chars == chars[above]))
-    return Evidence(forest, features, int(firsts[-1]), edges, 2 * kind[1] + 1)
 
 
 def _column(pages: Sequence[Page], name: str) -> np.ndarray:
@@ -142,48 +209,3 @@ def _flag(values: np.ndarray) -> Category:
 
 def _binned(values: np.ndarray, bounds: list[float]) -> Category:
     return np.digitize(values, bounds), len(bounds) + 1
-
-
-def _holds(forest: Forest, chosen: np.ndarray) -> np.ndarray:
-    """Whether each node is or contains a chosen one."""
-    return forest.gather(chosen.astype(np.int64)) > 0
-
-
-def _believable_roles(forest: Forest, role: np.ndarray, group: np.ndarray, prose: np.ndarray) -> np.ndarray:
-    """Drop the roles that a name only seems to give.
-
-    A form, or a box named after its sidebar or its tags, may wrap the whole story. And what is called content or
-    header inside a comment or an advert is part of that.
-    """
-    is_most = (prose > 0.6 * prose[forest.roots][forest.trees]) | np.isin(group, [_GROUP["article"], _GROUP["main"]])
-    wraps_story = is_most & _holds(forest, group == _GROUP["headline"]) & (role > ROLE["content"])
-    role = np.where(wraps_story, np.where(group == _GROUP["article"], ROLE["content"], ROLE["none"]), role)
-    in_aside = role[forest.nearest(role > ROLE["header"])] > ROLE["header"]
-    return np.where(in_aside & (role <= ROLE["header"]), ROLE["none"], role)
-
-
-def _headlines(pages: Sequence[Page], forest: Forest, parent_group: np.ndarray, doubt: np.ndarray) -> np.ndarray:
-    """For each page the text that most looks like its headline, or -1: a top heading, or one that the title repeats."""
-    in_title = [min(len(text), 32) / 32 if text in page.title else 0 for page in pages for text in page.texts]
-    rank = np.select([parent_group == _GROUP["headline"], parent_group == _GROUP["heading"]], [3.5, 1.5])
-    is_text = np.array([bool(text) for page in pages for text in page.texts])
-    scores = is_text * (rank + 3 * np.array(in_title) - 1.3 * doubt)
-    best = forest.best(scores)
-    return np.where(scores[best] > 0, best, -1)
-
-
-def _relation(forest: Forest, landmarks: np.ndarray) -> Category:
-    """How each node lies to its page's landmark: there is none, it is that, or lies in, around, before or after it."""
-    nodes, landmark = np.arange(len(forest.parents)), landmarks[forest.trees]
-    last = forest.gather(nodes, np.maximum)
-    inside, around = (landmark < nodes) & (nodes <= last[landmark]), (nodes < landmark) & (landmark <= last)
-    return np.select([landmark < 0, nodes == landmark, inside, around, nodes < landmark], range(5), 5), 6
-
-
-def _among_siblings(
-    parents: np.ndarray, markup: np.ndarray, is_compound: np.ndarray, prose: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a node is one of several compound siblings of equal markup, and whether such siblings hold most prose."""
-    _, family = np.unique(parents << 32 | markup, return_inverse=True)
-    repeated = is_compound & (np.bincount(family, is_compound)[family] > 1)
-    return repeated, 2 * np.bincount(family, prose)[family] > prose[parents]
