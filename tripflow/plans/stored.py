@@ -26,6 +26,7 @@ _TRIP_STAGES = {
     "taxi_weather": schemas.ENRICHED_TRIPS,
 }
 _NOT_FROM_TRIPS = ("time_id", "temperature", *schemas.MEASURES)
+_NO_FILES = "without data files"
 _READ_ERRORS = ("FAILED_READ_FILE", "CONFLICTING_")
 
 
@@ -40,7 +41,7 @@ def audit_stored_warehouse(spark: SparkSession, data_dir: str, out_dir: str | No
     names = [*_TRIP_STAGES, *schemas.STAR]
     tables = dict(zip(names, map_together(spark, partial(_open, Warehouse(spark, data_dir)), names)))
     problems = [f"{name} is {table.problem}" for name, table in tables.items() if table.problem]
-    if tables["taxi_processed"].problem:
+    if tables["taxi_processed"].problem not in (None, _NO_FILES):
         raise FileNotFoundError(f"There is nothing to audit {data_dir} against: {'; '.join(problems)}")
     for problem in problems:
         log.warning("%s, and counts as empty", problem)
@@ -78,11 +79,11 @@ def _open(warehouse: Warehouse, name: str) -> _Opened:
         dated = compared.withColumn("pickup_date", F.lit(None)) if name == "dim_location" else compared
         return _Opened(rows, audit.daily_checksums(dated), problem)
 
+    if not files.exists(spark, path):
+        return opened(local_table(spark, [], schema), "absent")
     try:
-        rows = read_stage(spark, path, schema) if files.exists(spark, path) else None
-        if rows is None or not (rows.inputFiles() or files.exists(spark, f"{path}/_SUCCESS")):
-            return opened(local_table(spark, [], schema), "absent")
-        return opened(rows, None)
+        rows = read_stage(spark, path, schema)
+        return opened(rows, None if rows.inputFiles() else _NO_FILES)
     except (Py4JJavaError, PySparkException) as error:
         reason = next((line for line in str(error).splitlines() if any(map(line.count, _READ_ERRORS))), None)
         if reason is None:
