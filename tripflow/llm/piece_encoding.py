@@ -22,9 +22,9 @@ from tripflow.llm.tables import text_or_empty
 MODEL_NAME = "piece_bpe_32k.model"
 THREADS = 2
 
-_BATCH_BYTES = 16 << 20
-_BATCH_TOKENS = 6 << 20
-_CALL_BYTES = 1 << 19
+_BATCH_BYTES = 8 << 20
+_BATCH_TOKENS = 3 << 20
+_CALL_BYTES = 1 << 17
 _WORDS_PER_LINE = 32
 
 
