@@ -31,6 +31,7 @@ THRESHOLD = 0.5
 
 _BEGINNINGS = range(3, 9)
 _WORD_END = "$"
+_TEXT_AT_ONCE = 3 << 20
 _MIN_LIFT = 2
 _MIN_DEVIANCE = 5
 
@@ -44,8 +45,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1, how likely each whole text is toxic."""
-        parts = [self.classifier.probabilities(_examples(texts[part], self.cues)) for part in text_portions(texts)]
-        return np.concatenate([np.empty(0), *parts])
+        examples = (_examples(texts[part], self.cues) for part in text_portions(texts, _TEXT_AT_ONCE))
+        return np.concatenate([np.empty(0), *map(self.classifier.probabilities, examples)])
 
     def score(self, column: str = "text") -> Column:
         """``scores`` as a column. A null or empty text scores like any other text without cues."""
@@ -141,7 +142,7 @@ def _examples(texts: pa.Array, cues: pa.Array) -> Examples:
 
 
 def _count_texts_by_cue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _TEXT_AT_ONCE):
         words, positive = Words.folded(batch["text"]), batch["positive"].to_numpy(zero_copy_only=False)
         for forms in map(pc.dictionary_encode, _cue_forms(words.vocabulary)):
             rows, cues, _ = _pair_counts(words, forms.indices)
@@ -170,7 +171,7 @@ def _collect_examples(texts: DataFrame, cues: pa.Array) -> tuple[Examples, np.nd
     """The samples' cue counts, without their texts and in a repeatable order, and which are confirmed."""
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_AT_ONCE):
             found = _examples(batch["text"], cues)
             offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1))
             described = {"cues": lists(offsets, found.columns), "values": lists(offsets, found.values)}
