@@ -6,10 +6,13 @@ but the last return the rows that they keep, with the columns that they were giv
 repeated row leaves the second stage once, and no rows give no rows; each operator states its other edge cases.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm import decontamination, exact_dedup, queries, simhash, toxicity
 from tripflow.llm.tables import read_table, stored
+from tripflow.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("tokens", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.tokens)
+
+
+if __name__ == "__main__":
+    main()
