@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A run has many more distinct plan fragments than the default of 100, and repeats them month by month.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression doubles the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
