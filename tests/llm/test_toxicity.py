@@ -36,6 +36,14 @@ def test_toxic_documents_that_nobody_confirmed_are_dropped_too(spark, model):
     assert_rows(kept.select("doc_id", "text"), [row for row in made_up_corpus() if row[0] % 5] + odd_documents())
 
 
+def test_labels_may_name_only_toxic_documents(spark):
+    rows = documents(spark, made_up_corpus())
+    confirmed = local_table(spark, [(doc_id, 1) for doc_id in range(0, 600, 15)], "doc_id BIGINT, toxic INT")
+    rows = rows.where("doc_id % 5 > 0 OR doc_id % 15 = 0 OR doc_id < 100")
+    kept = drop_toxic(rows, train_from_labels(rows, confirmed))
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(600) if doc_id % 5])
+
+
 def test_unseen_word_forms_and_the_end_of_a_long_text_count(model):
     long_text = prose("long", 50_000)
     scores = model.scores(pa.array(["ZXQFOOISH, zxqfooish", long_text + " zxqfoo jjwab" * 200, long_text, ""]))
@@ -52,10 +60,15 @@ def test_the_estimated_risk_on_negatives_is_not_driven_below_zero():
 
 @pytest.mark.parametrize(
     "rows, labels, score",
-    [(odd_documents(), [], 0.0), (odd_documents(), [(77, 1), (4, 0), (5, None), (None, 1), (6, 0)], 0.5), ([], [], 0)],
-    ids=["no labels", "no confirmed document", "empty"],
+    [
+        (odd_documents(), [], 0.0),
+        (odd_documents(), [(77, 1), (4, 0), (5, None), (None, 1), (6, 0), (8, 0)], 0.4),
+        (odd_documents(), [(77, 1), (78, 1), (4, 0)], 0.45),
+        ([], [], 0),
+    ],
+    ids=["no labels", "no confirmed document", "mostly toxic", "empty"],
 )
-def test_without_examples_every_text_gets_the_prior(spark, rows, labels, score):
+def test_without_examples_every_text_gets_the_prior_and_none_is_rejected(spark, rows, labels, score):
     untaught = train_from_labels(documents(spark, rows), local_table(spark, labels, "doc_id BIGINT, toxic INT"))
     assert_rows(score_toxicity(documents(spark, rows), untaught).select("score"), [(score,)] * len(rows), 1e-6)
 

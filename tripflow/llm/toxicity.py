@@ -28,12 +28,15 @@ MAX_POSITIVES = 10_000
 MAX_UNLABELLED = 30_000
 MAX_CUES = 5_000
 THRESHOLD = 0.5
+DEFAULT_PRIOR = 0.1
 
 _BEGINNINGS = range(3, 9)
 _WORD_END = "$"
 _TEXT_AT_ONCE = 3 << 20
 _MIN_LIFT = 2
 _MIN_DEVIANCE = 5
+# However much of a corpus is toxic, no text is rejected without evidence.
+_HIGHEST_BIAS = log_odds(0.45)
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,8 @@ def train_toxicity_model(
 
     Both tables have doc_id and text, and may overlap. The fit uses repeatable random samples of at most
     ``max_positives`` and ``max_unlabelled`` whole documents; ids decide only which. If either table is empty, or
-    the prior leaves nothing to learn, every text gets the prior as its score.
+    the prior leaves nothing to learn, every text gets the prior as its score. A text without cues never scores
+    above 0.45.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share between 0 and 1, not {prior}")
@@ -77,24 +81,29 @@ def train_toxicity_model(
     texts = stored(sample(positives, max_positives, True).union(sample(unlabelled, max_unlabelled, False)), "examples")
     sizes = dict(texts.groupBy("positive").count().collect())
     if len(sizes) < 2 or prior in (0, 1):
-        log.warning("There is nothing to learn toxicity from; all texts get the score %g", prior)
-        return ToxicityModel(pa.array([], pa.string()), LinearClassifier(np.empty(0), log_odds(prior)))
+        log.warning("There is nothing to learn toxicity from; all texts get the same score")
+        constant = LinearClassifier(np.empty(0), min(log_odds(prior), _HIGHEST_BIAS))
+        return ToxicityModel(pa.array([], pa.string()), constant)
 
     cues = _pick_cues(texts, sizes[True], sizes[False], prior, max_cues)
     examples, is_positive = _collect_examples(texts, cues)
     fitted = fit_non_negative_pu(examples, is_positive, len(cues), prior)
     used = np.flatnonzero(fitted.weights)
-    return ToxicityModel(cues.take(used), LinearClassifier(fitted.weights[used], fitted.bias))
+    return ToxicityModel(cues.take(used), LinearClassifier(fitted.weights[used], min(fitted.bias, _HIGHEST_BIAS)))
 
 
 def train_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``documents``, a random part of which has ``labels`` (doc_id, toxic).
 
     The label 1 confirms a toxic example, and the share of such labels is the prior. The label 0 is not used
-    otherwise: all documents count as unlabelled. A null label is none.
+    otherwise: all documents count as unlabelled. A null label is none. Labels that are all 1 say nothing about
+    that share, and ``DEFAULT_PRIOR`` is assumed.
     """
     is_toxic = F.col("toxic").cast("int") == 1
     prior = labels.agg(F.zeroifnull(F.avg(is_toxic.cast("double")))).first()[0]
+    if prior == 1:
+        log.warning("All labels are toxic; assuming that a share of %g of the corpus is", DEFAULT_PRIOR)
+        prior = DEFAULT_PRIOR
     confirmed = labels.where(is_toxic).select("doc_id").join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = confirmed.distinct().orderBy(F.xxhash64("doc_id")).limit(MAX_POSITIVES)
     return train_toxicity_model(documents.join(F.broadcast(chosen), "doc_id", "left_semi"), documents, prior)
