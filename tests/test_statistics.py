@@ -113,6 +113,12 @@ def test_an_absurd_fare_hides_a_smaller_outlier_only_for_one_pass(spark):
     assert_rows(flagged.select("fare_amount", "removed_in_round"), [(1e200, 1), (1e3, 2)])
 
 
+def test_fares_whose_sum_is_beyond_all_numbers_are_trimmed_like_others(spark):
+    amounts = [*range(10, 50), *[20] * 77, 5e-324, 1e3, 1.7e308, 1.7e308]
+    flagged = fares.flag_fare_outliers(cleaned(spark, [trip(miles=1.0, fare=float(fare)) for fare in amounts]))
+    assert_rows(flagged.select("fare_amount", "removed_in_round"), [(1.7e308, 1), (1.7e308, 1), (1e3, 2)])
+
+
 @pytest.mark.parametrize("amounts", [[0.1] * 30, [1.0] * 16 + [18.0]], ids=["all equal", "exactly four deviations"])
 def test_nothing_is_trimmed_unless_it_lies_beyond_the_limit(spark, amounts):
     assert fares.flag_fare_outliers(cleaned(spark, [trip(miles=1.0, fare=fare) for fare in amounts])).isEmpty()

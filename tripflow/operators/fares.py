@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from tripflow.storage.scratch import checkpoint
 _FARE_SHARES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _ROUNDING_ALLOWANCE = 1 + 1e-12
+# Values are measured in a unit within so many powers of two of them, so that squaring an absurd fare cannot overflow.
+_UNIT_STEP = 100
 
 
 def zone_fare_percentiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -41,12 +44,12 @@ def flag_fare_outliers(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
 
     Each pass removes what lies more than ``deviations`` standard deviations from the mean of what is left,
     until a pass removes nothing; ``removed_in_round`` is the pass, from 1. The passes run on a histogram of
-    fares per mile, so the trips are read twice however many passes it takes.
+    fares per mile and read it once each, so the trips are read twice however many passes it takes.
     """
     priced = trips.select(
         *TRIP_COLUMNS, "trip_category", F.try_divide("fare_amount", "trip_distance").alias("fare_per_mile")
     ).where(is_finite("fare_amount") & is_finite("trip_distance") & is_finite("fare_per_mile"))
-    histogram = checkpoint(priced.groupBy("trip_category", "fare_per_mile").count())
+    histogram = checkpoint(_histogram(priced))
 
     bands: dict[str, list[_Band]] = {}
     while narrower := _next_bands(histogram.where(~_is_removed(bands)), deviations):
@@ -58,27 +61,45 @@ def flag_fare_outliers(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
     return priced.where(_is_removed(bands)).withColumn("removed_in_round", (passes_survived + 1).cast("long"))
 
 
-def _next_bands(histogram: DataFrame, deviations: float) -> dict[str, _Band]:
-    """The band of each of the three categories that still has something to remove."""
-    value, count = F.col("fare_per_mile"), F.col("count")
-    mean_value = F.sum(value * count) / F.sum(count)
-    per_category = (
-        histogram.groupBy("trip_category")
-        .agg(mean_value.alias("mean"), F.min(value).alias("least"), F.max(value).alias("most"))
-        .where(F.col("least") < F.col("most"))
+def _histogram(priced: DataFrame) -> DataFrame:
+    """Each category's fares per mile, with a ``unit`` to measure them in and a ``weight`` in trips.
+
+    Spark's variance takes no weights. So a count is split into powers of two, which leaves few groups of equal weight.
+    """
+    count, exponent = F.col("count"), F.zeroifnull(F.log2("fare_per_mile"))
+    powers = F.transform(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), lambda bit: F.pow(2, bit).cast("long"))
+    return (
+        priced.groupBy("trip_category", "fare_per_mile")
+        .count()
+        .withColumn("unit", F.pow(2, (exponent / _UNIT_STEP).cast("int") * _UNIT_STEP))
+        .withColumn("weight", F.explode(F.filter(powers, lambda power: count.bitwiseAND(power) > 0)))
+        .drop("count")
     )
-    # Distances are measured against the largest value, so that squaring an absurd fare cannot overflow.
-    relative_distance = F.try_divide(value - F.col("mean"), "most")
-    spreads = (
-        histogram.join(F.broadcast(per_category), "trip_category")
-        .groupBy(*per_category.columns)
-        .agg(F.sqrt(F.sum(count * relative_distance**2) / F.sum(count)) * F.col("most"))
+
+
+def _next_bands(histogram: DataFrame, deviations: float) -> dict[str, _Band]:
+    """The band of each of the three categories that still has something to remove.
+
+    The moments of a category's groups, at most 21 units times 63 weights, are pooled here.
+    """
+    value, in_units = F.col("fare_per_mile"), F.col("fare_per_mile") / F.col("unit")
+    moments = histogram.groupBy("trip_category", "unit", "weight").agg(
+        F.sum("weight").alias("trips"),
+        F.avg(in_units).alias("mean"),
+        F.var_pop(in_units).alias("variance"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
     )
     bands = {}
-    for category, mean, least, most, spread in spreads.collect():
-        reach = deviations * spread * _ROUNDING_ALLOWANCE
+    for category, groups in moments.toPandas().groupby("trip_category"):
+        least, most, unit = float(groups["least"].min()), float(groups["most"].max()), float(groups["unit"].max())
+        scale = groups["unit"] / unit
+        centre = np.average(groups["mean"] * scale, weights=groups["trips"])
+        squares = groups["variance"] * scale**2 + (groups["mean"] * scale - centre) ** 2
+        spread = np.sqrt(np.average(squares, weights=groups["trips"]))
+        mean, reach = float(centre) * unit, deviations * float(spread) * _ROUNDING_ALLOWANCE * unit
         band = _Band(max(least, mean - reach), min(most, mean + reach))
-        if band != (least, most):
+        if least < most and band != (least, most):
             bands[category] = band
     return bands
 
