@@ -70,6 +70,17 @@ def test_a_full_filter_and_waived_stock_phrases_lose_no_leak(spark, spark_settin
     assert 3 < sum(row[1] > 0 for row in expected) < 23
 
 
+def test_a_document_that_quotes_a_whole_benchmark_is_tiled_only_where_each_item_stands(spark, monkeypatch):
+    def tile_own_words(item: Tokens, document: Tokens, min_match: int) -> list:
+        return greedy_tiles(item, document, min_match) if len(document.places) == 20 else []
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", tile_own_words)
+    items = [(item_id, prose(item_id, 20)) for item_id in range(2_000)]
+    dump = " ".join(text for _, text in reversed(items))
+    (found,) = records(find_contamination(documents(spark, [(1, dump)]), benchmark(spark, items)))
+    assert (found["n_items"], found["tiles"]) == (2_000, [{"item_start": 0, "doc_start": 1_999 * 20, "length": 20}])
+
+
 def test_odd_rows_on_both_sides(spark):
     story, tail = prose("story", 60), " ".join(prose("endless", 70_000).split()[-20:])
     items = benchmark(spark, [(1, story), (1, story), (None, tail), (2, None), (3, ""), (4, "same id")])

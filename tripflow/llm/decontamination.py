@@ -1,8 +1,9 @@
 """Finding benchmark items in documents by greedy string tiling, even where their parts were reordered.
 
 A seed is the hash of ``min_match`` consecutive words. One pass over the corpus reduces each document to its
-excerpt: the words under seeds that pass a Bloom filter of the benchmark. Every possible tile lies in the excerpt.
-Joining the seeds gives the pairs of document and item that could reach the threshold, and only those are tiled.
+excerpt: the seeds that pass a Bloom filter of the benchmark, with their places. Joining the seeds gives the pairs
+of document and item that could reach the threshold. Every possible tile lies under the seeds that a pair shares,
+so only those words are tiled, and a document that quotes a whole benchmark is not copied for each of its items.
 The filter has a fixed greatest size and all else is a join, so the benchmark may be of any size.
 """
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import covered, slices
+from tripflow.llm.batches import lists, run_starts, slices
 from tripflow.llm.tables import keep_documents, stored, text_hash, text_or_empty
 from tripflow.llm.tiling import Tile, Tokens, greedy_tiles
 from tripflow.llm.words import Words, window_hashes
@@ -25,7 +26,7 @@ _MAX_FILTER_WORDS = 1 << 22
 # A seed sets three bits of one filter word; six bits at each of these shifts say which.
 _FILTER_SHIFTS = (40, 48, 56)
 _STOCK_PHRASE_ITEMS = 16
-_EXCERPT = "n_words long, places array<long>, hashes array<long>, seeds array<long>"
+_SEEDS = "seeds array<struct<seed: long, starts: array<long>>>"
 _TILED = """row_id long, item_id long, coverage double,
     tiles array<struct<item_start: long, doc_start: long, length: long>>"""
 
@@ -47,20 +48,20 @@ def find_contamination(
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text).distinct()
-    items = items.mapInArrow(lambda batches: _excerpts(batches, min_match, None), f"item_id long, {_EXCERPT}")
+    items = items.mapInArrow(lambda batches: _items(batches, min_match), f"item_id long, hashes array<long>, {_SEEDS}")
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items))
     excerpts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), text)
     excerpts = excerpts.mapInArrow(
-        lambda batches: _excerpts(batches, min_match, bloom.value), f"doc_id long, text_hash long, {_EXCERPT}"
+        lambda batches: _excerpts(batches, min_match, bloom.value), f"doc_id long, text_hash long, {_SEEDS}"
     )
     excerpts = stored(excerpts.withColumn("row_id", F.monotonically_increasing_id()), "excerpts")
 
+    candidates = stored(_candidates(excerpts, items, min_match, min_coverage), "candidates")
     leaks = (
-        _candidates(excerpts, items, min_match, min_coverage)
-        .join(excerpts.select("row_id", "places", "hashes").where(F.size("places") > 0), "row_id")
-        .join(items.select("item", "item_id", F.col("hashes").alias("item_hashes")), "item")
+        _shared_seeds(candidates, excerpts, items)
+        .join(items.select("item", "item_id", "hashes"), "item")
         .mapInArrow(lambda batches: _tile_pairs(batches, min_match), _TILED)
         .where(F.col("coverage") >= min_coverage)
         .groupBy("row_id")
@@ -90,7 +91,7 @@ def drop_contaminated(
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
     """A filter of at most 32 MB that all of the items' seeds pass. The fuller it is, the more others pass too."""
-    seeds = items.select(F.explode("seeds").alias("seed"))
+    seeds = items.select(F.explode("seeds.seed").alias("seed"))
     size = min(1 << (4 * seeds.count()).bit_length(), _MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     words = seeds.groupBy(F.col("seed").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
@@ -106,24 +107,34 @@ def _passes(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return passed.astype(bool)
 
 
-def _excerpts(batches: Iterable[pa.RecordBatch], min_match: int, bloom: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Replace each text by the seeds that pass ``bloom`` (without one: by all) and the words under them."""
+def _items(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the hashes of its words and all its seeds."""
     for batch in slices(batches, "text"):
         words = Words.folded(batch["text"])
         hashes, starts = words.hashes(), words.window_starts(min_match)
-        seeds = window_hashes(hashes, min_match)
-        if bloom is not None:
-            starts = starts[_passes(seeds[starts], bloom)]
-        places = np.flatnonzero(covered(starts, starts + min_match, len(hashes)))
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in batch.column_names if name != "text"},
-                "n_words": words.counts(),
-                "places": words.by_text(places, places - words.offsets[words.text_of(places)]),
-                "hashes": words.by_text(places, hashes[places].view(np.int64)),
-                "seeds": words.by_text(starts, seeds[starts].view(np.int64)),
-            }
-        )
+        seeds = _seed_lists(words, starts, window_hashes(hashes, min_match)[starts])
+        hashed = lists(words.offsets, hashes.view(np.int64))
+        yield batch.drop_columns("text").append_column("hashes", hashed).append_column("seeds", seeds)
+
+
+def _excerpts(batches: Iterable[pa.RecordBatch], min_match: int, bloom: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its seeds that pass ``bloom``."""
+    for batch in slices(batches, "text"):
+        words = Words.folded(batch["text"])
+        starts = words.window_starts(min_match)
+        seeds = window_hashes(words.hashes(), min_match)[starts]
+        passed = _passes(seeds, bloom)
+        yield batch.drop_columns("text").append_column("seeds", _seed_lists(words, starts[passed], seeds[passed]))
+
+
+def _seed_lists(words: Words, starts: np.ndarray, seeds: np.ndarray) -> pa.ListArray:
+    """For each text its distinct ``seeds``, each with the word numbers at which it starts."""
+    texts = words.text_of(starts)
+    order = np.lexsort((seeds, texts))
+    runs = run_starts(texts, seeds[order])
+    places = lists(np.append(runs, len(order)), starts[order] - words.offsets[texts])
+    distinct = pa.StructArray.from_arrays([seeds[order[runs]].view(np.int64), places], ["seed", "starts"])
+    return lists(np.searchsorted(texts[runs], np.arange(len(words.offsets))), distinct)
 
 
 def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -136,14 +147,15 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     def could_suffice(seeds: Column) -> Column:
         return seeds * min_match / F.col("n_words") >= min_coverage
 
-    uses = items.select("item", "n_words", F.explode("seeds").alias("seed")).groupBy("item", "n_words", "seed").count()
+    uses = items.select("item", F.size("hashes").alias("n_words"), F.inline("seeds"))
+    uses = uses.withColumn("count", F.size("starts")).drop("starts")
     spread = stored(uses.groupBy("seed").agg(F.count("*").alias("items")), "seed-spread")
     so_far = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("items"), "seed"))
     is_waived = (F.col("items") > _STOCK_PHRASE_ITEMS) & ~could_suffice(so_far)
     waived = F.zeroifnull(F.sum(F.when(F.col("is_waived"), F.col("count"))).over(Window.partitionBy("item")))
     index = uses.join(spread, "seed").withColumn("is_waived", is_waived).withColumn("waived", waived)
     return (
-        excerpts.select("row_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+        excerpts.select("row_id", F.explode("seeds.seed").alias("seed"))
         .join(stored(index.where(~F.col("is_waived")), "seed-index"), "seed")
         .groupBy("row_id", "item", "n_words", "waived")
         .agg(F.sum("count").alias("shared"))
@@ -152,17 +164,36 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int, min_cover
     )
 
 
+def _shared_seeds(candidates: DataFrame, excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each candidate with the seeds ``shared`` by its two texts: one start in the item and all in the document."""
+    wanted = candidates.join(items, "item").select("row_id", "item", F.inline("seeds"))
+    offered = excerpts.join(candidates, "row_id", "left_semi").select("row_id", F.inline("seeds"))
+    return (
+        wanted.select("row_id", "item", "seed", F.col("starts")[0].alias("item_start"))
+        # Spark knows the sizes of both sides only before their seeds are unpacked, so neither is safe to broadcast.
+        .join(offered.hint("merge"), ["row_id", "seed"])
+        .groupBy("row_id", "item")
+        .agg(F.collect_list(F.struct("item_start", "starts")).alias("shared"))
+    )
+
+
+def _shared_words(item: Tokens, shared: pa.StructArray, min_match: int) -> Tokens:
+    """The document's words under the ``shared`` seeds, which are those of the item under the same seeds."""
+    item_starts, starts = shared.flatten()
+    steps = np.arange(min_match)
+    in_item = np.add.outer(np.repeat(item_starts.to_numpy(), starts.value_lengths().to_numpy()), steps)
+    places, first = np.unique(np.add.outer(starts.flatten().to_numpy(), steps), return_index=True)
+    return Tokens(places, item.hashes[in_item.ravel()[first]])
+
+
 def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
     tile_lists = pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields]))
     for batch in batches:
         tilings, coverages = [], []
-        for item, places, hashes in zip(batch["item_hashes"], batch["places"], batch["hashes"]):
-            tiles = greedy_tiles(
-                Tokens(np.arange(len(item)), item.values.to_numpy().view(np.uint64)),
-                Tokens(places.values.to_numpy(), hashes.values.to_numpy().view(np.uint64)),
-                min_match,
-            )
+        for hashes, shared in zip(batch["hashes"], batch["shared"]):
+            item = Tokens(np.arange(len(hashes)), hashes.values.to_numpy().view(np.uint64))
+            tiles = greedy_tiles(item, _shared_words(item, shared.values, min_match), min_match)
             tilings.append(tiles)
-            coverages.append(sum(tile.length for tile in tiles) / len(item))
+            coverages.append(sum(tile.length for tile in tiles) / len(hashes))
         found = {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(tilings, tile_lists)}
         yield pa.record_batch({"row_id": batch["row_id"], "item_id": batch["item_id"], **found})
