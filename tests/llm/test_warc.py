@@ -118,6 +118,20 @@ def test_odd_records_are_stored_so_that_each_can_be_read_alone(spark, tmp_path):
         write_archives(derived, str(tmp_path / "out"))
 
 
+def test_each_derived_file_opens_with_its_description_and_the_index_points_past_it(spark, tmp_path):
+    source, folder = response(PAGE.encode()), tmp_path / "out"
+    write_derivatives(local_table(spark, [(source.header, source.block)], "header STRING, block BINARY"), str(folder))
+    index = records(spark.read.parquet(str(folder / "_index/records")))
+    assert len(index) == 2
+    for entry in index:
+        content = (folder / entry["file"]).read_bytes()
+        header, _, rest = gzip.decompress(content[: entry["offset"]]).partition(b"\r\n\r\n")
+        info = Record.parse(header.decode(), rest.removesuffix(b"\r\n\r\n"))
+        assert (info.fields["warc-type"], info.fields["warc-filename"]) == ("warcinfo", entry["file"])
+        assert info.fields["warc-block-digest"] == sha1(info.block) and b"software: tripflow\r\n" in info.block
+        assert entry["record_id"].encode() in gzip.decompress(content[entry["offset"] :][: entry["length"]])
+
+
 def test_no_records_give_no_records(spark, tmp_path):
     assert write_derivatives(local_table(spark, [], "header STRING, block BINARY"), str(tmp_path / "out")).isEmpty()
 

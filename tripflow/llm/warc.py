@@ -10,8 +10,9 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack
+from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple, Self
 from urllib.parse import quote
 
@@ -79,6 +80,11 @@ def digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
+def record_id(*names: str) -> str:
+    """A WARC-Record-ID that is the same whenever the ``names`` are."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(names))}>"
+
+
 def digest_holds(stated: str | None, content: bytes) -> bool | None:
     """Whether a digest in base 16 or 32 is that of ``content``; None without one or for an unknown algorithm."""
     algorithm, _, value = (stated or "").lower().partition(":")
@@ -116,12 +122,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return listing.select("path").mapInArrow(read, RECORDS)
 
 
-def write_archives(records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL) -> DataFrame:
+def write_archives(
+    records: DataFrame, folder: str, level: int = COMPRESSION_LEVEL, info: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write records into a new folder, each as a gzip member of its own, and return where each one lies.
 
     Every partition makes one file per kind of record. It is written under a hidden name and renamed when whole,
     so a retried task replaces its own earlier file. The returned index (record_id, file, offset, length) allows
-    reading a single record; it is stored in the folder as ``_index`` once all files are complete.
+    reading a single record; it is stored in the folder as ``_index`` once all files are complete. With ``info``,
+    each file opens with a ``warcinfo`` record that names it and holds these fields; the index leaves that out.
     """
     spark = records.sparkSession
     if files.exists(spark, folder):
@@ -130,8 +139,13 @@ def write_archives(records: DataFrame, folder: str, level: int = COMPRESSION_LEV
     block = F.coalesce("block", F.lit(b""))
     whole = F.concat(F.col("header").cast("binary"), F.lit(b"\r\n"), block, F.lit(b"\r\n\r\n"))
     rows = records.where(F.col("header").isNotNull()).select("record_id", "record_type", whole.alias("content"))
+    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def opening(name: str) -> bytes:
+        return _member(_info_record(folder, name, now, info), level) if info else b""
+
     index = rows.mapInArrow(
-        lambda batches: _write_partition(batches, folder, level),
+        lambda batches: _write_partition(batches, folder, level, opening),
         "record_id string, file string, offset long, length long",
     )
     index.write.parquet(f"{folder}/_index/records")
@@ -165,7 +179,25 @@ def _split_records(stream: BinaryIO) -> Iterator[Record]:
         yield record._replace(block=block)
 
 
-def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
+def _info_record(folder: str, name: str, date: str, info: Mapping[str, str]) -> bytes:
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": record_id(folder, name, date),
+        "WARC-Date": date,
+        "WARC-Filename": name,
+        "Content-Type": "application/warc-fields",
+    }
+    record = Record.build(fields, "".join(f"{field}: {value}\r\n" for field, value in info.items()).encode())
+    return b"%s\r\n%s\r\n\r\n" % (record.header.encode(), record.block)
+
+
+def _member(content: bytes | pa.Buffer, level: int) -> bytes:
+    return zlib.compress(content, level, wbits=31)
+
+
+def _write_partition(
+    batches: Iterable[pa.RecordBatch], folder: str, level: int, opening: Callable[[str], bytes]
+) -> Iterator[pa.RecordBatch]:
     file_system, location = _locate(folder)
     file_system.create_dir(location)
     partition, attempt, streams = TaskContext.get().partitionId(), uuid.uuid4().hex, {}
@@ -177,9 +209,10 @@ def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, level: int)
                 if name not in streams:
                     draft = file_system.open_output_stream(f"{location}/.{attempt}-{name}", None, 1 << 20)
                     streams[name] = open_files.enter_context(draft)
+                    draft.write(opening(name))
                 names.append(name)
                 offsets.append(streams[name].tell())
-                lengths.append(streams[name].write(zlib.compress(content.as_buffer(), level, wbits=31)))
+                lengths.append(streams[name].write(_member(content.as_buffer(), level)))
             places = pa.array(names, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())
             yield pa.record_batch([batch["record_id"], *places], ["record_id", "file", "offset", "length"])
     for name in streams:

@@ -23,9 +23,15 @@ from tripflow.llm.warc import (
     header_fields,
     read_archives,
     record_batches,
+    record_id,
     write_archives,
 )
 
+_FILE_INFO = {
+    "software": "tripflow",
+    "format": "WARC File Format 1.1",
+    "description": "Metadata and plain text derived from the responses of a crawl",
+}
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
@@ -68,9 +74,12 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def write_derivatives(records: DataFrame, folder: str) -> DataFrame:
-    """Write the derivatives of ``records`` as WAT and WET files into a new folder, and return them as stored."""
-    write_archives(derive_records(records), folder)
-    return read_archives(records.sparkSession, folder)
+    """Write the derivatives of ``records`` as WAT and WET files into a new folder, and return them as stored.
+
+    Each file opens with a ``warcinfo`` record, which is not among those returned.
+    """
+    write_archives(derive_records(records), folder, info=_FILE_INFO)
+    return read_archives(records.sparkSession, folder).where(F.col("record_type") != "warcinfo")
 
 
 def convert_crawl(spark: SparkSession, crawl: str, folder: str) -> DataFrame:
@@ -84,7 +93,7 @@ def derivatives_of(source: Record) -> list[Record]:
     http = first_values(response.headers)
     payload = _joined_chunks(response.body) if "chunked" in http.get("transfer-encoding", "").lower() else response.body
     block_digest = stated.get("warc-block-digest") or digest(source.block)
-    source_id = stated.get("warc-record-id") or _record_id(source.header, block_digest)
+    source_id = stated.get("warc-record-id") or record_id(source.header, block_digest)
     payload_digest = stated.get("warc-payload-digest")
     # Crawlers differ in whether they digest a chunked payload before or after joining it.
     payload_holds = digest_holds(payload_digest, payload) or digest_holds(payload_digest, response.body)
@@ -106,7 +115,7 @@ def derivatives_of(source: Record) -> list[Record]:
     }
 
     def derived(kind: str, content: str, fields: dict[str, str | None]) -> Record:
-        identity = {"WARC-Type": kind, "WARC-Record-ID": _record_id(kind, source_id, block_digest)}
+        identity = {"WARC-Type": kind, "WARC-Record-ID": record_id(kind, source_id, block_digest)}
         return Record.build(identity | inherited | fields, content.encode(errors="replace"))
 
     plain = {"Content-Type": "text/plain; charset=utf-8", "WARC-Truncated": stated.get("warc-truncated")}
@@ -115,10 +124,6 @@ def derivatives_of(source: Record) -> list[Record]:
     return [derived("metadata", json.dumps(facts | about_content), {"Content-Type": "application/json"}), *conversions]
 
 
-def _record_id(*names: str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(names))}>"
-
-
 def _split_response(block: bytes) -> _Response:
     """A block that is no HTTP message, such as an FTP download, is all body."""
     if not (status := _STATUS.match(block)):
