@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 from tripflow.llm.html_tree import parse_page
-from tripflow.llm.main_text import extract_main_text, label_by_markup, main_texts, train_extractor
+from tripflow.llm.main_text import (
+    extract_main_text,
+    label_by_markup,
+    load_extractor,
+    main_texts,
+    save_extractor,
+    train_extractor,
+)
 from tripflow.llm.tables import read_table
 from tripflow.llm.tree_crf import Evidence, Forest, TreeCrf
 from tripflow.sources.local import local_table
@@ -72,6 +79,15 @@ def test_held_out_pages_without_telling_markup_are_extracted(model):
     assert [text for text, _ in main_texts(pages, model)] == list(expected)
 
 
+def test_a_saved_extractor_decides_alike_and_one_of_other_features_is_refused(spark, model, tmp_path):
+    pages = [unmarked_page(seed)[0] for seed in range(100, 110)]
+    save_extractor(spark, model, str(tmp_path / "current"))
+    assert list(main_texts(pages, load_extractor(spark, str(tmp_path / "current")))) == list(main_texts(pages, model))
+    save_extractor(spark, TreeCrf(model.unary[1:], model.pairwise), str(tmp_path / "outdated"))
+    with pytest.raises(ValueError, match="other page features"):
+        load_extractor(spark, str(tmp_path / "outdated"))
+
+
 @settings(max_examples=200)
 @given(st.lists(st.sampled_from("< > / p a h1 li br div svg script hidden = ' !-- &# 9 x".split() + [" "])))
 def test_any_string_is_a_page(model, fragments):

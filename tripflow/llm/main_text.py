@@ -12,7 +12,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import text_portions
@@ -20,6 +20,7 @@ from tripflow.llm.html_tree import Page, parse_page
 from tripflow.llm.page_features import ROLE, observe, role_of
 from tripflow.llm.tables import text_or_empty
 from tripflow.llm.tree_crf import TreeCrf
+from tripflow.storage import files
 
 MAX_TRAINING_PAGES = 1_000
 BLOCK_SEPARATOR = "\n\n"
@@ -46,6 +47,19 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
     return TreeCrf.fit(evidence, states, len(STATES))
 
 
+def save_extractor(spark: SparkSession, model: TreeCrf, path: str) -> None:
+    """Write the model's potentials as a new JSON file."""
+    files.write_note(spark, path, {"unary": model.unary.tolist(), "pairwise": model.pairwise.tolist()})
+
+
+def load_extractor(spark: SparkSession, path: str) -> TreeCrf:
+    """The model saved at ``path``. Raises ValueError if it was trained on another set of features."""
+    saved, observed = files.read_note(spark, path), observe([parse_page("")])
+    if (len(saved["unary"]), len(saved["pairwise"])) != (observed.feature_count, observed.edge_count):
+        raise ValueError(f"The extractor at {path} was trained on other page features; train it again")
+    return TreeCrf(np.array(saved["unary"]), np.array(saved["pairwise"]))
+
+
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """Add a ``main_text`` for training where a page's own markup tells it, and null elsewhere.
 
