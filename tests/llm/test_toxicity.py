@@ -12,7 +12,14 @@ from tests.llm.corpus import documents, odd_documents, prose
 from tripflow.llm import queries
 from tripflow.llm.pu_learning import Examples, fit_non_negative_pu
 from tripflow.llm.tables import read_table
-from tripflow.llm.toxicity import drop_toxic, score_toxicity, train_from_labels, train_toxicity_model
+from tripflow.llm.toxicity import (
+    drop_toxic,
+    load_toxicity_model,
+    save_toxicity_model,
+    score_toxicity,
+    train_from_labels,
+    train_toxicity_model,
+)
 from tripflow.sources.local import local_table
 
 
@@ -50,6 +57,28 @@ def test_unseen_word_forms_and_the_end_of_a_long_text_count(model):
     assert list(scores > 0.5) == [True, True, False, False]
 
 
+def test_neither_padding_nor_great_length_hides_abuse(model):
+    abusive = prose("long", 40) + " zxqfoo jjwab zxqfooer "
+    assert (model.scores(pa.array([abusive + prose("padding", 1_000), abusive * 20_000])) > 0.5).all()
+
+
+def test_a_word_that_all_long_texts_hold_in_passing_is_a_cue_where_it_is_dense(spark):
+    def text(doc_id: int) -> str:
+        return prose("essay", 1_500) + " zxqfoo" if doc_id % 5 else prose(doc_id, 30) + " zxqfoo" * 3
+
+    corpus = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(150)])
+    kept = drop_toxic(corpus, train_toxicity_model(corpus.where("doc_id % 10 = 0"), corpus, prior=0.2))
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(150) if doc_id % 5])
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    rows = documents(spark, made_up_corpus()[:20] + odd_documents())
+    for name, original in {"fitted": model, "untaught": train_toxicity_model(rows.limit(0), rows, 0.1)}.items():
+        save_toxicity_model(spark, original, str(tmp_path / name))
+        loaded = load_toxicity_model(spark, str(tmp_path / name))
+        assert rows.where(~original.score().eqNullSafe(loaded.score())).isEmpty()
+
+
 def test_the_estimated_risk_on_negatives_is_not_driven_below_zero():
     # Each positive has a feature of its own, by which a model could memorise it.
     examples = Examples(250, np.arange(50), np.arange(50), np.ones(50))

@@ -14,13 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import lists, run_starts, slices, text_portions
 from tripflow.llm.pu_learning import Examples, LinearClassifier, fit_non_negative_pu, log_odds
 from tripflow.llm.tables import bounded_sample, id_and_text, stored, text_or_empty
 from tripflow.llm.words import Words
+from tripflow.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,9 @@ _WORD_END = "$"
 _TEXT_AT_ONCE = 3 << 20
 _MIN_LIFT = 2
 _MIN_DEVIANCE = 5
+_PARAGRAPH_WORDS = 100
+_WHOLE_TEXT = 1000
+_COUNTS = ("held_any", "held_toxic", "dense_any", "dense_toxic")
 # However much of a corpus is toxic, no text is rejected without evidence.
 _HIGHEST_BIAS = log_odds(0.45)
 
@@ -119,6 +123,19 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score() < threshold)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write the model as a new JSON file, in which each cue's weight can be looked up."""
+    weights = dict(zip(model.cues.to_pylist(), model.classifier.weights.tolist()))
+    files.write_note(spark, path, {"bias": model.classifier.bias, "weights": weights})
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model saved at ``path``, with which later deliveries are judged without labels or training."""
+    saved = files.read_note(spark, path)
+    classifier = LinearClassifier(np.fromiter(saved["weights"].values(), float), saved["bias"])
+    return ToxicityModel(pa.array(list(saved["weights"]), pa.string()), classifier)
+
+
 def _readable(column: str) -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
@@ -145,34 +162,46 @@ def _examples(texts: pa.Array, cues: pa.Array) -> Examples:
     found = [_pair_counts(words, pc.index_in(forms, cues)) for forms in _cue_forms(words.vocabulary)]
     rows, columns, counts = map(np.concatenate, zip(*found))
     by_row = np.argsort(rows, kind="stable")
-    # A cue says less in a long text, which holds more words by chance.
+    # A cue says less in a long text, which holds more words by chance. A plain rate would let padding hide abuse.
     values = np.log1p(counts) * ((words.counts() + 100) / 300)[rows] ** -0.3
     return Examples(len(texts), rows[by_row], columns[by_row], values[by_row])
 
 
 def _count_texts_by_cue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each cue, and how many use it densely: a text counts in full if it does once a paragraph.
+
+    Both are in thousandths of a text, since whole numbers add up alike however the texts are partitioned.
+    """
     for batch in slices(batches, "text", _TEXT_AT_ONCE):
         words, positive = Words.folded(batch["text"]), batch["positive"].to_numpy(zero_copy_only=False)
         for forms in map(pc.dictionary_encode, _cue_forms(words.vocabulary)):
-            rows, cues, _ = _pair_counts(words, forms.indices)
-            counts = np.bincount(2 * cues + positive[rows], minlength=2 * len(forms.dictionary))
-            yield pa.record_batch({"cue": forms.dictionary, "unlabelled": counts[0::2], "positive": counts[1::2]})
+            rows, cues, uses = _pair_counts(words, forms.indices)
+            cells, size = 2 * cues + positive[rows], 2 * len(forms.dictionary)
+            density = np.minimum(_WHOLE_TEXT * _PARAGRAPH_WORDS * uses // words.counts()[rows], _WHOLE_TEXT)
+            held, dense = _WHOLE_TEXT * np.bincount(cells, None, size), np.bincount(cells, density, size).astype(int)
+            yield pa.record_batch([forms.dictionary, held[::2], held[1::2], dense[::2], dense[1::2]], ["cue", *_COUNTS])
 
 
 def _pick_cues(texts: DataFrame, positives: int, unlabelled: int, prior: float, max_cues: int) -> pa.Array:
-    """The cues that are most clearly commoner in toxic texts than in the corpus, by binomial deviance."""
-    counts = texts.mapInArrow(_count_texts_by_cue, "cue string, unlabelled long, positive long")
-    totals = counts.groupBy("cue").agg(F.sum("positive").alias("toxic"), F.sum("unlabelled").alias("any"))
-    toxic, anywhere = F.col("toxic"), F.col("any")
-    pooled = (toxic + anywhere) / (positives + unlabelled)
-
-    def surprise(count: Column, texts: int) -> Column:
-        return F.when(count > 0, count * F.log(F.try_divide(count / texts, pooled))).otherwise(0)
-
-    deviance = 2 * (surprise(toxic, positives) + surprise(anywhere, unlabelled))
-    # Where much of the corpus is toxic, no cue can be twice as common in toxic texts.
-    lifted = toxic / positives >= min(_MIN_LIFT, prior**-0.5) * anywhere / unlabelled
-    best = totals.where(lifted & (deviance >= _MIN_DEVIANCE)).orderBy(deviance.desc(), "cue").limit(max_cues)
+    """The cues that toxic texts most clearly hold, or use densely, more often than the corpus, by binomial deviance.
+
+    Long texts hold almost any word by chance. With few examples only the density tells such a cue from the rest.
+    """
+
+    def clarity(toxic: Column, anywhere: Column) -> Column:
+        pooled = (toxic + anywhere) / (positives + unlabelled)
+
+        def surprise(count: Column, texts: int) -> Column:
+            return F.when(count > 0, count * F.log(F.try_divide(count / texts, pooled))).otherwise(0)
+
+        # Where much of the corpus is toxic, no cue can be twice as common in toxic texts.
+        lifted = toxic / positives >= min(_MIN_LIFT, prior**-0.5) * anywhere / unlabelled
+        return F.when(lifted, 2 * (surprise(toxic, positives) + surprise(anywhere, unlabelled)))
+
+    counts = texts.mapInArrow(_count_texts_by_cue, ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)]))
+    totals = counts.groupBy("cue").agg(*((F.sum(name) / _WHOLE_TEXT).alias(name) for name in _COUNTS))
+    deviance = F.greatest(*(clarity(F.col(f"{way}_toxic"), F.col(f"{way}_any")) for way in ("held", "dense")))
+    best = totals.where(deviance >= _MIN_DEVIANCE).orderBy(deviance.desc(), "cue").limit(max_cues)
     return pa.array([row.cue for row in best.collect()], pa.string())
 
 
