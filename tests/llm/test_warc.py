@@ -8,8 +8,8 @@ import json
 import pytest
 
 from tests.comparing import assert_same
-from tests.llm.corpus import records, with_clashing_columns
-from tripflow.llm.warc import Record, read_archives, write_archives
+from tests.llm.corpus import prose, records, with_clashing_columns
+from tripflow.llm.warc import DAMAGE, Record, read_archives, write_archives
 from tripflow.llm.warc_derivatives import convert_crawl, derivatives_of, derive_records, write_derivatives
 from tripflow.sources.local import local_table
 
@@ -140,3 +140,16 @@ def test_a_file_that_is_cut_off_fails_with_its_name(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(serialised(response(PAGE.encode()))[:-20])
     with pytest.raises(Exception, match="cut.warc is not a whole WARC file"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_salvage_converts_what_precedes_the_damage_and_reports_the_file(spark, tmp_path):
+    first, second = response(PAGE.encode()), response(prose("noise", 30_000).encode(), number=2)
+    (crawl := tmp_path / "crawl").mkdir()
+    (crawl / "cut.warc").write_bytes(serialised(first) + serialised(second)[:-20])
+    (crawl / "cut.warc.gz").write_bytes(gzip.compress(serialised(first)) + gzip.compress(serialised(second))[:-500])
+    (crawl / "whole.warc").write_bytes(serialised(response(PAGE.encode(), number=3)))
+    stored = records(convert_crawl(spark, str(crawl), str(tmp_path / "out"), salvage=True))
+    converted = sorted(row["refers_to"] for row in stored if row["record_type"] == "conversion")
+    assert converted == ["<urn:test:1>", "<urn:test:1>", "<urn:test:3>"]
+    damaged = sorted(row["target_uri"].rpartition("/")[2] for row in stored if row["record_type"] == DAMAGE)
+    assert damaged == ["cut.warc", "cut.warc.gz"]

@@ -36,6 +36,8 @@ FIELD_COLUMNS = {
 }
 RECORDS = ", ".join([*(f"{name} string" for name in FIELD_COLUMNS), "header string", "block binary"])
 COMPRESSION_LEVEL = 3
+# The type of a record that reports a damaged file. The standard tells readers to skip types that they do not know.
+DAMAGE = "damage"
 
 # By convention, metadata and text records go to files of their own.
 _SUFFIXES = {"metadata": "warc.wat.gz", "conversion": "warc.wet.gz"}
@@ -106,17 +108,28 @@ def record_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
         yield _batch(held)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all WARC files at ``path``, plain or gzipped. A damaged file fails the job with its name."""
+def read_archives(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
+    """The records of all WARC files at ``path``, plain or gzipped. A damaged file fails the job with its name.
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["path"].to_pylist()):
-            file_system, location = _locate(name)
-            with file_system.open_input_stream(location) as stream:
-                try:
-                    yield from record_batches(_split_records(io.BufferedReader(stream)))
-                except (OSError, ValueError) as error:
+    With ``salvage`` such a file gives the records that could be read before the fault, and then a ``DAMAGE`` record
+    whose target is the file and whose block says what is wrong.
+    """
+    now = _now()
+
+    def records_of(name: str) -> Iterator[Record]:
+        file_system, location = _locate(name)
+        with file_system.open_input_stream(location) as stream:
+            try:
+                yield from _split_records(io.BufferedReader(stream))
+            except (OSError, ValueError) as error:
+                if not salvage:
                     raise ValueError(f"{name} is not a whole WARC file: {error}") from error
+                fields = {"WARC-Type": DAMAGE, "WARC-Record-ID": record_id(DAMAGE, name, now), "WARC-Date": now}
+                yield Record.build(fields | {"WARC-Target-URI": quote(name, safe="/:@")}, str(error).encode())
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["path"].to_pylist())
+        yield from record_batches(record for name in names for record in records_of(name))
 
     listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.warc*", recursiveFileLookup=True)
     return listing.select("path").mapInArrow(read, RECORDS)
@@ -139,7 +152,7 @@ def write_archives(
     block = F.coalesce("block", F.lit(b""))
     whole = F.concat(F.col("header").cast("binary"), F.lit(b"\r\n"), block, F.lit(b"\r\n\r\n"))
     rows = records.where(F.col("header").isNotNull()).select("record_id", "record_type", whole.alias("content"))
-    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    now = _now()
 
     def opening(name: str) -> bytes:
         return _member(_info_record(folder, name, now, info), level) if info else b""
@@ -152,6 +165,10 @@ def write_archives(
     return spark.read.schema(index.schema).parquet(f"{folder}/_index/records")
 
 
+def _now() -> str:
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def _batch(records: list[Record]) -> pa.RecordBatch:
     texts = {column: [record.fields.get(name) for record in records] for column, name in FIELD_COLUMNS.items()}
     texts["header"] = [record.header for record in records]

@@ -2,7 +2,6 @@
 
 import json
 import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.html_tree import parse_page
 from tripflow.llm.tables import text_or_empty
 from tripflow.llm.warc import (
+    DAMAGE,
     RECORDS,
     Record,
     digest,
@@ -58,16 +58,15 @@ def derive_records(records: DataFrame) -> DataFrame:
     WARC-Refers-To and keep its target, date and digests. Their ids follow from it, so reruns give the same records.
 
     A null or empty block, or a payload that cannot be unpacked within 256 MB, gives only the metadata record.
-    Records of other types or without a header give nothing, and a repeated response gives its derivatives again. A
-    response without an id is referred to by one made from its content. Other columns are ignored, no rows give no
-    rows, and nothing is shuffled.
+    Reports of damaged files are passed on. Records of other types or without a header give nothing, and a repeated
+    response gives its derivatives again. A response without an id is referred to by one made from its content.
+    Other columns are ignored, no rows give no rows, and nothing is shuffled.
     """
 
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(batch["header"], batch["block"]))
         sources = (Record.parse(header.as_py(), block.as_py() or b"") for header, block in pairs)
-        responses = (source for source in sources if source.fields.get("warc-type") == "response")
-        yield from record_batches(derived for response in responses for derived in derivatives_of(response))
+        yield from record_batches(_derived(sources))
 
     header = F.make_valid_utf8(text_or_empty("header")).alias("header")
     return records.select(header, F.col("block").cast("binary")).mapInArrow(derive, RECORDS)
@@ -82,9 +81,9 @@ def write_derivatives(records: DataFrame, folder: str) -> DataFrame:
     return read_archives(records.sparkSession, folder).where(F.col("record_type") != "warcinfo")
 
 
-def convert_crawl(spark: SparkSession, crawl: str, folder: str) -> DataFrame:
-    """``write_derivatives`` for the WARC files at ``crawl``."""
-    return write_derivatives(read_archives(spark, crawl), folder)
+def convert_crawl(spark: SparkSession, crawl: str, folder: str, salvage: bool = False) -> DataFrame:
+    """``write_derivatives`` for the WARC files at ``crawl``. With ``salvage``, a damaged one is reported in them."""
+    return write_derivatives(read_archives(spark, crawl, salvage), folder)
 
 
 def derivatives_of(source: Record) -> list[Record]:
@@ -124,6 +123,14 @@ def derivatives_of(source: Record) -> list[Record]:
     return [derived("metadata", json.dumps(facts | about_content), {"Content-Type": "application/json"}), *conversions]
 
 
+def _derived(sources: Iterable[Record]) -> Iterator[Record]:
+    for source in sources:
+        if (kind := source.fields.get("warc-type")) == "response":
+            yield from derivatives_of(source)
+        elif kind == DAMAGE:
+            yield source
+
+
 def _split_response(block: bytes) -> _Response:
     """A block that is no HTTP message, such as an FTP download, is all body."""
     if not (status := _STATUS.match(block)):
