@@ -11,7 +11,8 @@ from tests.stopping import stop_at
 from tripflow.sources.local import local_table
 from tripflow.storage import files, scratch
 from tripflow.storage.catalog import Database
-from tripflow.storage.parquet import PartitionedTable
+from tripflow.storage.months import write_months
+from tripflow.storage.parquet import PartitionedTable, read_stage
 
 
 @pytest.fixture
@@ -76,6 +77,15 @@ def test_a_partition_can_be_replaced_by_nothing(spark, table):
     assert_rows(table.read(), [(2, "02"), (6, "03")])
 
 
+@pytest.mark.parametrize("folders", [["month"], []], ids=["month folders", "no folders"])
+@pytest.mark.parametrize("rows", [[(5, "02"), (5, "02"), (6, "03"), (7, None)], []], ids=["rows", "no rows"])
+def test_a_table_that_is_rewritten_from_another_keeps_nothing_of_its_own(spark, table, tmp_path, folders, rows):
+    source = str(tmp_path / "source")
+    local_table(spark, rows, table.schema).write.parquet(source, partitionBy=folders)
+    write_months(read_stage(spark, source, table.schema), table.path, None, source=source)
+    assert_rows(table.read(), rows)
+
+
 def test_a_database_name_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="database name"):
         Database(spark, "a` LOCATION 'b", str(tmp_path))

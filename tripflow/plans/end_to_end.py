@@ -110,7 +110,9 @@ def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) ->
             by_month=True,
             measured_by={"load_weather": store.weather_checksums},
         ),
-        "publish_trips": Stage(["enrich"], lambda months: store.publish_trips(store.enriched(), months), by_month=True),
+        "publish_trips": Stage(
+            ["enrich"], lambda months: store.publish_trips(store.enriched(), months, "taxi_weather"), by_month=True
+        ),
         "publish_hours": Stage(["publish_trips"], store.publish_hours),
         "publish_zones": Stage(["zones"], lambda: store.publish_zones(inputs.zones.read())),
         "export_trips": Stage(["publish_trips"], store.export_trips, by_month=True),

@@ -88,8 +88,11 @@ class Warehouse:
 
         return Ledger(self.spark, self.path(f"_receipts/{stage}"), list_files)
 
-    def _write_months(self, tables: Mapping[str, DataFrame], months: Months) -> None:
-        map_together(self.spark, lambda name: write_months(tables[name], self.path(name), months), tables)
+    def _write_months(self, tables: Mapping[str, DataFrame], months: Months, source: str | None) -> None:
+        def write(name: str) -> None:
+            write_months(tables[name], self.path(name), months, source=source and self.path(source))
+
+        map_together(self.spark, write, tables)
 
     # Trip stages
 
@@ -117,7 +120,7 @@ class Warehouse:
         """Clean some months of the ingested trips, and note in which hours each has trips."""
         cleaned = cleaning.clean_trips(self.ingested())
         hours = star.trips_per_hour(cleaned, "month")
-        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": hours}, months)
+        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": hours}, months, "taxi_processed")
 
     def cleaned(self) -> DataFrame:
         """What ``clean`` stored."""
@@ -129,7 +132,8 @@ class Warehouse:
 
     def enrich_months(self, months: Months) -> None:
         """Give some months of the cleaned trips the stored weather."""
-        self._write_months({"taxi_weather": enrich_with_weather(self.cleaned(), self.hourly_weather())}, months)
+        enriched = enrich_with_weather(self.cleaned(), self.hourly_weather())
+        self._write_months({"taxi_weather": enriched}, months, "taxi_cleaned")
 
     def weather_checksums(self) -> dict[str, str]:
         """For each file month, a checksum of the stored weather in the hours in which it has trips."""
@@ -183,10 +187,14 @@ class Warehouse:
         self.publish_zones(zones)
         return self.star_tables()
 
-    def publish_trips(self, enriched: DataFrame, months: Months = None) -> None:
-        """Replace some months of the trip fact and of its counts. The months are folders, not a column."""
+    def publish_trips(self, enriched: DataFrame, months: Months = None, source: str | None = None) -> None:
+        """Replace some months of the trip fact and of its counts. The months are folders, not a column.
+
+        ``source`` names the stored stage that ``enriched`` was read from, if any.
+        """
         fact = star.fact_taxi_trip(enriched, "month")
-        self._write_months({"star/fact_taxi_trip": fact, "counts/zone_hours": star.zone_hours(enriched)}, months)
+        counts = star.zone_hours(enriched)
+        self._write_months({"star/fact_taxi_trip": fact, "counts/zone_hours": counts}, months, source)
         self.catalog.adopt("fact_taxi_trip", schemas.STAR["fact_taxi_trip"])
 
     def zone_hours(self) -> DataFrame:
@@ -232,7 +240,8 @@ class Warehouse:
         """Export some months of the trip fact as CSV, each into a folder of its own."""
         folder = F.substring_index("_metadata.file_path", "/month=", -1)
         fact = self.star_table("fact_taxi_trip").withColumn("month", F.substring_index(folder, "/", 1))
-        write_months(fact, self.path("exports/star/fact_taxi_trip"), months, csv.csv_writer)
+        source = self.catalog.location_of("fact_taxi_trip")
+        write_months(fact, self.path("exports/star/fact_taxi_trip"), months, csv.csv_writer, source)
 
     def star_exports(self, names: Collection[str] = tuple(schemas.STAR)) -> dict[str, DataFrame]:
         """What ``export_star`` wrote."""

@@ -47,6 +47,11 @@ class Database:
             self.adopt(table, schema)
         return self.spark.table(f"{self.name}.{table}")
 
+    def location_of(self, table: str) -> str:
+        """Where the catalog reads a table from. In a database that is shared, this need not be ``path``."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED `{self.name}`.`{table}`").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
+
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in this database."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()

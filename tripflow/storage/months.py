@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.concurrency import map_together
+from tripflow.storage import files
 
 # Spark's name for the partition of the null month, which holds the supplements.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
+_WHOLE_TABLE = {"mode": "overwrite", "partitionBy": "month", "partitionOverwriteMode": "static"}
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def month_part() -> Column:
     """A row's ``month`` as its folder names it."""
@@ -26,13 +30,27 @@ def write_months(
     path: str,
     months: Collection[str] | None,
     writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write.format("parquet"),
+    source: str | None = None,
 ) -> None:
-    """Replace ``months`` by their share of ``rows``, even an empty one; with None, replace the whole table."""
+    """Replace ``months`` by their share of ``rows``, even an empty one; with None, replace the whole table.
+
+    A task that writes several months must first hold and sort all its rows. If ``rows`` come from the month folders
+    of the table at ``source``, each month is written by a job of its own instead, and rows just pass through.
+    """
 
     def write_one(month: str) -> None:
         writer(rows_of_months(rows, [month]).drop("month")).save(f"{path}/month={month}", mode="overwrite")
 
     if months is None:
-        writer(rows).save(path, mode="overwrite", partitionBy="month", partitionOverwriteMode="static")
-    else:
-        map_together(rows.sparkSession, write_one, sorted(months))
+        if not (months := source and _month_folders(rows.sparkSession, source)):
+            writer(rows).save(path, **_WHOLE_TABLE)
+            return
+        # Empties the table without marking it as finished.
+        writer(rows.limit(0)).option(_MARK_SUCCESS, False).save(path, **_WHOLE_TABLE)
+    map_together(rows.sparkSession, write_one, sorted(months))
+
+
+def _month_folders(spark: SparkSession, path: str) -> set[str]:
+    """The months of the table at ``path``, or none if it has files outside their folders."""
+    parts = set(files.fingerprints(spark, [path], files.month_folder()))
+    return set() if files.WHOLE in parts else parts
