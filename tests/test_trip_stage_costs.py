@@ -2,12 +2,22 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.samples import trip, write_dataset
+from tests.comparing import assert_rows
+from tests.samples import file_name, trip, write_dataset
+from tripflow import schemas
+from tripflow.functions import clock
+from tripflow.functions.file_names import file_month
+from tripflow.operators.cleaning import ingested_trips
+from tripflow.operators.weather import enrich_with_weather
 from tripflow.plans.dataset import Dataset
 from tripflow.plans.end_to_end import Inputs, run_stages
 from tripflow.plans.warehouse import Warehouse
+from tripflow.sources.local import local_table
 
 TRIP_STAGES = ["ingest", "clean", "load_weather", "enrich", "publish_trips", "export_trips"]
 
@@ -28,3 +38,41 @@ def test_a_first_run_sorts_trips_into_months_only_once(spark, tmp_path, monkeypa
     run_stages(inputs, warehouse, TRIP_STAGES)
     assert sorted_into_months == []
     assert warehouse.star_exports(["fact_taxi_trip"])["fact_taxi_trip"].count() == 3
+
+
+def test_a_large_file_of_trips_can_be_shared_among_tasks(spark, tmp_path):
+    time = clock.time_of_second(F.pmod(F.xxhash64("id"), 10**9) + 63 * 10**9)
+    trips = spark.range(600_000, numPartitions=1).select(time, time, "id", "id", F.rand(1), F.rand(2), F.lit("2025-01"))
+    Warehouse(spark, str(tmp_path)).ingested_table.replace_partitions(trips.toDF(*schemas.INGESTED_TRIPS.names))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 1
+
+
+def test_monthly_files_get_their_month_without_pattern_matching(spark, tmp_path, monkeypatch):
+    trips = [trip(month=month) for month in ("2031-01", "2031-12", "2031-03_late")]
+    raw = Dataset(spark, write_dataset(tmp_path, raw_trips=trips)).raw_trips()
+    monkeypatch.setattr(F, "regexp_extract", lambda *_: F.lit("by pattern"))
+    assert_rows(ingested_trips(raw, 2031).select("month"), [("2031-01",), ("2031-12",), ("by pattern",)])
+
+
+@pytest.mark.parametrize("year", [2024, 2025, 12025])
+def test_the_month_of_a_name_does_not_depend_on_the_expected_year(spark, year):
+    months = {file_name(month): month for month in ("2024-12", "2025-01", "2025-13")}
+    months |= {f"old_{file_name('2025-02')}": "2025-02", file_name("2025-03_late"): None, file_name("12025-01"): None}
+    names = local_table(spark, [(name,) for name in (*months, None)], "name STRING")
+    assert_rows(names.select("name", file_month("name", year).alias("month")), [*months.items(), (None, None)])
+
+
+def test_a_date_is_formatted_for_a_trip_only_if_its_hour_has_no_weather(spark, tmp_path, monkeypatch):
+    trips = Dataset(spark, write_dataset(tmp_path, raw_trips=[trip("2025-01-06 08:10"), trip("2025-01-07 09:10")]))
+    weather = local_table(spark, [(None, 1.5, 0.0, 3, "2025-01-06", 8)], schemas.HOURLY_WEATHER)
+    date_text = clock.date_text
+
+    def marked(time):
+        return F.concat(date_text(time), F.lit(" of the hour" if str(time) == "weather_date" else " of the trip"))
+
+    monkeypatch.setattr(clock, "date_text", marked)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.publish_trips(enrich_with_weather(trips.trips(), weather))
+    dates = warehouse.star_table("fact_taxi_trip").select("pickup_date")
+    assert_rows(dates, [("2025-01-06 of the hour",), ("2025-01-07 of the trip",)])

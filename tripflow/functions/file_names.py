@@ -31,6 +31,13 @@ def is_whole_month(name: ColumnOrName) -> Column:
     return as_column(name).rlike(rf"\A{_MONTHLY_NAME}\z")
 
 
-def file_month(name: ColumnOrName) -> Column:
-    """The ``YYYY-MM`` of a name that contains a monthly file name, else null."""
-    return F.nullif(F.regexp_extract(name, _MONTHLY_NAME, 1), F.lit(""))
+def file_month(name: ColumnOrName, year: int = DEFAULT_YEAR) -> Column:
+    """The ``YYYY-MM`` of a name that contains a monthly file name of any year, else null.
+
+    Matching a pattern for every trip is slow, so the twelve names of the expected ``year`` are looked up first.
+    """
+    name = as_column(name)
+    expected = (f"{PREFIX}{year}-{month:02d}{SUFFIX}" for month in range(1, 13))
+    is_expected = name.isin([text for text in expected if re.fullmatch(_MONTHLY_NAME, text)])
+    matched = F.nullif(F.regexp_extract(name, _MONTHLY_NAME, 1), F.lit(""))
+    return F.when(is_expected, name.substr(len(PREFIX) + 1, len("YYYY-MM"))).otherwise(matched)

@@ -16,14 +16,14 @@ from tripflow.schemas import DROPOFF, PICKUP, TRIP_COLUMNS
 MAX_TRIP_MINUTES = 300
 
 
-def with_file_month(raw_trips: DataFrame, *kept: str) -> DataFrame:
+def with_file_month(raw_trips: DataFrame, *kept: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The six trip columns, any ``kept`` ones, and ``month``: the file's, never the pickup's."""
-    return raw_trips.select(*TRIP_COLUMNS, file_month("source_file").alias("month"), *kept)
+    return raw_trips.select(*TRIP_COLUMNS, file_month("source_file", year).alias("month"), *kept)
 
 
 def ingested_trips(raw_trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """All rows of the year's files, valid or not, with their file month."""
-    return with_file_month(raw_trips.where(is_of_year("source_file", year)))
+    return with_file_month(raw_trips.where(is_of_year("source_file", year)), year=year)
 
 
 def trip_seconds() -> Column:

@@ -47,9 +47,12 @@ def fact_weather(enriched: DataFrame) -> DataFrame:
     return hours.select(*STAR["fact_weather"].names)
 
 
-def fact_taxi_trip(trips: DataFrame, *kept: str) -> DataFrame:
-    """Every valid trip with its date and hour keys, duration, distance category and any ``kept`` columns."""
-    dated = trips.withColumn("pickup_date", clock.date_text(PICKUP))
+def fact_taxi_trip(trips: DataFrame, *kept: str, dated_in: str | None = None) -> DataFrame:
+    """Every valid trip with its date and hour keys, duration, distance category and any ``kept`` columns.
+
+    Trips whose pickup date is already formatted have that text in the column ``dated_in``.
+    """
+    dated = trips.withColumn("pickup_date", F.col(dated_in) if dated_in else clock.date_text(PICKUP))
     return dated.select(*STAR["fact_taxi_trip"].names, *kept)
 
 

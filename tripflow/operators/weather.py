@@ -50,15 +50,19 @@ def enrich_with_weather(
 ) -> DataFrame:
     """Add ``taxi_date``, ``taxi_hour`` and the weather of exactly that hour, or nulls if it has none.
 
-    Trips are not shuffled unless the weather outgrows ``max_broadcast_bytes``; the default holds about a
-    century of hours. ``cleaned`` may be a stream.
+    Trips are not shuffled unless the weather outgrows ``max_broadcast_bytes``; the default holds about
+    sixty years of hours. ``cleaned`` may be a stream.
     """
-    by_hour = weather.select(clock.hour_number(*WEATHER_HOUR).alias("hour_number"), *MEASURES)
+    # Formatting a date is slow, so a trip takes the text from its hour's weather if there is any.
+    hour_date = clock.date_text("weather_date").alias("hour_date")
+    by_hour = weather.select(clock.hour_number(*WEATHER_HOUR).alias("hour_number"), hour_date, *MEASURES)
     keyed = cleaned.withColumns(
         {
-            "taxi_date": clock.date_text(PICKUP),
+            "taxi_date": clock.day_of(PICKUP),
             "taxi_hour": clock.hour_of(PICKUP),
             "hour_number": clock.hour_number(PICKUP, clock.hour_of(PICKUP)),
         }
     )
-    return keyed.join(as_lookup(by_hour, max_broadcast_bytes), "hour_number", "left").drop("hour_number")
+    joined = keyed.join(as_lookup(by_hour, max_broadcast_bytes), "hour_number", "left")
+    dated = joined.withColumn("taxi_date", F.coalesce("hour_date", clock.date_text("taxi_date")))
+    return dated.drop("hour_number", "hour_date")

@@ -192,7 +192,7 @@ class Warehouse:
 
         ``source`` names the stored stage that ``enriched`` was read from, if any.
         """
-        fact = star.fact_taxi_trip(enriched, "month")
+        fact = star.fact_taxi_trip(enriched, "month", dated_in="taxi_date")
         counts = star.zone_hours(enriched)
         self._write_months({"star/fact_taxi_trip": fact, "counts/zone_hours": counts}, months, source)
         self.catalog.adopt("fact_taxi_trip", schemas.STAR["fact_taxi_trip"])

@@ -49,7 +49,8 @@ def require_in_empty_files(spark: SparkSession, uris: Collection[str], required:
     if not uris:
         return
     literal = {urlsplit(uri).path: re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris}
-    with_rows = spark.read.schema("unused INT").parquet(*literal.values()).select("_metadata.file_path").distinct()
+    first_rows = spark.read.schema("unused INT").parquet(*literal.values()).where(F.col("_metadata.row_index") == 0)
+    with_rows = first_rows.select("_metadata.file_path")
     for name in sorted(literal.keys() - {urlsplit(uri).path for (uri,) in with_rows.collect()}):
         present = {column.lower() for column in spark.read.parquet(literal[name]).columns}
         if lacking := [column for column in required if column not in present]:

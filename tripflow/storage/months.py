@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.concurrency import map_together
 from tripflow.storage import files
+from tripflow.storage.parquet import parquet_writer
 
 # Spark's name for the partition of the null month, which holds the supplements.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -29,7 +30,7 @@ def write_months(
     rows: DataFrame,
     path: str,
     months: Collection[str] | None,
-    writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write.format("parquet"),
+    writer: Callable[[DataFrame], DataFrameWriter] = parquet_writer,
     source: str | None = None,
 ) -> None:
     """Replace ``months`` by their share of ``rows``, even an empty one; with None, replace the whole table.

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,13 @@ log = logging.getLogger(__name__)
 
 # Readers of a table skip folders whose name starts with an underscore.
 _UPDATES = "_updates"
+# A row group is read by one task. At the default of 128 MB, a month of trips would keep only a few cores busy.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files the next stage can share evenly among its tasks."""
+    return rows.write.format("parquet").option("parquet.block.size", ROW_GROUP_BYTES)
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -104,5 +111,5 @@ class PartitionedTable:
         return f"{self.path}/{_UPDATES}/rows"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", overwrite_mode)
+        writer = parquet_writer(rows.select(*self.schema.names)).option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
