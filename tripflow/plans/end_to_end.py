@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import cache, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tripflow.sources.weather import read_weather_files
 from tripflow.sources.zones import read_zone_file
 from tripflow.storage import files
 from tripflow.storage.files import WHOLE
+from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -91,14 +92,43 @@ class Stage(NamedTuple):
     measured_by: Mapping[str, Callable[[], Mapping[str, object]]] = {}
 
 
-def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) -> dict[str, Stage]:
+class WarehouseState:
+    """A warehouse's receipts, file listings and derived results, each worked out again only after its stages write.
+
+    It does not notice other writers, so it must not outlive the job that made it.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.ledger = cache(warehouse.ledger)
+        self._warehouse = warehouse
+        self._results: dict[tuple[str, str], Any] = {}
+
+    def weather_checksums(self) -> dict[str, str]:
+        """For each file month, a checksum of the weather that its trips get."""
+        return self._once("weather_checksums", ["clean", "load_weather"], self._warehouse.weather_checksums)
+
+    def demand(self) -> DataFrame:
+        """The model's input table, stored for its checksum, the training and the export to share."""
+        return self._once("demand", ["publish_trips"], lambda: checkpoint(self._warehouse.demand()))
+
+    def demand_checksum(self) -> str:
+        """A checksum of the model's input table."""
+        rows = self.demand()
+        return self._once("demand_checksum", ["publish_trips"], lambda: rows.agg(checksum(*rows.columns)).first()[0])
+
+    def _once(self, name: str, made_from: list[str], compute: Callable[[], Any]) -> Any:
+        key = name, files.digest([self.ledger(stage).versions() for stage in made_from])
+        if key not in self._results:
+            self._results[key] = compute()
+        return self._results[key]
+
+
+def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings, state: WarehouseState) -> dict[str, Stage]:
     """The stages after ingest, in order. Only those by month read trips; the others read their hourly counts."""
     model = store.path("model")
 
-    @cache
     def demand_state() -> dict[str, object]:
-        demand = store.demand()
-        return {WHOLE: demand.agg(checksum(*demand.columns)).first()[0]}
+        return {WHOLE: state.demand_checksum()}
 
     by_demand = {"publish_trips": demand_state}
     return {
@@ -108,7 +138,7 @@ def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) ->
             ["clean", "load_weather"],
             store.enrich_months,
             by_month=True,
-            measured_by={"load_weather": store.weather_checksums},
+            measured_by={"load_weather": state.weather_checksums},
         ),
         "publish_trips": Stage(
             ["enrich"], lambda months: store.publish_trips(store.enriched(), months, "taxi_weather"), by_month=True
@@ -125,12 +155,12 @@ def _later_stages(inputs: Inputs, store: Warehouse, settings: ModelSettings) ->
         ),
         "train": Stage(
             ["publish_trips"],
-            lambda: train_and_save(store.demand(), model, settings),
+            lambda: train_and_save(state.demand(), model, settings),
             measured_by=by_demand | {"settings": lambda: {WHOLE: settings}},
         ),
         "export_predictions": Stage(
             ["publish_trips", "train"],
-            lambda: store.export_predictions(store.demand(), DemandPredictor.load(store.spark, model)),
+            lambda: store.export_predictions(state.demand(), DemandPredictor.load(store.spark, model)),
             measured_by=by_demand | {"train": lambda: {WHOLE: saved_versions(store.spark, model)[-1]["folder"]}},
         ),
     }
@@ -143,6 +173,7 @@ def run_stages(
     year: int = DEFAULT_YEAR,
     settings: ModelSettings = DEFAULT_SETTINGS,
     replacing: Mapping[str, Stage] | None = None,
+    state: WarehouseState | None = None,
 ) -> list[str]:
     """Bring all stages, or ``only`` some, up to date in order, and return the names of those that wrote anything.
 
@@ -150,12 +181,14 @@ def run_stages(
     month if it holds trips. Whatever still matches is skipped, so a newly landed or corrected month is the only one
     whose trips are read. A stop halfway makes the part run again, and no stage builds on one without a receipt.
     Stages that do not depend on each other run side by side. Those in ``replacing`` stand in for their namesakes.
+    A job that makes several runs in a row gives them one ``state``, so that unchanged outputs are looked at once.
     """
-    stages = _later_stages(inputs, warehouse, settings) | dict(replacing or {})
+    state = state or WarehouseState(warehouse)
+    stages = _later_stages(inputs, warehouse, settings, state) | dict(replacing or {})
     needs = {"ingest": []} | {name: stage.needs for name, stage in stages.items()}
     if unknown := set(only or ()).difference(needs):
         raise ValueError(f"No such stage: {', '.join(sorted(unknown))}. The stages are {', '.join(needs)}.")
-    run = _Run(inputs, warehouse)
+    run = _Run(inputs, warehouse, state)
 
     def update(name: str) -> bool:
         wrote = run.ingest(year) if name == "ingest" else run.update(name, stages[name])
@@ -167,10 +200,10 @@ def run_stages(
 
 
 class _Run:
-    def __init__(self, inputs: Inputs, warehouse: Warehouse):
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, state: WarehouseState):
         self._inputs = inputs
         self._warehouse = warehouse
-        self._ledger = cache(warehouse.ledger)
+        self._ledger = state.ledger
 
     def ingest(self, year: int) -> bool:
         months, written = IngestedMonths(self._warehouse.ingested_table, self._ledger("ingest")), set()

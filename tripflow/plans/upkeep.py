@@ -14,7 +14,7 @@ from tripflow.incremental.weather_backfill import EnrichedStage
 from tripflow.model.settings import DEFAULT_SETTINGS, ModelSettings
 from tripflow.operators import weather
 from tripflow.plans.dataset import Dataset
-from tripflow.plans.end_to_end import Inputs, daily_output_sizes, run_stages
+from tripflow.plans.end_to_end import Inputs, WarehouseState, daily_output_sizes, run_stages
 from tripflow.plans.warehouse import REFUSED_FILES, Warehouse
 from tripflow.storage import files
 from tripflow.storage.scratch import checkpoint
@@ -44,12 +44,13 @@ def propagate_reissued_months(
     """Carry reissued months through all stages to exports and model, and give each output's size by day."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, out_dir)
     ordinary = Inputs.of_dataset(data)
+    state = WarehouseState(warehouse)
     # A stop in the middle of a correction leaves a month that only the reissue can complete.
-    if not warehouse.ledger("ingest").broken():
-        run_stages(ordinary, warehouse, settings=settings)
-    run_stages(Inputs.of_dataset(data, with_reissue=True), warehouse, settings=settings)
+    if not state.ledger("ingest").broken():
+        run_stages(ordinary, warehouse, settings=settings, state=state)
+    run_stages(Inputs.of_dataset(data, with_reissue=True), warehouse, settings=settings, state=state)
     # Picks up what landed meanwhile; the corrections stay.
-    run_stages(ordinary, warehouse, settings=settings)
+    run_stages(ordinary, warehouse, settings=settings, state=state)
     return daily_output_sizes(warehouse)
 
 
