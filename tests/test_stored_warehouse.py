@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, assert_same, file_states, row_counts, rows_of, run_sql
+from tests.reading import reads_below
 from tests.samples import payload, trip, write_dataset, zone
 from tests.stopping import stop_at
 from tripflow.cli import jobs
@@ -79,6 +80,60 @@ def test_altered_absent_and_unreadable_tables_are_all_named(spark, warehouse, tm
     assert [row[:2] for row in rows_of(pq.read_table(tmp_path / "out/audit/weather_mismatches"))] == [("2025-01-06", 8)]
 
 
+def test_an_audit_reads_each_table_once_and_then_only_the_months_that_differ(spark, warehouse, tmp_path):
+    february = warehouse.ingested().where("month = '2025-02'").withColumn("fare_amount", F.lit(11.0))
+    warehouse.ingested_table.replace_partitions(checkpoint(february))
+    with reads_below(warehouse.root) as reads:
+        days = stored.audit_stored_warehouse(spark, warehouse.root, str(tmp_path / "out"))
+
+    # Beyond that one pass, each stage is previewed, and the expected rows and the numeric summary take a pass each.
+    scans = {"taxi_processed": 3, "taxi_cleaned": 3, "taxi_weather": 2, "star/fact_taxi_trip": 1}
+    assert {table: reads.scans[table] for table in scans} == scans
+    # Damaged on purpose for this test: the comparison of rows fails if it opens January again.
+    for part in Path(warehouse.root).rglob("month=2025-01/part-*"):
+        part.write_text("not Parquet")
+    faults = [(table, "2025-02-03", 1, 1, 1, 1) for table in ("taxi_cleaned", "taxi_weather", "fact_taxi_trip")]
+    assert_rows(days.where("missing_rows + surplus_rows > 0"), faults)
+
+
+@pytest.mark.parametrize("folders", [["month"], []], ids=["by month", "flat"])
+def test_repeated_undated_and_misfiled_rows_are_counted_exactly(spark, warehouse, tmp_path, folders):
+    # Spoilt on purpose for this test: January loses its month, and February's trip comes twice and once undated.
+    enriched = checkpoint(warehouse.enriched().withColumn("pickup_date", F.col("taxi_date")))
+    january, february = (enriched.where(F.col("month") == month) for month in ("2025-01", "2025-02"))
+    undated = february.withColumns(dict.fromkeys([PICKUP, "time_category"], F.lit(None)))
+    spoilt = january.withColumn("month", F.lit(None)).union(february).union(february).union(undated)
+    for table in ("taxi_cleaned", "star/fact_taxi_trip"):
+        spoilt.write.parquet(warehouse.path(table), "overwrite", folders)
+
+    days = stored.audit_stored_warehouse(spark, warehouse.root, str(tmp_path / "out"))
+    assert_rows(
+        days.where("table_name IN ('taxi_cleaned', 'fact_taxi_trip')"),
+        [
+            ("taxi_cleaned", None, 1, 0, 0, 1),
+            ("taxi_cleaned", "2025-01-06", 3, 3, 3, 3),
+            ("taxi_cleaned", "2025-02-03", 2, 1, 0, 1),
+            ("fact_taxi_trip", None, 1, 0, 0, 1),
+            ("fact_taxi_trip", "2025-01-06", 3, 3, 0, 0),
+            ("fact_taxi_trip", "2025-02-03", 2, 1, 0, 1),
+        ],
+    )
+    assert ("taxi_cleaned", 6, None) in rows_of(pq.read_table(tmp_path / "out/audit/tables"))
+    assert rows_of(pq.read_table(tmp_path / "out/audit/time_category_counts")) == [(None, 1), ("Malam", 2), ("Pagi", 3)]
+
+
+def test_damage_in_a_column_that_is_not_compared_makes_a_table_unreadable(spark, warehouse, tmp_path):
+    # Given the wrong type on purpose for this test.
+    for table, column in {"taxi_weather": "precipitation", "star/dim_time": "time_id"}.items():
+        rows = spark.read.parquet(warehouse.path(table)).withColumn(column, F.lit("text"))
+        checkpoint(rows).write.parquet(warehouse.path(table), "overwrite")
+
+    stored.audit_stored_warehouse(spark, warehouse.root, str(tmp_path / "out"))
+    tables = rows_of(pq.read_table(tmp_path / "out/audit/tables"))
+    problems = [(name, count, problem.split()[0]) for name, count, problem in tables if problem]
+    assert problems == [("dim_time", 0, "unreadable"), ("taxi_weather", 0, "unreadable")]
+
+
 def test_a_folder_without_ingested_trips_cannot_be_audited(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="taxi_processed is absent.*fact_taxi_trip is absent"):
         stored.audit_stored_warehouse(spark, str(tmp_path))

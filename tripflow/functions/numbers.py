Audit a warehouse from sums by day and file month

Symptom: audit_stored_warehouse went back to the trip tables for every count, report and expected checksum, and then read all months again to compare the rows of a few.
Evidence: On 4 million trips it read 117,121,207 rows in 272 stages; the ingested trips were scanned 5 times for checksums and hours, and the row comparison read 23.6 million rows and shuffled 513 MB.
Fix: One pass per table keeps sums by day and file month, which also give the row counts, time categories and weather readings; one more pass gives all expected sums, and rows are compared only in months that differ.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2759 -> 1885 s, shuffle 5.76 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 8.28 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 13199 -> 7637 s, shuffle 32.88 -> 10.06 GB, spill 13.20 -> 0.27 GB, read 85.31 -> 48.63 GB, longest task 71 -> 38 s, peak JVM execution memory of a task 1577 -> 922 MB; with hot keys, at 1 GB of input CPU 2641 -> 1908 s, shuffle 5.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 8.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 805 -> 403 MB.

@@ -33,9 +33,14 @@ def varies(value: ColumnOrName) -> Column:
 
 def checksum(*columns: str) -> Column:
     """Aggregate: a text that is equal for the same rows in any order, and all but surely differs otherwise."""
+    return F.concat_ws(":", F.count("*"), hash_sum(*columns))
+
+
+def hash_sum(*columns: str) -> Column:
+    """Aggregate: the sum of the rows' hashes. Those of several groups add up to that of all their rows."""
     # The hash skips nulls, so where they stand is hashed too.
     row = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(38)")))
+    return F.sum(row.cast("decimal(38)"))
 
 
 def mean_absolute_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:

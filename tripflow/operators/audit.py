@@ -1,64 +1,107 @@
 """Comparing stored tables with what their sources say they should hold."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.categories import time_category
-from tripflow.functions.numbers import checksum
+from tripflow.functions.numbers import hash_sum
 from tripflow.operators import star
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.joins import as_lookup
-from tripflow.schemas import HOUR, PICKUP
+from tripflow.schemas import HOUR, PICKUP, STAR
+from tripflow.storage.files import WHOLE
+from tripflow.storage.months import month_part
 from tripflow.storage.scratch import checkpoint
 
+# The column that says which month folder a row is read from. It is never compared.
+PART = "part"
+
+
+class Summed(NamedTuple):
+    """A table's ``rows`` with their part, the ``columns`` to compare, and the ``daily_checksums`` of those."""
+
+    rows: DataFrame
+    columns: list[str]
+    sums: DataFrame
+
+
+def with_part(rows: DataFrame) -> DataFrame:
+    """Add each row's part: its file month, or ``WHOLE`` in a table without months."""
+    return rows.withColumn(PART, month_part() if "month" in rows.columns else F.lit(WHOLE))
 
-def expected_tables(ingested: DataFrame) -> dict[str, DataFrame]:
-    """The later tables as the ``ingested`` trips alone determine them, which leaves out weather and time ids."""
-    trips = clean_trips(ingested)
-    hours = checkpoint(star.trips_per_hour(trips).select(*HOUR))
-    return {
-        "taxi_cleaned": trips,
-        "taxi_weather": trips.withColumns({"taxi_date": clock.date_text(PICKUP), "taxi_hour": clock.hour_of(PICKUP)}),
-        "fact_taxi_trip": star.fact_taxi_trip(trips),
-        "dim_time": hours.withColumn("time_category", time_category("pickup_hour")),
-        "fact_weather": hours,
+
+def expected_tables(ingested: DataFrame) -> dict[str, Summed]:
+    """The later tables as the ``ingested`` trips alone determine them, which leaves out weather and time ids.
+
+    One pass over the trips gives the checksums of the three trip tables and the hours of the other two.
+    """
+    cleaned = clean_trips(ingested)
+    enriched = cleaned.withColumns({"taxi_date": clock.date_text(PICKUP), "taxi_hour": clock.hour_of(PICKUP)})
+    in_fact = STAR["fact_taxi_trip"].names
+    compared = {"taxi_cleaned": cleaned.columns, "taxi_weather": enriched.columns, "fact_taxi_trip": in_fact}
+    trips = with_part(star.fact_taxi_trip(enriched, *enriched.drop(*in_fact).columns, dated_in="taxi_date"))
+
+    checksums = (hash_sum(*columns).alias(name) for name, columns in compared.items())
+    by_hour = trips.groupBy(_day(trips).alias("day"), PART, "pickup_hour")
+    sums = checkpoint(by_hour.agg(F.count("*").alias("rows"), *checksums))
+    hours = checkpoint(star.trips_per_hour(sums.withColumnRenamed("day", PICKUP)).select(*HOUR))
+
+    def of_trips(name: str) -> Summed:
+        return Summed(trips, compared[name], sums.select("day", PART, "rows", F.col(name).alias("checksum")))
+
+    def of_hours(rows: DataFrame) -> Summed:
+        return Summed(with_part(rows), rows.columns, daily_checksums(with_part(rows), rows.columns))
+
+    return {name: of_trips(name) for name in compared} | {
+        "dim_time": of_hours(hours.withColumn("time_category", time_category("pickup_hour"))),
+        "fact_weather": of_hours(hours),
     }
 
 
-def daily_checksums(rows: DataFrame) -> DataFrame:
-    """For each pickup ``day`` the number of ``rows`` and their ``checksum``, computed now and stored."""
-    sums = F.count("*").alias("rows"), checksum(*rows.columns).alias("checksum")
-    return checkpoint(rows.groupBy(_day(rows).alias("day")).agg(*sums))
+def daily_checksums(rows: DataFrame, columns: list[str], *further_keys: str) -> DataFrame:
+    """For each pickup ``day``, part and further key, the number of ``rows`` and the ``checksum`` of ``columns``."""
+    sums = F.count("*").alias("rows"), hash_sum(*columns).alias("checksum")
+    return rows.groupBy(_day(rows).alias("day"), PART, *further_keys).agg(*sums)
 
 
-def daily_differences(stored: DataFrame, expected: DataFrame, stored_sums: DataFrame) -> DataFrame:
+def daily_differences(stored: Summed, expected: Summed) -> DataFrame:
     """Per ``pickup_date``, the stored, expected, missing and surplus rows of two tables with the same columns.
 
-    Rows are compared as multisets, so an altered row is one missing and one surplus. ``stored_sums`` are the
-    ``daily_checksums`` of ``stored``. Only the rows of days whose checksums differ are shuffled.
+    Rows are compared as multisets, so an altered row is one missing and one surplus. A part that is the same on both
+    sides cancels out and is not read again. Of the others, only the rows of days whose checksums differ are shuffled.
     """
-    days = checkpoint(
-        stored_sums.select(_day_key(F.col("day")), F.col("rows").alias("stored_rows"), F.col("checksum").alias("found"))
-        .join(daily_checksums(expected).select(_day_key(F.col("day")), "rows", "checksum"), "key", "full")
-        .withColumn("differs", ~F.col("found").eqNullSafe(F.col("checksum")))
-    )
-    signed = stored.withColumn("sign", F.lit(1)).unionByName(expected.withColumn("sign", F.lit(-1)))
-    excess = F.col("excess")
+    sums = checkpoint(_side_by_side(stored.sums, expected.sums)).select("*", _day_key(F.col("day")))
+    differs = ~(F.col("stored_rows").eqNullSafe(F.col("expected_rows")) & F.col("found").eqNullSafe(F.col("due")))
+    # There is one part per file month. As a list they let the scans skip the other folders.
+    parts = [part for (part,) in sums.where(differs).select(PART).distinct().collect()]
+
+    def signed(table: Summed, sign: int) -> DataFrame:
+        rows = table.rows.where(F.col(PART).isin(parts))
+        return rows.select(*table.columns, _day_key(_day(rows)), F.lit(sign).alias("sign"))
+
     faults = (
-        signed.select("*", _day_key(_day(stored)))
-        .join(as_lookup(days.where("differs").select("key")), "key", "left_semi")
+        signed(stored, 1)
+        .unionByName(signed(expected, -1))
+        .join(as_lookup(_add_up(sums, "key").where(differs).select("key")), "key", "left_semi")
         .groupBy("key", *stored.columns)
         .agg(F.sum("sign").alias("excess"))
-        .groupBy("key")
-        .agg(F.sum(F.when(excess < 0, -excess)).alias("missing"), F.sum(F.when(excess > 0, excess)).alias("surplus"))
+        .select("key", "excess")
     )
-    return days.join(faults, "key", "left").select(
-        clock.date_text("key.day").alias("pickup_date"),
-        F.zeroifnull("stored_rows").alias("stored_rows"),
-        F.zeroifnull("rows").alias("expected_rows"),
-        F.zeroifnull("missing").alias("missing_rows"),
-        F.zeroifnull("surplus").alias("surplus_rows"),
+    excess = F.col("excess")
+    counts = {
+        "stored_rows": F.col("stored_rows"),
+        "expected_rows": F.col("expected_rows"),
+        "missing_rows": F.when(excess < 0, -excess),
+        "surplus_rows": F.when(excess > 0, excess),
+    }
+    return (
+        sums.unionByName(faults, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+        .select(clock.date_text("key.day").alias("pickup_date"), *counts)
     )
 
 
@@ -72,6 +115,18 @@ def weather_mismatches(enriched: DataFrame, weather_fact: DataFrame) -> DataFram
     return both.where(F.col("in_stage") != F.col("in_fact"))
 
 
+def _side_by_side(stored_sums: DataFrame, expected_sums: DataFrame) -> DataFrame:
+    """For each ``day`` and part, both tables' numbers of rows and the checksums ``found`` and ``due``."""
+    stored = stored_sums.withColumnsRenamed({"rows": "stored_rows", "checksum": "found"})
+    expected = expected_sums.withColumnsRenamed({"rows": "expected_rows", "checksum": "due"})
+    return _add_up(stored.unionByName(expected, allowMissingColumns=True), "day", PART)
+
+
+def _add_up(sums: DataFrame, *keys: str) -> DataFrame:
+    amounts = ("stored_rows", "expected_rows", "found", "due")
+    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def _day(rows: DataFrame) -> Column:
     return clock.day_of(PICKUP) if PICKUP in rows.columns else F.col("pickup_date").try_cast("date")
 

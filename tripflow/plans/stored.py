@@ -17,6 +17,7 @@ from tripflow.plans.warehouse import Warehouse
 from tripflow.sources.local import local_table
 from tripflow.storage import files
 from tripflow.storage.parquet import read_stage, write_stage
+from tripflow.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +27,15 @@ _TRIP_STAGES = {
     "taxi_weather": schemas.ENRICHED_TRIPS,
 }
 _NOT_FROM_TRIPS = ("time_id", "temperature", *schemas.MEASURES)
+# A table's checksums are also split by these columns, so that its reports need not read the trips again.
+_REPORTED_BY = {"taxi_cleaned": ["time_category"], "taxi_weather": ["pickup_hour"]}
 _NO_FILES = "without data files"
 _READ_ERRORS = ("FAILED_READ_FILE", "CONFLICTING_")
 
 
 class _Opened(NamedTuple):
     rows: DataFrame
-    sums: DataFrame
+    summed: audit.Summed
     problem: str | None
 
 
@@ -51,7 +54,7 @@ def audit_stored_warehouse(spark: SparkSession, data_dir: str, out_dir: str | No
     expected = audit.expected_tables(tables["taxi_processed"].rows)
 
     def compare(name: str) -> DataFrame:
-        days = audit.daily_differences(tables[name].rows.drop(*_NOT_FROM_TRIPS), expected[name], tables[name].sums)
+        days = audit.daily_differences(tables[name].summed, expected[name])
         return days.select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, map_together(spark, compare, expected))
@@ -73,17 +76,22 @@ def _open(warehouse: Warehouse, name: str) -> _Opened:
     path = warehouse.path(name if name in _TRIP_STAGES else f"star/{name}")
 
     def opened(rows: DataFrame, problem: str | None) -> _Opened:
-        compared = rows.drop(*_NOT_FROM_TRIPS)
-        if others := rows.drop(*compared.columns).columns:
-            rows.select(*others).write.save(format="noop", mode="overwrite")
-        dated = compared.withColumn("pickup_date", F.lit(None)) if name == "dim_location" else compared
-        return _Opened(rows, audit.daily_checksums(dated), problem)
+        compared = [column for column in schema.names if column not in _NOT_FROM_TRIPS]
+        # As keys, the columns that are not compared are read too, so that damage in them shows.
+        keys = [column for column in schema.names if column not in compared] + _REPORTED_BY.get(name, [])
+        keyed = audit.with_part(rows.withColumn("pickup_date", F.lit(None)) if name == "dim_location" else rows)
+        sums = checkpoint(audit.daily_checksums(keyed, compared, *keys))
+        return _Opened(rows.select(*schema.names), audit.Summed(keyed, compared, sums), problem)
 
     if not files.exists(spark, path):
         return opened(local_table(spark, [], schema), "absent")
     try:
         rows = read_stage(spark, path, schema)
-        return opened(rows, None if rows.inputFiles() else _NO_FILES)
+        folders = {uri.split("/")[-2] for uri in rows.inputFiles()}
+        # The trip fact's months are folders, not a column of its own.
+        if name == "fact_taxi_trip" and all(folder.startswith("month=") for folder in folders):
+            rows = read_stage(spark, path, schemas.with_text(schema, "month"))
+        return opened(rows, None if folders else _NO_FILES)
     except (Py4JJavaError, PySparkException) as error:
         reason = next((line for line in str(error).splitlines() if any(map(line.count, _READ_ERRORS))), None)
         if reason is None:
@@ -92,14 +100,17 @@ def _open(warehouse: Warehouse, name: str) -> _Opened:
 
 
 def _profiles(spark: SparkSession, tables: dict[str, _Opened]) -> dict[str, DataFrame]:
-    cleaned = tables["taxi_cleaned"].rows
-    sizes = [(name, table.rows.count(), table.problem) for name, table in tables.items()]
+    sums = {name: table.summed.sums for name, table in tables.items()}
+    counts = reduce(DataFrame.unionByName, (sums[name].select(F.lit(name).alias("name"), "rows") for name in sums))
+    row_counts = dict(counts.groupBy("name").sum("rows").collect())
+    sizes = [(name, row_counts.get(name, 0), table.problem) for name, table in tables.items()]
+    readings = sums["taxi_weather"].withColumnRenamed("day", schemas.PICKUP)
     return {
         "tables": local_table(spark, sizes, "table_name STRING, row_count BIGINT, problem STRING").coalesce(1),
         **{f"preview_{name}": profiling.preview(tables[name].rows) for name in _TRIP_STAGES},
-        "time_category_counts": cleaned.groupBy("time_category").count(),
-        "numeric_summary": profiling.numeric_summary(cleaned),
-        "weather_mismatches": audit.weather_mismatches(tables["taxi_weather"].rows, tables["fact_weather"].rows),
+        "time_category_counts": sums["taxi_cleaned"].groupBy("time_category").agg(F.sum("rows").alias("count")),
+        "numeric_summary": profiling.numeric_summary(tables["taxi_cleaned"].rows),
+        "weather_mismatches": audit.weather_mismatches(readings, tables["fact_weather"].rows),
     }
 
 
