@@ -7,10 +7,15 @@ from tests.reading import reads_below
 from tests.samples import SMALL_MODEL
 from tripflow.model.features import LABEL, PREDICTION
 from tripflow.model.predictor import DemandPredictor
+from tripflow.operators import cleaning, star
 from tripflow.plans import upkeep
 from tripflow.plans.definitions import definition
+from tripflow.plans.end_to_end import Inputs, run_stages
 from tripflow.plans.warehouse import Warehouse
-from tripflow.schemas import ZONE_HOUR
+from tripflow.schemas import TRIP_HOURS, ZONE_HOUR
+from tripflow.storage.parquet import read_stage
+
+UP_TO_THE_HOURS = ["ingest", "clean", "load_weather", "enrich", "publish_trips", "publish_hours"]
 
 
 def test_carrying_a_reissue_through_looks_again_only_at_what_it_rewrote(spark, awkward, tmp_path):
@@ -25,3 +30,17 @@ def test_carrying_a_reissue_through_looks_again_only_at_what_it_rewrote(spark, a
     # Once for the first delivery and once for the corrected one.
     assert demand.call_count == reads.scans["counts/trip_hours"] == 2
     assert reads.listings["star/dim_location"] == reads.listings["hourly_weather"] == 1
+
+
+def test_hours_are_found_without_cleaning_trips_or_reading_counts_twice(spark, dataset, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with reads_below(tmp_path) as reads:
+        run_stages(Inputs.of_dataset(dataset), warehouse, UP_TO_THE_HOURS)
+
+    trips = cleaning.clean_trips(warehouse.ingested())
+    assert_same(read_stage(spark, warehouse.path("counts/trip_hours"), TRIP_HOURS), star.trips_per_hour(trips, "month"))
+    assert_same(warehouse.star_table("dim_time"), star.dim_time(star.trips_per_hour(trips)))
+    assert_same(warehouse.star_table("fact_weather"), star.fact_weather(warehouse.enriched()))
+    months = list(tmp_path.glob("taxi_processed/month=*"))
+    assert reads.scans["taxi_processed"] == len(months)
+    assert reads.scans["counts/zone_hours"] == (1 if months else 0)

@@ -8,6 +8,7 @@ from tripflow.functions.categories import time_category
 from tripflow.functions.text import missing_to_null
 from tripflow.operators.ordering import number_hours
 from tripflow.schemas import HOUR, MEASURES, PICKUP, STAR
+from tripflow.storage.scratch import checkpoint
 
 
 def trips_per_hour(trips: DataFrame, *further_keys: str) -> DataFrame:
@@ -62,10 +63,11 @@ def zone_hours(enriched: DataFrame) -> DataFrame:
 
 
 def hourly_tables(counts: DataFrame) -> dict[str, DataFrame]:
-    """The time dimension and the weather fact of ``zone_hours``, by name."""
+    """The time dimension and the weather fact of ``zone_hours``, by name, from one pass over the counts."""
+    readings = checkpoint(counts.select(*HOUR, *MEASURES).distinct())
     return {
-        "dim_time": dim_time(counts.select(*HOUR).distinct()),
-        "fact_weather": counts.select(*HOUR, *MEASURES).distinct().toDF(*STAR["fact_weather"].names),
+        "dim_time": dim_time(readings.select(*HOUR).distinct()),
+        "fact_weather": readings.toDF(*STAR["fact_weather"].names),
     }
 
 

@@ -118,9 +118,9 @@ class Warehouse:
 
     def clean_months(self, months: Months) -> None:
         """Clean some months of the ingested trips, and note in which hours each has trips."""
-        cleaned = cleaning.clean_trips(self.ingested())
-        hours = star.trips_per_hour(cleaned, "month")
-        self._write_months({"taxi_cleaned": cleaned, "counts/trip_hours": hours}, months, "taxi_processed")
+        self._write_months({"taxi_cleaned": cleaning.clean_trips(self.ingested())}, months, "taxi_processed")
+        # Counting the stored trips takes two of their columns and does not apply the rules a second time.
+        self._write_months({"counts/trip_hours": star.trips_per_hour(self.cleaned(), "month")}, months, "taxi_cleaned")
 
     def cleaned(self) -> DataFrame:
         """What ``clean`` stored."""
